@@ -1 +1,6 @@
-"""Column expressions: CSV fields, lenient typing, prices, weeks and error measures."""
+"""Expressions for CSV fields, lenient typing, prices, weeks and error measures.
+
+They take and return Spark SQL text, for ``selectExpr``, ``where`` and the helpers in ``sql_text``.
+PySpark makes about ten calls to the JVM per operator of a ``Column`` expression, which would add
+up to a second for every job and every micro-batch.
+"""

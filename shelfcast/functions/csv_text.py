@@ -1,59 +1,56 @@
 """Records and fields of CSV text that sits in a column.
 
 Spark's CSV source applies one header to all files and cuts over-wide records without a word, so
-the exports are taken apart with regular expressions instead. Every quantifier is possessive, which
-keeps matching linear in time and flat on the stack however long a text is.
+exports are taken apart with string functions instead. Only records with a quote need the slower,
+quote-aware pattern. No pattern backtracks, so time is linear and the stack flat for any length.
 """
 
 from __future__ import annotations
 
-import re
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_OPENING_QUOTE = r'"(?<![^,\n]")'
+_RECORD = rf'(?:[^"\r\n]+|{_OPENING_QUOTE}{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
+_FIELD = rf'(?>(?:"{_INSIDE_QUOTES}")?[^,]*)'
+_ENDS_INSIDE_QUOTES = rf'\A(?:[^"]+|{_OPENING_QUOTE}{_INSIDE_QUOTES}"|(?<=[^,])")*+"'
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from shelfcast.functions.parsing import WHITE_SPACE
+def records(text: str) -> str:
+    """The records of a text. A byte order mark, leading blank lines and empty lines do not count."""
+    from_header = rf"regexp_replace({text}, r'\A\x{{FEFF}}?(?:[ \t]*(?:\r?\n|\z))*+', '')"
+    return f"regexp_extract_all({from_header}, r'{_RECORD}', 0)"
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_END = r"(?:\r?\n|\z)"
 
+def never_closes(record: str) -> str:
+    """Whether a record ends inside a quoted field, as the last one of a cut-off file can."""
+    return f"({record} RLIKE r'{_ENDS_INSIDE_QUOTES}')"
 
-def _pattern(before: str, number: Column, after: str) -> Column:
-    return F.concat(F.lit(before), number.cast("string"), F.lit(after))
 
-
-def skip_to_first_record(text: Column) -> Column:
-    """The text without its byte order mark and leading blank lines."""
-    return F.regexp_replace(text, rf"\A﻿?+(?:[ \t]*+{_END})*+", "")
+def raw_fields(record: str) -> str:
+    """A record's fields, quoted ones still in their quotes."""
+    quote_aware = f"regexp_extract_all({record} || ',', r'({_FIELD}),', 1)"
+    return f"IF({_has_quote(record)}, {quote_aware}, split({record}, ','))"
 
 
-def first_record(text: Column) -> Column:
-    return F.regexp_extract(text, rf"\A{_RECORD}", 0)
+def unquote(field: str) -> str:
+    inside = rf"""regexp_replace({field}, r'\A"({_INSIDE_QUOTES})"', '$1')"""
+    return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
 
 
-def is_well_formed(text: Column, width: Column) -> Column:
-    """Whether every quoted field closes and no record has more than ``width`` fields."""
-    most_commas = F.greatest(width - 1, F.lit(0))
-    return F.regexp_like(text, _pattern(rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,", most_commas, rf"}}+{_END})*+\z"))
+def field_at(record: str, position: str) -> str:
+    """The unquoted field at a zero-based position, or null. Only a record with a quote is split beyond it."""
+    quote_aware = unquote(f"get({raw_fields(record)}, {position})")
+    return f"IF({_has_quote(record)}, {quote_aware}, get(split({record}, ',', {position} + 2), {position}))"
 
 
-def records_where(text: Column, position: Column, value: str) -> Column:
-    """The records of a well-formed text whose field at ``position`` is ``value`` once stripped."""
-    padding = rf"[{WHITE_SPACE}&&[^\n]]*+"
-    word = re.escape(value)
-    wanted = rf'(?:{padding}{word}|"{WHITE_SPACE}*+{word}{WHITE_SPACE}*+"){padding}(?:[,\n]|\z)'
-    pattern = _pattern(rf"(?:(?=(?:{_FIELD},){{", position, rf"}}+{wanted})({_RECORD})|{_RECORD}){_END}")
-    return F.array_remove(F.regexp_extract_all(text, pattern, 1), "")
+def is_wider(record: str, width: str) -> str:
+    """Whether a record has more than ``width`` fields. Quoted commas are discounted only where it matters."""
 
+    def has_too_many_commas(text: str) -> str:
+        return f"octet_length(substring_index({text}, ',', {width})) < octet_length({text})"
 
-def split_fields(record: Column) -> Column:
-    """A record's fields, quoted ones still in their quotes."""
-    quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
+    outside_quotes = f"""regexp_replace({record}, r'{_OPENING_QUOTE}{_INSIDE_QUOTES}"?', '')"""
+    return f"({has_too_many_commas(record)} AND {has_too_many_commas(outside_quotes)})"
 
 
-def unquote(field: Column) -> Column:
-    inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def _has_quote(record: str) -> str:
+    return f"""contains({record}, '"')"""

@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from shelfcast.schemas import TARGET
 
 # Sums of doubles depend on their order, so means are compared at this many decimals.
 COMPARED_DECIMALS = 6
 
+# MAE and RMSE over several groups of rows, from each group's own totals.
+POOLED_ERRORS = {"mae": "sum(total_abs_error) / sum(n_rows)", "rmse": "sqrt(sum(total_squared_error) / sum(n_rows))"}
+
 
-def residual(prediction: str = "prediction") -> Column:
-    return F.col(TARGET) - F.col(prediction)
+def residual(prediction: str = "prediction") -> str:
+    return f"({TARGET} - {prediction})"
 
 
-def mae(prediction: str = "prediction") -> Column:
-    return F.avg(F.abs(residual(prediction)))
+def mae(prediction: str = "prediction") -> str:
+    return f"avg(abs({residual(prediction)}))"
 
 
-def rmse(prediction: str = "prediction") -> Column:
+def rmse(prediction: str = "prediction") -> str:
     """Root mean squared error, kept from rounding to below the MAE when all errors are alike."""
     error = residual(prediction)
-    return F.greatest(F.sqrt(F.avg(error * error)), mae(prediction))
+    return f"greatest(sqrt(avg({error} * {error})), {mae(prediction)})"
 
 
-def bias(prediction: str = "prediction") -> Column:
+def bias(prediction: str = "prediction") -> str:
     """Mean of prediction minus actual: positive when the forecast runs high."""
-    return F.avg(F.col(prediction) - F.col(TARGET))
+    return f"avg({prediction} - {TARGET})"
 
 
-def comparable(value: Column | str) -> Column:
-    return F.round(value, COMPARED_DECIMALS)
+def comparable(value: str) -> str:
+    return f"round({value}, {COMPARED_DECIMALS})"

@@ -2,14 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from shelfcast.schemas import AMOUNT
 
-# Unicode white space, as a character class.
-WHITE_SPACE = r"[\s\p{Z}\x1c-\x1f\x85]"
-
 # Whole-field spellings that exports use for "no value".
 MISSING_MARKERS = (
     "",
@@ -33,39 +27,41 @@ MISSING_MARKERS = (
     "null",
 )
 
-_PLAIN_NUMBER = r"\A-?\d{1,14}+(?:\.\d{1,4}+)?+\z"
-_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
-_PAD = f"{WHITE_SPACE}*+"
-_MONTH_FIRST_DATE = rf"\A{_PAD}(\d\d?)/(\d\d?)/((?!0000)\d{{4}}){_PAD}\z"
-_ISO_DATE = rf"\A{_PAD}((?!0000)\d{{4}}-\d\d-\d\d){_PAD}\z"
+# Any amount of Unicode white space; trim() only knows blanks.
+_PADDING = r"[\s\p{Z}\x1c-\x1f\x85]*+"
+_MANTISSA = r"[+-]?(?>\d+\.?\d*|\.\d+)"
+_YEAR = r"(?!0000)\d{4}"
+
+
+def _padded(pattern: str) -> str:
+    return rf"\A{_PADDING}(?:{pattern}){_PADDING}\z"
+
 
+def is_word(text: str, word: str) -> str:
+    """Whether a text is ``word`` once the white space around it is stripped."""
+    return f"({text} = '{word}' OR {text} RLIKE r'{_padded(word)}')"
 
-def strip(text: Column) -> Column:
-    """Remove white space of any kind from both ends; ``trim`` only removes blanks."""
-    return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
 
+def null_if_missing(text: str) -> str:
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return f"IF({text} IN ({markers}), NULL, {text})"
 
-def null_if_missing(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_MARKERS), text)
 
+def parse_amount(text: str) -> str:
+    """Read a decimal with optional thousands commas, sign and exponent, rounded half up to four places.
 
-def parse_amount(text: Column) -> Column:
-    """Read a decimal with optional thousands commas, sign and exponent, rounded half up to four places."""
-    digits = strip(F.replace(text, F.lit(",")))
-    # A cast to decimal stalls or throws on exponents such as 1e-999999999, so the size is checked first.
-    size = F.abs(F.when(digits.rlike(_NUMBER), digits).try_cast("double"))
-    return (
-        F.when(text.rlike(_PLAIN_NUMBER), text)
-        .when(size < 1e-6, F.lit("0"))
-        .when(size < 1e15, digits)
-        .try_cast(AMOUNT)
-    )
+    Even ``try_cast`` stalls or throws on an exponent like that of 1e-999999999, so those beyond three
+    digits never reach it: such a number is either too large or as good as zero.
+    """
+    ordinary = _padded(rf"({_MANTISSA}(?:[eE][+-]?0*\d{{1,3}})?)")
+    vanishing = _padded(rf"{_MANTISSA}[eE]-0*+\d{{4,}}|(?![^eE]*[1-9]){_MANTISSA}[eE][+-]?\d+")
+    return f"""coalesce(
+        try_cast(regexp_extract(replace({text}, ','), r'{ordinary}', 1) AS {AMOUNT.simpleString()}),
+        IF(replace({text}, ',') RLIKE r'{vanishing}', 0, NULL))"""
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> str:
     """Read ``m/d/yyyy`` or ``yyyy-mm-dd``. Two-digit years and impossible days are unreadable."""
-    return (
-        F.when(text.rlike(_MONTH_FIRST_DATE), F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2"))
-        .otherwise(F.regexp_extract(text, _ISO_DATE, 1))
-        .try_cast("date")
-    )
+    either_form = _padded(rf"(\d\d?)/(\d\d?)/({_YEAR})|({_YEAR})-(\d\d)-(\d\d)")
+    anything_else = "(?s:.+)"
+    return f"try_cast(regexp_replace({text}, r'{either_form}|{anything_else}', '$3$4-$1$5-$2$6') AS DATE)"

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # A line is a promotion when its rounded discount is above this many percent.
 PROMO_THRESHOLD_PCT = 30
 
 _LARGEST_INT = 2**31 - 1
 
 
-def discount_pct(regular: Column, net: Column) -> Column:
+def discount_pct(regular: str, net: str) -> str:
     """Whole percent off the regular price, rounded half to even; 0 without two usable prices.
 
     The arithmetic is in doubles and in this order, which decides cases such as 2.00 to 1.39.
     Negative net prices give more than 100, and absurd ones stop at the largest integer.
     """
-    regular, net = regular.cast("double"), net.cast("double")
-    percent = F.when(regular > 0, F.rint((regular - net) / regular * 100))
-    return F.least(F.greatest(percent, F.lit(0)), F.lit(_LARGEST_INT)).cast("int")
+    percent = f"IF({regular} > 0, rint((double({regular}) - double({net})) / double({regular}) * 100), NULL)"
+    return f"int(least(greatest({percent}, 0), {_LARGEST_INT}))"
 
 
-def promo_flag(discount: Column, threshold: int = PROMO_THRESHOLD_PCT) -> Column:
-    return (discount > threshold).cast("int")
+def promo_flag(discount: str, threshold: int = PROMO_THRESHOLD_PCT) -> str:
+    return f"int({discount} > {threshold})"

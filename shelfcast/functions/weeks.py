@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from datetime import date
 
-_SECONDS_PER_DAY = 86_400
 
-
-def week_of(day: Column | str) -> Column:
+def week_of(day: str) -> str:
     """The Monday on or before a date."""
-    return F.trunc(day, "week")
+    return f"trunc({day}, 'week')"
 
 
-def add_weeks(day: Column | str, weeks: Column | int) -> Column:
-    return F.date_add(day, weeks * 7)
+def add_weeks(day: str, weeks: str | int) -> str:
+    return f"date_add({day}, 7 * ({weeks}))"
 
 
-def weeks_between(earlier: Column | str, later: Column | str) -> Column:
+def weeks_between(earlier: str, later: str) -> str:
     """Whole weeks from one date to a later one."""
-    return (F.datediff(later, earlier) / 7).cast("int")
+    return f"int(datediff({later}, {earlier}) DIV 7)"
+
+
+def utc_date(moment: str) -> str:
+    return f"date_from_unix_date(int(floor(unix_seconds({moment}) / 86400)))"
 
 
-def utc_date(moment: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
+def date_literal(day: date | None) -> str:
+    return f"DATE '{day.isoformat()}'" if day else "CAST(NULL AS DATE)"

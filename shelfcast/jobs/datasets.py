@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Observation, Row
 
+from shelfcast.functions.sql_text import array, named
 from shelfcast.operators import splits
 from shelfcast.operators.splits import DEFAULT_RULES, SplitRules
 from shelfcast.sources.datasets import Datasets
@@ -20,7 +21,7 @@ def build_datasets(weekly: DataFrame, datasets: Datasets, rules: SplitRules = DE
     Returns the rows, SKUs and week range after each stage, which are counted during the write.
     """
     funnel = Observation()
-    labelled = splits.label_rows(weekly, rules).observe(funnel, splits.funnel_stages(rules).alias("stages"))
+    labelled = splits.label_rows(weekly, rules).observe(funnel, *named(stages=array(splits.funnel_stages(rules))))
     datasets.replace(splits.used_rows(labelled))
     stages = funnel.get["stages"]
     for stage in stages:

@@ -5,10 +5,9 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shelfcast.functions.weeks import add_weeks, week_of
+from shelfcast.functions.weeks import add_weeks, date_literal, week_of
 from shelfcast.operators.keys import narrow_to
 from shelfcast.operators.weekly import combine_totals, line_totals, weekly_demand
 from shelfcast.schemas import WEEK_KEY, WEEKLY
@@ -26,7 +25,7 @@ class Rebuild(NamedTuple):
 def rebuild_weekly(warehouse: Warehouse) -> Rebuild:
     """Replace the whole weekly table. If this fails, the old table stays as it was."""
     lines = warehouse.line_items.read()
-    rows_read, last_id = lines.agg(F.count("*"), F.max("id")).first()
+    rows_read, last_id = lines.selectExpr("count(*)", "max(id)").first()
     rebuild = Rebuild(rows_read, warehouse.weekly.replace(weekly_demand(lines), last_id).count())
     log.info("Rebuilt the weekly table: %d line items read, %d weekly rows written", *rebuild)
     return rebuild
@@ -40,16 +39,15 @@ def update_weekly(warehouse: Warehouse) -> DataFrame:
     """
     covered, lines = warehouse.set_up().weekly.position(), warehouse.line_items.read()
 
-    def is_new(line_id: str) -> Column:
-        return F.lit(True) if covered is None else F.col(line_id) > covered
+    def is_new(line_id: str) -> str:
+        return "true" if covered is None else f"{line_id} > {covered}"
 
-    new_lines = lines.where(is_new("id"))
-    week = week_of("invoice_date")
-    last_id, start, end = new_lines.agg(F.max("id"), F.min(week), add_weeks(F.max(week), 1)).first()
-    in_period = lines.where((F.col("invoice_date") >= F.lit(start)) & (F.col("invoice_date") < F.lit(end)))
+    new_lines, week = lines.where(is_new("id")), week_of("invoice_date")
+    last_id, start, end = new_lines.selectExpr("max(id)", f"min({week})", add_weeks(f"max({week})", 1)).first()
+    in_period = lines.where(f"invoice_date >= {date_literal(start)} AND invoice_date < {date_literal(end)}")
     totals = combine_totals(narrow_to(line_totals(in_period), line_totals(new_lines).select(*WEEK_KEY)))
-    action = F.when(is_new("first_line_id"), "inserted").otherwise("updated")
-    changed = materialize(totals.where(is_new("last_line_id")).select(*WEEKLY.columns, action.alias("merge_action")))
+    action = f"IF({is_new('first_line_id')}, 'inserted', 'updated') AS merge_action"
+    changed = materialize(totals.where(is_new("last_line_id")).selectExpr(*WEEKLY.columns, action))
     if last_id is not None:
         warehouse.weekly.replace_where(changed.select(*WEEK_KEY), changed, last_id)
     return changed.select(*WEEK_KEY, "merge_action")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shelfcast.functions.metrics import residual
+from shelfcast.functions.sql_text import double, extend
 from shelfcast.models.boosting import BoostingSettings, DemandModel, fit
-from shelfcast.operators.features import series, whole_series
+from shelfcast.operators.features import LATER_ROWS, WHOLE_SERIES
 from shelfcast.operators.splits import DEFAULT_RULES
 from shelfcast.schemas import HISTORY_FEATURES
 from shelfcast.session import materialize
@@ -17,28 +17,22 @@ SCENARIO_DISCOUNT_PCT = 35.0
 
 def promotion_scenarios(model: DemandModel, rows: DataFrame, discount: float = SCENARIO_DISCOUNT_PCT) -> DataFrame:
     """Forecast each row as if no promotion ran and as if one did, with all other inputs unchanged."""
-
-    def assume(scenario: DataFrame, flag: int, percent: float) -> DataFrame:
-        return scenario.withColumns({"promo_flag_week": F.lit(flag), "avg_discount_pct": F.lit(percent)})
-
-    regular = model.predict(assume(rows, 0, 0.0), "regular_prediction")
-    both = model.predict(assume(regular, 1, discount), "promo_prediction")
-    extra = F.col("promo_prediction") - F.col("regular_prediction")
-    return both.select("sku_id", "week_start", "regular_prediction", "promo_prediction", extra.alias("extra_units"))
+    regular = model.predict(extend(rows, promo_flag_week="0", avg_discount_pct=double(0)), "regular_prediction")
+    both = model.predict(extend(regular, promo_flag_week="1", avg_discount_pct=double(discount)), "promo_prediction")
+    extra = "promo_prediction - regular_prediction AS extra_units"
+    return both.selectExpr("sku_id", "week_start", "regular_prediction", "promo_prediction", extra)
 
 
 def hold_out_recent(train: DataFrame, rows: int = DEFAULT_RULES.test_weeks) -> tuple[DataFrame, DataFrame]:
     """Split train rows into older ones and each SKU's last ``rows``, but never more than half of its rows."""
-    total = F.count("*").over(whole_series())
-    from_end = total - F.row_number().over(series()) + 1
-    marked = materialize(train.withColumn("_recent", from_end <= F.least(F.lit(rows), total / 2)))
-    return marked.where(~F.col("_recent")).drop("_recent"), marked.where("_recent").drop("_recent")
+    marked = materialize(extend(train, is_recent=f"{LATER_ROWS} < least({rows}, count(*) {WHOLE_SERIES} DIV 2)"))
+    return marked.where("NOT is_recent").drop("is_recent"), marked.where("is_recent").drop("is_recent")
 
 
-def _error_scale() -> Column:
+def _error_scale() -> str:
     """How large an error to expect, up to a factor: it grows with the forecast and with recent unrest."""
-    unrest = sum(F.abs(F.col(name) - F.col("prediction")) for name in HISTORY_FEATURES) / len(HISTORY_FEATURES)
-    return unrest + F.sqrt(F.abs("prediction") + 1)
+    unrest = " + ".join(f"abs({name} - prediction)" for name in HISTORY_FEATURES)
+    return f"(({unrest}) / {len(HISTORY_FEATURES)} + sqrt(abs(prediction) + 1))"
 
 
 def predict_with_intervals(
@@ -51,11 +45,10 @@ def predict_with_intervals(
     """
     older, recent = hold_out_recent(train)
     model = fit(older, settings)
-    quantiles = F.percentile_approx(residual() / _error_scale(), [lower, upper])
-    below, above = model.predict(recent).agg(quantiles).first()[0] or (0.0, 0.0)
-    return model.predict(rows).withColumns(
-        {
-            "lower_bound": F.col("prediction") + min(below, 0.0) * _error_scale(),
-            "upper_bound": F.col("prediction") + max(above, 0.0) * _error_scale(),
-        }
+    quantiles = f"percentile_approx({residual()} / {_error_scale()}, array({lower}, {upper}))"
+    below, above = model.predict(recent).selectExpr(quantiles).first()[0] or (0.0, 0.0)
+    return extend(
+        model.predict(rows),
+        lower_bound=f"prediction + {double(min(below, 0))} * {_error_scale()}",
+        upper_bound=f"prediction + {double(max(above, 0))} * {_error_scale()}",
     )

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from shelfcast.functions.sql_text import array, extend, named
 from shelfcast.functions.weeks import week_of
-from shelfcast.operators.cleaning import is_usable, type_lines
+from shelfcast.operators.cleaning import IS_USABLE, type_lines
 from shelfcast.operators.exports import item_lines, one_row_per_file, unpack_exports
 from shelfcast.operators.keys import first_per_key, later_copies, narrow_to
 from shelfcast.schemas import AMOUNT_TOTAL, FILE_ORDER, LINE_KEY
@@ -21,16 +21,9 @@ COMPARED_VALUES = ("invoice_date", "units", "reg_unit_price", "net_unit_price")
 def duplicate_lines(cleaned: DataFrame) -> DataFrame:
     """Every line that loses to an earlier copy, with the winner and whether the two disagree."""
     lines = materialize(cleaned.select(*FILE_ORDER, *LINE_KEY, *COMPARED_VALUES))
-    agrees = F.struct(*COMPARED_VALUES).eqNullSafe(F.struct(*(f"kept.{name}" for name in COMPARED_VALUES)))
-    return later_copies(lines, LINE_KEY, FILE_ORDER).select(
-        *FILE_ORDER,
-        *LINE_KEY,
-        "units",
-        F.col("kept.source_file").alias("kept_file"),
-        F.col("kept.line_no").alias("kept_line_no"),
-        F.col("kept.units").alias("kept_units"),
-        (~agrees).alias("differs"),
-    )
+    differs = " OR ".join(f"{name} IS DISTINCT FROM kept.{name}" for name in COMPARED_VALUES)
+    kept = named(kept_file="kept.source_file", kept_line_no="kept.line_no", kept_units="kept.units", differs=differs)
+    return later_copies(lines, LINE_KEY, FILE_ORDER).select(*FILE_ORDER, *LINE_KEY, "units", *kept)
 
 
 def redelivery_differences(files: DataFrame, stored: DataFrame) -> DataFrame:
@@ -42,48 +35,43 @@ def redelivery_differences(files: DataFrame, stored: DataFrame) -> DataFrame:
 
     names = one_row_per_file(lines).select("source_file")
     old = narrow_to(stored, names).join(names, "source_file", "left_semi")
-    new = first_per_key(lines.where(is_usable()), key, ["line_no"])
-    sides = old.select(*key, F.struct(*COMPARED_VALUES).alias("old")).join(
-        new.select(*key, F.struct(*COMPARED_VALUES).alias("new")), key, "full"
-    )
-    difference = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    return sides.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+    new = first_per_key(lines.where(IS_USABLE), key, ["line_no"])
+    values = f"struct({', '.join(COMPARED_VALUES)})"
+    sides = old.select(*key, *named(old=values)).join(new.select(*key, *named(new=values)), key, "full")
+    return sides.where("old IS DISTINCT FROM new").select(
         *key,
-        difference.alias("difference"),
-        F.col("old.units").alias("stored_units"),
-        F.col("new.units").alias("new_units"),
-        F.col("old.net_unit_price").alias("stored_net_price"),
-        F.col("new.net_unit_price").alias("new_net_price"),
+        *named(
+            difference="CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END",
+            stored_units="old.units",
+            new_units="new.units",
+            stored_net_price="old.net_unit_price",
+            new_net_price="new.net_unit_price",
+        ),
     )
 
 
 def staging_violations(staging: DataFrame) -> DataFrame:
     """One row per rule of the line-item table: the staged rows that break it, their files and first id."""
     row_rules = {
-        "invoice_num_required": F.isnull("invoice_num"),
-        "sku_id_required": F.isnull("sku_id"),
-        "invoice_date_required": F.isnull("invoice_date"),
-        "units_required": F.isnull("units"),
-        "reg_price_numeric": F.isnotnull("reg_unit_raw") & F.isnull("reg_unit_price"),
-        "net_price_numeric": F.isnotnull("net_unit_raw") & F.isnull("net_unit_price"),
+        "invoice_num_required": "invoice_num IS NULL",
+        "sku_id_required": "sku_id IS NULL",
+        "invoice_date_required": "invoice_date IS NULL",
+        "units_required": "units IS NULL",
+        "reg_price_numeric": "reg_unit_raw IS NOT NULL AND reg_unit_price IS NULL",
+        "net_price_numeric": "net_unit_raw IS NOT NULL AND net_unit_price IS NULL",
     }
-    key_rule = "invoice_sku_unique"
-
-    typed = type_lines(staging)
-    broken = F.explode(F.array(*(F.when(breaks, name) for name, breaks in row_rules.items())))
-    bad_values = typed.select(broken.alias("rule_name"), "source_file", "id").dropna(subset="rule_name")
-    keyed = typed.select("id", "source_file", *LINE_KEY).dropna(subset=LINE_KEY)
-    repeats = later_copies(keyed, LINE_KEY, ["id"]).select(F.lit(key_rule), "source_file", "id")
-    every_rule = staging.sparkSession.range(1).select(F.explode(F.lit([*row_rules, key_rule])).alias("rule_name"))
+    key_rule, key = "invoice_sku_unique", ("inv_num", "sku_id_raw")
+
+    broken = array(f"IF({breaks}, '{name}', NULL)" for name, breaks in row_rules.items())
+    bad_values = type_lines(staging).selectExpr(f"explode({broken}) AS rule_name", "source_file", "id")
+    repeats = later_copies(staging.select("id", "source_file", *key).dropna(subset=key), key, ["id"])
+    names = array(f"'{name}'" for name in (*row_rules, key_rule))
     return (
-        bad_values.union(repeats)
-        .unionByName(every_rule, allowMissingColumns=True)
+        bad_values.where("rule_name IS NOT NULL")
+        .union(repeats.selectExpr(f"'{key_rule}'", "source_file", "id"))
+        .union(staging.sparkSession.sql(f"SELECT explode({names}), NULL, NULL"))
         .groupBy("rule_name")
-        .agg(
-            F.count("id").alias("violations"),
-            F.count_distinct("source_file").alias("n_files"),
-            F.min("id").alias("first_id"),
-        )
+        .agg(*named(violations="count(id)", n_files="count(DISTINCT source_file)", first_id="min(id)"))
     )
 
 
@@ -93,30 +81,23 @@ def reconcile_staging(staging: DataFrame, stored: DataFrame) -> DataFrame:
     Copies within a file are counted before the join. Invalid rows join on their file's name and no
     SKU, which matches nothing and keeps them from piling up under one null key.
     """
-    usable = F.col("usable")
+    key = named(invoice_num=f"IF({IS_USABLE}, invoice_num, source_file)", sku_id=f"IF({IS_USABLE}, sku_id, NULL)")
     tallies = (
-        type_lines(staging)
-        .withColumn("usable", is_usable())
-        .groupBy(
-            "source_file",
-            F.when(usable, F.col("invoice_num")).otherwise(F.col("source_file")).alias("invoice_num"),
-            F.when(usable, F.col("sku_id")).alias("sku_id"),
-        )
-        .agg(F.count("*").alias("copies"), F.max("inserted_at").alias("inserted_at"))
+        type_lines(staging).groupBy("source_file", *key).agg(*named(copies="count(*)", inserted_at="max(inserted_at)"))
     )
-    homes = stored.select(*LINE_KEY, F.col("source_file").alias("home"))
-    placed = tallies.join(narrow_to(homes, type_lines(staging).select(*LINE_KEY)), list(LINE_KEY), "left")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
-
-    return placed.groupBy("source_file").agg(
-        F.sum("copies").alias("staged_rows"),
-        rows_where(F.isnull("sku_id")).alias("invalid_rows"),
-        rows_where(F.col("home") == F.col("source_file")).alias("stored_here_rows"),
-        rows_where(F.col("home") != F.col("source_file")).alias("stored_elsewhere_rows"),
-        rows_where(F.isnotnull("sku_id") & F.isnull("home")).alias("missing_rows"),
-        F.max("inserted_at").alias("last_inserted_at"),
+    staged_keys = staging.select(*named(invoice_num="inv_num", sku_id="sku_id_raw"))
+    homes = narrow_to(stored.selectExpr(*LINE_KEY, "source_file AS home"), staged_keys)
+    classes = {
+        "invalid_rows": "sku_id IS NULL",
+        "stored_here_rows": "home = source_file",
+        "stored_elsewhere_rows": "home <> source_file",
+        "missing_rows": "sku_id IS NOT NULL AND home IS NULL",
+    }
+    counts = {name: f"sum(IF({condition}, copies, 0))" for name, condition in classes.items()}
+    return (
+        tallies.join(homes, list(LINE_KEY), "left")
+        .groupBy("source_file")
+        .agg(*named(staged_rows="sum(copies)", **counts, last_inserted_at="max(inserted_at)"))
     )
 
 
@@ -126,17 +107,20 @@ def lateness_profile(lines: DataFrame) -> DataFrame:
     A running maximum over all ids would need one sorted pass. But it can only step up at the first
     line of a week, so one row per calendar week describes it fully and each line looks itself up.
     """
-    dated = lines.withColumn("monday", F.unix_date(week_of("invoice_date")))
+    dated = extend(lines, monday=f"unix_date({week_of('invoice_date')})")
+    first_lines = dated.groupBy("monday").agg(*named(first_id="min(id)")).select("first_id", "monday")
     steps: list[tuple[int, int]] = []
-    for first_id, monday in sorted(dated.groupBy("monday").agg(F.min("id")).select("min(id)", "monday").collect()):
+    for first_id, monday in sorted(first_lines.collect()):
         if not steps or monday > steps[-1][1]:
             steps.append((first_id, monday))
-    newest = F.expr(_step_lookup("id", steps or [(0, 0)]))
-    return dated.groupBy(((newest - F.col("monday")) / 7).cast("int").alias("weeks_late")).agg(
-        F.count("*").alias("n_lines"),
-        F.count_distinct("invoice_num").alias("n_invoices"),
-        F.count_distinct("sku_id", "monday").alias("n_sku_weeks"),
-        F.sum("units").cast(AMOUNT_TOTAL).alias("total_units"),
+    newest = _step_lookup("id", steps) if steps else "monday"
+    return dated.groupBy(*named(weeks_late=f"int(({newest} - monday) DIV 7)")).agg(
+        *named(
+            n_lines="count(*)",
+            n_invoices="count(DISTINCT invoice_num)",
+            n_sku_weeks="count(DISTINCT sku_id, monday)",
+            total_units=f"CAST(sum(units) AS {AMOUNT_TOTAL.simpleString()})",
+        )
     )
 
 

@@ -2,50 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shelfcast.functions.parsing import parse_amount, parse_date
 from shelfcast.functions.pricing import discount_pct, promo_flag
+from shelfcast.functions.sql_text import extend, extend_once
 
 # Each typed number and the text column that it is read from.
 AMOUNT_SOURCES = {"units": "qty_raw", "reg_unit_price": "reg_unit_raw", "net_unit_price": "net_unit_raw"}
 
+# The typed values that a line cannot do without, each with the reason given for its absence, in the
+# order in which they are checked. A missing price is no reason.
+REJECTION_REASONS = {"invoice_num": "no_invoice", "invoice_date": "bad_date", "sku_id": "no_sku", "units": "bad_units"}
 
-def type_lines(raw: DataFrame) -> DataFrame:
-    """Add the typed columns of a line item beside the text. Unreadable values become null."""
-    typed = raw.withColumns(
-        {
-            "invoice_num": F.col("inv_num"),
-            "invoice_date": parse_date(F.col("invoice_date_raw")),
-            "sku_id": F.col("sku_id_raw"),
-            "description": F.col("description_raw"),
-            **{name: parse_amount(F.col(source)) for name, source in AMOUNT_SOURCES.items()},
-        }
-    )
-    priced = typed.withColumn("discount_pct", discount_pct(F.col("reg_unit_price"), F.col("net_unit_price")))
-    return priced.withColumn("promo_flag", promo_flag(F.col("discount_pct")))
+IS_USABLE = "(" + " AND ".join(f"{name} IS NOT NULL" for name in REJECTION_REASONS) + ")"
 
 
-def rejection_reason() -> Column:
-    """Why a typed line cannot be stored, or null if it can. A missing price is no reason."""
-    return (
-        F.when(F.isnull("invoice_num"), "no_invoice")
-        .when(F.isnull("invoice_date"), "bad_date")
-        .when(F.isnull("sku_id"), "no_sku")
-        .when(F.isnull("units"), "bad_units")
+def type_lines(raw: DataFrame) -> DataFrame:
+    """Add the typed columns of a line item beside the text. Unreadable values become null."""
+    typed = extend(
+        extend_once(raw, invoice_date=parse_date("invoice_date_raw"), units=parse_amount("qty_raw")),
+        invoice_num="inv_num",
+        sku_id="sku_id_raw",
+        description="description_raw",
+        reg_unit_price=parse_amount("reg_unit_raw"),
+        net_unit_price=parse_amount("net_unit_raw"),
     )
-
-
-def is_usable() -> Column:
-    return rejection_reason().isNull()
+    discount = discount_pct("reg_unit_price", "net_unit_price")
+    return extend(typed, discount_pct=discount, promo_flag=promo_flag(discount))
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
     """The usable lines, typed. Repeats, returns and zero units stay."""
-    return type_lines(raw).where(is_usable())
+    return type_lines(raw).where(IS_USABLE)
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """The lines that ``clean_lines`` drops, each with its ``reason``."""
-    return type_lines(raw).where(~is_usable()).select(*raw.columns, rejection_reason().alias("reason"))
+    cases = " ".join(f"WHEN {name} IS NULL THEN '{reason}'" for name, reason in REJECTION_REASONS.items())
+    return type_lines(raw).where(f"NOT {IS_USABLE}").selectExpr(*raw.columns, f"CASE {cases} END AS reason")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
+from shelfcast.functions.sql_text import aggregate_into_rows, struct
 from shelfcast.schemas import TableSpec
 
 
@@ -28,13 +28,13 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per not-null column and unique key of ``spec``, with the number of rows that break it."""
 
-    def finding(rule: str, violations: Column) -> Column:
-        return F.struct(F.lit(rule).alias("rule_name"), violations.alias("violations"))
+    def finding(rule: str, violations: str) -> str:
+        return struct(table_name=f"'{spec.name}'", rule_name=f"'{rule}'", violations=violations)
 
-    required = [column.name for column in spec.schema if not column.nullable]
-    nulls = [finding(f"not_null({name})", F.count_if(F.isnull(name))) for name in required]
-    checks = [rows.agg(F.array(*nulls).alias("findings"))]
+    required = (column.name for column in spec.schema if not column.nullable)
+    nulls = (finding(f"not_null({name})", f"count_if({name} IS NULL)") for name in required)
+    checks = [aggregate_into_rows(rows, nulls)]
     for key in spec.unique:
-        surplus = finding(f"unique({', '.join(key)})", F.coalesce(F.sum(F.col("count") - 1), F.lit(0)))
-        checks.append(rows.dropna(subset=key).groupBy(*key).count().agg(F.array(surplus).alias("findings")))
-    return reduce(DataFrame.union, checks).select(F.lit(spec.name).alias("table_name"), F.inline("findings"))
+        copies = rows.dropna(subset=key).groupBy(*key).count()
+        checks.append(aggregate_into_rows(copies, [finding(f"unique({', '.join(key)})", "nvl(sum(count - 1), 0)")]))
+    return reduce(DataFrame.union, checks)

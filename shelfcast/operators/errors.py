@@ -10,11 +10,12 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.metrics import bias, comparable, mae, rmse
-from shelfcast.operators.features import series
+from shelfcast.functions.metrics import POOLED_ERRORS, bias, comparable, mae, rmse
+from shelfcast.functions.sql_text import aggregate_into_rows, double, extend, named, struct
+from shelfcast.operators.features import IN_SERIES
 from shelfcast.operators.ordering import describe, top_ranked
 from shelfcast.schemas import PRICE_FEATURES, TARGET
 
@@ -28,21 +29,24 @@ DISCOUNT_EDGES = {
     "percent": (-0.0001, 0.0, 5.0, 10.0, 20.0, 100.0),
 }
 
+# The aggregates that the reports share, under their column names.
+_MEASURES = {
+    "n_rows": "count(*)",
+    "mae": mae(),
+    "rmse": rmse(),
+    "bias": bias(),
+    "mean_abs_error": mae(),
+    "mean_actual": f"avg({TARGET})",
+    "mean_prediction": "avg(prediction)",
+    "total_actual": f"sum({TARGET})",
+    "total_prediction": "sum(prediction)",
+    "total_abs_error": "sum(abs_error)",
+    "total_squared_error": "sum(squared_error)",
+}
+
 
 def _measures(*names: str) -> list[Column]:
-    """The aggregates that the reports share, under their column names."""
-    builders = {
-        "n_rows": lambda: F.count("*"),
-        "mae": mae,
-        "rmse": rmse,
-        "bias": bias,
-        "mean_abs_error": mae,
-        "mean_actual": lambda: F.avg(TARGET),
-        "mean_prediction": lambda: F.avg("prediction"),
-        "total_actual": lambda: F.sum(TARGET),
-        "total_prediction": lambda: F.sum("prediction"),
-    }
-    return [builders[name]().alias(name) for name in names]
+    return named(**{name: _MEASURES[name] for name in names})
 
 
 def overall_error(scored: DataFrame) -> DataFrame:
@@ -54,11 +58,11 @@ def sku_scorecard(scored: DataFrame) -> DataFrame:
 
 
 def worst_skus(scorecard: DataFrame, count: int) -> DataFrame:
-    return top_ranked(scorecard, [comparable("mae").desc(), "sku_id"], count, "error_rank")
+    return top_ranked(scorecard, [F.expr(comparable("mae")).desc(), "sku_id"], count, "error_rank")
 
 
 def best_skus(scorecard: DataFrame, count: int) -> DataFrame:
-    return top_ranked(scorecard, [comparable("mae"), "sku_id"], count, "error_rank")
+    return top_ranked(scorecard, [F.expr(comparable("mae")), "sku_id"], count, "error_rank")
 
 
 def extreme_skus(scorecard: DataFrame, count: int = 15) -> DataFrame:
@@ -78,17 +82,11 @@ def evaluation(scored: DataFrame, worst: int = 10) -> DataFrame:
 
 def run_summary(scored: DataFrame) -> DataFrame:
     """One row: the overall error, the rows and SKUs behind it, and the worst SKU."""
-    per_sku = scored.groupBy("sku_id").agg(
-        *_measures("n_rows", "mae"), F.sum("abs_error").alias("absolute"), F.sum("squared_error").alias("squared")
-    )
-    worst = F.min(F.struct(-comparable("mae"), "sku_id", "mae"))
+    per_sku = scored.groupBy("sku_id").agg(*_measures("n_rows", "mae", "total_abs_error", "total_squared_error"))
+    worst = f"min(struct(-{comparable('mae')}, sku_id, mae))"
     return per_sku.agg(
-        (F.sum("absolute") / F.sum("n_rows")).alias("mae"),
-        F.sqrt(F.sum("squared") / F.sum("n_rows")).alias("rmse"),
-        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
-        F.count("*").alias("n_skus"),
-        worst["sku_id"].alias("worst_sku_id"),
-        worst["mae"].alias("worst_sku_mae"),
+        *named(**POOLED_ERRORS, n_rows="nvl(sum(n_rows), 0)", n_skus="count(*)"),
+        *named(worst_sku_id=f"{worst}.sku_id", worst_sku_mae=f"{worst}.mae"),
     )
 
 
@@ -126,17 +124,17 @@ def error_value_counts(scored: DataFrame) -> DataFrame:
 def error_histogram(scored: DataFrame, bins: int = 20) -> DataFrame:
     """Count absolute errors in equal bins, of which only the last is closed. Reads ``scored`` twice."""
     low, high = scored.agg(F.min("abs_error"), F.max("abs_error")).first()
-    edges = _bin_edges(low or 0.0, high or 0.0, bins)
-    reached = [*(F.count_if(F.col("abs_error") >= edge) for edge in edges[:-1]), F.lit(0)]
-    counted = scored.agg(F.array(*reached).alias("reached"), F.lit(edges).alias("edges"))
-    numbered = counted.withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-    start, end = F.col("bin_no") - 1, F.col("bin_no")
-    return numbered.where(F.lit(low is not None)).select(
-        "bin_no",
-        F.get("edges", start).alias("lower_edge"),
-        F.get("edges", end).alias("upper_edge"),
-        (F.get("reached", start) - F.get("reached", end)).alias("n_rows"),
+    edges = pairwise(map(double, _bin_edges(low or 0.0, high or 0.0, bins)))
+    counts = (
+        struct(
+            bin_no=number,
+            lower_edge=lower,
+            upper_edge=upper,
+            n_rows=f"count_if(abs_error >= {lower} AND abs_error {'<=' if number == bins else '<'} {upper})",
+        )
+        for number, (lower, upper) in enumerate(edges, start=1)
     )
+    return aggregate_into_rows(scored, counts).where(F.lit(low is not None))
 
 
 def _bin_edges(low: float, high: float, bins: int) -> list[float]:
@@ -164,18 +162,16 @@ def error_by_discount(scored: DataFrame, edge_sets: Mapping[str, Sequence[float]
     buckets = []
     for edge_set, edges in edge_sets.items():
         for number, (label, (low, high)) in enumerate(zip(DISCOUNT_LABELS, pairwise(edges), strict=True), 1):
-            inside = (F.col("avg_discount_pct") > low) & (F.col("avg_discount_pct") <= high)
+            inside = f"FILTER (WHERE avg_discount_pct > {double(low)} AND avg_discount_pct <= {double(high)})"
             buckets.append(
-                F.struct(
-                    F.lit(edge_set).alias("edge_set"),
-                    F.lit(number).alias("bucket_no"),
-                    F.lit(label).alias("discount_bucket"),
-                    F.count_if(inside).alias("n_rows"),
-                    F.avg(F.when(inside, F.col("abs_error"))).alias("mean_abs_error"),
-                    F.avg(F.when(inside, F.col(TARGET))).alias("mean_actual"),
+                struct(
+                    edge_set=f"'{edge_set}'",
+                    bucket_no=number,
+                    discount_bucket=f"'{label}'",
+                    **{name: f"{_MEASURES[name]} {inside}" for name in ("n_rows", "mean_abs_error", "mean_actual")},
                 )
             )
-    return scored.agg(F.array(*buckets).alias("buckets")).select(F.inline("buckets"))
+    return aggregate_into_rows(scored, buckets)
 
 
 def error_by_week(scored: DataFrame) -> DataFrame:
@@ -185,42 +181,27 @@ def error_by_week(scored: DataFrame) -> DataFrame:
 
 def with_neighbouring_promotions(weekly: DataFrame) -> DataFrame:
     """Add the promotion flags of the row that the baseline copies and of the row that it forecasts."""
-    return weekly.withColumns(
-        {
-            "promo_before": F.lag("promo_flag_week").over(series()),
-            "promo_after": F.lead("promo_flag_week").over(series()),
-        }
-    )
+    before, after = (f"{neighbour}(promo_flag_week) {IN_SERIES}" for neighbour in ("lag", "lead"))
+    return extend(weekly, promo_before=before, promo_after=after)
 
 
 def error_by_promotion_change(scored: DataFrame) -> DataFrame:
     """The error and its share of the total for the up to four pairs of neighbouring promotion flags."""
-    pairs = scored.groupBy("promo_before", "promo_after").agg(
-        *_measures("n_rows", "mae", "bias"), F.sum("abs_error").alias("absolute")
-    )
-    share = F.try_divide("absolute", F.sum("absolute").over(Window.partitionBy()))
-    return pairs.withColumn("error_share", share).drop("absolute")
+    share = named(error_share="try_divide(sum(abs_error), sum(sum(abs_error)) OVER ())")
+    return scored.groupBy("promo_before", "promo_after").agg(*_measures("n_rows", "mae", "bias"), *share)
 
 
 def error_by_sku_class(scored: DataFrame, classes: DataFrame, column: str) -> DataFrame:
     """The error per value of ``column`` in ``classes``, which has one row per SKU."""
     per_sku = scored.groupBy("sku_id").agg(
-        F.count("*").alias("scored_rows"),
-        F.sum("abs_error").alias("absolute"),
-        F.sum("squared_error").alias("squared"),
-        F.sum(F.abs(TARGET)).alias("volume"),
-        F.count_if(F.col("prediction") == F.col(TARGET)).alias("hits"),
+        *_measures("n_rows", "total_abs_error", "total_squared_error"),
+        *named(volume=f"sum(abs({TARGET}))", hits=f"count_if(prediction = {TARGET})"),
     )
-    rows = F.sum("scored_rows")
-    return (
-        per_sku.join(classes.select("sku_id", column), "sku_id")
-        .groupBy(column)
-        .agg(
-            F.count("*").alias("n_skus"),
-            rows.alias("n_rows"),
-            (F.sum("absolute") / rows).alias("mae"),
-            F.sqrt(F.sum("squared") / rows).alias("rmse"),
-            F.try_divide(F.sum("absolute"), F.sum("volume")).alias("wape"),
-            (F.sum("hits") / rows).alias("exact_share"),
-        )
+    per_class = named(
+        n_skus="count(*)",
+        n_rows="sum(n_rows)",
+        **POOLED_ERRORS,
+        wape="try_divide(sum(total_abs_error), sum(volume))",
+        exact_share="sum(hits) / sum(n_rows)",
     )
+    return per_sku.join(classes.select("sku_id", column), "sku_id").groupBy(column).agg(*per_class)

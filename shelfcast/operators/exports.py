@@ -6,14 +6,11 @@ type. Each file is read under its own header, in the task that scans it, without
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shelfcast.functions import csv_text
-from shelfcast.functions.parsing import null_if_missing
+from shelfcast.functions.parsing import is_word, null_if_missing
+from shelfcast.functions.sql_text import extend, extend_once, struct
 
 EXPORT_SUFFIX = ".csv"
 RECORD_TYPE_COLUMN = "RecType"
@@ -42,9 +39,8 @@ def validate_exports(files: DataFrame, suffix: str = EXPORT_SUFFIX) -> DataFrame
     The status is the first that applies of ``ignored`` (another suffix), ``empty``, ``malformed``,
     ``no_detail``, ``missing_column`` and ``accepted``.
     """
-    inspected = _inspect(files, suffix)
-    detail_rows = F.coalesce(F.array_size("records"), F.lit(0)).cast("long")
-    return inspected.withColumn("detail_rows", detail_rows).drop("layout", "records")
+    detail_rows = f"bigint(IF(status = '{ACCEPTED}', array_size(items), 0)) AS detail_rows"
+    return _inspect(files, suffix).selectExpr(*_file_columns(files), detail_rows)
 
 
 def unpack_exports(files: DataFrame, suffix: str = EXPORT_SUFFIX) -> DataFrame:
@@ -52,73 +48,61 @@ def unpack_exports(files: DataFrame, suffix: str = EXPORT_SUFFIX) -> DataFrame:
 
     Lines carry their file's columns and ``status``, so one pass yields both data and verdicts.
     """
-    carried = [*(name for name in files.columns if name != "content"), "status"]
-    records = _inspect(files, suffix).select(
-        *carried, "layout", F.posexplode_outer("records").alias("index", "record")
-    )
-    split = records.select(
-        *carried,
-        (F.col("index") + 1).alias("line_no"),
-        "layout",
-        csv_text.split_fields(F.col("record")).alias("fields"),
+    carried = _file_columns(files)
+    items = _inspect(files, suffix).selectExpr(
+        *carried, "layout", f"posexplode_outer(IF(status = '{ACCEPTED}', items, NULL)) AS (index, item)"
     )
-    picked = split.select(
-        *carried, "line_no", *(F.get("fields", F.col(f"layout.{name}")).alias(name) for name in ITEM_LAYOUT)
+    picked = extend_once(
+        extend(items, fields=csv_text.raw_fields("item")),
+        **{name: csv_text.unquote(f"get(fields, layout.{name})") for name in ITEM_LAYOUT},
     )
-    unquoted = picked.withColumns({name: csv_text.unquote(F.col(name)) for name in ITEM_LAYOUT})
-    return unquoted.withColumns({name: null_if_missing(F.col(name)) for name in ITEM_LAYOUT})
+    values = (f"{null_if_missing(name)} AS {name}" for name in ITEM_LAYOUT)
+    return picked.selectExpr(*carried, "index + 1 AS line_no", *values)
 
 
 def item_lines(unpacked: DataFrame) -> DataFrame:
     """The item lines among unpacked exports, still as text."""
-    return unpacked.where(F.isnotnull("line_no")).drop("status")
+    return unpacked.where("line_no IS NOT NULL").drop("status")
 
 
 def one_row_per_file(unpacked: DataFrame) -> DataFrame:
     """Each file's first row among unpacked exports, found without grouping by file."""
-    return unpacked.where(F.coalesce("line_no", F.lit(1)) == 1)
+    return unpacked.where("coalesce(line_no, 1) = 1")
+
 
+def _file_columns(files: DataFrame) -> list[str]:
+    return [*(name for name in files.columns if name != "content"), "status"]
 
-def _position(header: Column, place: str | int) -> Column:
-    """Zero-based position of a header's first column of that name, or of that unnamed column."""
+
+def _position(place: str | int) -> str:
+    """Zero-based position of the header's first column of that name, or of that unnamed one; else -1."""
     if isinstance(place, int):
-        return F.when(F.get(header, place) == "", place)
-    return F.when(F.array_contains(header, place), F.array_position(header, place).cast("int") - 1)
+        return f"IF(get(header, {place}) = '', {place}, -1)"
+    return f"int(array_position(header, '{place}')) - 1"
 
 
 def _inspect(files: DataFrame, suffix: str) -> DataFrame:
-    """Each file's ``status``, the ``layout`` of its values and, if it is accepted, its item ``records``."""
-    carried = [name for name in files.columns if name != "content"]
-    text, header, records = F.col("text"), F.col("header"), F.col("records")
-    is_export = F.col("source_file").endswith(suffix)
-
-    readable = is_export & F.is_valid_utf8("content")
-    texts = files.select(*carried, F.when(readable, csv_text.skip_to_first_record(F.col("content"))).alias("text"))
-    names = F.transform(csv_text.split_fields(csv_text.first_record(text)), csv_text.unquote)
-    scanned = (
-        texts.withColumn("header", names)
-        .withColumn("well_formed", csv_text.is_well_formed(text, F.array_size(header)).eqNullSafe(True))
-        .select(
-            *carried,
-            "well_formed",
-            (text == "").alias("is_empty"),
-            F.struct(*(_position(header, at).alias(name) for name, at in ITEM_LAYOUT.items())).alias("layout"),
-            F.when(
-                F.col("well_formed"),
-                csv_text.records_where(text, _position(header, RECORD_TYPE_COLUMN), ITEM_RECORD_TYPE),
-            ).alias("records"),
-        )
+    """Add each file's ``status``, the ``layout`` of its values and its item records as ``items``."""
+    is_export = f"endswith(source_file, '{suffix}')"
+    split = extend(files, records=f"IF({is_export} AND is_valid_utf8(content), {csv_text.records('content')}, NULL)")
+    names = csv_text.raw_fields("get(records, 0)")
+    headed = extend(split, header=f"transform({names}, name -> {csv_text.unquote('name')})")
+
+    has_item_type = is_word(csv_text.field_at("record", _position(RECORD_TYPE_COLUMN)), ITEM_RECORD_TYPE)
+    scanned = extend(
+        headed,
+        is_cut_off=csv_text.never_closes("try_element_at(records, -1)"),
+        is_too_wide=f"exists(records, record -> {csv_text.is_wider('record', 'array_size(header)')})",
+        items=f"filter(records, record -> contains(record, '{ITEM_RECORD_TYPE}') AND {has_item_type})",
+        layout=struct(**{name: _position(place) for name, place in ITEM_LAYOUT.items()}),
     )
 
-    required = (name for name in ITEM_LAYOUT if name not in OPTIONAL_VALUES)
-    status = (
-        F.when(~is_export, "ignored")
-        .when(F.col("is_empty"), "empty")
-        .when(~F.col("well_formed"), "malformed")
-        .when(records.isNull() | (F.array_size(records) == 0), "no_detail")
-        .when(reduce(or_, (F.isnull(f"layout.{name}") for name in required)), "missing_column")
-        .otherwise(ACCEPTED)
-    )
-    return scanned.withColumn("status", status).select(
-        *carried, "status", "layout", F.when(F.col("status") == ACCEPTED, records).alias("records")
-    )
+    lacks_column = " OR ".join(f"layout.{name} < 0" for name in ITEM_LAYOUT if name not in OPTIONAL_VALUES)
+    status = f"""CASE
+        WHEN NOT {is_export} THEN 'ignored'
+        WHEN array_size(records) = 0 THEN 'empty'
+        WHEN records IS NULL OR is_cut_off OR is_too_wide THEN 'malformed'
+        WHEN array_size(items) = 0 THEN 'no_detail'
+        WHEN {lacks_column} THEN 'missing_column'
+        ELSE '{ACCEPTED}' END"""
+    return extend(scanned, status=status)

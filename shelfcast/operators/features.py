@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from shelfcast.functions.sql_text import extend, named
 from shelfcast.functions.weeks import add_weeks, weeks_between
 from shelfcast.schemas import NUMERIC_INPUTS, TARGET
 
@@ -18,60 +18,47 @@ LAGS = (1, 2, 4)
 ROLLING_WINDOWS = (4, 8)
 LOOKBACK_ROWS = max(*LAGS, *ROLLING_WINDOWS)
 
+_SERIES = "PARTITION BY sku_id ORDER BY week_start"
+IN_SERIES = f"OVER ({_SERIES})"
+SO_FAR = f"OVER ({_SERIES} ROWS UNBOUNDED PRECEDING)"
+WHOLE_SERIES = f"OVER ({_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
-def series() -> WindowSpec:
-    return Window.partitionBy("sku_id").orderBy("week_start")
+ROW_NO = f"row_number() {IN_SERIES}"
+LATER_ROWS = f"(count(*) {WHOLE_SERIES} - {ROW_NO})"
+NEXT_UNITS = f"lead(units_week) {IN_SERIES}"
+NEXT_WEEK = f"lead(week_start) {IN_SERIES}"
+PREVIOUS_WEEK = f"lag(week_start) {IN_SERIES}"
 
 
-def series_so_far() -> WindowSpec:
-    return series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def whole_series() -> WindowSpec:
-    return series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def history_features(lags: Sequence[int] = LAGS, windows: Sequence[int] = ROLLING_WINDOWS) -> dict[str, Column]:
+def history_features(lags: Sequence[int] = LAGS, windows: Sequence[int] = ROLLING_WINDOWS) -> dict[str, str]:
     """Earlier units and their means, null unless all their rows exist. Offsets count rows, not weeks."""
-    features = {f"lag_{rows}": F.lag("units_week", rows).over(series()) for rows in lags}
+    features = {f"lag_{rows}": f"lag(units_week, {rows}) {IN_SERIES}" for rows in lags}
     for rows in windows:
-        before = series().rowsBetween(-rows, -1)
-        is_full = F.row_number().over(series()) > rows
-        features[f"roll_mean_{rows}"] = F.when(is_full, F.sum("units_week").over(before) / rows)
+        total = f"sum(units_week) OVER ({_SERIES} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING)"
+        features[f"roll_mean_{rows}"] = f"IF({ROW_NO} > {rows}, {total} / {rows}, NULL)"
     return features
 
 
-def input_features() -> dict[str, Column]:
+def input_features() -> dict[str, str]:
     """What the model needs besides the weekly columns. None of it looks at a later week."""
-    return {**history_features(), "month": F.month("week_start"), "weekofyear": F.weekofyear("week_start")}
+    return {**history_features(), "month": "month(week_start)", "weekofyear": "weekofyear(week_start)"}
 
 
-def next_units() -> Column:
-    return F.lead("units_week").over(series())
+def with_features(weekly: DataFrame, **others: str) -> DataFrame:
+    """Add the model inputs, the target, which is the next row's units, and any ``others``."""
+    return extend(weekly, **input_features(), **{TARGET: NEXT_UNITS}, **others)
 
 
-def with_features(weekly: DataFrame) -> DataFrame:
-    """Add the model inputs and the target, which is the next row's units."""
-    return weekly.withColumns({**input_features(), TARGET: next_units()})
-
-
-def with_enough_history(weekly: DataFrame, min_weeks: int) -> DataFrame:
-    """Keep the SKUs that have at least ``min_weeks`` rows."""
-    counted = weekly.withColumn("_rows", F.count("*").over(whole_series()))
-    return counted.where(F.col("_rows") >= min_weeks).drop("_rows")
+def features_with_history(weekly: DataFrame, min_weeks: int) -> DataFrame:
+    """Inputs and target for all rows, complete or not, of the SKUs that have at least ``min_weeks``."""
+    counted = with_features(weekly, weekly_rows=f"count(*) {WHOLE_SERIES}")
+    return counted.where(f"weekly_rows >= {min_weeks}").drop("weekly_rows")
 
 
 def latest_features(weekly: DataFrame) -> DataFrame:
     """Each SKU's newest row with its model inputs, its ``history_weeks`` and the ``forecast_week``."""
-    featured = weekly.withColumns(
-        {
-            "history_weeks": F.row_number().over(series()).cast("long"),
-            **input_features(),
-            "_next_week": F.lead("week_start").over(series()),
-        }
-    )
-    latest = featured.where(F.isnull("_next_week")).drop("_next_week")
-    return latest.withColumn("forecast_week", add_weeks("week_start", 1))
+    featured = with_features(weekly, history_weeks=f"bigint({ROW_NO})", forecast_week=add_weeks("week_start", 1))
+    return featured.where(f"{TARGET} IS NULL").drop(TARGET)
 
 
 def scorable(featured: DataFrame) -> DataFrame:
@@ -79,24 +66,24 @@ def scorable(featured: DataFrame) -> DataFrame:
     return featured.dropna(subset=NUMERIC_INPUTS)
 
 
-def fill_missing_weeks(weekly: DataFrame) -> DataFrame:
-    """Give each SKU a row for every week of its span, so that row offsets mean calendar weeks.
+def calendar_features(weekly: DataFrame) -> DataFrame:
+    """History features and target that count calendar weeks: each SKU gets a row for every week of its span.
 
     Added weeks have no demand and no promotion, and carry the last known price.
     """
-    weeks_to_next = weeks_between("week_start", F.lead("week_start").over(series()))
-    stretches = weekly.withColumns(
-        {
-            "last_net_price": F.last("avg_net_price", ignorenulls=True).over(series_so_far()),
-            "missing_after": F.coalesce(weeks_to_next - 1, F.lit(0)),
-        }
+    stretches = extend(
+        weekly,
+        last_net_price=f"last(avg_net_price) IGNORE NULLS {SO_FAR}",
+        missing_after=f"coalesce({weeks_between('week_start', NEXT_WEEK)} - 1, 0)",
     )
-    observed = F.col("offset") == 0
-    return stretches.withColumn("offset", F.explode(F.sequence(F.lit(0), "missing_after"))).select(
+    filled = extend(stretches, weeks_on="explode(sequence(0, missing_after))").select(
         "sku_id",
-        add_weeks("week_start", F.col("offset")).alias("week_start"),
-        observed.alias("observed"),
-        F.when(observed, F.col("units_week")).otherwise(0.0).alias("units_week"),
-        F.when(observed, F.col("promo_flag_week")).otherwise(0).alias("promo_flag_week"),
+        *named(
+            week_start=add_weeks("week_start", "weeks_on"),
+            observed="weeks_on = 0",
+            units_week="IF(weeks_on = 0, units_week, 0)",
+            promo_flag_week="IF(weeks_on = 0, promo_flag_week, 0)",
+        ),
         "last_net_price",
     )
+    return extend(filled, **history_features(), **{TARGET: NEXT_UNITS})

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import residual
-from shelfcast.operators.patterns import span_weeks
+from shelfcast.functions.sql_text import extend, named
+from shelfcast.operators.patterns import SPAN_WEEKS
 
 
 def lead_times_as_of(lead_times: DataFrame, day: Column) -> DataFrame:
     """Each SKU's newest positive lead time that is in force on ``day``; of two, the longer."""
-    in_force = lead_times.where((F.col("lead_time_days") > 0) & (F.col("valid_from") <= day))
-    newest = F.max(F.struct("valid_from", "lead_time_days"))
-    return in_force.groupBy("sku_id").agg((newest["lead_time_days"] / 7).alias("lead_time_weeks"))
+    in_force = lead_times.where("lead_time_days > 0").where(F.col("valid_from") <= day)
+    newest = "max(struct(valid_from, lead_time_days))"
+    return in_force.groupBy("sku_id").agg(*named(lead_time_weeks=f"{newest}.lead_time_days / 7"))
 
 
 def reorder_levels(weekly: DataFrame, scored: DataFrame, lead_times: DataFrame) -> DataFrame:
@@ -21,9 +22,8 @@ def reorder_levels(weekly: DataFrame, scored: DataFrame, lead_times: DataFrame)
 
     Weeks without invoices count as no demand. A SKU without a lead time stays, with null levels.
     """
-    demand = weekly.groupBy("sku_id").agg((F.sum("units_week") / span_weeks()).alias("avg_weekly_demand"))
-    errors = scored.groupBy("sku_id").agg(F.stddev_samp(residual()).alias("error_std"))
-    waits = lead_times_as_of(lead_times, weekly.agg(F.max("week_start")).scalar())
-    while_waiting = F.col("avg_weekly_demand") * F.col("lead_time_weeks")
-    levels = {f"reorder_point_{n}sd": while_waiting + n * F.col("error_std") for n in (1, 2)}
-    return demand.join(errors, "sku_id").join(waits, "sku_id", "left").withColumns(levels)
+    demand = weekly.groupBy("sku_id").agg(*named(avg_weekly_demand=f"sum(units_week) / {SPAN_WEEKS}"))
+    errors = scored.groupBy("sku_id").agg(*named(error_std=f"stddev_samp({residual()})"))
+    waits = lead_times_as_of(lead_times, weekly.selectExpr("max(week_start)").scalar())
+    levels = {f"reorder_point_{n}sd": f"avg_weekly_demand * lead_time_weeks + {n} * error_std" for n in (1, 2)}
+    return extend(demand.join(errors, "sku_id").join(waits, "sku_id", "left"), **levels)

@@ -52,7 +52,7 @@ def narrow_to(large: DataFrame, keys: DataFrame) -> DataFrame:
     This is what keeps a small delivery from shuffling the whole history. The keys are measured
     first and broadcast only within ``BROADCAST_LIMIT_BYTES``; callers must be right either way.
     """
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_HASHED_ROW
-    if (keys.agg(F.sum(row_bytes)).first()[0] or 0) > BROADCAST_LIMIT_BYTES:
+    row_bytes = f"octet_length(concat_ws('', {', '.join(keys.columns)})) + {_BYTES_PER_HASHED_ROW}"
+    if (keys.selectExpr(f"sum({row_bytes})").first()[0] or 0) > BROADCAST_LIMIT_BYTES:
         return large
     return large.join(F.broadcast(keys), keys.columns, "left_semi")

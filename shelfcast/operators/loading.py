@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfcast.operators.cleaning import AMOUNT_SOURCES, is_usable, type_lines
+from shelfcast.functions.sql_text import extend, named
+from shelfcast.operators.cleaning import AMOUNT_SOURCES, IS_USABLE, type_lines
 from shelfcast.operators.exports import ACCEPTED, EXPORT_SUFFIX, ITEM_LAYOUT, unpack_exports
 from shelfcast.operators.keys import first_per_key, narrow_to
 from shelfcast.schemas import FILE_ORDER, LINE_KEY
@@ -22,25 +22,19 @@ def prepare_delivery(files: DataFrame, stored: DataFrame | None, suffix: str = E
     A file whose name has line items in ``stored`` is not read, whatever it holds now. It gets a
     single row with the status ``already_loaded``, just as a rejected file gets one with its reason.
     """
-    exports = files.where(F.col("source_file").endswith(suffix)).select("source_file", "content")
+    exports = files.where(f"endswith(source_file, '{suffix}')").select("source_file", "content")
     if stored is None:
-        marked = exports.withColumn("is_known", F.lit(False))
+        marked = extend(exports, is_known="false")
     else:
         names = narrow_to(stored.select("source_file"), exports.select("source_file")).distinct()
-        marked = exports.join(names.withColumn("is_known", F.lit(True)), "source_file", "left")
-    is_known = F.col("is_known")
-    unread = marked.withColumn("content", F.when(is_known, "").otherwise(F.col("content")))
-    return (
-        type_lines(unpack_exports(unread, suffix))
-        .withColumns(
-            {
-                "status": F.when(is_known, ALREADY_LOADED).otherwise(F.col("status")),
-                "usable": is_usable(),
-                **{text: F.col(amount).cast("string") for amount, text in AMOUNT_SOURCES.items()},
-            }
-        )
-        .select(*FILE_ORDER, "status", "usable", *ITEM_LAYOUT)
-    )
+        marked = exports.join(extend(names, is_known="true"), "source_file", "left")
+    typed = type_lines(unpack_exports(extend(marked, content="IF(is_known, '', content)"), suffix))
+    return extend(
+        typed,
+        status=f"IF(is_known, '{ALREADY_LOADED}', status)",
+        usable=IS_USABLE,
+        **{text: f"string({amount})" for amount, text in AMOUNT_SOURCES.items()},
+    ).select(*FILE_ORDER, "status", "usable", *ITEM_LAYOUT)
 
 
 def unseen_lines(lines: DataFrame, stored: DataFrame | None, order: Sequence[str]) -> DataFrame:
@@ -54,29 +48,24 @@ def unseen_lines(lines: DataFrame, stored: DataFrame | None, order: Sequence[str
 
 def load_account(delivery: DataFrame, inserted: DataFrame) -> DataFrame:
     """Per file of a prepared delivery: its outcome, why it failed, and the rows inserted and skipped."""
-    status = F.col("status")
-    tallies = delivery.select("source_file", "status", "usable").unionByName(
-        inserted.select("source_file", F.lit(True).alias("inserted")), allowMissingColumns=True
+    tallies = delivery.selectExpr("source_file", "status", "usable", "false AS inserted").union(
+        inserted.selectExpr("source_file", "NULL", "false", "true")
     )
-    per_file = tallies.groupBy("source_file").agg(
-        F.max("status").alias("status"),
-        F.count_if("usable").alias("candidate_rows"),
-        F.count_if("inserted").alias("inserted_rows"),
-    )
-    has_failed = ~status.isin(ACCEPTED, ALREADY_LOADED)
-    return per_file.select(
-        "source_file",
-        F.when(has_failed, "failed").when(status == ACCEPTED, "loaded").otherwise(status).alias("outcome"),
-        F.when(has_failed, status).alias("reason"),
-        "candidate_rows",
-        "inserted_rows",
-        (F.col("candidate_rows") - F.col("inserted_rows")).alias("skipped_rows"),
+    return tallies.groupBy("source_file").agg(
+        *named(
+            outcome=f"""CASE max(status)
+                WHEN '{ACCEPTED}' THEN 'loaded' WHEN '{ALREADY_LOADED}' THEN '{ALREADY_LOADED}' ELSE 'failed' END""",
+            reason=f"IF(max(status) IN ('{ACCEPTED}', '{ALREADY_LOADED}'), NULL, max(status))",
+            candidate_rows="count_if(usable)",
+            inserted_rows="count_if(inserted)",
+            skipped_rows="count_if(usable) - count_if(inserted)",
+        )
     )
 
 
 def rehearse_load(files: DataFrame, stored: DataFrame) -> DataFrame:
     """The account that loading ``files`` on top of ``stored`` would give, without changing any table."""
-    keyed = type_lines(prepare_delivery(files, stored)).select(*FILE_ORDER, *LINE_KEY, "status", "usable")
-    delivery = materialize(keyed)
+    keyed = extend(prepare_delivery(files, stored), invoice_num="inv_num", sku_id="sku_id_raw")
+    delivery = materialize(keyed.select(*FILE_ORDER, *LINE_KEY, "status", "usable"))
     candidates = delivery.where("usable").select(*FILE_ORDER, *LINE_KEY)
     return load_account(delivery, unseen_lines(candidates, stored, FILE_ORDER))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shelfcast.functions.metrics import bias, comparable, mae, residual, rmse
-from shelfcast.operators.features import whole_series
+from shelfcast.functions.sql_text import aggregate_into_rows, extend, named, struct
+from shelfcast.operators.features import WHOLE_SERIES
 from shelfcast.operators.splits import TEST, TRAIN, rows_of
 from shelfcast.schemas import HISTORY_FEATURES, TARGET
 
@@ -19,69 +19,55 @@ NAIVE_RULES = ("units_week", *HISTORY_FEATURES)
 
 def with_errors(predicted: DataFrame) -> DataFrame:
     """Turn rows with a target and a ``prediction`` into the scored rows that every error report takes."""
-    error = residual()
-    return predicted.withColumns({"abs_error": F.abs(error), "squared_error": error * error})
+    return extend(predicted, abs_error=f"abs({residual()})", squared_error=f"{residual()} * {residual()}")
 
 
 def score_naive(rows: DataFrame, rule: str = BASELINE_RULE) -> DataFrame:
     """Predict each row's target by its column ``rule``."""
-    return with_errors(rows.withColumn("prediction", F.col(rule)))
+    return with_errors(extend(rows, prediction=rule))
 
 
 def holdout_errors(dataset: DataFrame, rule: str = BASELINE_RULE) -> DataFrame:
     """Per SKU of a split dataset: its number of train rows, and its test weeks with the rule's error there."""
-    is_test = F.col("split") == TEST
-    masked = dataset.withColumns({name: F.when(is_test, F.col(name)) for name in ("week_start", TARGET)})
-    return masked.groupBy("sku_id").agg(
-        F.count_if(~is_test).alias("n_train"),
-        F.min("week_start").alias("first_test_week"),
-        F.max("week_start").alias("last_test_week"),
-        F.avg(TARGET).alias("mean_actual"),
-        mae(rule).alias("mae"),
-        rmse(rule).alias("rmse"),
+    only_test = {name: f"IF(split = '{TEST}', {name}, NULL)" for name in ("week_start", TARGET)}
+    measures = named(
+        n_train=f"count_if(split = '{TRAIN}')",
+        first_test_week="min(week_start)",
+        last_test_week="max(week_start)",
+        mean_actual=f"avg({TARGET})",
+        mae=mae(rule),
+        rmse=rmse(rule),
     )
+    return extend(dataset, **only_test).groupBy("sku_id").agg(*measures)
 
 
 def compare_rules(rows: DataFrame, rules: Sequence[str] = NAIVE_RULES) -> DataFrame:
     """The error of each rule on the same rows, from one pass over them."""
     scores = (
-        F.struct(
-            F.lit(rule).alias("rule_name"),
-            F.count("*").alias("n_rows"),
-            mae(rule).alias("mae"),
-            rmse(rule).alias("rmse"),
-            bias(rule).alias("bias"),
-        )
+        struct(rule_name=f"'{rule}'", n_rows="count(*)", mae=mae(rule), rmse=rmse(rule), bias=bias(rule))
         for rule in rules
     )
-    return rows.agg(F.array(*scores).alias("scores")).select(F.inline("scores")).where(F.col("n_rows") > 0)
+    return aggregate_into_rows(rows, scores).where("n_rows > 0")
 
 
 def backtest(folded: DataFrame, rule: str = BASELINE_RULE) -> DataFrame:
     """The rule's error in each walk-forward fold. The window sees one row per fold."""
-    per_fold = folded.groupBy("fold").agg(
-        F.min("target_week").alias("first_target_week"),
-        F.max("target_week").alias("last_target_week"),
-        F.count("*").alias("n_test"),
-        mae(rule).alias("mae"),
-        rmse(rule).alias("rmse"),
-    )
-    older_rows = F.sum("n_test").over(Window.orderBy(F.desc("fold"))) - F.col("n_test")
-    return per_fold.select(
-        "fold", "first_target_week", "last_target_week", older_rows.alias("n_train"), "n_test", "mae", "rmse"
+    return folded.groupBy("fold").agg(
+        *named(
+            first_target_week="min(target_week)",
+            last_target_week="max(target_week)",
+            n_train="sum(count(*)) OVER (ORDER BY fold DESC) - count(*)",
+            n_test="count(*)",
+            mae=mae(rule),
+            rmse=rmse(rule),
+        )
     )
 
 
 def naive_intervals(dataset: DataFrame, lower: float = 0.1, upper: float = 0.9) -> DataFrame:
     """Bound each test forecast by two quantiles of the errors that its SKU had on its train rows."""
-    past_errors = F.when(F.col("split") == TRAIN, residual())
-    spans = score_naive(dataset).withColumn("span", F.percentile(past_errors, [lower, upper]).over(whole_series()))
-    bounded = rows_of(spans, TEST).select(
-        "sku_id",
-        "week_start",
-        F.col(TARGET).alias("actual"),
-        "prediction",
-        comparable(F.col("prediction") + F.col("span")[0]).alias("lower_bound"),
-        comparable(F.col("prediction") + F.col("span")[1]).alias("upper_bound"),
-    )
-    return bounded.withColumn("covered", F.col("actual").between(F.col("lower_bound"), F.col("upper_bound")))
+    span = f"percentile(IF(split = '{TRAIN}', {residual()}, NULL), array({lower}, {upper})) {WHOLE_SERIES}"
+    bounds = named(lower_bound=comparable("prediction + span[0]"), upper_bound=comparable("prediction + span[1]"))
+    test = rows_of(extend(score_naive(dataset), actual=TARGET, span=span), TEST)
+    bounded = test.select("sku_id", "week_start", "actual", "prediction", *bounds)
+    return extend(bounded, covered="actual BETWEEN lower_bound AND upper_bound")

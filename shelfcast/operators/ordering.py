@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.sql_text import double, named
 from shelfcast.session import materialize
 
 Order = Sequence[Column | str]
@@ -50,24 +51,18 @@ def describe(rows: DataFrame, column: str, quantiles: Mapping[str, float]) -> Da
     Quantiles are exact and interpolate linearly. Spark's ``percentile`` would gather every distinct
     value in one task; here each value learns the positions it occupies, and a plain aggregate picks.
     """
-    value, copies, end = F.col("value"), F.col("count"), F.col("end")
-    counts = rows.where(F.isnotnull(column)).groupBy(F.col(column).alias("value")).count()
-    placed = with_running_total(counts, ["value"], copies, "end")
+    counts = rows.where(f"{column} IS NOT NULL").groupBy(column).count()
+    placed = with_running_total(counts, [column], F.col("count"), "rows_so_far")
     n, mean, std = rows.agg(F.count(column), F.avg(column), F.stddev_samp(column)).first()
 
-    def value_at(index: int) -> Column:
-        return F.min(F.when(end > min(index, n - 1), value))
+    def value_at(index: float) -> str:
+        return f"min({column}) FILTER (WHERE rows_so_far > {min(int(index), n - 1)})"
 
-    def quantile(share: float) -> Column:
+    def quantile(share: float) -> str:
         index, fraction = divmod(share * (n - 1), 1)
-        below, above = value_at(int(index)), value_at(int(index) + 1)
-        return below + (above - below) * fraction
+        return f"{value_at(index)} + ({value_at(index + 1)} - {value_at(index)}) * {double(fraction)}"
 
     return placed.agg(
-        F.lit(n).cast("long").alias("n"),
-        F.lit(mean).cast("double").alias("mean"),
-        F.lit(std).cast("double").alias("std"),
-        F.min(value).alias("min"),
-        *(quantile(share).alias(name) for name, share in quantiles.items()),
-        F.max(value).alias("max"),
+        *named(n=f"bigint({n})", mean=double(mean), std=double(std), min=f"min({column})"),
+        *named(**{name: quantile(share) for name, share in quantiles.items()}, max=f"max({column})"),
     )

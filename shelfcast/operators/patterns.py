@@ -2,71 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shelfcast.functions.metrics import comparable
+from shelfcast.functions.sql_text import extend, named
 from shelfcast.functions.weeks import add_weeks, week_of, weeks_between
-from shelfcast.operators.features import series, series_so_far, whole_series
+from shelfcast.operators.features import IN_SERIES, LATER_ROWS, NEXT_WEEK, PREVIOUS_WEEK, SO_FAR, WHOLE_SERIES
 
 # The limits of Syntetos, Boylan and Croston (2005) for the mean interval between demands and for the
 # squared coefficient of variation of their sizes.
 ADI_LIMIT = 1.32
 CV2_LIMIT = 0.49
 
-
-def span_weeks() -> Column:
-    """An aggregate: the calendar weeks from a group's first row to its last, both included."""
-    return weeks_between(F.min("week_start"), F.max("week_start")) + 1
+# The calendar weeks from a group's first row to its last, both included.
+SPAN_WEEKS = f"({weeks_between('min(week_start)', 'max(week_start)')} + 1)"
 
 
 def history_profile(weekly: DataFrame) -> DataFrame:
     """One row on the number of weeks per SKU. ``percentile`` only has to hold the few distinct lengths."""
-    lengths = weekly.groupBy("sku_id").agg(F.count("*").alias("weeks"))
+    lengths = weekly.groupBy("sku_id").agg(*named(n="count(*)"))
+    quartiles = {f"p{percent}_weeks": f"percentile(n, {percent / 100})" for percent in (25, 50, 75)}
     return lengths.agg(
-        F.count("*").alias("n_skus"),
-        F.avg("weeks").alias("mean_weeks"),
-        F.stddev_samp("weeks").alias("std_weeks"),
-        F.min("weeks").alias("min_weeks"),
-        *(F.percentile("weeks", percent / 100).alias(f"p{percent}_weeks") for percent in (25, 50, 75)),
-        F.max("weeks").alias("max_weeks"),
+        *named(n_skus="count(*)", mean_weeks="avg(n)", std_weeks="stddev_samp(n)"),
+        *named(min_weeks="min(n)", **quartiles, max_weeks="max(n)"),
     )
 
 
 def week_gaps(weekly: DataFrame) -> DataFrame:
     """Each run of weeks without a row inside a SKU's history, with the units on either side."""
-    previous_week = F.lag("week_start").over(series())
-    gaps = weekly.select(
-        "sku_id",
-        add_weeks(previous_week, 1).alias("gap_start"),
-        add_weeks("week_start", -1).alias("gap_end"),
-        (weeks_between(previous_week, "week_start") - 1).alias("gap_weeks"),
-        F.lag("units_week").over(series()).alias("units_before"),
-        F.col("units_week").alias("units_after"),
+    gap = named(
+        gap_start=add_weeks(PREVIOUS_WEEK, 1),
+        gap_end=add_weeks("week_start", -1),
+        gap_weeks=f"{weeks_between(PREVIOUS_WEEK, 'week_start')} - 1",
+        units_before=f"lag(units_week) {IN_SERIES}",
+        units_after="units_week",
     )
-    return gaps.where(F.col("gap_weeks") > 0)
+    return weekly.select("sku_id", *gap).where("gap_weeks > 0")
 
 
 def demand_patterns(weekly: DataFrame) -> DataFrame:
     """Class each SKU by how seldom it sells (``adi``) and how unevenly when it does (``cv2``)."""
-    demand = F.when(F.col("units_week") > 0, F.col("units_week"))
-    span, demand_weeks = span_weeks(), F.count(demand)
-    measured = weekly.groupBy("sku_id").agg(
-        span.alias("span_weeks"),
-        demand_weeks.cast("int").alias("demand_weeks"),
-        ((span - demand_weeks) / span).alias("zero_share"),
-        F.try_divide(span, demand_weeks).alias("adi"),
-        F.try_divide(F.var_pop(demand), F.avg(demand) * F.avg(demand)).alias("cv2"),
-    )
-    is_sparse, is_uneven = comparable("adi") >= ADI_LIMIT, comparable("cv2") >= CV2_LIMIT
-    pattern = (
-        F.when(F.col("demand_weeks") == 0, "none")
-        .when(is_sparse & is_uneven, "lumpy")
-        .when(is_sparse, "intermittent")
-        .when(is_uneven, "erratic")
-        .otherwise("smooth")
+    measures = named(
+        span_weeks=SPAN_WEEKS,
+        demand_weeks="int(count(demand))",
+        zero_share=f"({SPAN_WEEKS} - count(demand)) / {SPAN_WEEKS}",
+        adi=f"try_divide({SPAN_WEEKS}, count(demand))",
+        cv2="try_divide(var_pop(demand), avg(demand) * avg(demand))",
     )
-    return measured.withColumn("pattern", pattern)
+    is_uneven = f"{comparable('cv2')} >= {CV2_LIMIT}"
+    pattern = f"""CASE
+        WHEN demand_weeks = 0 THEN 'none'
+        WHEN {comparable("adi")} >= {ADI_LIMIT} THEN IF({is_uneven}, 'lumpy', 'intermittent')
+        ELSE IF({is_uneven}, 'erratic', 'smooth') END"""
+    demands = extend(weekly, demand="IF(units_week > 0, units_week, NULL)")
+    return extend(demands.groupBy("sku_id").agg(*measures), pattern=pattern)
 
 
 def croston_forecast(weekly: DataFrame, weight: float = 0.1) -> DataFrame:
@@ -75,84 +64,70 @@ def croston_forecast(weekly: DataFrame, weight: float = 0.1) -> DataFrame:
     The recurrence is unrolled into a weighted sum of the departures from the starting value, which
     makes it an ordinary aggregate and leaves a constant series exactly constant.
     """
-    interval = weeks_between(F.lag("week_start").over(series()), "week_start")
-    later_demands = F.count("*").over(whole_series()) - F.row_number().over(series())
-    demands = weekly.where(F.col("units_week") > 0).withColumns(
-        {
-            "first_size": F.first("units_week").over(whole_series()),
-            "waited": F.coalesce(interval, F.lit(1)),
-            "share": weight * F.pow(F.lit(1 - weight), later_demands),
-        }
+    demands = extend(
+        weekly.where("units_week > 0"),
+        first_size=f"first(units_week) {WHOLE_SERIES}",
+        waited=f"coalesce({weeks_between(PREVIOUS_WEEK, 'week_start')}, 1)",
+        share=f"{weight} * pow(1 - {weight}, {LATER_ROWS})",
     )
-    share, first_size = F.col("share"), F.col("first_size")
     smoothed = demands.groupBy("sku_id").agg(
-        F.count("*").cast("int").alias("demand_weeks"),
-        F.max("week_start").alias("last_demand_week"),
-        (F.max(first_size) + F.sum(share * (F.col("units_week") - first_size))).alias("smoothed_size"),
-        (1 + F.sum(share * (F.col("waited") - 1))).alias("smoothed_interval"),
+        *named(
+            demand_weeks="int(count(*))",
+            last_demand_week="max(week_start)",
+            smoothed_size="max(first_size) + sum(share * (units_week - first_size))",
+            smoothed_interval="1 + sum(share * (waited - 1))",
+        )
     )
-    return smoothed.withColumn("weekly_forecast", F.col("smoothed_size") / F.col("smoothed_interval"))
+    return extend(smoothed, weekly_forecast="smoothed_size / smoothed_interval")
 
 
 def constant_runs(weekly: DataFrame, min_rows: int = 4) -> DataFrame:
     """Each stretch of at least ``min_rows`` consecutive rows of a SKU with equal units."""
-    marked = weekly.withColumns(
-        {
-            "starts_run": ~F.col("units_week").eqNullSafe(F.lag("units_week").over(series())),
-            "is_last": F.lead("week_start").over(series()).isNull(),
-        }
+    marked = extend(
+        weekly, starts_run=f"units_week IS DISTINCT FROM lag(units_week) {IN_SERIES}", is_last=f"{NEXT_WEEK} IS NULL"
     )
-    runs = (
-        marked.withColumn("run", F.sum(F.col("starts_run").cast("int")).over(series_so_far()))
-        .groupBy("sku_id", "run")
-        .agg(
-            F.min("week_start").alias("first_week"),
-            F.max("week_start").alias("last_week"),
-            F.count("*").alias("n_rows"),
-            F.max("units_week").alias("units_week"),
-            F.count_if(F.col("promo_flag_week") == 1).alias("promo_rows"),
-            F.max("is_last").alias("is_current"),
-        )
+    summary = named(
+        first_week="min(week_start)",
+        last_week="max(week_start)",
+        n_rows="count(*)",
+        units_week="max(units_week)",
+        promo_rows="count_if(promo_flag_week = 1)",
+        is_current="max(is_last)",
     )
-    return runs.where(F.col("n_rows") >= min_rows).drop("run")
+    runs = extend(marked, run=f"sum(int(starts_run)) {SO_FAR}").groupBy("sku_id", "run").agg(*summary)
+    return runs.where(f"n_rows >= {min_rows}").drop("run")
 
 
 def seasonal_indexes(weekly: DataFrame) -> DataFrame:
-    """Each SKU's mean units per calendar month, against its mean over all its rows."""
-    months = (
-        weekly.repartition("sku_id")
-        .groupBy("sku_id", F.month("week_start").alias("month"))
-        .agg(
-            F.count("*").alias("n_weeks"),
-            F.count_distinct(F.year("week_start")).alias("n_years"),
-            F.avg("units_week").alias("mean_units"),
-            F.sum("units_week").alias("units"),
-        )
+    """Each SKU's mean units per calendar month, against its mean over all its rows. One shuffle serves both."""
+    level = "sum(sum(units_week)) OVER (PARTITION BY sku_id) / sum(count(*)) OVER (PARTITION BY sku_id)"
+    measures = named(
+        n_weeks="count(*)", n_years="count(DISTINCT year(week_start))", mean_units="avg(units_week)", overall=level
     )
-    all_months = Window.partitionBy("sku_id")
-    level = F.sum("units").over(all_months) / F.sum("n_weeks").over(all_months)
-    return months.withColumn("seasonal_index", F.when(level > 0, F.col("mean_units") / level)).drop("units")
+    months = weekly.repartition("sku_id").groupBy("sku_id", *named(month="month(week_start)")).agg(*measures)
+    return extend(months, seasonal_index="IF(overall > 0, mean_units / overall, NULL)").drop("overall")
 
 
 def promotion_uplift(lines: DataFrame) -> DataFrame:
     """Per SKU, its mean weekly units with and without a promotion line, and their ratio."""
-    is_promotion = F.col("promo_flag") == 1
-    weeks = lines.groupBy("sku_id", week_of("invoice_date")).agg(
-        F.sum("units").alias("units"),
-        F.count_if(is_promotion).alias("promo_lines"),
-        F.sum(F.when(is_promotion, F.col("discount_pct"))).alias("promo_discounts"),
+    weeks = lines.groupBy("sku_id", *named(week_start=week_of("invoice_date"))).agg(
+        *named(
+            units="sum(units)",
+            promo_lines="count_if(promo_flag = 1)",
+            promo_discounts="sum(discount_pct) FILTER (WHERE promo_flag = 1)",
+        )
+    )
+    promo_mean, regular_mean = (
+        f"try_divide(double(sum(units) FILTER (WHERE {kind})), count_if({kind}))"
+        for kind in ("promo_lines > 0", "promo_lines = 0")
     )
-    promoted = F.col("promo_lines") > 0
-
-    def mean_units(among: Column) -> Column:
-        return F.try_divide(F.sum(F.when(among, F.col("units"))).cast("double"), F.count_if(among))
-
-    promo_mean, regular_mean = mean_units(promoted), mean_units(~promoted)
     return weeks.groupBy("sku_id").agg(
-        F.count_if(promoted).alias("promo_weeks"),
-        F.count_if(~promoted).alias("regular_weeks"),
-        promo_mean.alias("mean_promo_units"),
-        regular_mean.alias("mean_regular_units"),
-        F.when(regular_mean > 0, promo_mean / regular_mean).alias("uplift"),
-        F.try_divide(F.sum("promo_discounts"), F.sum("promo_lines")).alias("mean_promo_discount"),
+        *named(
+            promo_weeks="count_if(promo_lines > 0)",
+            regular_weeks="count_if(promo_lines = 0)",
+            mean_promo_units=promo_mean,
+            mean_regular_units=regular_mean,
+            uplift=f"IF({regular_mean} > 0, {promo_mean} / {regular_mean}, NULL)",
+            mean_promo_discount="try_divide(sum(promo_discounts), sum(promo_lines))",
+        )
     )

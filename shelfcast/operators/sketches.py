@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from shelfcast.functions.sql_text import aggregate_into_rows, array, named, struct
 from shelfcast.functions.weeks import week_of
 from shelfcast.schemas import NUMERIC_INPUTS
 
@@ -18,24 +18,29 @@ TAIL_ACCURACY = 5_000
 DISTINCT_SKETCH_BITS = 14
 
 
-def _five_numbers(value: Column, suffix: str) -> list[Column]:
-    """Exact extremes and approximate quartiles, each a value that occurs."""
-    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
-    return [
-        F.min(value).alias(f"min_{suffix}"),
-        *(quartiles[index].alias(f"p{percent}_{suffix}") for index, percent in enumerate((25, 50, 75))),
-        F.max(value).alias(f"max_{suffix}"),
-    ]
+def _percentiles(value: str, percents: Sequence[int], accuracy: int) -> dict[int, str]:
+    """Approximate percentiles from one shared sketch, each a value that occurs."""
+    estimates = f"percentile_approx({value}, {array(percent / 100 for percent in percents)}, {accuracy})"
+    return {percent: f"{estimates}[{index}]" for index, percent in enumerate(percents)}
+
+
+def _five_numbers(value: str, suffix: str) -> dict[str, str]:
+    """Exact extremes and approximate quartiles."""
+    quartiles = _percentiles(value, (25, 50, 75), QUARTILE_ACCURACY)
+    return {
+        f"min_{suffix}": f"min({value})",
+        **{f"p{percent}_{suffix}": estimate for percent, estimate in quartiles.items()},
+        f"max_{suffix}": f"max({value})",
+    }
 
 
 def error_quantiles(scored: DataFrame, percents: Sequence[int] = (25, 50, 75, 95, 99)) -> DataFrame:
     """Percentiles of the absolute error in promotion weeks and in other weeks."""
-    estimates = F.percentile_approx("abs_error", [percent / 100 for percent in percents], TAIL_ACCURACY)
-    per_flag = scored.groupBy("promo_flag_week").agg(
-        F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates")
+    estimates = (
+        struct(percentile_no=percent, n_rows="count(*)", abs_error=estimate)
+        for percent, estimate in _percentiles("abs_error", percents, TAIL_ACCURACY).items()
     )
-    rows = per_flag.select("*", F.explode("estimates").alias("percentile_no", "abs_error"))
-    return rows.select("promo_flag_week", "percentile_no", "n_rows", "abs_error")
+    return aggregate_into_rows(scored, estimates, "promo_flag_week")
 
 
 def distinct_activity(lines: DataFrame) -> DataFrame:
@@ -43,46 +48,39 @@ def distinct_activity(lines: DataFrame) -> DataFrame:
 
     Lines are sketched once per piece of a week within a month, and the pieces merge into each grain.
     """
-
-    def sketch(column: str) -> Column:
-        return F.hll_sketch_agg(F.xxhash64(column), DISTINCT_SKETCH_BITS)
-
-    pieces = lines.groupBy(week_of("invoice_date").alias("week"), F.trunc("invoice_date", "month").alias("month")).agg(
-        F.count("*").alias("n_lines"),
-        F.min("invoice_date").alias("first_day"),
-        sketch("sku_id").alias("skus"),
-        sketch("invoice_num").alias("invoices"),
-    )
-    periods = F.create_map(F.lit("week"), "week", F.lit("month"), "month", F.lit("all"), F.lit(None))
-    return (
-        pieces.select("*", F.explode(periods).alias("grain", "period"))
-        .groupBy("grain", "period")
-        .agg(
-            F.coalesce("period", F.min("first_day")).alias("period_start"),
-            F.sum("n_lines").alias("n_lines"),
-            F.hll_sketch_estimate(F.hll_union_agg("skus")).alias("approx_skus"),
-            F.hll_sketch_estimate(F.hll_union_agg("invoices")).alias("approx_invoices"),
+    pieces = lines.groupBy(*named(week=week_of("invoice_date"), month="trunc(invoice_date, 'month')")).agg(
+        *named(
+            n_lines="count(*)",
+            first_day="min(invoice_date)",
+            skus=f"hll_sketch_agg(xxhash64(sku_id), {DISTINCT_SKETCH_BITS})",
+            invoices=f"hll_sketch_agg(xxhash64(invoice_num), {DISTINCT_SKETCH_BITS})",
         )
-        .drop("period")
     )
+    merged = named(
+        period_start="coalesce(period, min(first_day))",
+        n_lines="sum(n_lines)",
+        approx_skus="hll_sketch_estimate(hll_union_agg(skus))",
+        approx_invoices="hll_sketch_estimate(hll_union_agg(invoices))",
+    )
+    in_each_grain = pieces.selectExpr("*", "explode(map('week', week, 'month', month, 'all', NULL)) AS (grain, period)")
+    return in_each_grain.groupBy("grain", "period").agg(*merged).drop("period")
 
 
 def price_quartiles(lines: DataFrame) -> DataFrame:
     """The spread of each SKU's net prices, every priced line counting once."""
-    price = F.col("net_unit_price")
-    priced = lines.where(price.isNotNull())
-    return priced.groupBy("sku_id").agg(F.count("*").alias("n_prices"), *_five_numbers(price, "price"))
+    priced = lines.where("net_unit_price IS NOT NULL")
+    return priced.groupBy("sku_id").agg(*named(n_prices="count(*)", **_five_numbers("net_unit_price", "price")))
 
 
 def feature_profile(dataset: DataFrame, features: Sequence[str] = NUMERIC_INPUTS) -> DataFrame:
     """The distribution of each feature in each split. Only the aggregated rows are unpivoted."""
     profiles = (
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(name).alias("n_rows"),
-            F.avg(name).alias("mean_value"),
-            *_five_numbers(F.col(name).cast("double"), "value"),
+        struct(
+            feature=f"'{name}'",
+            n_rows=f"count({name})",
+            mean_value=f"avg({name})",
+            **_five_numbers(f"double({name})", "value"),
         )
         for name in features
     )
-    return dataset.groupBy("split").agg(F.array(*profiles).alias("profiles")).select("split", F.inline("profiles"))
+    return aggregate_into_rows(dataset, profiles, "split")

@@ -5,17 +5,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shelfcast.functions.weeks import add_weeks
-from shelfcast.operators.features import LOOKBACK_ROWS, series, series_so_far, whole_series, with_features
+from shelfcast.functions.sql_text import aggregate_into_rows, extend, named, struct
+from shelfcast.functions.weeks import add_weeks, date_literal, weeks_between
+from shelfcast.operators.features import LOOKBACK_ROWS, NEXT_WEEK, ROW_NO, SO_FAR, WHOLE_SERIES, with_features
 from shelfcast.operators.ordering import top_ranked
 from shelfcast.schemas import DATASET_COLUMNS, TARGET
 
 TRAIN, TEST = "train", "test"
 FOLD_WEEKS = 6
 
+# Whether a row has all inputs and a target. The row number stands in for the history features, so
+# that a query which uses none of them computes none.
+_IS_TRAINABLE = f"""(row_no > {LOOKBACK_ROWS} AND {TARGET} IS NOT NULL
+    AND avg_net_price IS NOT NULL AND avg_discount_pct IS NOT NULL)"""
+
 
 @dataclass(frozen=True)
 class SplitRules:
@@ -37,40 +42,28 @@ DEFAULT_RULES = SplitRules()
 LONG_HISTORY_RULES = SplitRules(min_weeks=20)
 
 
-def _mark_trainable(weekly: DataFrame) -> DataFrame:
-    """Add features, ``row_no`` and whether a row has all inputs and a target.
-
-    The row number stands in for the history features, so a query that uses none computes none.
-    """
-    featured = with_features(weekly.withColumn("row_no", F.row_number().over(series())))
-    has_prices = F.isnotnull("avg_net_price") & F.isnotnull("avg_discount_pct")
-    return featured.withColumn("trainable", (F.col("row_no") > LOOKBACK_ROWS) & has_prices & F.isnotnull(TARGET))
-
-
-def trainable_rows(weekly: DataFrame) -> DataFrame:
+def trainable_rows(weekly: DataFrame, **others: str) -> DataFrame:
     """The rows with all inputs and a target. Dropped rows have still fed their neighbours' features."""
-    return _mark_trainable(weekly).where("trainable").drop("row_no", "trainable")
+    return with_features(weekly, row_no=ROW_NO, **others).where(_IS_TRAINABLE).drop("row_no")
 
 
 def label_rows(weekly: DataFrame, rules: SplitRules = DEFAULT_RULES) -> DataFrame:
     """Every weekly row with its features, its SKU's counts and its ``split``, null if it is in neither."""
-    is_trainable = F.col("trainable")
-    counted = _mark_trainable(weekly).withColumns(
-        {
-            "weekly_rows": F.count("*").over(whole_series()),
-            "trainable_rows": F.sum(is_trainable.cast("int")).over(whole_series()),
-            "trainable_no": F.sum(is_trainable.cast("int")).over(series_so_far()),
-        }
+    counted = extend(
+        with_features(weekly, row_no=ROW_NO, weekly_rows=f"count(*) {WHOLE_SERIES}"),
+        trainable_rows=f"sum(int({_IS_TRAINABLE})) {WHOLE_SERIES}",
+        trainable_no=f"sum(int({_IS_TRAINABLE})) {SO_FAR}",
     )
-    is_used = is_trainable & (F.col("trainable_rows") >= rules.min_trainable)
-    is_recent = F.col("trainable_rows") - F.col("trainable_no") < rules.test_weeks
-    return counted.withColumn("split", F.when(is_used & is_recent, TEST).when(is_used, TRAIN))
+    split = f"""CASE
+        WHEN NOT {_IS_TRAINABLE} OR trainable_rows < {rules.min_trainable} THEN NULL
+        WHEN trainable_rows - trainable_no < {rules.test_weeks} THEN '{TEST}'
+        ELSE '{TRAIN}' END"""
+    return extend(counted, split=split)
 
 
 def used_rows(labelled: DataFrame) -> DataFrame:
     """The train and test rows among labelled ones, without the counters."""
-    counters = ("row_no", "trainable", "weekly_rows", "trainable_rows", "trainable_no")
-    return labelled.where(F.isnotnull("split")).drop(*counters)
+    return labelled.where("split IS NOT NULL").drop("row_no", "weekly_rows", "trainable_rows", "trainable_no")
 
 
 def split_per_sku(weekly: DataFrame, rules: SplitRules = DEFAULT_RULES) -> DataFrame:
@@ -79,13 +72,13 @@ def split_per_sku(weekly: DataFrame, rules: SplitRules = DEFAULT_RULES) -> DataF
 
 
 def rows_of(dataset: DataFrame, split: str) -> DataFrame:
-    return dataset.where(F.col("split") == split).drop("split")
+    return dataset.where(f"split = '{split}'").drop("split")
 
 
 def preview(dataset: DataFrame, count: int = 5) -> DataFrame:
     """The first rows of each split by SKU and week."""
     train, test = (
-        top_ranked(dataset.where(F.col("split") == split), ["sku_id", "week_start"], count, "row_no")
+        top_ranked(dataset.where(f"split = '{split}'"), ["sku_id", "week_start"], count, "row_no")
         for split in (TRAIN, TEST)
     )
     return train.union(test).select("split", "row_no", *DATASET_COLUMNS)
@@ -93,13 +86,12 @@ def preview(dataset: DataFrame, count: int = 5) -> DataFrame:
 
 def cutoff_week(weekly: DataFrame, test_weeks: int = DEFAULT_RULES.test_weeks) -> date | None:
     """The week that lies ``test_weeks`` before the newest trainable one, if there is any."""
-    return trainable_rows(weekly).agg(add_weeks(F.max("week_start"), -test_weeks)).first()[0]
+    return trainable_rows(weekly).selectExpr(add_weeks("max(week_start)", -test_weeks)).first()[0]
 
 
 def split_at(weekly: DataFrame, cutoff: date | None) -> DataFrame:
     """All trainable rows; ``split`` holds out those after ``cutoff``."""
-    is_later = F.col("week_start") > F.lit(cutoff)
-    return trainable_rows(weekly).withColumn("split", F.when(is_later, TEST).otherwise(TRAIN))
+    return extend(trainable_rows(weekly), split=f"IF(week_start > {date_literal(cutoff)}, '{TEST}', '{TRAIN}')")
 
 
 def split_into_folds(weekly: DataFrame, fold_weeks: int = FOLD_WEEKS) -> DataFrame:
@@ -107,61 +99,52 @@ def split_into_folds(weekly: DataFrame, fold_weeks: int = FOLD_WEEKS) -> DataFra
 
     Folds go by the week in which the target became known, so older folds never see a newer target.
     """
-    newest = weekly.agg(F.max("week_start")).scalar()
-    rows = trainable_rows(weekly.withColumn("target_week", F.lead("week_start").over(series())))
-    return rows.withColumn("fold", (F.datediff(newest, "target_week") / (7 * fold_weeks)).cast("int") + 1)
+    newest = weekly.selectExpr("max(week_start)").scalar()
+    rows = trainable_rows(weekly, target_week=NEXT_WEEK).withColumn("newest", newest)
+    return extend(rows, fold=f"int({weeks_between('target_week', 'newest')} DIV {fold_weeks}) + 1").drop("newest")
 
 
 def eligibility(weekly: DataFrame, rules: SplitRules = DEFAULT_RULES) -> DataFrame:
     """Per SKU: whether it enters the dataset, which rule keeps it out, and where its split falls."""
-    per_sku = (
-        label_rows(weekly, rules)
-        .groupBy("sku_id", "weekly_rows", "trainable_rows")
-        .agg(
-            F.max(F.when(F.col("split") == TRAIN, F.col("week_start"))).alias("last_train_week"),
-            F.min(F.when(F.col("split") == TEST, F.col("week_start"))).alias("first_test_week"),
-        )
-    )
-    status = (
-        F.when(F.col("weekly_rows") < rules.min_weeks, "short_history")
-        .when(F.col("trainable_rows") < rules.min_trainable, "too_few_trainable")
-        .otherwise("eligible")
-    )
-    return per_sku.select(
-        "sku_id", "weekly_rows", "trainable_rows", status.alias("status"), "last_train_week", "first_test_week"
+    findings = named(
+        status=f"""CASE
+            WHEN weekly_rows < {rules.min_weeks} THEN 'short_history'
+            WHEN trainable_rows < {rules.min_trainable} THEN 'too_few_trainable'
+            ELSE 'eligible' END""",
+        last_train_week=f"max(week_start) FILTER (WHERE split = '{TRAIN}')",
+        first_test_week=f"min(week_start) FILTER (WHERE split = '{TEST}')",
     )
+    return label_rows(weekly, rules).groupBy("sku_id", "weekly_rows", "trainable_rows").agg(*findings)
 
 
-def funnel_stages(rules: SplitRules) -> Column:
-    """An aggregate over labelled rows: the array of rows, SKUs and week range left after each stage.
+def funnel_stages(rules: SplitRules) -> list[str]:
+    """Per stage of the build, a struct of aggregates over labelled rows: the rows, SKUs and weeks left.
 
-    A SKU is counted at its first row. Free of distinct counts, this can be observed during a write.
+    A SKU is counted at its first row. Free of distinct counts, these can be observed during a write.
     """
-    trainable, split = F.col("trainable_rows"), F.col("split")
-    has_history = F.col("weekly_rows") >= rules.min_weeks
-    is_eligible = trainable >= rules.min_trainable
+    has_history = f"weekly_rows >= {rules.min_weeks}"
+    is_eligible = f"trainable_rows >= {rules.min_trainable}"
     rows_and_skus = {
-        "loaded": (F.lit(True), F.lit(True)),
+        "loaded": ("true", "true"),
         "enough_history": (has_history, has_history),
-        "trainable": (has_history & F.col("trainable"), has_history & (trainable > 0)),
-        "eligible": (split.isNotNull(), is_eligible),
-        TRAIN: (split == TRAIN, is_eligible & (trainable > rules.test_weeks)),
-        TEST: (split == TEST, is_eligible),
+        "trainable": (f"{has_history} AND {_IS_TRAINABLE}", f"{has_history} AND trainable_rows > 0"),
+        "eligible": ("split IS NOT NULL", is_eligible),
+        TRAIN: (f"split = '{TRAIN}'", f"{is_eligible} AND trainable_rows > {rules.test_weeks}"),
+        TEST: (f"split = '{TEST}'", is_eligible),
     }
-    stages = (
-        F.struct(
-            F.lit(number).alias("stage_no"),
-            F.lit(stage).alias("stage"),
-            F.count_if(has_row).alias("n_rows"),
-            F.count_if(has_sku & (F.col("row_no") == 1)).alias("n_skus"),
-            F.min(F.when(has_row, F.col("week_start"))).alias("first_week"),
-            F.max(F.when(has_row, F.col("week_start"))).alias("last_week"),
+    return [
+        struct(
+            stage_no=number,
+            stage=f"'{stage}'",
+            n_rows=f"count_if({has_row})",
+            n_skus=f"count_if(row_no = 1 AND {has_sku})",
+            first_week=f"min(IF({has_row}, week_start, NULL))",
+            last_week=f"max(IF({has_row}, week_start, NULL))",
         )
         for number, (stage, (has_row, has_sku)) in enumerate(rows_and_skus.items(), start=1)
-    )
-    return F.array(*stages)
+    ]
 
 
 def stage_funnel(weekly: DataFrame, rules: SplitRules = DEFAULT_RULES) -> DataFrame:
     """One row per stage of the dataset build."""
-    return label_rows(weekly, rules).agg(funnel_stages(rules).alias("stages")).select(F.inline("stages"))
+    return aggregate_into_rows(label_rows(weekly, rules), funnel_stages(rules))

@@ -6,9 +6,9 @@ shuffle, however many lines one SKU has, and lets a stream add new lines to stor
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from shelfcast.functions.sql_text import named
 from shelfcast.functions.weeks import week_of
 from shelfcast.schemas import AMOUNT_TOTAL, WEEK_KEY, WEEKLY
 
@@ -16,41 +16,37 @@ from shelfcast.schemas import AMOUNT_TOTAL, WEEK_KEY, WEEKLY
 def line_totals(lines: DataFrame) -> DataFrame:
     """Each line as the totals of a week that has only this line."""
     return lines.select(
-        week_of("invoice_date").alias("week_start"),
-        "sku_id",
-        F.col("promo_flag").alias("promo_flag_week"),
-        F.lit(1).alias("n_lines"),
-        F.col("units").alias("units_total"),
-        F.isnotnull("net_unit_price").cast("int").alias("n_prices"),
-        F.col("net_unit_price").alias("price_total"),
-        F.col("discount_pct").alias("discount_total"),
-        F.col("id").alias("first_line_id"),
-        F.col("id").alias("last_line_id"),
+        *named(
+            week_start=week_of("invoice_date"),
+            sku_id="sku_id",
+            promo_flag_week="promo_flag",
+            n_lines="1",
+            units_total="units",
+            n_prices="int(net_unit_price IS NOT NULL)",
+            price_total="net_unit_price",
+            discount_total="discount_pct",
+            first_line_id="id",
+            last_line_id="id",
+        )
     )
 
 
 def combine_totals(totals: DataFrame) -> DataFrame:
     """Add up totals per SKU and week, and derive the weekly columns. The result can be combined again."""
-
-    def mean(total: str, count: str) -> Column:
-        return F.try_divide(F.col(total).cast("double"), F.col(count))
-
-    combined = totals.groupBy(*WEEK_KEY).agg(
-        F.max("promo_flag_week").alias("promo_flag_week"),
-        F.sum("n_lines").alias("n_lines"),
-        F.sum("units_total").cast(AMOUNT_TOTAL).alias("units_total"),
-        F.sum("n_prices").alias("n_prices"),
-        F.sum("price_total").cast(AMOUNT_TOTAL).alias("price_total"),
-        F.sum("discount_total").alias("discount_total"),
-        F.min("first_line_id").alias("first_line_id"),
-        F.max("last_line_id").alias("last_line_id"),
-    )
-    return combined.withColumns(
-        {
-            "units_week": F.col("units_total").cast("double"),
-            "avg_net_price": mean("price_total", "n_prices"),
-            "avg_discount_pct": mean("discount_total", "n_lines"),
-        }
+    return totals.groupBy(*WEEK_KEY).agg(
+        *named(
+            units_week="double(sum(units_total))",
+            avg_net_price="try_divide(double(sum(price_total)), sum(n_prices))",
+            avg_discount_pct="sum(discount_total) / sum(n_lines)",
+            promo_flag_week="max(promo_flag_week)",
+            n_lines="sum(n_lines)",
+            units_total=f"CAST(sum(units_total) AS {AMOUNT_TOTAL.simpleString()})",
+            n_prices="sum(n_prices)",
+            price_total=f"CAST(sum(price_total) AS {AMOUNT_TOTAL.simpleString()})",
+            discount_total="sum(discount_total)",
+            first_line_id="min(first_line_id)",
+            last_line_id="max(last_line_id)",
+        )
     )
 
 

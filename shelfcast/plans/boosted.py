@@ -78,7 +78,7 @@ def boosted_learning_curve(spark: SparkSession, data_dir: str, settings: Boostin
     """Train and validation error after each tree, beside the baseline's."""
     train, test = _train_and_test(spark, data_dir)
     _, curve = fit_with_early_stopping(train, test, settings)
-    return curve.to_frame(spark).withColumn("baseline_rmse", test.agg(rmse(BASELINE_RULE)).scalar())
+    return curve.to_frame(spark).withColumn("baseline_rmse", test.selectExpr(rmse(BASELINE_RULE)).scalar())
 
 
 def boosted_next_week_forecast(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:

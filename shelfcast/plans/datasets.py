@@ -50,13 +50,12 @@ def global_cutoff_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features and target for every row of the SKUs with enough history, complete or not."""
-    return features.with_features(features.with_enough_history(inputs.weekly(spark, data_dir), DEFAULT_RULES.min_weeks))
+    return features.features_with_history(inputs.weekly(spark, data_dir), DEFAULT_RULES.min_weeks)
 
 
 def calendar_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags, means and target in calendar weeks, taking weeks without invoices as zero demand."""
-    filled = features.fill_missing_weeks(inputs.weekly(spark, data_dir))
-    return filled.withColumns({**features.history_features(), TARGET: features.next_units()})
+    return features.calendar_features(inputs.weekly(spark, data_dir))
 
 
 def sku_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.functions.sql_text import named
 from shelfcast.functions.weeks import utc_date
-from shelfcast.operators.cleaning import is_usable, type_lines
+from shelfcast.operators.cleaning import IS_USABLE, type_lines
 from shelfcast.operators.exports import ACCEPTED, unpack_exports, validate_exports
 from shelfcast.operators.loading import unseen_lines
 from shelfcast.schemas import FILE_ORDER, LINE_VALUES
@@ -29,10 +29,10 @@ def ingest_invoices(files: DataFrame, lines: Table, every: str | None = None) ->
     def step(batch: DataFrame, number: int) -> None:
         typed = type_lines(unpack_exports(spread(batch, "source_file")))
         with cached(typed.select(*ARRIVAL_ORDER, "status", *LINE_VALUES)) as unpacked:
-            failures = unpacked.where(F.col("status") != ACCEPTED).select("source_file", "received_at", "status")
+            failures = unpacked.where(f"status <> '{ACCEPTED}'").select("source_file", "received_at", "status")
             sink.append_to(rejected_files(lines), failures, number)
             stored = lines.read() if lines.has_files() else None
-            new_lines = unseen_lines(unpacked.where(is_usable()).drop("status"), stored, ARRIVAL_ORDER)
+            new_lines = unseen_lines(unpacked.where(IS_USABLE).drop("status"), stored, ARRIVAL_ORDER)
             lines.append(new_lines.select("source_file", "received_at", *LINE_VALUES), number)
 
     return sink.run_steps(files, lines, step, every)
@@ -42,11 +42,7 @@ def monitor_files(files: DataFrame, counts: Table, every: str | None = None) ->
     """Keep the number of files per UTC day of arrival and status. The state is at most six rows a day."""
     per_day = (
         validate_exports(files)
-        .groupBy(utc_date("received_at").alias("received_date"), "status")
-        .agg(
-            F.count("*").alias("n_files"),
-            F.sum("detail_rows").alias("detail_rows"),
-            F.max("received_at").alias("last_received_at"),
-        )
+        .groupBy(*named(received_date=utc_date("received_at")), "status")
+        .agg(*named(n_files="count(*)", detail_rows="sum(detail_rows)", last_received_at="max(received_at)"))
     )
     return sink.start(per_day.writeStream.outputMode("complete").foreachBatch(counts.replace), counts, every)

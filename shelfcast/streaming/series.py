@@ -7,11 +7,12 @@ same windows as in batch, so streamed features cannot drift from those that the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.functions.metrics import POOLED_ERRORS
+from shelfcast.functions.sql_text import extend, named
 from shelfcast.models.store import ModelStore
-from shelfcast.operators.features import LOOKBACK_ROWS, input_features, scorable, series, whole_series
+from shelfcast.operators.features import LATER_ROWS, LOOKBACK_ROWS, ROW_NO, WHOLE_SERIES, input_features, scorable
 from shelfcast.schemas import CALENDAR_FEATURES, HISTORY_FEATURES, WEEKLY
 from shelfcast.session import cached
 from shelfcast.sources.table import Table
@@ -73,49 +74,37 @@ def _follow_series(weekly: DataFrame, memory: Table, emit: sink.Step | None, eve
 
 
 def _arrived(batch: DataFrame) -> DataFrame:
-    return batch.select(*WEEKLY.columns, F.lit(True).alias("is_new"), F.lit(0).cast("long").alias("forgotten"))
+    return batch.selectExpr(*WEEKLY.columns, "true AS is_new", "bigint(0) AS forgotten")
 
 
 def _recalled(memory: DataFrame) -> DataFrame:
-    forgotten = F.col("history_weeks") - F.array_size("recent_rows")
-    return memory.select(F.inline("recent_rows"), F.lit(False).alias("is_new"), forgotten.alias("forgotten"))
+    forgotten = "history_weeks - array_size(recent_rows) AS forgotten"
+    return memory.selectExpr("inline(recent_rows)", "false AS is_new", forgotten)
 
 
 def _featured(rows: DataFrame) -> DataFrame:
-    row_no = F.row_number().over(series())
-    return rows.withColumns(
-        {
-            **input_features(),
-            "history_weeks": F.max("forgotten").over(whole_series()) + row_no,
-            "later_rows": F.count("*").over(whole_series()) - row_no,
-        }
-    )
+    history_weeks = f"max(forgotten) {WHOLE_SERIES} + {ROW_NO}"
+    return extend(rows, **input_features(), history_weeks=history_weeks, later_rows=LATER_ROWS)
 
 
 def _remembered(featured: DataFrame) -> DataFrame:
     """Each SKU's newest row, carrying itself and the ``LOOKBACK_ROWS`` before it in ``recent_rows``."""
-    recent = featured.where(F.col("later_rows") <= LOOKBACK_ROWS)
-    packed = recent.withColumn("recent_rows", F.collect_list(F.struct(*WEEKLY.columns)).over(whole_series()))
-    return packed.where(F.col("later_rows") == 0).select(*FEATURE_COLUMNS, "recent_rows")
+    recent = featured.where(f"later_rows <= {LOOKBACK_ROWS}")
+    packed = extend(recent, recent_rows=f"collect_list(struct({', '.join(WEEKLY.columns)})) {WHOLE_SERIES}")
+    return packed.where("later_rows = 0").selectExpr(*FEATURE_COLUMNS, "recent_rows")
 
 
 def _settled(featured: DataFrame) -> DataFrame:
-    error = F.col("units_week") - F.col("lag_2")
-    return featured.where(F.isnotnull("lag_2")).select(
-        *ERROR_KEY,
-        F.lit(1).alias("n_rows"),
-        F.abs(error).alias("total_abs_error"),
-        (error * error).alias("total_squared_error"),
-        F.col("units_week").alias("total_actual"),
-        F.col("lag_2").alias("total_prediction"),
+    totals = named(
+        n_rows="1",
+        total_abs_error="abs(units_week - lag_2)",
+        total_squared_error="(units_week - lag_2) * (units_week - lag_2)",
+        total_actual="units_week",
+        total_prediction="lag_2",
     )
+    return featured.where("lag_2 IS NOT NULL").select(*ERROR_KEY, *totals)
 
 
 def _combine_errors(totals: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in totals.columns if name not in ERROR_KEY)
-    return (
-        totals.groupBy(*ERROR_KEY)
-        .agg(*sums)
-        .withColumn("mae", F.col("total_abs_error") / F.col("n_rows"))
-        .withColumn("rmse", F.sqrt(F.col("total_squared_error") / F.col("n_rows")))
-    )
+    sums = {name: f"sum({name})" for name in totals.columns if name not in ERROR_KEY}
+    return totals.groupBy(*ERROR_KEY).agg(*named(**sums, **POOLED_ERRORS))
