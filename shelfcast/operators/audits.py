@@ -101,6 +101,26 @@ def reconcile_staging(staging: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def sku_spellings(lines: DataFrame) -> DataFrame:
+    """SKU ids that differ from a more common one only in case, surrounding blanks or leading zeros.
+
+    Ids compare exactly everywhere, so such a spelling starts a series of its own and takes demand
+    from the real one. Lines are counted per id first; spellings are never paired with each other.
+    """
+    per_id = lines.groupBy("sku_id").agg(
+        *named(
+            stem="upper(trim(LEADING '0' FROM trim(sku_id)))",
+            rarity="-count(*)",
+            n_lines="count(*)",
+            total_units=f"CAST(sum(units) AS {AMOUNT_TOTAL.simpleString()})",
+        )
+    )
+    main = named(main_sku_id="kept.sku_id", main_lines="kept.n_lines")
+    return later_copies(materialize(per_id), ["stem"], ["rarity", "sku_id"]).select(
+        "sku_id", "n_lines", "total_units", *main
+    )
+
+
 def lateness_profile(lines: DataFrame) -> DataFrame:
     """Count lines by how many weeks they were behind the newest week loaded up to them.
 

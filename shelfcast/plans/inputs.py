@@ -34,7 +34,7 @@ def weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def scratch_warehouse(spark: SparkSession, data_dir: str, *copied: TableSpec) -> Warehouse:
     """A new warehouse in which the ``copied`` tables start as in ``data_dir`` and the others empty."""
     warehouse = Warehouse(spark, scratch_folder(spark))
-    for table in (warehouse.staging, warehouse.line_items, warehouse.weekly):
+    for table in warehouse.declared_tables:
         if table.spec in copied:
             table.start_from(table_path(data_dir, table.spec), table.spec.schema)
         else:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.chains import full_refresh
 from shelfcast.jobs.loading import load_exports, quarantine_lines, recover_staged_lines, stage_delivery
 from shelfcast.operators import audits
 from shelfcast.operators.cleaning import clean_lines
+from shelfcast.operators.constraints import constraint_violations
 from shelfcast.operators.exports import ITEM_LAYOUT, item_lines, unpack_exports, validate_exports
 from shelfcast.operators.loading import prepare_delivery, rehearse_load
 from shelfcast.plans import inputs
@@ -92,3 +95,15 @@ def table_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each file's staged rows; missing ones point to a load that stopped."""
     return audits.reconcile_staging(inputs.read_table(spark, data_dir, STAGING), inputs.line_items(spark, data_dir))
+
+
+def stored_table_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the three stored tables break each declared not-null rule and unique key."""
+    specs = (STAGING, LINE_ITEMS, WEEKLY)
+    checks = (constraint_violations(inputs.read_table(spark, data_dir, spec), spec) for spec in specs)
+    return reduce(DataFrame.union, checks)
+
+
+def sku_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SKU ids that look like misspellings of another, and the demand that they split off."""
+    return audits.sku_spellings(inputs.line_items(spark, data_dir))

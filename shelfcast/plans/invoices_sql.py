@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from shelfcast.functions.parsing import MISSING_MARKERS
+from shelfcast.schemas import LINE_ITEMS, STAGING, WEEKLY, TableSpec
 
 _MARKERS = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 LINE_VALUES = """invoice_num, invoice_date, sku_id, description, units, reg_unit_price, net_unit_price,
@@ -226,6 +227,25 @@ SELECT staged.source_file, count(*) AS staged_rows,
 FROM typed_staging staged LEFT JOIN line_items kept USING (invoice_num, sku_id)
 GROUP BY staged.source_file"""
 
+SKU_ID_VARIANTS = """
+SELECT *, first_value(sku_id) OVER spellings AS main_sku_id, first_value(n_lines) OVER spellings AS main_lines
+FROM (SELECT sku_id, count(*) AS n_lines, sum(units)::DECIMAL(28, 4) AS total_units FROM line_items GROUP BY sku_id)
+WINDOW spellings AS (PARTITION BY upper(ltrim(trim(sku_id, ' '), '0')) ORDER BY n_lines DESC, sku_id)
+QUALIFY sku_id <> main_sku_id"""
+
+
+def _integrity(spec: TableSpec) -> str:
+    required = (column.name for column in spec.schema if not column.nullable)
+    rules = {f"not_null({name})": f"count(*) - count({name})" for name in required}
+    rules |= {f"unique({key})": f"count(*) - count(DISTINCT ({key}))" for key in map(", ".join, spec.unique)}
+    return " UNION ALL ".join(
+        f"SELECT '{spec.name}' AS table_name, '{rule}' AS rule_name, {violations} AS violations FROM {spec.name}"
+        for rule, violations in rules.items()
+    )
+
+
+STORED_TABLE_INTEGRITY = " UNION ALL ".join(map(_integrity, (STAGING, LINE_ITEMS, WEEKLY)))
+
 # The weekly columns of a set of lines, to be followed by FROM and GROUP BY 1, 2.
 WEEKLY_COLUMNS = """date_trunc('week', invoice_date)::DATE AS week_start, sku_id,
     sum(units)::DOUBLE AS units_week,

@@ -71,7 +71,9 @@ class Table(VersionedFolder):
         return self
 
     def start_from(self, path: str, schema: StructType | None = None) -> Table:
-        """Take existing Parquet data as the table's contents. It is neither copied nor ever changed."""
+        """Take existing Parquet data as an empty table's contents. It is neither copied nor ever changed."""
+        if self.has_files():
+            raise ValueError(f"{self.folder} already holds data")
         schema = schema or self.spark.read.parquet(filesystem.escape_glob(path)).schema
         self._publish(self.latest(), [filesystem.qualify(self.spark, path)], schema, None)
         return self

@@ -12,12 +12,13 @@ from shelfcast.sources.table import Table
 class Warehouse:
     """Staging, line items and weekly demand, and what the jobs make of them."""
 
+    DECLARED = (STAGING, LINE_ITEMS, WEEKLY)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-        self.staging = Table(spark, f"{folder}/{STAGING.name}", STAGING)
-        self.line_items = Table(spark, f"{folder}/{LINE_ITEMS.name}", LINE_ITEMS)
-        self.weekly = Table(spark, f"{folder}/{WEEKLY.name}", WEEKLY)
+        self.declared_tables = tuple(Table(spark, f"{folder}/{spec.name}", spec) for spec in self.DECLARED)
+        self.staging, self.line_items, self.weekly = self.declared_tables
         self.datasets = Datasets(spark, f"{folder}/datasets")
         self.load_log = Table(spark, f"{folder}/load_log")
         self.quarantine = Table(spark, f"{folder}/quarantine")
@@ -26,12 +27,12 @@ class Warehouse:
 
     def set_up(self) -> Warehouse:
         """Create the three declared tables or add the columns they lack. Safe to repeat."""
-        for table in (self.staging, self.line_items, self.weekly):
+        for table in self.declared_tables:
             table.create()
         return self
 
     def reset(self) -> Warehouse:
         """Empty the three declared tables, which also restarts their ids at 1."""
-        for table in (self.weekly, self.line_items, self.staging):
+        for table in reversed(self.declared_tables):
             table.create().clear()
         return self

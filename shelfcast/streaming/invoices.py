@@ -7,12 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.sql_text import named
 from shelfcast.functions.weeks import utc_date
+from shelfcast.jobs.loading import load_files
+from shelfcast.jobs.weekly import update_weekly
 from shelfcast.operators.cleaning import IS_USABLE, type_lines
 from shelfcast.operators.exports import ACCEPTED, unpack_exports, validate_exports
 from shelfcast.operators.loading import unseen_lines
 from shelfcast.schemas import FILE_ORDER, LINE_VALUES
 from shelfcast.session import cached, spread
 from shelfcast.sources.table import Table
+from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import sink
 
 ARRIVAL_ORDER = ("received_at", *FILE_ORDER)
@@ -38,6 +41,16 @@ def ingest_invoices(files: DataFrame, lines: Table, every: str | None = None) ->
     return sink.run_steps(files, lines, step, every)
 
 
+def load_continuously(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Run the batch load and the weekly update for each micro-batch. Repeating either changes no line or week."""
+
+    def step(batch: DataFrame, _number: int) -> None:
+        load_files(warehouse, batch)
+        update_weekly(warehouse)
+
+    return sink.start(files.writeStream.foreachBatch(step), warehouse.line_items, every)
+
+
 def monitor_files(files: DataFrame, counts: Table, every: str | None = None) -> StreamingQuery:
     """Keep the number of files per UTC day of arrival and status. The state is at most six rows a day."""
     per_day = (
