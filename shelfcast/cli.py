@@ -73,6 +73,13 @@ def check(warehouse: Warehouse, options: Namespace) -> None:
         _show(constraint_violations(table.read(), table.spec))
 
 
+def superseded(warehouse: Warehouse, options: Namespace) -> None:
+    """List the files and folders that no current version uses any more. Nothing is deleted."""
+    for folder in (*warehouse.versioned_folders, _model(warehouse)):
+        for path in folder.superseded():
+            print(path)
+
+
 def weekly(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild weekly demand from the line items."""
     if options.only_new:
@@ -162,6 +169,7 @@ def build_parser() -> ArgumentParser:
     add(quarantine, exports)
     add(recover)
     add(check)
+    add(superseded)
     add(weekly).add_argument("--only-new", action="store_true", help="upsert only the rows with new lines")
     add(dataset, datasets, rules).add_argument("--at-cutoff", action="store_true", help="split all SKUs at one date")
     add(baseline, datasets, rule)

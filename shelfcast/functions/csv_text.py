@@ -11,18 +11,23 @@ _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _OPENING_QUOTE = r'"(?<![^,\n]")'
 _RECORD = rf'(?:[^"\r\n]+|{_OPENING_QUOTE}{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
 _FIELD = rf'(?>(?:"{_INSIDE_QUOTES}")?[^,]*)'
-_ENDS_INSIDE_QUOTES = rf'\A(?:[^"]+|{_OPENING_QUOTE}{_INSIDE_QUOTES}"|(?<=[^,])")*+"'
+_ENDS_INSIDE_QUOTES = rf'\A(?:[^"]+|{_OPENING_QUOTE}{_INSIDE_QUOTES}"|(?<=[^,\n])")*+"'
+_PREAMBLE = r"\A\x{FEFF}?+(?:[ \t]*(?:\r?\n|\z))*+"
 
 
 def records(text: str) -> str:
     """The records of a text. A byte order mark, leading blank lines and empty lines do not count."""
-    from_header = rf"regexp_replace({text}, r'\A\x{{FEFF}}?(?:[ \t]*(?:\r?\n|\z))*+', '')"
-    return f"regexp_extract_all({from_header}, r'{_RECORD}', 0)"
+    return f"regexp_extract_all(regexp_replace({text}, r'{_PREAMBLE}', ''), r'{_RECORD}', 0)"
 
 
-def never_closes(record: str) -> str:
-    """Whether a record ends inside a quoted field, as the last one of a cut-off file can."""
-    return f"({record} RLIKE r'{_ENDS_INSIDE_QUOTES}')"
+def first_record(text: str) -> str:
+    """The first of ``records``, or an empty text."""
+    return f"regexp_extract({text}, r'{_PREAMBLE}({_RECORD})', 1)"
+
+
+def never_closes(text: str) -> str:
+    """Whether a text ends inside a quoted field, as a cut-off file can."""
+    return f"(({text}) RLIKE r'{_ENDS_INSIDE_QUOTES}')"
 
 
 def raw_fields(record: str) -> str:

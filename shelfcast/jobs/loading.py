@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.cleaning import clean_lines, rejected_lines, type_lines
+from shelfcast.operators.cleaning import clean_lines, rejected_lines, type_lines, with_line_key
 from shelfcast.operators.exports import ACCEPTED, EXPORT_SUFFIX, item_lines, one_row_per_file, unpack_exports
 from shelfcast.operators.loading import load_account, prepare_delivery, unseen_lines
 from shelfcast.operators.ordering import with_rising_ids
@@ -22,7 +22,7 @@ from shelfcast.sources.warehouse import Warehouse
 
 def load_exports(warehouse: Warehouse, path: str) -> DataFrame:
     """Load one file of any name, or the ``*.csv`` files of a folder or archive. A missing path is an error."""
-    files = read_exports(warehouse.spark, path)
+    files = read_exports(warehouse.spark, path, _stored_lines(warehouse))
     return load_files(warehouse, files, "" if is_single_export(warehouse.spark, path) else EXPORT_SUFFIX)
 
 
@@ -35,7 +35,7 @@ def load_files(warehouse: Warehouse, files: DataFrame, suffix: str = EXPORT_SUFF
     stored = _stored_lines(warehouse)
     with cached(prepare_delivery(files, stored, suffix)) as delivery:
         first_id, staged = stage_delivery(warehouse, delivery)
-        new_lines = unseen_lines(type_lines(staged).select(*LINE_ITEMS.columns), stored, ["id"])
+        new_lines = type_lines(unseen_lines(with_line_key(staged).drop("brand_raw", "inserted_at"), stored, ["id"]))
         inserted = _append_lines(warehouse, new_lines, first_id)
         account = load_account(delivery, inserted).withColumn("loaded_at", F.current_timestamp())
         return warehouse.load_log.append(account)

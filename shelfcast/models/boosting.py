@@ -10,9 +10,10 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.sql_text import array, double, extend, struct
 from shelfcast.models.encoding import leading_skus, with_input_vector
 from shelfcast.schemas import NUMERIC_INPUTS, TARGET
-from shelfcast.session import map_concurrently, shared_folder
+from shelfcast.session import shared_folder
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,10 @@ class BoostingSettings:
     max_bins: int = 64
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.max_rounds, self.patience) < 1 or min(self.max_leaves, self.max_bins) < 2:
+            raise ValueError("max_rounds and patience must be at least 1, max_leaves and max_bins at least 2")
+
     def regressor(self) -> GBTRegressor:
         """The MLlib estimator for these settings.
 
@@ -87,24 +92,28 @@ class DemandModel:
 
 
 @dataclass(frozen=True)
-class LearningCurve:
-    """Train and validation RMSE after each tree, up to where training stopped."""
+class StoppedFit:
+    """All the trees that were fitted, and the validation RMSE after each up to where training stopped."""
 
-    train_rmse: Sequence[float]
+    all_trees: DemandModel
     valid_rmse: Sequence[float]
 
     @property
     def best_round(self) -> int:
         return self.valid_rmse.index(min(self.valid_rmse)) + 1
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        points = spark.range(1).select(F.posexplode(F.lit(list(self.train_rmse))).alias("index", "train_rmse"))
-        return points.select(
-            (F.col("index") + 1).alias("round_no"),
-            "train_rmse",
-            F.get(F.lit(list(self.valid_rmse)), "index").alias("valid_rmse"),
-            (F.col("index") + 1 == self.best_round).alias("is_best"),
+    def best_model(self) -> DemandModel:
+        return self.all_trees.first_trees(self.best_round)
+
+    def train_rmse(self, train: DataFrame) -> list[float]:
+        return self.all_trees.rmse_after_each_tree(train)[: len(self.valid_rmse)]
+
+    def learning_curve(self, train: DataFrame) -> DataFrame:
+        points = (
+            struct(round_no=number, train_rmse=double(fitted), valid_rmse=double(held_out))
+            for number, (fitted, held_out) in enumerate(zip(self.train_rmse(train), self.valid_rmse, strict=True), 1)
         )
+        return extend(train.sparkSession.sql(f"SELECT inline({array(points)})"), is_best=f"round_no = {self.best_round}")
 
 
 def fit(
@@ -133,8 +142,8 @@ def stopping_round(valid_rmse: Sequence[float], patience: int) -> int | None:
 
 def fit_with_early_stopping(
     train: DataFrame, validation: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS
-) -> tuple[DemandModel, LearningCurve]:
-    """Fit until the validation error stops falling; return the model at its best and the curve.
+) -> StoppedFit:
+    """Fit until the validation error stops falling.
 
     MLlib's own stop has no patience and a fit cannot be continued. So the number of trees is tripled
     until the stop falls within it, which spares a model that peaks early most of the limit.
@@ -142,9 +151,8 @@ def fit_with_early_stopping(
     budget = min(2 * settings.patience, settings.max_rounds)
     while True:
         model = fit(train, replace(settings, max_rounds=budget))
-        train_rmse, valid_rmse = map_concurrently(train.sparkSession, model.rmse_after_each_tree, [train, validation])
+        valid_rmse = model.rmse_after_each_tree(validation)
         stop = stopping_round(valid_rmse, settings.patience)
         if stop or budget == settings.max_rounds:
-            curve = LearningCurve(train_rmse[:stop], valid_rmse[:stop])
-            return model.first_trees(curve.best_round), curve
+            return StoppedFit(model, valid_rmse[:stop])
         budget = min(3 * budget, settings.max_rounds)

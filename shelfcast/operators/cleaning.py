@@ -18,12 +18,15 @@ REJECTION_REASONS = {"invoice_num": "no_invoice", "invoice_date": "bad_date", "s
 IS_USABLE = "(" + " AND ".join(f"{name} IS NOT NULL" for name in REJECTION_REASONS) + ")"
 
 
+def with_line_key(raw: DataFrame) -> DataFrame:
+    """Add the invoice and the SKU under their line-item names. They stay exactly as they were written."""
+    return extend(raw, invoice_num="inv_num", sku_id="sku_id_raw")
+
+
 def type_lines(raw: DataFrame) -> DataFrame:
     """Add the typed columns of a line item beside the text. Unreadable values become null."""
     typed = extend(
-        extend_once(raw, invoice_date=parse_date("invoice_date_raw"), units=parse_amount("qty_raw")),
-        invoice_num="inv_num",
-        sku_id="sku_id_raw",
+        extend_once(with_line_key(raw), invoice_date=parse_date("invoice_date_raw"), units=parse_amount("qty_raw")),
         description="description_raw",
         reg_unit_price=parse_amount("reg_unit_raw"),
         net_unit_price=parse_amount("net_unit_raw"),

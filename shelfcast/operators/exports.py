@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions import csv_text
 from shelfcast.functions.parsing import is_word, null_if_missing
-from shelfcast.functions.sql_text import extend, extend_once, struct
+from shelfcast.functions.sql_text import extend, extend_once, named, struct
 
 EXPORT_SUFFIX = ".csv"
 RECORD_TYPE_COLUMN = "RecType"
@@ -32,6 +32,9 @@ OPTIONAL_VALUES = ("brand_raw",)
 
 ACCEPTED = "accepted"
 
+# A further column of files that may come in several pieces; see ``long_exports``.
+LINES_BEFORE = "lines_before"
+
 
 def validate_exports(files: DataFrame, suffix: str = EXPORT_SUFFIX) -> DataFrame:
     """Replace each file's ``content`` with its ``status`` and its number of ``detail_rows``.
@@ -40,7 +43,10 @@ def validate_exports(files: DataFrame, suffix: str = EXPORT_SUFFIX) -> DataFrame
     ``no_detail``, ``missing_column`` and ``accepted``.
     """
     detail_rows = f"bigint(IF(status = '{ACCEPTED}', array_size(items), 0)) AS detail_rows"
-    return _inspect(files, suffix).selectExpr(*_file_columns(files), detail_rows)
+    verdicts = _inspect(files, suffix).selectExpr(*_file_columns(files), detail_rows)
+    if LINES_BEFORE in files.columns:
+        return verdicts.groupBy(*_file_columns(files)).agg(*named(detail_rows="sum(detail_rows)"))
+    return verdicts
 
 
 def unpack_exports(files: DataFrame, suffix: str = EXPORT_SUFFIX) -> DataFrame:
@@ -48,16 +54,16 @@ def unpack_exports(files: DataFrame, suffix: str = EXPORT_SUFFIX) -> DataFrame:
 
     Lines carry their file's columns and ``status``, so one pass yields both data and verdicts.
     """
-    carried = _file_columns(files)
     items = _inspect(files, suffix).selectExpr(
-        *carried, "layout", f"posexplode_outer(IF(status = '{ACCEPTED}', items, NULL)) AS (index, item)"
+        "*", f"posexplode_outer(IF(status = '{ACCEPTED}', items, NULL)) AS (index, item)"
     )
     picked = extend_once(
         extend(items, fields=csv_text.raw_fields("item")),
         **{name: csv_text.unquote(f"get(fields, layout.{name})") for name in ITEM_LAYOUT},
     )
     values = (f"{null_if_missing(name)} AS {name}" for name in ITEM_LAYOUT)
-    return picked.selectExpr(*carried, "index + 1 AS line_no", *values)
+    line_no = f"int({LINES_BEFORE if LINES_BEFORE in files.columns else 0} + index + 1) AS line_no"
+    return picked.selectExpr(*_file_columns(files), line_no, *values)
 
 
 def item_lines(unpacked: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ def one_row_per_file(unpacked: DataFrame) -> DataFrame:
 
 
 def _file_columns(files: DataFrame) -> list[str]:
-    return [*(name for name in files.columns if name != "content"), "status"]
+    return [*(name for name in files.columns if name not in ("content", LINES_BEFORE)), "status"]
 
 
 def _position(place: str | int) -> str:

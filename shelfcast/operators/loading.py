@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.sql_text import extend, named
-from shelfcast.operators.cleaning import AMOUNT_SOURCES, IS_USABLE, type_lines
+from shelfcast.operators.cleaning import AMOUNT_SOURCES, IS_USABLE, type_lines, with_line_key
 from shelfcast.operators.exports import ACCEPTED, EXPORT_SUFFIX, ITEM_LAYOUT, unpack_exports
 from shelfcast.operators.keys import first_per_key, narrow_to
 from shelfcast.schemas import FILE_ORDER, LINE_KEY
@@ -16,18 +16,22 @@ from shelfcast.session import materialize
 ALREADY_LOADED = "already_loaded"
 
 
+def known_names(files: DataFrame, stored: DataFrame) -> DataFrame:
+    """Distinct file names that have line items in ``stored``, among them all such names of ``files``."""
+    return narrow_to(stored.select("source_file"), files.select("source_file")).distinct()
+
+
 def prepare_delivery(files: DataFrame, stored: DataFrame | None, suffix: str = EXPORT_SUFFIX) -> DataFrame:
     """Unpack the exports among ``files`` into the form of staging rows, with ``status`` and ``usable``.
 
     A file whose name has line items in ``stored`` is not read, whatever it holds now. It gets a
     single row with the status ``already_loaded``, just as a rejected file gets one with its reason.
     """
-    exports = files.where(f"endswith(source_file, '{suffix}')").select("source_file", "content")
+    exports = files.where(f"endswith(source_file, '{suffix}')")
     if stored is None:
         marked = extend(exports, is_known="false")
     else:
-        names = narrow_to(stored.select("source_file"), exports.select("source_file")).distinct()
-        marked = exports.join(extend(names, is_known="true"), "source_file", "left")
+        marked = exports.join(extend(known_names(exports, stored), is_known="true"), "source_file", "left")
     typed = type_lines(unpack_exports(extend(marked, content="IF(is_known, '', content)"), suffix))
     return extend(
         typed,
@@ -43,7 +47,8 @@ def unseen_lines(lines: DataFrame, stored: DataFrame | None, order: Sequence[str
     if stored is None:
         return first
     known = narrow_to(stored.select(*LINE_KEY), lines.select(*LINE_KEY))
-    return first.join(known, list(LINE_KEY), "left_anti").select(*lines.columns)
+    # Keys compress so well that Spark would take a large table's for small enough to broadcast.
+    return first.join(known.hint("merge"), list(LINE_KEY), "left_anti").select(*lines.columns)
 
 
 def load_account(delivery: DataFrame, inserted: DataFrame) -> DataFrame:
@@ -65,7 +70,7 @@ def load_account(delivery: DataFrame, inserted: DataFrame) -> DataFrame:
 
 def rehearse_load(files: DataFrame, stored: DataFrame) -> DataFrame:
     """The account that loading ``files`` on top of ``stored`` would give, without changing any table."""
-    keyed = extend(prepare_delivery(files, stored), invoice_num="inv_num", sku_id="sku_id_raw")
+    keyed = with_line_key(prepare_delivery(files, stored))
     delivery = materialize(keyed.select(*FILE_ORDER, *LINE_KEY, "status", "usable"))
     candidates = delivery.where("usable").select(*FILE_ORDER, *LINE_KEY)
     return load_account(delivery, unseen_lines(candidates, stored, FILE_ORDER))

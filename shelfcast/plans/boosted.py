@@ -45,23 +45,21 @@ def _folded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predicted_test_rows(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> DataFrame:
     train, test = _train_and_test(spark, data_dir)
-    model, _ = fit_with_early_stopping(train, test, settings)
-    return model.predict(test)
+    return fit_with_early_stopping(train, test, settings).best_model().predict(test)
 
 
 def saved_model(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> ModelStore:
     """Train on the default split of the stored weekly table and save the model."""
     train, test = _train_and_test(spark, data_dir)
-    model, _ = fit_with_early_stopping(train, test, settings)
     store = ModelStore(spark, scratch_folder(spark))
-    store.save(model, train)
+    store.save(fit_with_early_stopping(train, test, settings).best_model(), train)
     return store
 
 
 def boosted_model_training(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
     """The test rows as scored by a model that was trained from the saved datasets and then saved."""
     run = train_model(saved_datasets(spark, data_dir), ModelStore(spark, scratch_folder(spark)), settings)
-    best_round = F.lit(run.curve.best_round).alias("best_round")
+    best_round = F.lit(run.best_round).alias("best_round")
     return run.scored_test_rows.select("sku_id", "week_start", TARGET, "prediction", best_round)
 
 
@@ -77,8 +75,8 @@ def invoices_to_boosted_forecast(spark: SparkSession, data_dir: str, settings: B
 def boosted_learning_curve(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
     """Train and validation error after each tree, beside the baseline's."""
     train, test = _train_and_test(spark, data_dir)
-    _, curve = fit_with_early_stopping(train, test, settings)
-    return curve.to_frame(spark).withColumn("baseline_rmse", test.selectExpr(rmse(BASELINE_RULE)).scalar())
+    curve = fit_with_early_stopping(train, test, settings).learning_curve(train)
+    return curve.withColumn("baseline_rmse", test.selectExpr(rmse(BASELINE_RULE)).scalar())
 
 
 def boosted_next_week_forecast(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
@@ -137,5 +135,5 @@ def learned_prediction_intervals(spark: SparkSession, data_dir: str, settings: B
 
 def promo_scenario_forecast(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
     """The extra units that a promotion running now would bring each SKU next week."""
-    model, _ = fit_with_early_stopping(*_train_and_test(spark, data_dir), settings)
+    model = fit_with_early_stopping(*_train_and_test(spark, data_dir), settings).best_model()
     return forecasts.promotion_scenarios(model, scorable(latest_features(inputs.weekly(spark, data_dir))))

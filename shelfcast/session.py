@@ -23,7 +23,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to ``spark-submit`` or to ``settings``."""
-    builder = SparkSession.builder.appName("shelfcast").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    defaults = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    builder = SparkSession.builder.appName("shelfcast").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -2,33 +2,41 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shelfcast.functions.sql_text import extend, named
+from shelfcast.operators.exports import LINES_BEFORE
+from shelfcast.operators.loading import known_names
+from shelfcast.operators.long_exports import blocks_of_texts, cut_into_pieces
 from shelfcast.schemas import EXPORTS
 from shelfcast.session import spread
 from shelfcast.sources import filesystem
 
+# A longer export is parsed in pieces of about one block each.
+LONG_EXPORT_BYTES = 16 * 2**20
+BLOCK_CHARS = 2**20
+BLOCK_LINES = 10_007
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_FILE_NAME = "substring_index(path, '/', -1) AS source_file"
 
 # By default a stream passes over files that are a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
 
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
+def read_exports(spark: SparkSession, path: str, stored: DataFrame | None = None) -> DataFrame:
     """Read one CSV file, a folder of them, or a ``*.parquet`` archive that has one row per file.
 
-    An archive is the form to use once there are too many small files to list.
+    An archive is the form to use once there are too many small files to list. In a folder, files
+    that already have line items in ``stored`` are not opened and appear without content.
     """
     path = str(path)
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No invoice exports at {path}")
-    if _is_archive(path):
-        return spread(spark.read.schema(EXPORTS.schema).parquet(filesystem.escape_glob(path)), "source_file")
-    files = spark.read.format("binaryFile").load(filesystem.escape_glob(path))
-    return _as_exports(files).unionByName(_zero_byte_exports(files))
+    return _read_archive(spark, path) if _is_archive(path) else _read_files(spark, path, stored)
 
 
 def is_single_export(spark: SparkSession, path: str) -> bool:
@@ -48,17 +56,57 @@ def _is_archive(path: str) -> bool:
 
 
 def _as_exports(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.substring_index("path", "/", -1).alias("source_file"),
-        F.col("modificationTime").alias("received_at"),
-        F.col("content").cast("string"),
-    )
+    return files.selectExpr(_FILE_NAME, "modificationTime AS received_at", "string(content) AS content")
+
+
+def _with_pieces(short: DataFrame, blocks: DataFrame) -> DataFrame:
+    return extend(short, **{LINES_BEFORE: "0"}).unionByName(cut_into_pieces(blocks))
 
 
-def _zero_byte_exports(files: DataFrame) -> DataFrame:
-    """Spark lists zero-byte files but yields no row for them, and they have to be reported too."""
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()]
-    listed = files.sparkSession.createDataFrame(names, "source_file string")
-    return listed.join(_as_exports(files), "source_file", "left_anti").withColumns(
-        {"received_at": F.current_timestamp(), "content": F.lit("")}
+def _read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """An archive is searched for long exports unless it is too small for one to hold up the rest."""
+    files = spark.read.schema(EXPORTS.schema).parquet(filesystem.escape_glob(path))
+    is_long = f"octet_length(content) > {LONG_EXPORT_BYTES}"
+    if filesystem.size_in_bytes(spark, path) < LONG_EXPORT_BYTES / 4 or files.where(is_long).count() == 0:
+        return spread(files, "source_file")
+    short = spread(files.where(f"NOT {is_long}"), "source_file")
+    return _with_pieces(short, blocks_of_texts(files.where(is_long), BLOCK_CHARS))
+
+
+def _read_files(spark: SparkSession, path: str, stored: DataFrame | None) -> DataFrame:
+    """Sort the listed files by how to read them. Spark holds this listing for any scan of a folder.
+
+    Zero-byte files are listed but yield no row, so they are added by name, like those left unopened.
+    """
+    listing = spark.read.format("binaryFile").load(filesystem.escape_glob(path))
+    wanted = listing.selectExpr(_FILE_NAME, "path", "length")
+    if stored is not None:
+        wanted = wanted.join(known_names(wanted, stored), "source_file", "left_anti")
+    unopened = {unquote(uri.rpartition("/")[2]) for uri in listing.inputFiles()}
+    short_paths, long_paths = [], []
+    for name, file_path, length in wanted.collect():
+        unopened.remove(name)
+        (long_paths if length > LONG_EXPORT_BYTES else short_paths).append(filesystem.escape_glob(file_path))
+
+    parts = [_as_exports(spark.read.format("binaryFile").load(short_paths) if short_paths else listing.limit(0))]
+    if unopened:
+        names = spark.createDataFrame([(name,) for name in unopened], "source_file string")
+        parts.append(extend(names, received_at="current_timestamp()", content="''"))
+    short = reduce(DataFrame.unionByName, parts)
+    return _with_pieces(short, _blocks_of_files(spark, long_paths)) if long_paths else short
+
+
+def _blocks_of_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read files of any size in splits, and gather each split's lines into blocks of ``BLOCK_LINES``."""
+    lines = spark.read.text(paths, lineSep="\n").select(
+        *named(
+            source_file="url_decode(replace(_metadata.file_name, '+', '%2B'))",
+            received_at="_metadata.file_modification_time",
+            split_start="_metadata.file_block_start",
+            line_id="monotonically_increasing_id()",
+            line=r"value || '\n'",
+        )
     )
+    block = named(block=f"struct(split_start, line_id DIV {BLOCK_LINES} AS stretch)")
+    text = named(text="array_join(sort_array(collect_list(struct(line_id, line))).line, '')")
+    return lines.groupBy("source_file", "received_at", *block).agg(*text)

@@ -8,12 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _java_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)
-
-
 def _locate(spark: SparkSession, path: str):
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -62,17 +58,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename_to_new(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name. Nothing that already has that name is replaced."""
+    (system, source), (_, target) = _locate(spark, draft), _locate(spark, path)
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(f"Another writer has already published {path}")
+
+
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a file appear whole or not at all. An existing file is never replaced."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    """Make a new file appear whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"Another writer has already published {path}")
+    rename_to_new(spark, draft, path)
 
 
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:

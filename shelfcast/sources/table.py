@@ -92,6 +92,10 @@ class Table(VersionedFolder):
         """Make ``rows`` the whole table and return them as written."""
         return self._write(self.latest(), [], rows, position)
 
+    def compact(self) -> None:
+        """Rewrite the table into evenly sized files, after many small appends."""
+        self.replace(self.read().hint("rebalance"), self.position())
+
     def replace_where(self, keys: DataFrame, rows: DataFrame, position: int | None = None) -> DataFrame:
         """Drop the stored rows that match a row of ``keys``, add ``rows`` and return the new files' rows."""
         touched = self.touched_by(keys)

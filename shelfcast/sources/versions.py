@@ -29,13 +29,19 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = filesystem.qualify(spark, str(folder))
+        self._seen = Version(0, {})
 
     def latest(self) -> Version:
-        names = filesystem.visible_names(self.spark, f"{self.folder}/versions")
-        if not names:
-            return Version(0, {})
-        note = filesystem.read_text(self.spark, f"{self.folder}/versions/{names[-1]}")
-        return Version(int(names[-1].removesuffix(".json")), json.loads(note))
+        """The newest version. The folder is listed once; after that only the next numbers are tried."""
+        number = self._seen.number
+        if number == 0:
+            names = filesystem.visible_names(self.spark, f"{self.folder}/versions")
+            number = int(names[-1].removesuffix(".json")) if names else 0
+        while filesystem.exists(self.spark, self._note_path(number + 1)):
+            number += 1
+        if number > self._seen.number:
+            self._seen = Version(number, json.loads(filesystem.read_text(self.spark, self._note_path(number))))
+        return self._seen
 
     def published(self) -> dict[str, Any]:
         """The current note, which must exist."""
@@ -46,24 +52,27 @@ class VersionedFolder:
 
     def publish(self, note: dict[str, Any], after: Version) -> None:
         """Make ``note`` current. Fails if someone else has published since ``after`` was read."""
-        path = f"{self.folder}/versions/{after.number + 1:010d}.json"
-        filesystem.write_new_text(self.spark, path, json.dumps(note))
+        filesystem.write_new_text(self.spark, self._note_path(after.number + 1), json.dumps(note))
 
     def new_part(self) -> str:
         """The name of an unused data folder. Names are relative, so the whole folder can be moved."""
         return f"data/{uuid.uuid4().hex}"
 
     def path_of(self, part: str) -> str:
-        return f"{self.folder}/{part}" if part.startswith("data/") else part
+        """Where a part lies. One that has a scheme is data from outside this folder."""
+        return part if ":/" in part else f"{self.folder}/{part}"
 
     def superseded(self) -> list[str]:
         """Data that the current version does not use, for its owner to delete while no job is running."""
-        current = set(self.published()["parts"])
+        current = set(self.latest().note.get("parts", []))
         partly_used = {part.rpartition("/")[0] for part in current}
         unused = []
         for part in self._children("data"):
             unused += self._children(part) if part in partly_used else [part]
         return [self.path_of(part) for part in unused if part not in current]
 
+    def _note_path(self, number: int) -> str:
+        return f"{self.folder}/versions/{number:010d}.json"
+
     def _children(self, part: str) -> list[str]:
         return [f"{part}/{name}" for name in filesystem.visible_names(self.spark, self.path_of(part))]

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from shelfcast.schemas import LINE_ITEMS, STAGING, WEEKLY
 from shelfcast.sources.datasets import Datasets
 from shelfcast.sources.table import Table
+from shelfcast.sources.versions import VersionedFolder
 
 
 class Warehouse:
@@ -25,6 +26,10 @@ class Warehouse:
         self.naive_forecast = Table(spark, f"{folder}/naive_forecast")
         self.model_forecast = Table(spark, f"{folder}/model_forecast")
 
+    @property
+    def versioned_folders(self) -> list[VersionedFolder]:
+        return [member for member in vars(self).values() if isinstance(member, VersionedFolder)]
+
     def set_up(self) -> Warehouse:
         """Create the three declared tables or add the columns they lack. Safe to repeat."""
         for table in self.declared_tables:

@@ -3,25 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.session import map_concurrently
+from shelfcast.sources import filesystem
+
 
 def replay(
     rows: DataFrame, order_by: str, inbox: str, start: Callable[[DataFrame], StreamingQuery], batches: int = 3
 ) -> None:
-    """Feed ``rows`` through the folder ``inbox`` in batches of about equal size along a not-null column.
+    """Feed ``rows`` through the new folder ``inbox`` in about equal batches along a not-null column.
 
     ``start`` must start a stream that stops once it has caught up. It is started anew after each
     delivery and resumes from its checkpoint, so a batch can have any number of files.
     """
-    column = F.col(order_by)
+    spark, column = rows.sparkSession, F.col(order_by)
     shares = [step / batches for step in range(1, batches + 1)]
     cuts = (rows.agg(F.percentile_approx(column, shares, 100 * batches)).first()[0] or [])[:-1]
     passed = [F.lit(True), *(column > cut for cut in cuts), F.lit(False)]
-    for past_start, past_end in pairwise(passed):
-        rows.where(past_start & ~past_end).write.mode("append").parquet(inbox)
-        start(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+
+    def write_hidden(number: int) -> str:
+        draft = f"{inbox}/_batch-{number}"
+        rows.where(passed[number] & ~passed[number + 1]).write.parquet(draft)
+        return draft
+
+    drafts = map_concurrently(spark, write_hidden, range(len(cuts) + 1))
+    stream = spark.readStream.schema(rows.schema).parquet(filesystem.escape_glob(inbox), recursiveFileLookup=True)
+    for number, draft in enumerate(drafts):
+        filesystem.rename_to_new(spark, draft, f"{inbox}/batch-{number}")
+        start(stream).awaitTermination()
