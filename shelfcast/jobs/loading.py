@@ -14,7 +14,7 @@ from shelfcast.operators.exports import ACCEPTED, EXPORT_SUFFIX, item_lines, one
 from shelfcast.operators.loading import load_account, prepare_delivery, unseen_lines
 from shelfcast.operators.ordering import with_rising_ids
 from shelfcast.schemas import FILE_ORDER, LINE_ITEMS, LINE_VALUES
-from shelfcast.session import cached
+from shelfcast.session import spooled
 from shelfcast.sources.exports import is_single_export, read_exports
 from shelfcast.sources.table import Table
 from shelfcast.sources.warehouse import Warehouse
@@ -33,7 +33,7 @@ def load_files(warehouse: Warehouse, files: DataFrame, suffix: str = EXPORT_SUFF
     """
     warehouse.set_up()
     stored = _stored_lines(warehouse)
-    with cached(prepare_delivery(files, stored, suffix)) as delivery:
+    with spooled(prepare_delivery(files, stored, suffix)) as delivery:
         first_id, staged = stage_delivery(warehouse, delivery)
         new_lines = type_lines(unseen_lines(with_line_key(staged).drop("brand_raw", "inserted_at"), stored, ["id"]))
         inserted = _append_lines(warehouse, new_lines, first_id)
@@ -52,7 +52,7 @@ def stage_delivery(warehouse: Warehouse, delivery: DataFrame) -> tuple[int, Data
 def recover_staged_lines(warehouse: Warehouse) -> DataFrame:
     """Append the usable staged lines whose key is not stored. Returns them with their ``staging_id``."""
     staged = clean_lines(warehouse.set_up().staging.read()).select(*LINE_ITEMS.columns)
-    with cached(unseen_lines(staged, _stored_lines(warehouse), ["id"])) as missing:
+    with spooled(unseen_lines(staged, _stored_lines(warehouse), ["id"])) as missing:
         return _append_lines(warehouse, missing, missing.agg(F.min("id")).first()[0] or 0)
 
 

@@ -15,7 +15,7 @@ from shelfcast.operators.exports import ITEM_LAYOUT, item_lines, unpack_exports,
 from shelfcast.operators.loading import prepare_delivery, rehearse_load
 from shelfcast.plans import inputs
 from shelfcast.schemas import EXPORTS, FILE_ORDER, LINE_ITEMS, LINE_VALUES, STAGING, WEEKLY
-from shelfcast.session import cached
+from shelfcast.session import spooled
 
 
 def invoice_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def reset_and_reingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_replace_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after each newly loaded file has replaced its earlier rows."""
     warehouse = inputs.scratch_warehouse(spark, data_dir, STAGING)
-    with cached(prepare_delivery(inputs.exports(spark, data_dir), inputs.line_items(spark, data_dir))) as delivery:
+    with spooled(prepare_delivery(inputs.exports(spark, data_dir), inputs.line_items(spark, data_dir))) as delivery:
         stage_delivery(warehouse, delivery)
     return warehouse.staging.read()
 

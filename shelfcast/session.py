@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -43,9 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder on shared storage that lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/shelfcast-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    return filesystem.make_folder_until_exit(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -55,13 +52,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for one block. Their lineage stays, so lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, for a job that is done with the rows when the block ends: they are then removed."""
+    spark = rows.sparkSession
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+        rows.write.mode("append").parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
 
 
 def spread(scan: DataFrame, *columns: str) -> DataFrame:

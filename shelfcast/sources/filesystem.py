@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -77,10 +79,24 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     rename_to_new(spark, draft, path)
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Make a folder that does not exist yet, and have it removed when the application ends."""
-    system, location = _locate(spark, folder)
-    if system.exists(location):
-        raise FileExistsError(folder)
+def _make_own_folder(spark: SparkSession, parent: str):
+    system, location = _locate(spark, f"{parent}/shelfcast-{uuid.uuid4().hex}")
     system.mkdirs(location)
+    return system, location
+
+
+def make_folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent``, to be removed when the application ends."""
+    system, location = _make_own_folder(spark, parent)
     system.deleteOnExit(location)
+    return location.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``, to be removed when the block ends."""
+    system, location = _make_own_folder(spark, parent)
+    try:
+        yield location.toString()
+    finally:
+        system.delete(location, True)

@@ -13,7 +13,7 @@ from shelfcast.operators.cleaning import IS_USABLE, type_lines
 from shelfcast.operators.exports import ACCEPTED, unpack_exports, validate_exports
 from shelfcast.operators.loading import unseen_lines
 from shelfcast.schemas import FILE_ORDER, LINE_VALUES
-from shelfcast.session import cached, spread
+from shelfcast.session import spooled, spread
 from shelfcast.sources.table import Table
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import sink
@@ -31,7 +31,7 @@ def ingest_invoices(files: DataFrame, lines: Table, every: str | None = None) ->
 
     def step(batch: DataFrame, number: int) -> None:
         typed = type_lines(unpack_exports(spread(batch, "source_file")))
-        with cached(typed.select(*ARRIVAL_ORDER, "status", *LINE_VALUES)) as unpacked:
+        with spooled(typed.select(*ARRIVAL_ORDER, "status", *LINE_VALUES)) as unpacked:
             failures = unpacked.where(f"status <> '{ACCEPTED}'").select("source_file", "received_at", "status")
             sink.append_to(rejected_files(lines), failures, number)
             stored = lines.read() if lines.has_files() else None

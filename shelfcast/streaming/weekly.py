@@ -9,7 +9,7 @@ from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.loading import unseen_lines
 from shelfcast.operators.weekly import combine_totals, line_totals, weekly_totals
 from shelfcast.schemas import LINE_KEY, LINE_VALUES, WEEK_KEY, WEEKLY
-from shelfcast.session import cached
+from shelfcast.session import spooled
 from shelfcast.sources.table import Table
 from shelfcast.streaming import sink
 
@@ -34,7 +34,7 @@ def follow_staging(staged: DataFrame, weekly: Table, every: str | None = None) -
 
     def step(batch: DataFrame, number: int) -> None:
         lines = clean_lines(batch).select("id", *LINE_VALUES).drop("description")
-        with cached(unseen_lines(lines, seen.read() if seen.has_files() else None, ["id"])) as new_lines:
+        with spooled(unseen_lines(lines, seen.read() if seen.has_files() else None, ["id"])) as new_lines:
             _add_lines(weekly, new_lines, number)
             seen.append(new_lines.select(*LINE_KEY), number)
 
