@@ -42,14 +42,12 @@ def reset(warehouse: Warehouse, options: Namespace) -> None:
 
 def load(warehouse: Warehouse, options: Namespace) -> None:
     """Load new invoice exports."""
-    _show_account(loading.load_exports(warehouse, options.exports))
+    loading.load_exports(warehouse, options.exports)
 
 
 def refresh(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild staging, line items and weekly demand from the exports alone."""
-    account = chains.full_refresh(warehouse, options.exports)
-    if account is not None:
-        _show_account(account)
+    chains.full_refresh(warehouse, options.exports)
 
 
 def watch(warehouse: Warehouse, options: Namespace) -> None:
@@ -219,10 +217,5 @@ def _show(rows: DataFrame) -> None:
     rows.show(truncate=False)
 
 
-def _show_account(account: DataFrame) -> None:
-    _show(account.groupBy("outcome").agg({"*": "count", "inserted_rows": "sum", "skipped_rows": "sum"}))
-    _show(account.where("outcome = 'failed'").select("source_file", "reason").orderBy("source_file"))
-
-
 def _show_training(store: ModelStore) -> None:
     print(json.dumps({name: value for name, value in store.report().items() if name != "curve"}, indent=2))

@@ -6,9 +6,12 @@ So a load that stops anywhere is finished by running it again.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.sql_text import extend, named
 from shelfcast.operators.cleaning import clean_lines, rejected_lines, type_lines, with_line_key
 from shelfcast.operators.exports import ACCEPTED, EXPORT_SUFFIX, item_lines, one_row_per_file, unpack_exports
 from shelfcast.operators.loading import load_account, prepare_delivery, unseen_lines
@@ -19,6 +22,11 @@ from shelfcast.sources.exports import is_single_export, read_exports
 from shelfcast.sources.table import Table
 from shelfcast.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+# How many rejected files a load names in its messages. The load log has all of them.
+LOGGED_FAILURES = 50
+
 
 def load_exports(warehouse: Warehouse, path: str) -> DataFrame:
     """Load one file of any name, or the ``*.csv`` files of a folder or archive. A missing path is an error."""
@@ -37,8 +45,10 @@ def load_files(warehouse: Warehouse, files: DataFrame, suffix: str = EXPORT_SUFF
         first_id, staged = stage_delivery(warehouse, delivery)
         new_lines = type_lines(unseen_lines(with_line_key(staged).drop("brand_raw", "inserted_at"), stored, ["id"]))
         inserted = _append_lines(warehouse, new_lines, first_id)
-        account = load_account(delivery, inserted).withColumn("loaded_at", F.current_timestamp())
-        return warehouse.load_log.append(account)
+        account = warehouse.load_log.append(extend(load_account(delivery, inserted), loaded_at="current_timestamp()"))
+    if log.isEnabledFor(logging.INFO):
+        _log_account(account)
+    return account
 
 
 def stage_delivery(warehouse: Warehouse, delivery: DataFrame) -> tuple[int, DataFrame]:
@@ -70,6 +80,14 @@ def _append_lines(warehouse: Warehouse, lines: DataFrame, first_staging_id: int)
     return written.select((F.col("id") - shift).alias("staging_id"), "source_file", *LINE_VALUES)
 
 
+def _log_account(account: DataFrame) -> None:
+    totals = named(files="count(*)", inserted="sum(inserted_rows)", skipped="sum(skipped_rows)")
+    for outcome in account.groupBy("outcome").agg(*totals).collect():
+        log.info("%s: %d files, %d rows inserted, %d skipped", *outcome)
+    for failure in account.where("outcome = 'failed'").orderBy("source_file").take(LOGGED_FAILURES):
+        log.info("Rejected %s: %s", failure.source_file, failure.reason)
+
+
 def _stored_lines(warehouse: Warehouse) -> DataFrame | None:
     return warehouse.line_items.read() if warehouse.line_items.has_files() else None
 

@@ -8,7 +8,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.functions.sql_text import array, double, extend, struct
 from shelfcast.models.encoding import leading_skus, with_input_vector
@@ -145,14 +144,15 @@ def fit_with_early_stopping(
 ) -> StoppedFit:
     """Fit until the validation error stops falling.
 
-    MLlib's own stop has no patience and a fit cannot be continued. So the number of trees is tripled
-    until the stop falls within it, which spares a model that peaks early most of the limit.
+    MLlib's own stop has no patience and a fit cannot be continued. So fits of a ninth and a third of
+    the limit come first: a model that peaks early is spared most trees, any other costs half as many again.
     """
-    budget = min(2 * settings.patience, settings.max_rounds)
+    budgets = [settings.max_rounds]
+    while budgets[-1] // 3 >= 2 * settings.patience:
+        budgets.append(budgets[-1] // 3)
     while True:
-        model = fit(train, replace(settings, max_rounds=budget))
+        model = fit(train, replace(settings, max_rounds=budgets.pop()))
         valid_rmse = model.rmse_after_each_tree(validation)
         stop = stopping_round(valid_rmse, settings.patience)
-        if stop or budget == settings.max_rounds:
+        if stop or not budgets:
             return StoppedFit(model, valid_rmse[:stop])
-        budget = min(3 * budget, settings.max_rounds)

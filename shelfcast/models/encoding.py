@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.sql_text import array
 from shelfcast.operators.ordering import with_position
 from shelfcast.schemas import TARGET
 
@@ -41,9 +43,11 @@ def with_input_vector(rows: DataFrame, numeric_inputs: Sequence[str], sku_catego
     """Add the vector ``features``: the numeric inputs, then the SKU's category.
 
     Category 0 stands for "missing". It pools the rarer SKUs with those that the model never saw.
+    The column's metadata tells MLlib that this input has no order.
     """
-    category = F.array_position(F.lit(list(sku_categories)).cast("array<string>"), F.col("sku_id"))
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(sku_categories) + 1}}
-    coded = rows.select("*", category.cast("double").alias("sku_category", metadata=nominal))
-    assembler = VectorAssembler(inputCols=[*numeric_inputs, "sku_category"], outputCol="features")
-    return assembler.transform(coded).drop("sku_category")
+    numbers = array(f"coalesce(double({name}), raise_error('Model input {name} is null'))" for name in numeric_inputs)
+    categories = F.from_json(F.lit(json.dumps(list(sku_categories))), "array<string>")
+    values = F.array_append(F.expr(numbers), F.array_position(categories, F.col("sku_id")).cast("double"))
+    nominal = {"idx": len(numeric_inputs), "num_vals": len(sku_categories) + 1}
+    metadata = {"ml_attr": {"num_attrs": len(numeric_inputs) + 1, "attrs": {"nominal": [nominal]}}}
+    return rows.select("*", array_to_vector(values).alias("features", metadata=metadata))

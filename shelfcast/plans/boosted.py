@@ -22,25 +22,30 @@ from shelfcast.operators.features import latest_features, scorable
 from shelfcast.operators.naive import BASELINE_RULE
 from shelfcast.operators.splits import TEST, TRAIN
 from shelfcast.plans import inputs
-from shelfcast.plans.datasets import rows_split_at_cutoff, saved_datasets
+from shelfcast.plans.datasets import saved_datasets
 from shelfcast.plans.demand import with_competitors, with_holidays_and_weather
 from shelfcast.schemas import EXPORTS, LINE_ITEMS, NUMERIC_INPUTS, TARGET
-from shelfcast.session import materialize, scratch_folder
+from shelfcast.session import materialize, scratch_folder, spread
 from shelfcast.sources.table import Table
 
 QUICK = BoostingSettings(max_rounds=10)
 
 
+def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly demand on all cores even if it is small, as boosting passes over it dozens of times."""
+    return spread(inputs.weekly(spark, data_dir), "sku_id")
+
+
 def _both_splits(dataset: DataFrame) -> tuple[DataFrame, DataFrame]:
     return splits.rows_of(dataset, TRAIN), splits.rows_of(dataset, TEST)
 
 
 def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _both_splits(materialize(splits.split_per_sku(inputs.weekly(spark, data_dir))))
+    return _both_splits(materialize(splits.split_per_sku(_weekly(spark, data_dir))))
 
 
 def _folded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(splits.split_into_folds(inputs.weekly(spark, data_dir)))
+    return materialize(splits.split_into_folds(_weekly(spark, data_dir)))
 
 
 def _predicted_test_rows(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> DataFrame:
@@ -87,7 +92,8 @@ def boosted_next_week_forecast(spark: SparkSession, data_dir: str, settings: Boo
 
 def boosted_unseen_sku_scoring(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
     """Forecasts for all rows after one cutoff date, those of SKUs that are new since then included."""
-    train, test = _both_splits(rows_split_at_cutoff(spark, data_dir))
+    weekly = _weekly(spark, data_dir)
+    train, test = _both_splits(materialize(splits.split_at(weekly, splits.cutoff_week(weekly))))
     predicted = with_known_sku(fit(train, settings).predict(test), distinct_skus(train))
     return predicted.select("sku_id", "week_start", "known_sku", TARGET, "lag_1", "prediction")
 
@@ -119,7 +125,7 @@ def boosted_hyperparameter_search(spark: SparkSession, data_dir: str, settings:
 
 def boosted_external_features(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
     """The test error with and without holidays, weather and competitor prices."""
-    dataset = splits.split_per_sku(inputs.weekly(spark, data_dir))
+    dataset = splits.split_per_sku(_weekly(spark, data_dir))
     enriched = materialize(with_competitors(with_holidays_and_weather(dataset, data_dir), data_dir))
     train, test = validation.fill_with_train_means(*_both_splits(enriched), EXTERNAL_INPUTS)
     variants = {"base": NUMERIC_INPUTS, "external": (*NUMERIC_INPUTS, *EXTERNAL_INPUTS)}

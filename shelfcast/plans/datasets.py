@@ -23,11 +23,6 @@ def saved_datasets(spark: SparkSession, data_dir: str) -> Datasets:
     return datasets
 
 
-def rows_split_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    weekly = inputs.weekly(spark, data_dir)
-    return materialize(splits.split_at(weekly, splits.cutoff_week(weekly)))
-
-
 def forecast_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved train and test sets, in which each SKU's last six trainable rows are held out."""
     return saved_datasets(spark, data_dir).read()
@@ -75,7 +70,8 @@ def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_input_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs and label as plain numbers, for any learner; SKUs that are new in test have no code."""
-    rows = rows_split_at_cutoff(spark, data_dir)
+    weekly = inputs.weekly(spark, data_dir)
+    rows = materialize(splits.split_at(weekly, splits.cutoff_week(weekly)))
     coded = with_sku_codes(rows, splits.rows_of(rows, TRAIN))
     return coded.select("sku_id", "week_start", "split", "sku_code", *NUMERIC_INPUTS, TARGET)
 

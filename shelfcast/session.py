@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -68,10 +69,12 @@ def spread(scan: DataFrame, *columns: str) -> DataFrame:
     return scan.repartition(cores, *columns)
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result], threads: int = 8) -> list[Result]:
     """Submit independent Spark actions side by side, so that one's tail overlaps the next one's start."""
     with ThreadPoolExecutor(threads) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [task.result() for task in running]
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    return run_concurrently(spark, *(partial(action, item) for item in items))

@@ -27,10 +27,11 @@ def run(warehouse, capsys):
     return command
 
 
-def test_each_stage_runs_alone_from_what_the_last_one_saved(spark, run, warehouse, tmp_path):
+def test_each_stage_runs_alone_from_what_the_last_one_saved(spark, run, warehouse, tmp_path, caplog):
     inbox = write_files(tmp_path / "inbox", {**invoices(range(30)), "bad.csv": "Export failed"})
     run("setup")
-    assert "|bad.csv    |no_detail|" in run("refresh", inbox)
+    run("refresh", inbox)
+    assert {"loaded: 30 files, 60 rows inserted, 0 skipped", "Rejected bad.csv: no_detail"} <= set(caplog.messages)
     run("load", write_files(tmp_path / "inbox", invoices(range(30, 32))))
     assert "|inserted    |4    |" in run("weekly", "--only-new")
 

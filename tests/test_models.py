@@ -102,8 +102,8 @@ def test_a_model_that_peaks_early_is_not_fitted_to_the_limit(splits):
 
 
 def test_a_model_that_keeps_improving_is_fitted_to_the_limit(splits):
-    stumps = BoostingSettings(max_rounds=5, patience=1, max_leaves=2)
-    assert fit_with_early_stopping(*splits, stumps).best_round == 5
+    stumps = BoostingSettings(max_rounds=7, patience=1, max_leaves=2)
+    assert fit_with_early_stopping(*splits, stumps).best_round == 7
 
 
 def test_a_saved_model_replaces_the_last_and_predicts_the_same(spark, tmp_path, model, splits):
