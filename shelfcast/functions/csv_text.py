@@ -8,9 +8,12 @@ quote-aware pattern. No pattern backtracks, so time is linear and the stack flat
 from __future__ import annotations
 
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+# A quote opens a field only at the start of one. Anywhere else it is an ordinary character.
 _OPENING_QUOTE = r'"(?<![^,\n]")'
+# Plain text, quoted fields (the last may be cut off), ordinary quotes and lone carriage returns.
 _RECORD = rf'(?:[^"\r\n]+|{_OPENING_QUOTE}{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
 _FIELD = rf'(?>(?:"{_INSIDE_QUOTES}")?[^,]*)'
+# Skips plain text, closed fields and ordinary quotes; any quote that is left has never been closed.
 _ENDS_INSIDE_QUOTES = rf'\A(?:[^"]+|{_OPENING_QUOTE}{_INSIDE_QUOTES}"|(?<=[^,\n])")*+"'
 _PREAMBLE = r"\A\x{FEFF}?+(?:[ \t]*(?:\r?\n|\z))*+"
 

@@ -39,7 +39,7 @@ def _padded(pattern: str) -> str:
 
 def is_word(text: str, word: str) -> str:
     """Whether a text is ``word`` once the white space around it is stripped."""
-    return f"({text} = '{word}' OR {text} RLIKE r'{_padded(word)}')"
+    return f"({text} RLIKE r'{_padded(word)}')"
 
 
 def null_if_missing(text: str) -> str:

@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.functions.sql_text import extend, named
 from shelfcast.operators.cleaning import clean_lines, rejected_lines, type_lines, with_line_key
@@ -17,7 +16,7 @@ from shelfcast.operators.exports import ACCEPTED, EXPORT_SUFFIX, item_lines, one
 from shelfcast.operators.loading import load_account, prepare_delivery, unseen_lines
 from shelfcast.operators.ordering import with_rising_ids
 from shelfcast.schemas import FILE_ORDER, LINE_ITEMS, LINE_VALUES
-from shelfcast.session import spooled
+from shelfcast.session import spooled, spread
 from shelfcast.sources.exports import is_single_export, read_exports
 from shelfcast.sources.table import Table
 from shelfcast.sources.warehouse import Warehouse
@@ -43,8 +42,8 @@ def load_files(warehouse: Warehouse, files: DataFrame, suffix: str = EXPORT_SUFF
     stored = _stored_lines(warehouse)
     with spooled(prepare_delivery(files, stored, suffix)) as delivery:
         first_id, staged = stage_delivery(warehouse, delivery)
-        new_lines = type_lines(unseen_lines(with_line_key(staged).drop("brand_raw", "inserted_at"), stored, ["id"]))
-        inserted = _append_lines(warehouse, new_lines, first_id)
+        candidates = with_line_key(staged).drop("brand_raw", "inserted_at")
+        inserted = _append_lines(warehouse, type_lines(unseen_lines(candidates, stored, ["id"])), first_id)
         account = warehouse.load_log.append(extend(load_account(delivery, inserted), loaded_at="current_timestamp()"))
     if log.isEnabledFor(logging.INFO):
         _log_account(account)
@@ -54,16 +53,16 @@ def load_files(warehouse: Warehouse, files: DataFrame, suffix: str = EXPORT_SUFF
 def stage_delivery(warehouse: Warehouse, delivery: DataFrame) -> tuple[int, DataFrame]:
     """Replace the staging rows of each accepted file. Returns the first new id and the new rows."""
     last_id = _last_id(warehouse.staging)
-    accepted = one_row_per_file(delivery).where(F.col("status") == ACCEPTED).select("source_file")
+    accepted = one_row_per_file(delivery).where(f"status = '{ACCEPTED}'").select("source_file")
     rows = with_rising_ids(delivery.where("usable"), FILE_ORDER, last_id)
-    return last_id + 1, warehouse.staging.replace_where(accepted, rows).where(F.col("id") > last_id)
+    return last_id + 1, warehouse.staging.replace_where(accepted, rows).where(f"id > {last_id}")
 
 
 def recover_staged_lines(warehouse: Warehouse) -> DataFrame:
     """Append the usable staged lines whose key is not stored. Returns them with their ``staging_id``."""
-    staged = clean_lines(warehouse.set_up().staging.read()).select(*LINE_ITEMS.columns)
+    staged = clean_lines(spread(warehouse.set_up().staging.read(), "id")).select(*LINE_ITEMS.columns)
     with spooled(unseen_lines(staged, _stored_lines(warehouse), ["id"])) as missing:
-        return _append_lines(warehouse, missing, missing.agg(F.min("id")).first()[0] or 0)
+        return _append_lines(warehouse, missing, missing.selectExpr("min(id)").first()[0] or 0)
 
 
 def quarantine_lines(warehouse: Warehouse, path: str) -> DataFrame:
@@ -74,10 +73,10 @@ def quarantine_lines(warehouse: Warehouse, path: str) -> DataFrame:
 
 
 def _append_lines(warehouse: Warehouse, lines: DataFrame, first_staging_id: int) -> DataFrame:
-    """Append lines under their staging ids shifted above the stored ones, which keeps their order unsorted."""
+    """Append lines under their staging ids shifted above the stored ones: load order without a sort."""
     shift = _last_id(warehouse.line_items) + 1 - first_staging_id
-    written = warehouse.line_items.append(lines.withColumn("id", F.col("id") + shift))
-    return written.select((F.col("id") - shift).alias("staging_id"), "source_file", *LINE_VALUES)
+    written = warehouse.line_items.append(extend(lines, id=f"id + ({shift})"))
+    return written.selectExpr(f"id - ({shift}) AS staging_id", "source_file", *LINE_VALUES)
 
 
 def _log_account(account: DataFrame) -> None:
@@ -93,4 +92,4 @@ def _stored_lines(warehouse: Warehouse) -> DataFrame | None:
 
 
 def _last_id(table: Table) -> int:
-    return (table.read().agg(F.max("id")).first()[0] or 0) if table.has_files() else 0
+    return (table.read().selectExpr("max(id)").first()[0] or 0) if table.has_files() else 0

@@ -112,7 +112,8 @@ class StoppedFit:
             struct(round_no=number, train_rmse=double(fitted), valid_rmse=double(held_out))
             for number, (fitted, held_out) in enumerate(zip(self.train_rmse(train), self.valid_rmse, strict=True), 1)
         )
-        return extend(train.sparkSession.sql(f"SELECT inline({array(points)})"), is_best=f"round_no = {self.best_round}")
+        curve = train.sparkSession.sql(f"SELECT inline({array(points)})")
+        return extend(curve, is_best=f"round_no = {self.best_round}")
 
 
 def fit(

@@ -50,4 +50,5 @@ def with_input_vector(rows: DataFrame, numeric_inputs: Sequence[str], sku_catego
     values = F.array_append(F.expr(numbers), F.array_position(categories, F.col("sku_id")).cast("double"))
     nominal = {"idx": len(numeric_inputs), "num_vals": len(sku_categories) + 1}
     metadata = {"ml_attr": {"num_attrs": len(numeric_inputs) + 1, "attrs": {"nominal": [nominal]}}}
-    return rows.select("*", array_to_vector(values).alias("features", metadata=metadata))
+    # As a generator's output, the vector is built once however often MLlib's input checks mention it.
+    return rows.withColumn("features", F.explode(F.array(array_to_vector(values)))).withMetadata("features", metadata)

@@ -85,8 +85,8 @@ def reconcile_staging(staging: DataFrame, stored: DataFrame) -> DataFrame:
     tallies = (
         type_lines(staging).groupBy("source_file", *key).agg(*named(copies="count(*)", inserted_at="max(inserted_at)"))
     )
-    staged_keys = staging.select(*named(invoice_num="inv_num", sku_id="sku_id_raw"))
-    homes = narrow_to(stored.selectExpr(*LINE_KEY, "source_file AS home"), staged_keys)
+    staged_invoices = staging.selectExpr("inv_num AS invoice_num").distinct()
+    homes = narrow_to(stored.selectExpr(*LINE_KEY, "source_file AS home"), staged_invoices).hint("merge")
     classes = {
         "invalid_rows": "sku_id IS NULL",
         "stored_here_rows": "home = source_file",

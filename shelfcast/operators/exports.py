@@ -42,7 +42,7 @@ def validate_exports(files: DataFrame, suffix: str = EXPORT_SUFFIX) -> DataFrame
     The status is the first that applies of ``ignored`` (another suffix), ``empty``, ``malformed``,
     ``no_detail``, ``missing_column`` and ``accepted``.
     """
-    detail_rows = f"bigint(IF(status = '{ACCEPTED}', array_size(items), 0)) AS detail_rows"
+    detail_rows = f"bigint(IF(status = '{ACCEPTED}', n_items, 0)) AS detail_rows"
     verdicts = _inspect(files, suffix).selectExpr(*_file_columns(files), detail_rows)
     if LINES_BEFORE in files.columns:
         return verdicts.groupBy(*_file_columns(files)).agg(*named(detail_rows="sum(detail_rows)"))
@@ -87,6 +87,15 @@ def _position(place: str | int) -> str:
     return f"int(array_position(header, '{place}')) - 1"
 
 
+def _is_item(record: str) -> str:
+    """Whether a record is an item line. Most are told by their first characters, without being split."""
+    position = _position(RECORD_TYPE_COLUMN)
+    has_item_type = is_word(csv_text.field_at(record, position), ITEM_RECORD_TYPE)
+    return f"""CASE
+        WHEN startswith({record}, '{ITEM_RECORD_TYPE},') AND {position} = 0 THEN true
+        WHEN contains({record}, '{ITEM_RECORD_TYPE}') THEN {has_item_type} END"""
+
+
 def _inspect(files: DataFrame, suffix: str) -> DataFrame:
     """Add each file's ``status``, the ``layout`` of its values and its item records as ``items``."""
     is_export = f"endswith(source_file, '{suffix}')"
@@ -94,12 +103,11 @@ def _inspect(files: DataFrame, suffix: str) -> DataFrame:
     names = csv_text.raw_fields("get(records, 0)")
     headed = extend(split, header=f"transform({names}, name -> {csv_text.unquote('name')})")
 
-    has_item_type = is_word(csv_text.field_at("record", _position(RECORD_TYPE_COLUMN)), ITEM_RECORD_TYPE)
     scanned = extend(
         headed,
         is_cut_off=csv_text.never_closes("try_element_at(records, -1)"),
         is_too_wide=f"exists(records, record -> {csv_text.is_wider('record', 'array_size(header)')})",
-        items=f"filter(records, record -> contains(record, '{ITEM_RECORD_TYPE}') AND {has_item_type})",
+        items=f"filter(records, record -> {_is_item('record')})",
         layout=struct(**{name: _position(place) for name, place in ITEM_LAYOUT.items()}),
     )
 
@@ -111,4 +119,4 @@ def _inspect(files: DataFrame, suffix: str) -> DataFrame:
         WHEN array_size(items) = 0 THEN 'no_detail'
         WHEN {lacks_column} THEN 'missing_column'
         ELSE '{ACCEPTED}' END"""
-    return extend(scanned, status=status)
+    return extend_once(scanned, status=status, n_items="array_size(items)")

@@ -46,7 +46,7 @@ def unseen_lines(lines: DataFrame, stored: DataFrame | None, order: Sequence[str
     first = first_per_key(lines, LINE_KEY, order)
     if stored is None:
         return first
-    known = narrow_to(stored.select(*LINE_KEY), lines.select(*LINE_KEY))
+    known = narrow_to(stored.select(*LINE_KEY), lines.select("invoice_num").distinct())
     # Keys compress so well that Spark would take a large table's for small enough to broadcast.
     return first.join(known.hint("merge"), list(LINE_KEY), "left_anti").select(*lines.columns)
 

@@ -28,7 +28,9 @@ from shelfcast.schemas import EXPORTS, LINE_ITEMS, NUMERIC_INPUTS, TARGET
 from shelfcast.session import materialize, scratch_folder, spread
 from shelfcast.sources.table import Table
 
+# The standard model, cut short. Experiments take larger steps, so that their few trees can tell inputs apart.
 QUICK = BoostingSettings(max_rounds=10)
+TRIAL = BoostingSettings(max_rounds=10, learning_rate=0.3)
 
 
 def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,7 @@ def boosted_next_week_forecast(spark: SparkSession, data_dir: str, settings: Boo
     return publish_model_forecast(inputs.weekly(spark, data_dir), store, Table(spark, scratch_folder(spark)))
 
 
-def boosted_unseen_sku_scoring(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def boosted_unseen_sku_scoring(spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL) -> DataFrame:
     """Forecasts for all rows after one cutoff date, those of SKUs that are new since then included."""
     weekly = _weekly(spark, data_dir)
     train, test = _both_splits(materialize(splits.split_at(weekly, splits.cutoff_week(weekly))))
@@ -113,7 +115,7 @@ def boosted_feature_importance(spark: SparkSession, data_dir: str, settings: Boo
     return saved_model(spark, data_dir, settings).feature_importance()
 
 
-def boosted_walk_forward(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def boosted_walk_forward(spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL) -> DataFrame:
     """The error in the three newest folds when the model is retrained before each."""
     return validation.walk_forward(_folded(spark, data_dir), settings)
 
@@ -123,7 +125,7 @@ def boosted_hyperparameter_search(spark: SparkSession, data_dir: str, settings:
     return validation.search_settings(_folded(spark, data_dir), settings)
 
 
-def boosted_external_features(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def boosted_external_features(spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL) -> DataFrame:
     """The test error with and without holidays, weather and competitor prices."""
     dataset = splits.split_per_sku(_weekly(spark, data_dir))
     enriched = materialize(with_competitors(with_holidays_and_weather(dataset, data_dir), data_dir))
@@ -132,7 +134,7 @@ def boosted_external_features(spark: SparkSession, data_dir: str, settings: Boos
     return validation.compare_inputs(train, test, variants, settings)
 
 
-def learned_prediction_intervals(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def learned_prediction_intervals(spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL) -> DataFrame:
     """The model's forecast of each test row inside an 80 percent interval."""
     bounded = forecasts.predict_with_intervals(*_train_and_test(spark, data_dir), settings)
     covered = F.col(TARGET).between(F.col("lower_bound"), F.col("upper_bound")).alias("covered")

@@ -17,15 +17,17 @@ from shelfcast.sources.datasets import Datasets
 
 
 def saved_datasets(spark: SparkSession, data_dir: str) -> Datasets:
-    """Build and save the default train and test sets of the stored weekly table."""
+    """Save the default train and test sets, for queries that start from saved ones."""
     datasets = Datasets(spark, scratch_folder(spark))
-    build_datasets(inputs.weekly(spark, data_dir), datasets)
+    datasets.replace(splits.split_per_sku(inputs.weekly(spark, data_dir)))
     return datasets
 
 
 def forecast_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved train and test sets, in which each SKU's last six trainable rows are held out."""
-    return saved_datasets(spark, data_dir).read()
+    datasets = Datasets(spark, scratch_folder(spark))
+    build_datasets(inputs.weekly(spark, data_dir), datasets)
+    return datasets.read()
 
 
 def line_items_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.schemas import EXPORTS, LINE_ITEMS, WEEKLY, TableSpec
+from shelfcast.schemas import EXPORTS, LINE_ITEMS, STAGING, WEEKLY, TableSpec
 from shelfcast.session import scratch_folder
 from shelfcast.sources.exports import read_exports
 from shelfcast.sources.filesystem import escape_glob
@@ -23,6 +23,10 @@ def exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_exports(spark, table_path(data_dir, EXPORTS))
 
 
+def staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, STAGING)
+
+
 def line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LINE_ITEMS)
 

@@ -89,12 +89,12 @@ def staging_recovery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged rows each rule of the line-item table would refuse."""
-    return audits.staging_violations(inputs.read_table(spark, data_dir, STAGING))
+    return audits.staging_violations(inputs.staging(spark, data_dir))
 
 
 def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each file's staged rows; missing ones point to a load that stopped."""
-    return audits.reconcile_staging(inputs.read_table(spark, data_dir, STAGING), inputs.line_items(spark, data_dir))
+    return audits.reconcile_staging(inputs.staging(spark, data_dir), inputs.line_items(spark, data_dir))
 
 
 def stored_table_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.models.boosting import BoostingSettings
 from shelfcast.plans import inputs
 from shelfcast.plans.boosted import QUICK, saved_model
-from shelfcast.schemas import EXPORTS, STAGING, WEEKLY
+from shelfcast.schemas import EXPORTS, WEEKLY
 from shelfcast.session import scratch_folder
 from shelfcast.sources.table import Table
 from shelfcast.streaming import invoices, series, weekly
@@ -36,12 +36,13 @@ def stream_file_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly demand, added up from line items in load order."""
-    return _replayed(inputs.line_items(spark, data_dir), "id", weekly.follow_line_items).select(*WEEKLY.columns)
+    lines = inputs.line_items(spark, data_dir).drop("source_file", "invoice_num", "description", "reg_unit_price")
+    return _replayed(lines, "id", weekly.follow_line_items).select(*WEEKLY.columns)
 
 
 def stream_staging_to_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly demand, added up from staging rows that are typed and freed of repeats on the way."""
-    totals = _replayed(inputs.read_table(spark, data_dir, STAGING), "id", weekly.follow_staging)
+    totals = _replayed(inputs.staging(spark, data_dir), "id", weekly.follow_staging)
     return totals.select(*WEEKLY.columns, "n_lines")
 
 

@@ -135,6 +135,7 @@ WEATHER = TableSpec(
 # What an invoice line says, without where it came from.
 LINE_VALUES = tuple(name for name in LINE_ITEMS.columns if name not in ("id", "source_file"))
 
+# The label, and the numeric model inputs in the order in which the model takes them.
 TARGET = "target_next_week"
 HISTORY_FEATURES = ("lag_1", "lag_2", "lag_4", "roll_mean_4", "roll_mean_8")
 PRICE_FEATURES = ("avg_net_price", "avg_discount_pct", "promo_flag_week")

@@ -21,6 +21,7 @@ from shelfcast.sources.table import Table
 from shelfcast.streaming import sink
 
 FEATURE_COLUMNS = (*WEEKLY.columns, "history_weeks", *HISTORY_FEATURES, *CALENDAR_FEATURES)
+FORECAST_COLUMNS = ("sku_id", "week_start", "lag_1", "roll_mean_8", "prediction")
 ERROR_KEY = ("week_start", "promo_flag_week")
 ERROR_COLUMNS = (*ERROR_KEY, "n_rows", "mae", "rmse", "total_actual", "total_prediction")
 
@@ -48,8 +49,7 @@ def score_arrivals(weekly: DataFrame, store: ModelStore, forecasts: Table, every
     model = store.load()
 
     def score(rows: DataFrame, number: int) -> None:
-        predicted = model.predict(scorable(rows))
-        sink.append_to(forecasts, predicted.select("sku_id", "week_start", "lag_1", "roll_mean_8", "prediction"), number)
+        sink.append_to(forecasts, model.predict(scorable(rows)).selectExpr(*FORECAST_COLUMNS), number)
 
     return _follow_series(weekly, _memory_of(forecasts), score, every)
 

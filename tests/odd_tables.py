@@ -78,13 +78,13 @@ def _exports(random: Random):
             "quoting": random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
         }
         name = f"f{number}.csv" if number % 3 else f"F {number} (é).csv"
-        texts[name] = random.choice(["", "﻿", "﻿\r\n\n"]) + export(*lines, header=header, **dialect)
+        texts[name] = random.choice(["", "\ufeff", "\ufeff\r\n\n"]) + export(*lines, header=header, **dialect)
     good = export(item("late"))
     texts |= {
         "f1.csv": export(item(units="none usable")),
         "f2.csv": good + 'Detail,"cut off',
         "f20.csv": export(item(units="none usable")),
-        "blank.csv": "﻿\n\r\n",
+        "blank.csv": "\ufeff\n\r\n",
         "empty.csv": "",
         "wide.csv": good + "," * len(HEADER),
         "message.csv": "Export failed\nTry again later.",

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfcast.plans import baseline_sql, boosted, datasets_sql, streams, streams_sql
+from shelfcast.plans import baseline_sql, boosted, boosted_sql, datasets_sql, streams, streams_sql
 from shelfcast.schemas import HISTORY_FEATURES, NUMERIC_INPUTS, TARGET
 from tests.comparing import run_sql
 
@@ -43,7 +43,8 @@ def rmse(rows: pd.DataFrame, prediction: str) -> float:
 
 
 def assert_agree(actual: pd.DataFrame, expected: pd.DataFrame, columns: list[str]) -> None:
-    pd.testing.assert_frame_equal(*(rows[columns].sort_values(columns, ignore_index=True) for rows in (actual, expected)))
+    sides = (rows[columns].sort_values(columns, ignore_index=True) for rows in (actual, expected))
+    pd.testing.assert_frame_equal(*sides)
 
 
 def test_training(run, held_out):
@@ -53,10 +54,12 @@ def test_training(run, held_out):
     assert scored.best_round.nunique() == 1 and scored.best_round[0] >= 1
 
 
-def test_retraining_from_invoices(run):
-    scored = run(boosted.invoices_to_boosted_forecast)
-    assert (scored.groupby("sku_id").size() == 6).all()
-    assert (scored.prediction - scored[TARGET]).abs().median() < (scored[TARGET].median() - scored[TARGET]).abs().median()
+def test_retraining_from_invoices(run, stated):
+    scored, rows = run(boosted.invoices_to_boosted_forecast), stated(boosted_sql.DATASET_AFTER_LOAD)
+    expected = rows.query("split == 'test'").rename(columns={"lag_1": "baseline_prediction"})
+    assert_agree(scored, expected, [*KEY, TARGET, "baseline_prediction"])
+    mean_target = rows.query("split == 'train'")[TARGET].mean()
+    assert (scored.prediction - scored[TARGET]).abs().median() < (mean_target - scored[TARGET]).abs().median()
 
 
 def test_learning_curve(run, held_out):
@@ -84,8 +87,9 @@ def test_scoring_after_one_cutoff(run, stated):
 
 def test_comparison_by_sku(run, stated):
     compared = run(boosted.boosted_vs_baseline_by_sku)
-    scorecard = stated(baseline_sql.SKU_ERROR_SCORECARD).rename(columns={"mae": "baseline_mae", "rmse": "baseline_rmse"})
-    assert_agree(compared, scorecard, ["sku_id", "n_rows", "baseline_mae", "baseline_rmse"])
+    names = {"mae": "baseline_mae", "rmse": "baseline_rmse"}
+    scorecard = stated(baseline_sql.SKU_ERROR_SCORECARD).rename(columns=names)
+    assert_agree(compared, scorecard, ["sku_id", "n_rows", *names.values()])
     worst_first = compared.round({"model_mae": 6}).sort_values(["model_mae", "sku_id"], ascending=[False, True])
     assert list(worst_first.error_rank) == list(range(1, len(compared) + 1))
     assert (compared.model_wins == (compared.model_mae < compared.baseline_mae)).all()
@@ -96,7 +100,8 @@ def test_comparison_by_sku(run, stated):
 def test_comparison_by_promotion(run, held_out):
     segments = run(boosted.boosted_vs_baseline_by_promo).set_index("segment")
     parts = segments.loc[["regular", "promo"]]
-    assert list(parts.baseline_rmse) == pytest.approx([rmse(rows, "lag_1") for _, rows in held_out.groupby("promo_flag_week")])
+    expected = [rmse(rows, "lag_1") for _, rows in held_out.groupby("promo_flag_week")]
+    assert list(parts.baseline_rmse) == pytest.approx(expected)
     assert segments.model_mae["all"] == pytest.approx(np.average(parts.model_mae, weights=parts.n_rows))
     assert segments.n_rows["all"] == len(held_out) and segments.model_wins["all"]
 
@@ -116,7 +121,8 @@ def test_walk_forward(run, stated):
 
 
 def test_search(run, stated):
-    trials, folds = run(boosted.boosted_hyperparameter_search), stated(baseline_sql.WALK_FORWARD_BASELINE).query("fold in (2, 3)")
+    trials = run(boosted.boosted_hyperparameter_search)
+    folds = stated(baseline_sql.WALK_FORWARD_BASELINE).query("fold in (2, 3)")
     assert (trials[["max_leaves", "learning_rate", "min_leaf_rows", "feature_fraction"]].nunique() > 1).all()
     assert set(trials.n_valid) == {folds.n_test.sum()}
     assert list(trials.baseline_rmse.unique()) == pytest.approx([folds.rmse.mean()])

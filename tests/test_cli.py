@@ -53,7 +53,8 @@ def test_each_stage_runs_alone_from_what_the_last_one_saved(spark, run, warehous
 
 
 def test_the_whole_chain_runs_as_one_command(run, tmp_path):
-    assert "|B     |25     |" in run("run-all", write_files(tmp_path / "inbox", invoices(range(40))), "--min-weeks", "20")
+    inbox = write_files(tmp_path / "inbox", invoices(range(40)))
+    assert "|B     |25     |" in run("run-all", inbox, "--min-weeks", "20")
 
 
 def test_existing_tables_can_be_taken_over(run, warehouse, small_dir):

@@ -20,7 +20,8 @@ def test_each_demand_pattern(spark):
         + series("lumpy", [1, 50], step=4)
         + series("none", [0, -1])
     )
-    assert all(sku == pattern for sku, pattern in tuples(demand_patterns(frame(spark, WEEKLY.schema, rows)), "sku_id", "pattern"))
+    patterns = tuples(demand_patterns(frame(spark, WEEKLY.schema, rows)), "sku_id", "pattern")
+    assert len(patterns) == 5 and all(sku == pattern for sku, pattern in patterns)
 
 
 def test_croston_by_hand(spark):
@@ -38,8 +39,10 @@ def test_a_competitor_price_counts_from_its_week_for_28_days(spark):
         (3, "A", "late", monday, Decimal(4)),
         (4, "A", "late", monday + timedelta(days=1), Decimal(0)),
     ]
-    priced = with_competitor_prices(frame(spark, WEEKLY.schema, series("A", [1] * 6)), frame(spark, COMPETITOR_PRICES.schema, seen))
-    assert [row[1:] for row in tuples(priced, "week_start", "n_competitors", "min_competitor_price", "price_ratio")] == [
+    weekly = frame(spark, WEEKLY.schema, series("A", [1] * 6))
+    priced = with_competitor_prices(weekly, frame(spark, COMPETITOR_PRICES.schema, seen))
+    by_week = tuples(priced, "week_start", "n_competitors", "min_competitor_price", "price_ratio")
+    assert [row[1:] for row in by_week] == [
         (1, 1, 2.0),
         *[(2, 1, 2.0)] * 3,
         (1, 4, 0.5),

@@ -25,7 +25,7 @@ def test_each_flaw_gets_its_status(spark):
     cases = {
         "plain.csv": (GOOD, "accepted"),
         "no brand.csv": (export(item(), header=header_without("CustAddr1")), "accepted"),
-        "mark and blanks.csv": ("﻿\r\n \t\n" + GOOD, "accepted"),
+        "mark and blanks.csv": ("\ufeff\r\n \t\n" + GOOD, "accepted"),
         "all quoted.csv": (export(item(), quoting=csv.QUOTE_ALL), "accepted"),
         "inch mark.csv": (GOOD.replace("OATS", '12" PIZZA'), "accepted"),
         "padded type.csv": (export(item(RecType="\tDetail ")), "accepted"),
@@ -33,7 +33,7 @@ def test_each_flaw_gets_its_status(spark):
         "upper.CSV": (GOOD, "ignored"),
         "old.csv.bak": ("", "ignored"),
         "nothing.csv": ("", "empty"),
-        "only blanks.csv": ("﻿\n\r\n  ", "empty"),
+        "only blanks.csv": ("\ufeff\n\r\n  ", "empty"),
         "cut in quotes.csv": (GOOD + 'Detail,"a ""b""', "malformed"),
         "cut in header.csv": ('"RecType', "malformed"),
         "too wide.csv": (GOOD + "," * len(HEADER), "malformed"),

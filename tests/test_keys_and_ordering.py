@@ -23,7 +23,8 @@ def many_partitions(configure):
 @pytest.fixture
 def hot_rows(spark):
     """Key -1 holds a third of the rows; most other keys have two."""
-    return spark.range(9_000).selectExpr("id", "IF(id % 3 = 0, -1, id DIV 3) AS key", "IF(id % 2 = 0, NULL, -id) AS value")
+    columns = ("id", "IF(id % 3 = 0, -1, id DIV 3) AS key", "IF(id % 2 = 0, NULL, -id) AS value")
+    return spark.range(9_000).selectExpr(*columns)
 
 
 def test_first_rows_and_later_copies_divide_the_input(hot_rows):
@@ -31,7 +32,8 @@ def test_first_rows_and_later_copies_divide_the_input(hot_rows):
     first = {key: (row_id, key, value) for row_id, key, value in reversed(rows)}
     later = [(*row, first[row[1]][0], first[row[1]][2]) for row in rows if row != first[row[1]]]
     assert tuples(first_per_key(hot_rows, ["key"], ["id"])) == sorted(first.values())
-    assert tuples(later_copies(hot_rows, ["key"], ["id"]).selectExpr("id", "key", "value", "kept.id a", "kept.value b")) == later
+    copies = later_copies(hot_rows, ["key"], ["id"])
+    assert tuples(copies.selectExpr("id", "key", "value", "kept.id AS kept_id", "kept.value AS kept_value")) == later
 
 
 def test_the_copies_of_a_hot_key_are_spread_over_all_tasks(hot_rows):

@@ -80,7 +80,7 @@ def test_a_cut_off_model_scores_as_the_curve_says(model, splits):
 
 def test_the_learning_rate_is_the_share_of_the_residual_that_a_tree_removes(splits):
     grid = splits[0].limit(1).selectExpr("*", "explode(sequence(0, 3)) AS cell")
-    rows = extend(grid, lag_1="double(cell DIV 2)", lag_2="double(cell % 2)", **{TARGET: "100D * (cell DIV 2) + cell % 2"})
+    rows = extend(extend(grid, lag_1="cell DIV 2", lag_2="cell % 2"), target_next_week="100D * lag_1 + lag_2")
     stumps = BoostingSettings(max_rounds=3, max_leaves=2, min_leaf_rows=1, feature_fraction=1, row_fraction=1.0)
     assert fit(rows, stumps).rmse_after_each_tree(rows) == pytest.approx([0.5, 0.5 * 0.95, 0.5 * 0.95**2])
 

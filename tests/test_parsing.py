@@ -19,7 +19,7 @@ def test_readable_amounts(spark):
     expected = {
         "1,200": "1200",
         " 4\t": "4",
-        " -2.5\n": "-2.5",
+        "\xa0-2.5\n": "-2.5",
         "+.5": "0.5",
         "7.": "7",
         "1.2e1": "12",
@@ -82,8 +82,8 @@ def test_weeks_start_on_monday(spark):
 
 def test_utc_date_ignores_the_session_time_zone(spark):
     moments = [datetime(*day, 23, 59, 59, 999_999, timezone.utc) for day in [(1969, 12, 31), (2026, 1, 4)]]
-    days = frame(spark, "moment timestamp", [(moment,) for moment in moments]).selectExpr(f"{utc_date('moment')} AS day")
-    assert tuples(days) == [(moment.date(),) for moment in moments]
+    rows = frame(spark, "moment timestamp", [(moment,) for moment in moments])
+    assert tuples(rows.selectExpr(f"{utc_date('moment')} AS day")) == [(moment.date(),) for moment in moments]
 
 
 def test_double_literals_are_exact(spark):

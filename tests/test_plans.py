@@ -17,10 +17,15 @@ from shelfcast.plans import (
     streams,
     streams_sql,
 )
-from shelfcast.schemas import STAGING
 from tests.comparing import assert_same_rows, run_sql
 
-MODULES = {invoices: invoices_sql, demand: demand_sql, datasets: datasets_sql, baseline: baseline_sql, streams: streams_sql}
+MODULES = {
+    invoices: invoices_sql,
+    demand: demand_sql,
+    datasets: datasets_sql,
+    baseline: baseline_sql,
+    streams: streams_sql,
+}
 STATED_QUERIES = [
     pytest.param(query, getattr(statements, name.upper()), id=name)
     for module, statements in MODULES.items()
@@ -61,7 +66,7 @@ def test_reingest_forgets_stored_lines_and_restarts_ids(spark, odd_dir):
 
 
 def test_staging_is_replaced_file_by_file(spark, data_dir):
-    staged = inputs.read_table(spark, data_dir, STAGING)
+    staged = inputs.staging(spark, data_dir)
     old, new = split_by_id(invoices.staging_replace_by_file(spark, data_dir), staged)
     assert_same_rows(old, run_sql(data_dir, invoices_sql.STAGING_ROWS_KEPT_BY_LOAD))
     assert_same_rows(new.drop("inserted_at"), run_sql(data_dir, invoices_sql.STAGING_ROWS_ADDED_BY_LOAD), ordered=True)

@@ -65,6 +65,11 @@ def test_exports_are_parsed_once_in_the_jvm_without_a_window(plan_of):
     assert not re.search("Python|Window|Sort", plan)
 
 
+def test_filtering_on_a_verdict_does_not_repeat_the_parsing(plan_of):
+    plan = plan_of(lambda *source: invoices.invoice_file_validation(*source).where("status < 'b' OR detail_rows > 9"))
+    assert plan.count("x{FEFF}") == 1
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "GreaterThan(price,0" in plan_of(demand.competitor_price_features)
 

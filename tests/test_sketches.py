@@ -32,7 +32,8 @@ def assert_five_numbers(numbers, values: np.ndarray) -> None:
 def test_error_percentiles(spark, data_dir):
     groups = run_sql(data_dir, baseline_sql.TRAINABLE_ROW_ERRORS).to_pandas().groupby("promo_flag_week").abs_error
     rows = tuples(baseline.approx_error_quantiles(spark, data_dir))
-    assert [row[:3] for row in rows] == [(flag, percent, len(group)) for flag, group in groups for percent in (25, 50, 75, 95, 99)]
+    expected = [(flag, percent, len(group)) for flag, group in groups for percent in (25, 50, 75, 95, 99)]
+    assert [row[:3] for row in rows] == expected
     for flag, percent, _, estimate in rows:
         assert_has_rank(estimate, groups.get_group(flag).to_numpy(), percent / 100, 0.001)
 

@@ -100,7 +100,8 @@ def test_files_are_ingested_in_order_of_arrival_however_old(spark, tmp_path, tab
     deliver(inbox, "found again.csv", export(item(units="3"), item(sku="9")), days_ago=400)
     invoices.ingest_invoices(stream_exports(spark, inbox), table).awaitTermination()
 
-    assert tuples(table.read(), "sku_id", "source_file") == [("007", "z (1).csv"), ("8", "a.csv"), ("9", "found again.csv")]
+    winners = [("007", "z (1).csv"), ("8", "a.csv"), ("9", "found again.csv")]
+    assert tuples(table.read(), "sku_id", "source_file") == winners
     assert tuples(invoices.rejected_files(table).read(), "source_file", "status") == [("broken.csv", "no_detail")]
 
 

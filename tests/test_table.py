@@ -126,7 +126,8 @@ def test_a_copy_of_the_folder_is_a_table_of_its_own(spark, tmp_path):
 
 def test_violations_of_the_declared_constraints_are_counted(spark):
     rows = [*series("A", [1]) * 3, (week(0), None, None, None, None, 0), (week(0), None, 1.0, None, None, 0)]
-    assert dict(tuples(constraint_violations(frame(spark, WEEKLY.schema, rows), WEEKLY), "rule_name", "violations")) == {
+    findings = constraint_violations(frame(spark, WEEKLY.schema, rows), WEEKLY)
+    assert dict(tuples(findings, "rule_name", "violations")) == {
         "not_null(week_start)": 0,
         "not_null(sku_id)": 2,
         "not_null(units_week)": 1,
