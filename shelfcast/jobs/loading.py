@@ -29,7 +29,7 @@ LOGGED_FAILURES = 50
 
 def load_exports(warehouse: Warehouse, path: str) -> DataFrame:
     """Load one file of any name, or the ``*.csv`` files of a folder or archive. A missing path is an error."""
-    files = read_exports(warehouse.spark, path, _stored_lines(warehouse))
+    files = read_exports(warehouse.spark, path, warehouse.line_items.read_if_filled())
     return load_files(warehouse, files, "" if is_single_export(warehouse.spark, path) else EXPORT_SUFFIX)
 
 
@@ -39,7 +39,7 @@ def load_files(warehouse: Warehouse, files: DataFrame, suffix: str = EXPORT_SUFF
     Returns the load's account, one row per file, which is also added to the load log.
     """
     warehouse.set_up()
-    stored = _stored_lines(warehouse)
+    stored = warehouse.line_items.read_if_filled()
     with spooled(prepare_delivery(files, stored, suffix)) as delivery:
         first_id, staged = stage_delivery(warehouse, delivery)
         candidates = with_line_key(staged).drop("brand_raw", "inserted_at")
@@ -61,7 +61,7 @@ def stage_delivery(warehouse: Warehouse, delivery: DataFrame) -> tuple[int, Data
 def recover_staged_lines(warehouse: Warehouse) -> DataFrame:
     """Append the usable staged lines whose key is not stored. Returns them with their ``staging_id``."""
     staged = clean_lines(spread(warehouse.set_up().staging.read(), "id")).select(*LINE_ITEMS.columns)
-    with spooled(unseen_lines(staged, _stored_lines(warehouse), ["id"])) as missing:
+    with spooled(unseen_lines(staged, warehouse.line_items.read_if_filled(), ["id"])) as missing:
         return _append_lines(warehouse, missing, missing.selectExpr("min(id)").first()[0] or 0)
 
 
@@ -87,9 +87,5 @@ def _log_account(account: DataFrame) -> None:
         log.info("Rejected %s: %s", failure.source_file, failure.reason)
 
 
-def _stored_lines(warehouse: Warehouse) -> DataFrame | None:
-    return warehouse.line_items.read() if warehouse.line_items.has_files() else None
-
-
 def _last_id(table: Table) -> int:
     return (table.read().selectExpr("max(id)").first()[0] or 0) if table.has_files() else 0

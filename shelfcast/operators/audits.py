@@ -11,7 +11,7 @@ from shelfcast.functions.weeks import week_of
 from shelfcast.operators.cleaning import IS_USABLE, type_lines
 from shelfcast.operators.exports import item_lines, one_row_per_file, unpack_exports
 from shelfcast.operators.keys import first_per_key, later_copies, narrow_to
-from shelfcast.operators.loading import known_names
+from shelfcast.operators.loading import mark_known_files
 from shelfcast.schemas import AMOUNT_TOTAL, FILE_ORDER, LINE_KEY
 from shelfcast.session import materialize
 
@@ -30,7 +30,7 @@ def duplicate_lines(cleaned: DataFrame) -> DataFrame:
 def redelivery_differences(files: DataFrame, stored: DataFrame) -> DataFrame:
     """For accepted files whose name is already stored, the lines that were added, removed or changed."""
     key = ["source_file", *LINE_KEY]
-    again = files.join(known_names(files, stored), "source_file", "left_semi")
+    again = mark_known_files(files, stored).where("is_known")
     lines = materialize(type_lines(item_lines(unpack_exports(again))).select(*key, "line_no", *COMPARED_VALUES))
 
     names = one_row_per_file(lines).select("source_file")

@@ -16,9 +16,12 @@ from shelfcast.session import materialize
 ALREADY_LOADED = "already_loaded"
 
 
-def known_names(files: DataFrame, stored: DataFrame) -> DataFrame:
-    """Distinct file names that have line items in ``stored``, among them all such names of ``files``."""
-    return narrow_to(stored.select("source_file"), files.select("source_file")).distinct()
+def mark_known_files(files: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Add ``is_known``: whether the file's name has line items in ``stored``."""
+    if stored is None:
+        return extend(files, is_known="false")
+    names = narrow_to(stored.select("source_file"), files.select("source_file")).distinct()
+    return files.join(extend(names, is_known="true"), "source_file", "left").fillna({"is_known": False})
 
 
 def prepare_delivery(files: DataFrame, stored: DataFrame | None, suffix: str = EXPORT_SUFFIX) -> DataFrame:
@@ -27,11 +30,7 @@ def prepare_delivery(files: DataFrame, stored: DataFrame | None, suffix: str = E
     A file whose name has line items in ``stored`` is not read, whatever it holds now. It gets a
     single row with the status ``already_loaded``, just as a rejected file gets one with its reason.
     """
-    exports = files.where(f"endswith(source_file, '{suffix}')")
-    if stored is None:
-        marked = extend(exports, is_known="false")
-    else:
-        marked = exports.join(extend(known_names(exports, stored), is_known="true"), "source_file", "left")
+    marked = mark_known_files(files.where(f"endswith(source_file, '{suffix}')"), stored)
     typed = type_lines(unpack_exports(extend(marked, content="IF(is_known, '', content)"), suffix))
     return extend(
         typed,
@@ -53,18 +52,18 @@ def unseen_lines(lines: DataFrame, stored: DataFrame | None, order: Sequence[str
 
 def load_account(delivery: DataFrame, inserted: DataFrame) -> DataFrame:
     """Per file of a prepared delivery: its outcome, why it failed, and the rows inserted and skipped."""
-    tallies = delivery.selectExpr("source_file", "status", "usable", "false AS inserted").union(
-        inserted.selectExpr("source_file", "NULL", "false", "true")
-    )
-    return tallies.groupBy("source_file").agg(
+    offered = delivery.groupBy("source_file", "status").agg(*named(candidate_rows="count_if(usable)"))
+    taken = inserted.groupBy("source_file").agg(*named(taken="count(*)"))
+    has_failed = f"status NOT IN ('{ACCEPTED}', '{ALREADY_LOADED}')"
+    return offered.join(taken, "source_file", "left").select(
+        "source_file",
         *named(
-            outcome=f"""CASE max(status)
-                WHEN '{ACCEPTED}' THEN 'loaded' WHEN '{ALREADY_LOADED}' THEN '{ALREADY_LOADED}' ELSE 'failed' END""",
-            reason=f"IF(max(status) IN ('{ACCEPTED}', '{ALREADY_LOADED}'), NULL, max(status))",
-            candidate_rows="count_if(usable)",
-            inserted_rows="count_if(inserted)",
-            skipped_rows="count_if(usable) - count_if(inserted)",
-        )
+            outcome=f"CASE WHEN {has_failed} THEN 'failed' WHEN status = '{ACCEPTED}' THEN 'loaded' ELSE status END",
+            reason=f"IF({has_failed}, status, NULL)",
+            candidate_rows="candidate_rows",
+            inserted_rows="nvl(taken, 0)",
+            skipped_rows="candidate_rows - nvl(taken, 0)",
+        ),
     )
 
 

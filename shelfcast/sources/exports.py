@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.sql_text import extend, named
 from shelfcast.operators.exports import LINES_BEFORE
-from shelfcast.operators.loading import known_names
+from shelfcast.operators.loading import mark_known_files
 from shelfcast.operators.long_exports import blocks_of_texts, cut_into_pieces
 from shelfcast.schemas import EXPORTS
 from shelfcast.session import spread
@@ -20,6 +19,9 @@ LONG_EXPORT_BYTES = 16 * 2**20
 BLOCK_CHARS = 2**20
 BLOCK_LINES = 10_007
 
+# Naming files one by one costs a lookup each, so it only pays while they are few of the folder's.
+_SHARE_TO_OPEN_BY_NAME = 0.25
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_NAME = "substring_index(path, '/', -1) AS source_file"
 
@@ -31,7 +33,7 @@ def read_exports(spark: SparkSession, path: str, stored: DataFrame | None = None
     """Read one CSV file, a folder of them, or a ``*.parquet`` archive that has one row per file.
 
     An archive is the form to use once there are too many small files to list. In a folder, files
-    that already have line items in ``stored`` are not opened and appear without content.
+    that already have line items in ``stored`` may be left unopened and then appear without content.
     """
     path = str(path)
     if not filesystem.exists(spark, path):
@@ -78,27 +80,35 @@ def _read_files(spark: SparkSession, path: str, stored: DataFrame | None) -> Dat
 
     Zero-byte files are listed but yield no row, so they are added by name, like those left unopened.
     """
-    listing = spark.read.format("binaryFile").load(filesystem.escape_glob(path))
-    wanted = listing.selectExpr(_FILE_NAME, "path", "length")
-    if stored is not None:
-        wanted = wanted.join(known_names(wanted, stored), "source_file", "left_anti")
-    unopened = {unquote(uri.rpartition("/")[2]) for uri in listing.inputFiles()}
-    short_paths, long_paths = [], []
-    for name, file_path, length in wanted.collect():
-        unopened.remove(name)
-        (long_paths if length > LONG_EXPORT_BYTES else short_paths).append(filesystem.escape_glob(file_path))
-
-    parts = [_as_exports(spark.read.format("binaryFile").load(short_paths) if short_paths else listing.limit(0))]
+    scan = _scan_files(spark, [path])
+    listing = mark_known_files(scan.selectExpr(_FILE_NAME, "path", "length"), stored).collect()
+    short = [file for file in listing if file.length <= LONG_EXPORT_BYTES]
+    new_short = [file for file in short if not file.is_known]
+    new_long = [file for file in listing if file.length > LONG_EXPORT_BYTES and not file.is_known]
+
+    if len(new_short) > _SHARE_TO_OPEN_BY_NAME * len(short):
+        opened, files = short, scan.where(f"length <= {LONG_EXPORT_BYTES}")
+    else:
+        opened, files = new_short, _scan_files(spark, [file.path for file in new_short])
+    exports = _as_exports(files)
+
+    unopened = {unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()}
+    unopened -= {file.source_file for file in (*opened, *new_long)}
     if unopened:
         names = spark.createDataFrame([(name,) for name in unopened], "source_file string")
-        parts.append(extend(names, received_at="current_timestamp()", content="''"))
-    short = reduce(DataFrame.unionByName, parts)
-    return _with_pieces(short, _blocks_of_files(spark, long_paths)) if long_paths else short
+        exports = exports.unionByName(extend(names, received_at="current_timestamp()", content="''"))
+    return _with_pieces(exports, _blocks_of_files(spark, [file.path for file in new_long])) if new_long else exports
+
+
+def _scan_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Spark gives a task 32 files at most, which for files of a few kilobytes is hardly any work."""
+    scan = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load([filesystem.escape_glob(path) for path in paths])
+    return scan.coalesce(max(spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions() // 8))
 
 
 def _blocks_of_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read files of any size in splits, and gather each split's lines into blocks of ``BLOCK_LINES``."""
-    lines = spark.read.text(paths, lineSep="\n").select(
+    lines = spark.read.text([filesystem.escape_glob(path) for path in paths], lineSep="\n").select(
         *named(
             source_file="url_decode(replace(_metadata.file_name, '+', '%2B'))",
             received_at="_metadata.file_modification_time",

@@ -42,6 +42,10 @@ class Table(VersionedFolder):
         note = self.published()
         return self._scan(note["parts"], StructType.fromJson(note["schema"]))
 
+    def read_if_filled(self) -> DataFrame | None:
+        """The rows, or ``None`` for a new or cleared table, so that callers can skip work on it."""
+        return self.read() if self.has_files() else None
+
     def position(self) -> int | None:
         return self.latest().note.get("position")
 

@@ -34,8 +34,7 @@ def ingest_invoices(files: DataFrame, lines: Table, every: str | None = None) ->
         with spooled(typed.select(*ARRIVAL_ORDER, "status", *LINE_VALUES)) as unpacked:
             failures = unpacked.where(f"status <> '{ACCEPTED}'").select("source_file", "received_at", "status")
             sink.append_to(rejected_files(lines), failures, number)
-            stored = lines.read() if lines.has_files() else None
-            new_lines = unseen_lines(unpacked.where(IS_USABLE).drop("status"), stored, ARRIVAL_ORDER)
+            new_lines = unseen_lines(unpacked.where(IS_USABLE).drop("status"), lines.read_if_filled(), ARRIVAL_ORDER)
             lines.append(new_lines.select("source_file", "received_at", *LINE_VALUES), number)
 
     return sink.run_steps(files, lines, step, every)

@@ -6,8 +6,6 @@ same windows as in batch, so streamed features cannot drift from those that the
 
 from __future__ import annotations
 
-from contextlib import nullcontext
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +14,6 @@ from shelfcast.functions.sql_text import extend, named
 from shelfcast.models.store import ModelStore
 from shelfcast.operators.features import LATER_ROWS, LOOKBACK_ROWS, ROW_NO, WHOLE_SERIES, input_features, scorable
 from shelfcast.schemas import CALENDAR_FEATURES, HISTORY_FEATURES, WEEKLY
-from shelfcast.session import spooled
 from shelfcast.sources.table import Table
 from shelfcast.streaming import sink
 
@@ -65,10 +62,9 @@ def _follow_series(weekly: DataFrame, memory: Table, emit: sink.Step | None, eve
     def step(batch: DataFrame, number: int) -> None:
         touched = memory.touched_by(batch.select("sku_id").distinct())
         rows = _featured(_recalled(touched.rows).unionByName(_arrived(batch)))
-        with spooled(rows) if emit else nullcontext(rows) as featured:
-            if emit:
-                emit(featured.where("is_new"), number)
-            memory.swap(touched, _remembered(featured), number)
+        if emit:
+            emit(rows.where("is_new"), number)
+        memory.swap(touched, _remembered(rows), number)
 
     return sink.run_steps(weekly, memory, step, every)
 

@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.loading import unseen_lines
 from shelfcast.operators.weekly import combine_totals, line_totals, weekly_totals
-from shelfcast.schemas import LINE_KEY, LINE_VALUES, WEEK_KEY, WEEKLY
-from shelfcast.session import spooled
+from shelfcast.schemas import LINE_VALUES, WEEK_KEY, WEEKLY
 from shelfcast.sources.table import Table
 from shelfcast.streaming import sink
 
@@ -28,14 +27,17 @@ def follow_line_items(lines: DataFrame, weekly: Table, every: str | None = None)
 
 
 def follow_staging(staged: DataFrame, weekly: Table, every: str | None = None) -> StreamingQuery:
-    """As ``follow_line_items``, for staging rows in id order: only a key's first usable row counts."""
+    """As ``follow_line_items``, for staging rows in id order: only a key's first usable row counts.
+
+    Counted lines are stored first, under their batch's number. That table is the memory of what was
+    seen, and tells a repeated batch what it still has to add.
+    """
     weekly.create(weekly_totals(clean_lines(staged)).schema)
-    seen = Table(weekly.spark, f"{weekly.folder}/seen_lines")
+    counted = Table(weekly.spark, f"{weekly.folder}/counted_lines")
 
     def step(batch: DataFrame, number: int) -> None:
-        lines = clean_lines(batch).select("id", *LINE_VALUES).drop("description")
-        with spooled(unseen_lines(lines, seen.read() if seen.has_files() else None, ["id"])) as new_lines:
-            _add_lines(weekly, new_lines, number)
-            seen.append(new_lines.select(*LINE_KEY), number)
+        lines = clean_lines(batch).selectExpr("id", *LINE_VALUES, f"bigint({number}) AS batch").drop("description")
+        sink.append_to(counted, unseen_lines(lines, counted.read_if_filled(), ["id"]), number)
+        _add_lines(weekly, counted.read().where(f"batch = {number}"), number)
 
-    return sink.run_steps(staged, seen, step, every)
+    return sink.run_steps(staged, weekly, step, every)

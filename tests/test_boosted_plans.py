@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shelfcast.models.boosting import BoostingSettings
 from shelfcast.plans import baseline_sql, boosted, boosted_sql, datasets_sql, streams, streams_sql
 from shelfcast.schemas import HISTORY_FEATURES, NUMERIC_INPUTS, TARGET
 from tests.comparing import run_sql
@@ -157,3 +158,20 @@ def test_stream_scoring(run, stated, held_out):
     expected = stated(datasets_sql.WEEKLY_FEATURES).dropna(subset=NUMERIC_INPUTS)
     assert_agree(scored, expected, [*KEY, "lag_1", "roll_mean_8"])
     assert rmse(held_out.merge(scored, on=KEY), "prediction") < rmse(held_out, "lag_1")
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        boosted.boosted_next_week_forecast,
+        boosted.boosted_unseen_sku_scoring,
+        boosted.boosted_vs_baseline_by_sku,
+        boosted.boosted_walk_forward,
+        boosted.boosted_external_features,
+        boosted.learned_prediction_intervals,
+        boosted.promo_scenario_forecast,
+    ],
+)
+def test_awkward_tables_give_complete_finite_results(spark, odd_dir, query):
+    result = query(spark, odd_dir, BoostingSettings(max_rounds=1)).toArrow().to_pandas()
+    assert len(result) and result.notna().all(axis=None) and np.isfinite(result.select_dtypes("number")).all(axis=None)

@@ -113,9 +113,13 @@ def test_folder_source_keeps_odd_names_and_reports_unreadable_files(spark, tmp_p
 
 
 def test_files_with_stored_lines_are_not_opened(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"known.csv": GOOD, "new.csv": GOOD})
-    files = read_exports(spark, folder, frame(spark, "source_file string", [("known.csv",), ("gone.csv",)]))
-    assert tuples(files, "source_file", "content") == [("known.csv", ""), ("new.csv", GOOD)]
+    known = [f"known{number}.csv" for number in range(5)]
+    folder = write_files(tmp_path / "in", dict.fromkeys([*known, "new.csv"], GOOD))
+    stored = frame(spark, "source_file string", [(name,) for name in (*known, "gone.csv")])
+    assert tuples(read_exports(spark, f"{folder}/known0.csv", stored), "content") == [("",)]
+
+    files = read_exports(spark, folder, stored)
+    assert tuples(files, "source_file", "content") == [*((name, "") for name in known), ("new.csv", GOOD)]
     assert [path.rpartition("/")[2] for path in files.inputFiles()] == ["new.csv"]
 
 
