@@ -17,7 +17,7 @@ from shelfcast.operators.loading import load_account, prepare_delivery, unseen_l
 from shelfcast.operators.ordering import with_rising_ids
 from shelfcast.schemas import FILE_ORDER, LINE_ITEMS, LINE_VALUES
 from shelfcast.session import spooled, spread
-from shelfcast.sources.exports import is_single_export, read_exports
+from shelfcast.sources.exports import export_suffix, read_exports
 from shelfcast.sources.table import Table
 from shelfcast.sources.warehouse import Warehouse
 
@@ -30,7 +30,7 @@ LOGGED_FAILURES = 50
 def load_exports(warehouse: Warehouse, path: str) -> DataFrame:
     """Load one file of any name, or the ``*.csv`` files of a folder or archive. A missing path is an error."""
     files = read_exports(warehouse.spark, path, warehouse.line_items.read_if_filled())
-    return load_files(warehouse, files, "" if is_single_export(warehouse.spark, path) else EXPORT_SUFFIX)
+    return load_files(warehouse, files, export_suffix(warehouse.spark, path))
 
 
 def load_files(warehouse: Warehouse, files: DataFrame, suffix: str = EXPORT_SUFFIX) -> DataFrame:

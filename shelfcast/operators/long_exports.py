@@ -61,9 +61,16 @@ def _joined_within_quotes(blocks: DataFrame) -> DataFrame:
     flipped = extend(outcomes, flips=f"sum(int(from_outside AND NOT from_inside)) {in_file}")
     settled = f"last(IF(from_outside = from_inside, int(from_outside) - flips, NULL)) IGNORE NULLS {in_file}"
     states = extend(flipped, ends_outside=f"int((nvl({settled}, 0) + flips) % 2 = 0)")
-    numbered = states.selectExpr("source_file", "block", f"sum(ends_outside) {in_file} - ends_outside AS piece")
+    numbered = extend(
+        states,
+        piece=f"sum(ends_outside) {in_file} - ends_outside",
+        starts_piece=f"lag(ends_outside, 1, 1) {in_file} = 1",
+        closed_pieces="sum(ends_outside) OVER (PARTITION BY source_file)",
+    )
+    # A quote that never closes makes the file malformed, which its first block is enough to show.
+    needed = numbered.where("starts_piece OR piece < closed_pieces").select("source_file", "block", "piece")
     return (
-        blocks.join(numbered, ["source_file", "block"])
+        blocks.join(needed, ["source_file", "block"])
         .groupBy("source_file", "received_at", "piece")
         .agg(*named(text="array_join(sort_array(collect_list(struct(block, text))).text, '')"))
     )

@@ -7,14 +7,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.sql_text import extend, named
-from shelfcast.operators.exports import LINES_BEFORE
+from shelfcast.operators.exports import EXPORT_SUFFIX, LINES_BEFORE
 from shelfcast.operators.loading import mark_known_files
 from shelfcast.operators.long_exports import blocks_of_texts, cut_into_pieces
 from shelfcast.schemas import EXPORTS
 from shelfcast.session import spread
 from shelfcast.sources import filesystem
 
-# A longer export is parsed in pieces of about one block each.
+# A longer export is parsed in pieces of about one block each. The number of lines is prime, so that
+# records of several lines each do not straddle every cut.
 LONG_EXPORT_BYTES = 16 * 2**20
 BLOCK_CHARS = 2**20
 BLOCK_LINES = 10_007
@@ -41,8 +42,9 @@ def read_exports(spark: SparkSession, path: str, stored: DataFrame | None = None
     return _read_archive(spark, path) if _is_archive(path) else _read_files(spark, path, stored)
 
 
-def is_single_export(spark: SparkSession, path: str) -> bool:
-    return not _is_archive(str(path)) and filesystem.is_file(spark, str(path))
+def export_suffix(spark: SparkSession, path: str) -> str:
+    """What the names of the exports at ``path`` must end in. A file that is named itself needs no suffix."""
+    return "" if not _is_archive(str(path)) and filesystem.is_file(spark, str(path)) else EXPORT_SUFFIX
 
 
 def stream_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -80,11 +82,12 @@ def _read_files(spark: SparkSession, path: str, stored: DataFrame | None) -> Dat
 
     Zero-byte files are listed but yield no row, so they are added by name, like those left unopened.
     """
-    scan = _scan_files(spark, [path])
+    scan, suffix = _scan_files(spark, [path]), export_suffix(spark, path)
     listing = mark_known_files(scan.selectExpr(_FILE_NAME, "path", "length"), stored).collect()
     short = [file for file in listing if file.length <= LONG_EXPORT_BYTES]
-    new_short = [file for file in short if not file.is_known]
-    new_long = [file for file in listing if file.length > LONG_EXPORT_BYTES and not file.is_known]
+    new = [file for file in listing if not file.is_known and file.source_file.endswith(suffix)]
+    new_short = [file for file in new if file.length <= LONG_EXPORT_BYTES]
+    new_long = [file for file in new if file.length > LONG_EXPORT_BYTES]
 
     if len(new_short) > _SHARE_TO_OPEN_BY_NAME * len(short):
         opened, files = short, scan.where(f"length <= {LONG_EXPORT_BYTES}")

@@ -75,11 +75,19 @@ class Table(VersionedFolder):
         return self
 
     def start_from(self, path: str, schema: StructType | None = None) -> Table:
-        """Take existing Parquet data as an empty table's contents. It is neither copied nor ever changed."""
+        """Take existing Parquet data, which is never changed, as an empty table's contents.
+
+        It is used where it lies, unless it is partitioned or its types have to be converted.
+        """
         if self.has_files():
             raise ValueError(f"{self.folder} already holds data")
-        schema = schema or self.spark.read.parquet(filesystem.escape_glob(path)).schema
-        self._publish(self.latest(), [filesystem.qualify(self.spark, path)], schema, None)
+        rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(filesystem.escape_glob(path))
+        declared = {column.name: column.dataType for column in self.spec.schema} if self.spec else {}
+        has_other_types = any(declared.get(column.name, column.dataType) != column.dataType for column in rows.schema)
+        if has_other_types or any("=" in name for name in filesystem.visible_names(self.spark, path)):
+            self.replace(rows)
+        else:
+            self._publish(self.latest(), [filesystem.qualify(self.spark, path)], rows.schema, None)
         return self
 
     def clear(self) -> None:
@@ -119,8 +127,10 @@ class Table(VersionedFolder):
         paths = matches.select("file_path").distinct().collect()
         files = {unquote(path).removeprefix(f"{self.folder}/") for (path,) in paths}
         folders = {file.rpartition("/")[0] for file in files}
-        pieces = (piece for part in parts for piece in (self._children(part) if part in folders else [part]))
-        others = [piece for piece in pieces if piece not in files]
+        listed = [piece for part in parts for piece in (self._children(part) if part in folders else [part])]
+        if unlisted := files.difference(listed):
+            raise RuntimeError(f"{min(unlisted)} was read but is no file of {self.folder}")
+        others = [piece for piece in listed if piece not in files]
         return Touched(self._scan(sorted(files), schema), others, version)
 
     def swap(self, touched: Touched, rows: DataFrame, position: int | None = None) -> DataFrame:

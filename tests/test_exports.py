@@ -96,7 +96,7 @@ def test_very_long_fields_and_files_are_read_whole(spark):
     description = 'a "quoted", line\n' * 100_000
     text = export(item(CustAddr2=description), *[item()] * 20_000)
     lines = item_lines(unpack_exports(frame(spark, FILES, [("long.csv", text)])))
-    assert lines.selectExpr("max(line_no)", "min_by(description_raw, line_no)").first() == (20_001, description)
+    assert tuples(lines, "line_no", "description_raw") == list(enumerate([description, *["OATS"] * 20_000], start=1))
 
 
 def test_folder_source_keeps_odd_names_and_reports_unreadable_files(spark, tmp_path):
@@ -153,3 +153,12 @@ def test_pieces_follow_quotes_that_could_open_or_close_a_field(spark, tmp_path,
     lines = item_lines(unpack_exports(read_exports(spark, folder)))
     expected = [("a+b %.csv", *numbered) for numbered in enumerate(descriptions, start=1)]
     assert tuples(lines, "source_file", "line_no", "description_raw") == expected
+
+
+def test_a_stray_quote_does_not_gather_the_rest_of_a_long_export(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(source, "LONG_EXPORT_BYTES", 3)
+    monkeypatch.setattr(source, "BLOCK_LINES", 7)
+    text = GOOD + 'Detail,"stray\n' + "Detail,1,2\n" * 5_000
+    pieces = read_exports(spark, write_files(tmp_path / "in", {"stray.csv": text, "long.txt": text}))
+    assert pieces.selectExpr("max(length(content))").first()[0] < 2 * len(GOOD)
+    assert tuples(validate_exports(pieces), "status") == [("ignored",), ("malformed",)]

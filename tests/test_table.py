@@ -89,6 +89,14 @@ def test_data_that_a_table_starts_from_is_never_changed(spark, weekly, tmp_path,
         weekly.start_from(original)
 
 
+@pytest.mark.parametrize(("units_type", "partitions"), [("decimal(38, 18)", []), ("double", ["sku_id"])])
+def test_data_in_another_form_is_converted_at_the_start(spark, weekly, tmp_path, units_type, partitions):
+    original, rows = str(tmp_path / "original"), frame(spark, WEEKLY.schema, series("A", [1]))
+    rows.withColumn("units_week", rows.units_week.cast(units_type)).write.parquet(original, partitionBy=partitions)
+    weekly.start_from(original).append(frame(spark, WEEKLY.schema, series("B", [2])))
+    assert tuples(weekly.read()) == series("A", [1]) + series("B", [2])
+
+
 def test_an_older_table_gains_nullable_columns_only(spark, tmp_path):
     Table(spark, tmp_path).replace(frame(spark, "id long, source_file string", [(1, "old.csv")]))
     with pytest.raises(ValueError, match="not-null"):
