@@ -20,7 +20,7 @@ from shelfcast.operators.naive import BASELINE_RULE, NAIVE_RULES, score_naive, w
 from shelfcast.operators.splits import TEST, TRAIN, SplitRules
 from shelfcast.session import build_session
 from shelfcast.sources.datasets import Datasets
-from shelfcast.sources.exports import stream_exports
+from shelfcast.sources.exports import archive_exports, stream_exports
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.invoices import load_continuously
 
@@ -55,6 +55,11 @@ def watch(warehouse: Warehouse, options: Namespace) -> None:
     load_continuously(stream_exports(warehouse.spark, options.exports), warehouse, options.every).awaitTermination()
 
 
+def archive(warehouse: Warehouse, options: Namespace) -> None:
+    """Pack a folder of exports into one Parquet archive, which loads much faster than small files."""
+    archive_exports(warehouse.spark, options.exports, options.archive)
+
+
 def quarantine(warehouse: Warehouse, options: Namespace) -> None:
     """Set aside the item lines that a load has to drop."""
     _show(loading.quarantine_lines(warehouse, options.exports).groupBy("reason").count())
@@ -164,6 +169,7 @@ def build_parser() -> ArgumentParser:
     add(load, exports)
     add(refresh, exports)
     add(watch, exports).add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
+    add(archive, exports).add_argument("archive", help="a new path that ends in .parquet")
     add(quarantine, exports)
     add(recover)
     add(check)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from shelfcast.functions.weeks import add_weeks, date_literal, week_of
+from shelfcast.functions.weeks import date_literal, week_of
 from shelfcast.operators.keys import narrow_to
 from shelfcast.operators.weekly import combine_totals, line_totals, weekly_demand
 from shelfcast.schemas import WEEK_KEY, WEEKLY
@@ -43,8 +43,8 @@ def update_weekly(warehouse: Warehouse) -> DataFrame:
         return "true" if covered is None else f"{line_id} > {covered}"
 
     new_lines, week = lines.where(is_new("id")), week_of("invoice_date")
-    last_id, start, end = new_lines.selectExpr("max(id)", f"min({week})", add_weeks(f"max({week})", 1)).first()
-    in_period = lines.where(f"invoice_date >= {date_literal(start)} AND invoice_date < {date_literal(end)}")
+    last_id, first_week, last_week = new_lines.selectExpr("max(id)", f"min({week})", f"max({week})").first()
+    in_period = lines.where(f"invoice_date BETWEEN {date_literal(first_week)} AND {date_literal(last_week)} + 6")
     totals = combine_totals(narrow_to(line_totals(in_period), line_totals(new_lines).select(*WEEK_KEY)))
     action = f"IF({is_new('first_line_id')}, 'inserted', 'updated') AS merge_action"
     changed = materialize(totals.where(is_new("last_line_id")).selectExpr(*WEEKLY.columns, action))

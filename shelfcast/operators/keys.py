@@ -47,12 +47,16 @@ def later_copies(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 
 def narrow_to(large: DataFrame, keys: DataFrame) -> DataFrame:
-    """Cut ``large`` down to the rows matching ``keys`` if that needs no shuffle, else leave it whole.
+    """Drop rows of ``large`` that match none of ``keys``, as far as that is possible without a shuffle.
 
-    This is what keeps a small delivery from shuffling the whole history. The keys are measured
-    first and broadcast only within ``BROADCAST_LIMIT_BYTES``; callers must be right either way.
+    This is what keeps a small delivery from shuffling the whole history. The keys' range is pushed
+    down to the scan, and the keys themselves are broadcast if they measure no more than
+    ``BROADCAST_LIMIT_BYTES``. Otherwise rows without a match remain, so callers still have to join.
     """
-    row_bytes = f"octet_length(concat_ws('', {', '.join(keys.columns)})) + {_BYTES_PER_HASHED_ROW}"
-    if (keys.selectExpr(f"sum({row_bytes})").first()[0] or 0) > BROADCAST_LIMIT_BYTES:
-        return large
-    return large.join(F.broadcast(keys), keys.columns, "left_semi")
+    names = keys.columns
+    row_bytes = f"octet_length(concat_ws('', {', '.join(names)})) + {_BYTES_PER_HASHED_ROW}"
+    extremes = (f"array(string(min({name})), string(max({name})))" for name in names)
+    size, *ranges = keys.selectExpr(f"sum({row_bytes})", *extremes).first()
+    for column, bounds in zip(keys.schema, ranges, strict=True):
+        large = large.where(F.col(column.name).between(*(F.lit(bound).cast(column.dataType) for bound in bounds)))
+    return large if (size or 0) > BROADCAST_LIMIT_BYTES else large.join(F.broadcast(keys), names, "left_semi")

@@ -47,6 +47,16 @@ def export_suffix(spark: SparkSession, path: str) -> str:
     return "" if not _is_archive(str(path)) and filesystem.is_file(spark, str(path)) else EXPORT_SUFFIX
 
 
+def archive_exports(spark: SparkSession, folder: str, archive: str) -> None:
+    """Pack a folder's files, none above 2 GB, into a new ``*.parquet`` archive. The files stay where they are."""
+    if not _is_archive(str(archive)):
+        raise ValueError(f"The name of an archive must end in .parquet: {archive}")
+    scan = _scan_files(spark, [str(folder)])
+    files = _as_exports(scan)
+    zero_byte = _without_content(spark, _listed_names(scan)).join(files, "source_file", "left_anti")
+    files.unionByName(zero_byte).write.parquet(str(archive))
+
+
 def stream_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Pick up the files of a folder as they arrive, oldest first. Spark passes over zero-byte files."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFileAge", _ANY_AGE)
@@ -95,14 +105,20 @@ def _read_files(spark: SparkSession, path: str, stored: DataFrame | None) -> Dat
         opened, files = new_short, _scan_files(spark, [file.path for file in new_short])
     exports = _as_exports(files)
 
-    unopened = {unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()}
-    unopened -= {file.source_file for file in (*opened, *new_long)}
-    if unopened:
-        names = spark.createDataFrame([(name,) for name in unopened], "source_file string")
-        exports = exports.unionByName(extend(names, received_at="current_timestamp()", content="''"))
+    if unopened := _listed_names(scan) - {file.source_file for file in (*opened, *new_long)}:
+        exports = exports.unionByName(_without_content(spark, unopened))
     return _with_pieces(exports, _blocks_of_files(spark, [file.path for file in new_long])) if new_long else exports
 
 
+def _listed_names(scan: DataFrame) -> set[str]:
+    return {unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()}
+
+
+def _without_content(spark: SparkSession, names: set[str]) -> DataFrame:
+    files = spark.createDataFrame([(name,) for name in names], "source_file string")
+    return extend(files, received_at="current_timestamp()", content="''")
+
+
 def _scan_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Spark gives a task 32 files at most, which for files of a few kilobytes is hardly any work."""
     scan = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load([filesystem.escape_glob(path) for path in paths])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.constraints import conform
+from shelfcast.operators.keys import narrow_to
 from shelfcast.schemas import TableSpec
 from shelfcast.sources import filesystem
 from shelfcast.sources.versions import Version, VersionedFolder
@@ -123,8 +124,8 @@ class Table(VersionedFolder):
         if all(total <= SMALL_TABLE_BYTES for total in accumulate(sizes)):
             return Touched(stored, [], version)
 
-        matches = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
-        paths = matches.select("file_path").distinct().collect()
+        located = narrow_to(stored.select(*keys.columns, "_metadata.file_path"), keys)
+        paths = located.join(keys, keys.columns, "left_semi").select("file_path").distinct().collect()
         files = {unquote(path).removeprefix(f"{self.folder}/") for (path,) in paths}
         folders = {file.rpartition("/")[0] for file in files}
         listed = [piece for part in parts for piece in (self._children(part) if part in folders else [part])]

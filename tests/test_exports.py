@@ -123,6 +123,12 @@ def test_files_with_stored_lines_are_not_opened(spark, tmp_path):
     assert [path.rpartition("/")[2] for path in files.inputFiles()] == ["new.csv"]
 
 
+def test_an_archive_holds_what_its_folder_held(spark, tmp_path):
+    texts = {"a (1).csv": "\ufeff" + GOOD, "zero.csv": "", "notes.txt": "line\r\n"}
+    source.archive_exports(spark, write_files(tmp_path / "in", texts), tmp_path / "all.parquet")
+    assert tuples(read_exports(spark, tmp_path / "all.parquet"), "source_file", "content") == sorted(texts.items())
+
+
 def test_a_missing_path_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_exports(spark, tmp_path / "nowhere")

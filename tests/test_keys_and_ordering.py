@@ -43,10 +43,11 @@ def test_the_copies_of_a_hot_key_are_spread_over_all_tasks(hot_rows):
 
 
 def test_keys_are_broadcast_only_within_the_limit(spark, monkeypatch):
-    large = spark.range(1_000)
-    assert tuples(narrow_to(large, spark.range(2))) == [(0,), (1,)]
-    monkeypatch.setattr(keys, "BROADCAST_LIMIT_BYTES", 10_000)
-    assert narrow_to(large, spark.range(500)) is large
+    large, wanted = spark.range(1_000), spark.range(10, 15, step=2)
+    assert tuples(narrow_to(large, wanted)) == [(10,), (12,), (14,)]
+    assert narrow_to(large, wanted.limit(0)).isEmpty()
+    monkeypatch.setattr(keys, "BROADCAST_LIMIT_BYTES", 100)
+    assert tuples(narrow_to(large, wanted)) == [(10,), (11,), (12,), (13,), (14,)]
 
 
 def test_positions_and_running_totals_span_partitions(spark):
