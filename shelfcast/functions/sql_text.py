@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def named(**expressions: str) -> list[Column]:
@@ -40,6 +41,12 @@ def extend_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array({struct(**expressions)}))")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that Catalyst knows to be empty, so that joins and unions with it cost nothing."""
+    columns = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
+    return spark.sql(f"SELECT {columns} LIMIT 0")
+
+
 def aggregate_into_rows(rows: DataFrame, structs: Iterable[str], *keys: str) -> DataFrame:
     """Turn each struct of aggregates into a row, in one pass. Without keys, even no input gives them all."""
     return rows.groupBy(*keys).agg(*named(results=array(structs))).selectExpr(*keys, "inline(results)")

@@ -15,6 +15,10 @@ from shelfcast.schemas import NUMERIC_INPUTS, TARGET
 from shelfcast.session import shared_folder
 
 
+class TooLittleHistory(ValueError):
+    """There are no rows to fit a model on."""
+
+
 @dataclass(frozen=True)
 class BoostingSettings:
     """How to boost. Training stops after ``patience`` trees in a row that do not lower the validation RMSE."""
@@ -76,7 +80,7 @@ class DemandModel:
         return [math.sqrt(error) for error in self.trees.evaluateEachIteration(self._encode(rows), "squared")]
 
     def first_trees(self, count: int) -> DemandModel:
-        """The model cut off after ``count`` trees, without fitting again."""
+        """The model cut off after ``count`` trees, without fitting again. Only the JVM API offers this."""
         if count >= self.trees.getNumTrees:
             return self
         gateway, whole = SparkSession.active().sparkContext._gateway, self.trees._java_obj
@@ -124,7 +128,7 @@ def fit(
     shared_folder(train.sparkSession)
     categories = leading_skus(train, settings.max_bins - 1)
     if not categories and train.isEmpty():
-        raise ValueError("There are no rows to train on")
+        raise TooLittleHistory("There are no rows to train on")
     trees = settings.regressor().fit(with_input_vector(train, numeric_inputs, categories))
     return DemandModel(trees, tuple(numeric_inputs), categories)
 
@@ -145,8 +149,8 @@ def fit_with_early_stopping(
 ) -> StoppedFit:
     """Fit until the validation error stops falling.
 
-    MLlib's own stop has no patience and a fit cannot be continued. So fits of a ninth and a third of
-    the limit come first: a model that peaks early is spared most trees, any other costs half as many again.
+    MLlib's own stop has no patience and a fit cannot be continued. So the fit is repeated with three
+    times as many trees until the stop falls within them: 111, 333 and 1000 by default.
     """
     budgets = [settings.max_rounds]
     while budgets[-1] // 3 >= 2 * settings.patience:

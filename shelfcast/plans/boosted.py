@@ -6,14 +6,20 @@ given other ``settings``; the training job and the command line go up to a thous
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.functions.metrics import rmse
+from shelfcast.functions.sql_text import no_rows
 from shelfcast.jobs.chains import retrain
 from shelfcast.jobs.training import publish_model_forecast, train_model
 from shelfcast.models import forecasts, validation
-from shelfcast.models.boosting import BoostingSettings, fit, fit_with_early_stopping
+from shelfcast.models.boosting import BoostingSettings, TooLittleHistory, fit, fit_with_early_stopping
 from shelfcast.models.encoding import distinct_skus, with_known_sku
 from shelfcast.models.store import ModelStore
 from shelfcast.operators import splits
@@ -28,11 +34,38 @@ from shelfcast.schemas import EXPORTS, LINE_ITEMS, NUMERIC_INPUTS, TARGET
 from shelfcast.session import materialize, scratch_folder, spread
 from shelfcast.sources.table import Table
 
+log = logging.getLogger(__name__)
+
+Query = Callable[..., DataFrame]
+
+ROW_KEY = "sku_id string, week_start date"
+_COMPARISON = """n_rows long, baseline_mae double, baseline_rmse double, model_mae double, model_rmse double,
+    model_wins boolean"""
+_SIZES_AND_BASELINE = "n_train long, n_test long, baseline_rmse double"
+_TRIAL_SETTINGS = "max_leaves int, learning_rate double, min_leaf_rows int, feature_fraction double"
+
 # The standard model, cut short. Experiments take larger steps, so that their few trees can tell inputs apart.
 QUICK = BoostingSettings(max_rounds=10)
 TRIAL = BoostingSettings(max_rounds=10, learning_rate=0.3)
 
 
+def empty_if_untrainable(columns: str) -> Callable[[Query], Query]:
+    """Make a query answer with these columns and no rows, like any other, when no SKU has enough history."""
+
+    def decorate(query: Query) -> Query:
+        @wraps(query)
+        def guarded(spark: SparkSession, *arguments, **options) -> DataFrame:
+            try:
+                return query(spark, *arguments, **options)
+            except TooLittleHistory as reason:
+                log.warning("%s has no result: %s", query.__name__, reason)
+                return no_rows(spark, StructType.fromDDL(columns))
+
+        return guarded
+
+    return decorate
+
+
 def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly demand on all cores even if it is small, as boosting passes over it dozens of times."""
     return spread(inputs.weekly(spark, data_dir), "sku_id")
@@ -63,6 +96,7 @@ def saved_model(spark: SparkSession, data_dir: str, settings: BoostingSettings =
     return store
 
 
+@empty_if_untrainable(f"{ROW_KEY}, {TARGET} double, prediction double, best_round int")
 def boosted_model_training(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
     """The test rows as scored by a model that was trained from the saved datasets and then saved."""
     run = train_model(saved_datasets(spark, data_dir), ModelStore(spark, scratch_folder(spark)), settings)
@@ -70,6 +104,7 @@ def boosted_model_training(spark: SparkSession, data_dir: str, settings: Boostin
     return run.scored_test_rows.select("sku_id", "week_start", TARGET, "prediction", best_round)
 
 
+@empty_if_untrainable(f"{ROW_KEY}, {TARGET} double, baseline_prediction double, prediction double")
 def invoices_to_boosted_forecast(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
     """Both forecasts of the test rows after loading the new exports and retraining from end to end."""
     warehouse = inputs.scratch_warehouse(spark, data_dir, LINE_ITEMS)
@@ -79,6 +114,7 @@ def invoices_to_boosted_forecast(spark: SparkSession, data_dir: str, settings: B
     return run.scored_test_rows.select("sku_id", "week_start", TARGET, baseline, "prediction")
 
 
+@empty_if_untrainable("round_no int, train_rmse double, valid_rmse double, is_best boolean, baseline_rmse double")
 def boosted_learning_curve(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
     """Train and validation error after each tree, beside the baseline's."""
     train, test = _train_and_test(spark, data_dir)
@@ -86,12 +122,14 @@ def boosted_learning_curve(spark: SparkSession, data_dir: str, settings: Boostin
     return curve.withColumn("baseline_rmse", test.selectExpr(rmse(BASELINE_RULE)).scalar())
 
 
+@empty_if_untrainable(f"{ROW_KEY}, forecast_week date, known_sku boolean, roll_mean_8 double, prediction double")
 def boosted_next_week_forecast(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
     """The forecast table that the saved model gives for the week after each SKU's latest row."""
     store = saved_model(spark, data_dir, settings)
     return publish_model_forecast(inputs.weekly(spark, data_dir), store, Table(spark, scratch_folder(spark)))
 
 
+@empty_if_untrainable(f"{ROW_KEY}, known_sku boolean, {TARGET} double, lag_1 double, prediction double")
 def boosted_unseen_sku_scoring(spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL) -> DataFrame:
     """Forecasts for all rows after one cutoff date, those of SKUs that are new since then included."""
     weekly = _weekly(spark, data_dir)
@@ -100,31 +138,39 @@ def boosted_unseen_sku_scoring(spark: SparkSession, data_dir: str, settings: Boo
     return predicted.select("sku_id", "week_start", "known_sku", TARGET, "lag_1", "prediction")
 
 
+@empty_if_untrainable(f"sku_id string, {_COMPARISON}, error_rank long")
 def boosted_vs_baseline_by_sku(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
     """For which SKUs the model beats the baseline."""
     return validation.compare_by_sku(_predicted_test_rows(spark, data_dir, settings))
 
 
+@empty_if_untrainable(f"segment string, {_COMPARISON}")
 def boosted_vs_baseline_by_promo(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
     """Whether the model beats the baseline overall, in promotion weeks and in other weeks."""
     return validation.compare_by_promotion(_predicted_test_rows(spark, data_dir, settings))
 
 
+@empty_if_untrainable("feature string, importance double, importance_rank int")
 def boosted_feature_importance(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
     """Which inputs the model relies on."""
     return saved_model(spark, data_dir, settings).feature_importance()
 
 
+@empty_if_untrainable(f"fold int, {_SIZES_AND_BASELINE}, model_mae double, model_rmse double")
 def boosted_walk_forward(spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL) -> DataFrame:
     """The error in the three newest folds when the model is retrained before each."""
     return validation.walk_forward(_folded(spark, data_dir), settings)
 
 
+@empty_if_untrainable(
+    f"trial_no int, {_TRIAL_SETTINGS}, n_valid long, baseline_rmse double, cv_rmse double, is_best boolean"
+)
 def boosted_hyperparameter_search(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
     """Several settings compared on the second and third newest folds."""
     return validation.search_settings(_folded(spark, data_dir), settings)
 
 
+@empty_if_untrainable(f"variant string, n_inputs int, {_SIZES_AND_BASELINE}, mae double, rmse double")
 def boosted_external_features(spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL) -> DataFrame:
     """The test error with and without holidays, weather and competitor prices."""
     dataset = splits.split_per_sku(_weekly(spark, data_dir))
@@ -134,6 +180,9 @@ def boosted_external_features(spark: SparkSession, data_dir: str, settings: Boos
     return validation.compare_inputs(train, test, variants, settings)
 
 
+@empty_if_untrainable(
+    f"{ROW_KEY}, {TARGET} double, lower_bound double, prediction double, upper_bound double, covered boolean"
+)
 def learned_prediction_intervals(spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL) -> DataFrame:
     """The model's forecast of each test row inside an 80 percent interval."""
     bounded = forecasts.predict_with_intervals(*_train_and_test(spark, data_dir), settings)
@@ -141,6 +190,7 @@ def learned_prediction_intervals(spark: SparkSession, data_dir: str, settings: B
     return bounded.select("sku_id", "week_start", TARGET, "lower_bound", "prediction", "upper_bound", covered)
 
 
+@empty_if_untrainable(f"{ROW_KEY}, regular_prediction double, promo_prediction double, extra_units double")
 def promo_scenario_forecast(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
     """The extra units that a promotion running now would bring each SKU next week."""
     model = fit_with_early_stopping(*_train_and_test(spark, data_dir), settings).best_model()

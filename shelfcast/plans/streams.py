@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.models.boosting import BoostingSettings
 from shelfcast.plans import inputs
-from shelfcast.plans.boosted import QUICK, saved_model
+from shelfcast.plans.boosted import QUICK, ROW_KEY, empty_if_untrainable, saved_model
 from shelfcast.schemas import EXPORTS, WEEKLY
 from shelfcast.session import scratch_folder
 from shelfcast.sources.table import Table
@@ -57,6 +57,7 @@ def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(inputs.weekly(spark, data_dir), "week_start", series.monitor_errors).select(*series.ERROR_COLUMNS)
 
 
+@empty_if_untrainable(f"{ROW_KEY}, lag_1 double, roll_mean_8 double, prediction double")
 def stream_model_scoring(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
     """The saved model's forecast for each weekly row, made when the row came in."""
     store = saved_model(spark, data_dir, settings)

@@ -7,9 +7,9 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.functions.sql_text import no_rows
 from shelfcast.operators.constraints import conform
 from shelfcast.operators.keys import narrow_to
 from shelfcast.schemas import TableSpec
@@ -155,7 +155,6 @@ class Table(VersionedFolder):
 
     def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
         if not parts:
-            columns = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*columns).limit(0)
+            return no_rows(self.spark, schema)
         paths = (filesystem.escape_glob(self.path_of(part)) for part in parts)
         return self.spark.read.schema(schema).parquet(*paths)

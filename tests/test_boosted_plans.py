@@ -15,9 +15,13 @@ KEY = ["sku_id", "week_start"]
 
 
 @pytest.fixture
-def run(spark, medium_dir):
+def run(spark, medium_dir, empty_dir):
+    """Gives a query's result, after checking that empty tables give the same columns without rows."""
+
     def result_of(query) -> pd.DataFrame:
-        result = query(spark, medium_dir).toArrow().to_pandas()
+        rows, nothing = query(spark, medium_dir), query(spark, empty_dir)
+        assert nothing.dtypes == rows.dtypes and nothing.isEmpty()
+        result = rows.toArrow().to_pandas()
         assert np.isfinite(result.select_dtypes("number")).all(axis=None)
         return result
 
