@@ -17,6 +17,7 @@ from shelfcast.plans import (
     streams,
     streams_sql,
 )
+from shelfcast.session import map_concurrently
 from tests.comparing import assert_same_rows, run_sql
 
 MODULES = {
@@ -34,14 +35,22 @@ STATED_QUERIES = [
 ]
 
 
-@pytest.fixture(params=["small_dir", "odd_dir", "empty_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def on_all_tables(spark, small_dir, odd_dir, empty_dir):
+    """Runs a check on the sample, the odd and the empty tables side by side."""
+    return lambda check: map_concurrently(spark, check, [small_dir, odd_dir, empty_dir])
 
 
 @pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, statement))
+def test_query_matches_its_statement(spark, on_all_tables, query, statement):
+    on_all_tables(lambda data_dir: assert_as_stated(query(spark, data_dir), data_dir, statement))
+
+
+def assert_as_stated(rows, data_dir: str, statement: str, ordered: bool = False) -> None:
+    try:
+        assert_same_rows(rows, run_sql(data_dir, statement), ordered)
+    except AssertionError as difference:
+        raise AssertionError(f"The results differ on {data_dir}") from difference
 
 
 def split_by_id(table, before):
@@ -51,23 +60,28 @@ def split_by_id(table, before):
     return table.where(f"id <= {last_id}"), table.where(f"id > {last_id}").orderBy("id").drop("id")
 
 
-def test_incremental_load_keeps_stored_lines_and_appends_in_load_order(spark, data_dir):
-    stored = inputs.line_items(spark, data_dir)
-    old, new = split_by_id(invoices.invoice_incremental_load(spark, data_dir), stored)
-    assert_same_rows(old, stored)
-    assert_same_rows(new, run_sql(data_dir, invoices_sql.LINES_APPENDED_BY_LOAD), ordered=True)
+def test_incremental_load_keeps_stored_lines_and_appends_in_load_order(spark, on_all_tables):
+    def check(data_dir: str) -> None:
+        stored = inputs.line_items(spark, data_dir)
+        old, new = split_by_id(invoices.invoice_incremental_load(spark, data_dir), stored)
+        assert_same_rows(old, stored)
+        assert_as_stated(new, data_dir, invoices_sql.LINES_APPENDED_BY_LOAD, ordered=True)
+
+    on_all_tables(check)
 
 
 def test_reingest_forgets_stored_lines_and_restarts_ids(spark, odd_dir):
     table = invoices.reset_and_reingest(spark, odd_dir)
     _, new = split_by_id(table, table.limit(0))
     assert table.selectExpr("min(id)").first()[0] == 1
-    assert_same_rows(new, run_sql(odd_dir, invoices_sql.LINES_AFTER_RESET), ordered=True)
+    assert_as_stated(new, odd_dir, invoices_sql.LINES_AFTER_RESET, ordered=True)
+
 
+def test_staging_is_replaced_file_by_file(spark, on_all_tables):
+    def check(data_dir: str) -> None:
+        old, new = split_by_id(invoices.staging_replace_by_file(spark, data_dir), inputs.staging(spark, data_dir))
+        assert_as_stated(old, data_dir, invoices_sql.STAGING_ROWS_KEPT_BY_LOAD)
+        assert_as_stated(new.drop("inserted_at"), data_dir, invoices_sql.STAGING_ROWS_ADDED_BY_LOAD, ordered=True)
+        assert new.where("inserted_at IS NULL OR inserted_at < now() - INTERVAL 1 HOUR").isEmpty()
 
-def test_staging_is_replaced_file_by_file(spark, data_dir):
-    staged = inputs.staging(spark, data_dir)
-    old, new = split_by_id(invoices.staging_replace_by_file(spark, data_dir), staged)
-    assert_same_rows(old, run_sql(data_dir, invoices_sql.STAGING_ROWS_KEPT_BY_LOAD))
-    assert_same_rows(new.drop("inserted_at"), run_sql(data_dir, invoices_sql.STAGING_ROWS_ADDED_BY_LOAD), ordered=True)
-    assert new.where("inserted_at IS NULL OR inserted_at < now() - INTERVAL 1 HOUR").isEmpty()
+    on_all_tables(check)
