@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from shelfcast.schemas import AMOUNT
 
 # Whole-field spellings that exports use for "no value".
@@ -30,7 +33,9 @@ MISSING_MARKERS = (
 # Any amount of Unicode white space; trim() only knows blanks.
 _PADDING = r"[\s\p{Z}\x1c-\x1f\x85]*+"
 _MANTISSA = r"[+-]?(?>\d+\.?\d*|\.\d+)"
-_YEAR = r"(?!0000)\d{4}"
+
+DATE_FORMATS = ("m/d/yyyy", "yyyy-mm-dd")
+_DATE_PARTS = {"yyyy": r"(?!0000)\d{4}", "yy": r"\d\d", "mm": r"\d\d", "m": r"\d\d?", "dd": r"\d\d", "d": r"\d\d?"}
 
 
 def _padded(pattern: str) -> str:
@@ -60,8 +65,21 @@ def parse_amount(text: str) -> str:
         IF(replace({text}, ',') RLIKE r'{vanishing}', 0, NULL))"""
 
 
-def parse_date(text: str) -> str:
-    """Read ``m/d/yyyy`` or ``yyyy-mm-dd``. Two-digit years and impossible days are unreadable."""
-    either_form = _padded(rf"(\d\d?)/(\d\d?)/({_YEAR})|({_YEAR})-(\d\d)-(\d\d)")
+def parse_date(text: str, formats: Sequence[str] = DATE_FORMATS) -> str:
+    """Read a date by the first of ``formats`` under which the whole stripped text is a real day.
+
+    ``m`` and ``d`` are one or two digits, ``mm`` and ``dd`` two, ``yyyy`` four and ``yy`` a year from 2000.
+    """
+    return f"coalesce({', '.join(_parse_date_as(text, form) for form in formats)})"
+
+
+def _parse_date_as(text: str, form: str) -> str:
+    pieces = re.findall("y+|m+|d+|(?s:.)", form)
+    parts = [piece for piece in pieces if piece not in "/-. "]
+    if sorted(part[0] for part in parts) != ["d", "m", "y"] or not set(parts) <= set(_DATE_PARTS):
+        raise ValueError(f"{form!r} is no date format: it needs a year, a month and a day out of {list(_DATE_PARTS)}")
+    pattern = "".join(f"({_DATE_PARTS[piece]})" if piece in parts else f"[{piece}]" for piece in pieces)
+    group = {part[0]: f"${number}" for number, part in enumerate(parts, start=1)}
+    in_iso_form = f"{'20' if 'yy' in parts else ''}{group['y']}-{group['m']}-{group['d']}"
     anything_else = "(?s:.+)"
-    return f"try_cast(regexp_replace({text}, r'{either_form}|{anything_else}', '$3$4-$1$5-$2$6') AS DATE)"
+    return f"try_cast(regexp_replace({text}, r'{_padded(pattern)}|{anything_else}', '{in_iso_form}') AS DATE)"

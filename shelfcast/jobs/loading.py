@@ -7,55 +7,70 @@ So a load that stops anywhere is finished by running it again.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shelfcast.functions.parsing import DATE_FORMATS
 from shelfcast.functions.sql_text import extend, named
-from shelfcast.operators.cleaning import clean_lines, rejected_lines, type_lines, with_line_key
-from shelfcast.operators.exports import ACCEPTED, EXPORT_SUFFIX, item_lines, one_row_per_file, unpack_exports
-from shelfcast.operators.loading import load_account, prepare_delivery, unseen_lines
+from shelfcast.operators.cleaning import clean_lines, rejected_lines, retype_lines, with_line_key
+from shelfcast.operators.exports import ACCEPTED, ITEM_LAYOUT, item_lines, one_row_per_file, unpack_exports
+from shelfcast.operators.loading import DEFAULT_LOAD, LoadRules, load_account, prepare_delivery, unseen_lines
 from shelfcast.operators.ordering import with_rising_ids
 from shelfcast.schemas import FILE_ORDER, LINE_ITEMS, LINE_VALUES
 from shelfcast.session import spooled, spread
 from shelfcast.sources.exports import export_suffix, read_exports
-from shelfcast.sources.table import Table
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# How many rejected files a load names in its messages. The load log has all of them.
+# How many rejected files a load names in its messages. ``rejected_exports`` has all of them.
 LOGGED_FAILURES = 50
 
 
-def load_exports(warehouse: Warehouse, path: str) -> DataFrame:
+def load_exports(warehouse: Warehouse, path: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Load one file of any name, or the ``*.csv`` files of a folder or archive. A missing path is an error."""
     files = read_exports(warehouse.spark, path, warehouse.line_items.read_if_filled())
-    return load_files(warehouse, files, export_suffix(warehouse.spark, path))
+    return load_files(warehouse, files, LoadRules(export_suffix(warehouse.spark, path), date_formats))
 
 
-def load_files(warehouse: Warehouse, files: DataFrame, suffix: str = EXPORT_SUFFIX) -> DataFrame:
+def load_files(warehouse: Warehouse, files: DataFrame, rules: LoadRules = DEFAULT_LOAD) -> DataFrame:
     """Stage the new files and append their unknown lines; a bad file is rejected and the rest go on.
 
     Returns the load's account, one row per file, which is also added to the load log.
     """
-    warehouse.set_up()
-    stored = warehouse.line_items.read_if_filled()
-    with spooled(prepare_delivery(files, stored, suffix)) as delivery:
-        first_id, staged = stage_delivery(warehouse, delivery)
-        candidates = with_line_key(staged).drop("brand_raw", "inserted_at")
-        inserted = _append_lines(warehouse, type_lines(unseen_lines(candidates, stored, ["id"])), first_id)
-        account = warehouse.load_log.append(extend(load_account(delivery, inserted), loaded_at="current_timestamp()"))
+    with spooled(prepare_delivery(files, warehouse.set_up().line_items.read_if_filled(), rules)) as delivery:
+        return store_delivery(warehouse, delivery, rules.order)
+
+
+def store_delivery(warehouse: Warehouse, delivery: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
+    """The writing half of a load, for a delivery that has been prepared and spooled."""
+    first_id, staged = stage_delivery(warehouse, delivery, order)
+    texts = (name for name in ITEM_LAYOUT if name != "brand_raw")
+    candidates = with_line_key(staged.select("id", "source_file", "invoice_date", *texts)).drop("inv_num", "sku_id_raw")
+    new_lines = unseen_lines(candidates, warehouse.line_items.read_if_filled(), ["id"])
+    inserted = _append_lines(warehouse, retype_lines(new_lines), first_id)
+    account = warehouse.load_log.append(extend(load_account(delivery, inserted), loaded_at="current_timestamp()"))
     if log.isEnabledFor(logging.INFO):
         _log_account(account)
     return account
 
 
-def stage_delivery(warehouse: Warehouse, delivery: DataFrame) -> tuple[int, DataFrame]:
-    """Replace the staging rows of each accepted file. Returns the first new id and the new rows."""
-    last_id = _last_id(warehouse.staging)
+def stage_delivery(
+    warehouse: Warehouse, delivery: DataFrame, order: Sequence[str] = FILE_ORDER
+) -> tuple[int, DataFrame]:
+    """Replace the staging rows of each accepted file. Returns the first new id and the new rows with their dates."""
+    last_id = warehouse.staging.last_id()
     accepted = one_row_per_file(delivery).where(f"status = '{ACCEPTED}'").select("source_file")
-    rows = with_rising_ids(delivery.where("usable"), FILE_ORDER, last_id)
-    return last_id + 1, warehouse.staging.replace_where(accepted, rows).where(f"id > {last_id}")
+    rows = with_rising_ids(delivery.where("usable"), order, last_id)
+    written = warehouse.staging.replace_where(accepted, rows, carried=["invoice_date"])
+    return last_id + 1, written.where(f"id > {last_id}")
+
+
+def rejected_exports(warehouse: Warehouse) -> DataFrame:
+    """Every file whose latest load failed, with the time and the reason."""
+    latest = warehouse.load_log.read().groupBy("source_file").agg(*named(load="max(struct(loaded_at, reason))"))
+    return latest.select("source_file", "load.*").where("reason IS NOT NULL")
 
 
 def recover_staged_lines(warehouse: Warehouse) -> DataFrame:
@@ -65,16 +80,15 @@ def recover_staged_lines(warehouse: Warehouse) -> DataFrame:
         return _append_lines(warehouse, missing, missing.selectExpr("min(id)").first()[0] or 0)
 
 
-def quarantine_lines(warehouse: Warehouse, path: str) -> DataFrame:
-    """Make the lines that a load of ``path`` has to drop, each with its reason, the quarantine table."""
-    dropped = rejected_lines(item_lines(unpack_exports(read_exports(warehouse.spark, path))))
-    shown = dropped.select(*FILE_ORDER, "reason", "inv_num", "invoice_date_raw", "sku_id_raw", "qty_raw")
-    return warehouse.quarantine.replace(shown)
+def quarantine_lines(warehouse: Warehouse, path: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Make the lines that a load of ``path`` has to drop, whole and with their reason, the quarantine table."""
+    lines = item_lines(unpack_exports(read_exports(warehouse.spark, path), export_suffix(warehouse.spark, path)))
+    return warehouse.quarantine.replace(rejected_lines(lines.select(*FILE_ORDER, *ITEM_LAYOUT), date_formats))
 
 
 def _append_lines(warehouse: Warehouse, lines: DataFrame, first_staging_id: int) -> DataFrame:
     """Append lines under their staging ids shifted above the stored ones: load order without a sort."""
-    shift = _last_id(warehouse.line_items) + 1 - first_staging_id
+    shift = warehouse.line_items.last_id() + 1 - first_staging_id
     written = warehouse.line_items.append(extend(lines, id=f"id + ({shift})"))
     return written.selectExpr(f"id - ({shift}) AS staging_id", "source_file", *LINE_VALUES)
 
@@ -85,7 +99,3 @@ def _log_account(account: DataFrame) -> None:
         log.info("%s: %d files, %d rows inserted, %d skipped", *outcome)
     for failure in account.where("outcome = 'failed'").orderBy("source_file").take(LOGGED_FAILURES):
         log.info("Rejected %s: %s", failure.source_file, failure.reason)
-
-
-def _last_id(table: Table) -> int:
-    return (table.read().selectExpr("max(id)").first()[0] or 0) if table.has_files() else 0

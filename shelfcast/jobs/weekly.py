@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,20 +32,44 @@ def rebuild_weekly(warehouse: Warehouse) -> Rebuild:
     return rebuild
 
 
+def refresh_weekly(warehouse: Warehouse) -> None:
+    """Bring the weekly table up to date: by an upsert, or by a rebuild while it is empty."""
+    if warehouse.set_up().weekly.has_files():
+        update_weekly(warehouse)
+    else:
+        rebuild_weekly(warehouse)
+
+
+def revise_weeks(warehouse: Warehouse) -> None:
+    """Recompute the weekly rows noted in ``stale_weeks``, and remove those that have no line any more."""
+    if warehouse.stale_weeks.has_files():
+        stale = warehouse.stale_weeks.read()
+        period = stale.selectExpr("min(week_start)", "max(week_start)").first()
+        lines = _between_weeks(warehouse.line_items.read(), *period)
+        totals = combine_totals(narrow_to(line_totals(lines), stale)).join(stale, list(WEEK_KEY), "left_semi")
+        warehouse.weekly.replace_where(stale, totals, warehouse.weekly.position())
+        warehouse.stale_weeks.clear()
+
+
+def _between_weeks(lines: DataFrame, first_week: date | None, last_week: date | None) -> DataFrame:
+    return lines.where(f"invoice_date BETWEEN {date_literal(first_week)} AND {date_literal(last_week)} + 6")
+
+
 def update_weekly(warehouse: Warehouse) -> DataFrame:
     """Upsert the weekly rows in which lines were stored since the last update, however late they came.
 
     Those rows are computed afresh from all their lines, so means are never means of means. Returns
     their keys with ``merge_action``: ``inserted`` if a row has only new lines, else ``updated``.
     """
-    covered, lines = warehouse.set_up().weekly.position(), warehouse.line_items.read()
+    revise_weeks(warehouse.set_up())
+    covered, lines = warehouse.weekly.position(), warehouse.line_items.read()
 
     def is_new(line_id: str) -> str:
         return "true" if covered is None else f"{line_id} > {covered}"
 
     new_lines, week = lines.where(is_new("id")), week_of("invoice_date")
     last_id, first_week, last_week = new_lines.selectExpr("max(id)", f"min({week})", f"max({week})").first()
-    in_period = lines.where(f"invoice_date BETWEEN {date_literal(first_week)} AND {date_literal(last_week)} + 6")
+    in_period = _between_weeks(lines, first_week, last_week)
     totals = combine_totals(narrow_to(line_totals(in_period), line_totals(new_lines).select(*WEEK_KEY)))
     action = f"IF({is_new('first_line_id')}, 'inserted', 'updated') AS merge_action"
     changed = materialize(totals.where(is_new("last_line_id")).selectExpr(*WEEKLY.columns, action))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from shelfcast.functions.parsing import parse_amount, parse_date
+from shelfcast.functions.parsing import DATE_FORMATS, parse_amount, parse_date
 from shelfcast.functions.pricing import discount_pct, promo_flag
 from shelfcast.functions.sql_text import extend, extend_once
+from shelfcast.schemas import AMOUNT
 
 # Each typed number and the text column that it is read from.
 AMOUNT_SOURCES = {"units": "qty_raw", "reg_unit_price": "reg_unit_raw", "net_unit_price": "net_unit_raw"}
@@ -23,16 +26,22 @@ def with_line_key(raw: DataFrame) -> DataFrame:
     return extend(raw, invoice_num="inv_num", sku_id="sku_id_raw")
 
 
-def type_lines(raw: DataFrame) -> DataFrame:
+def type_lines(raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Add the typed columns of a line item beside the text. Unreadable values become null."""
-    typed = extend(
-        extend_once(with_line_key(raw), invoice_date=parse_date("invoice_date_raw"), units=parse_amount("qty_raw")),
-        description="description_raw",
-        reg_unit_price=parse_amount("reg_unit_raw"),
-        net_unit_price=parse_amount("net_unit_raw"),
-    )
+    required = {"invoice_date": parse_date("invoice_date_raw", date_formats), "units": parse_amount("qty_raw")}
+    prices = {"reg_unit_price": parse_amount("reg_unit_raw"), "net_unit_price": parse_amount("net_unit_raw")}
+    return _with_derived_values(extend(extend_once(with_line_key(raw), **required), **prices))
+
+
+def retype_lines(staged: DataFrame) -> DataFrame:
+    """As ``type_lines`` for lines that a load has read already: they have their key, their date and plain amounts."""
+    amounts = {amount: f"CAST({text} AS {AMOUNT.simpleString()})" for amount, text in AMOUNT_SOURCES.items()}
+    return _with_derived_values(extend(staged, **amounts))
+
+
+def _with_derived_values(typed: DataFrame) -> DataFrame:
     discount = discount_pct("reg_unit_price", "net_unit_price")
-    return extend(typed, discount_pct=discount, promo_flag=promo_flag(discount))
+    return extend(typed, description="description_raw", discount_pct=discount, promo_flag=promo_flag(discount))
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
@@ -40,7 +49,8 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return type_lines(raw).where(IS_USABLE)
 
 
-def rejected_lines(raw: DataFrame) -> DataFrame:
+def rejected_lines(raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """The lines that ``clean_lines`` drops, each with its ``reason``."""
     cases = " ".join(f"WHEN {name} IS NULL THEN '{reason}'" for name, reason in REJECTION_REASONS.items())
-    return type_lines(raw).where(f"NOT {IS_USABLE}").selectExpr(*raw.columns, f"CASE {cases} END AS reason")
+    dropped = type_lines(raw, date_formats).where(f"NOT {IS_USABLE}")
+    return dropped.selectExpr(*raw.columns, f"CASE {cases} END AS reason")

@@ -2,27 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
-from shelfcast.functions.sql_text import aggregate_into_rows, struct
+from shelfcast.functions.sql_text import aggregate_into_rows, extend, struct
+from shelfcast.operators.keys import later_copies
 from shelfcast.schemas import TableSpec
 
+KEPT = "kept"
 
-def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Give ``rows`` the declared columns. Absent ones get their default; a forbidden null fails the job."""
+
+def conform(rows: DataFrame, spec: TableSpec, others: Sequence[StructField] = ()) -> DataFrame:
+    """Give ``rows`` the declared columns and ``others``. Absent ones get their default; a forbidden null fails."""
     present = set(rows.columns)
 
     def declared(column: StructField) -> str:
-        value = column.name if column.name in present else spec.defaults.get(column.name, "NULL")
+        value = f"`{column.name}`" if column.name in present else spec.defaults.get(column.name, "NULL")
         value = f"CAST({value} AS {column.dataType.simpleString()})"
         if not column.nullable:
             value = f"coalesce({value}, raise_error('{spec.name}.{column.name} must not be null'))"
-        return f"{value} AS {column.name}"
-
-    return rows.selectExpr(*map(declared, spec.schema))
+        return f"{value} AS `{column.name}`"
+
+    return rows.selectExpr(*map(declared, [*spec.schema, *others]))
+
+
+def judge_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add an ``outcome`` to rows that have a unique ``row_no``, and the ``kept_row_no`` of their key.
+
+    A row is a ``missing_value`` if it lacks a required one, and then blocks no other. Of the rest the first of
+    each key is ``kept`` and the others are a ``repeated_key``. An ``id`` is never a reason. Reads ``rows`` thrice.
+    """
+    (key,) = (key for key in spec.unique if key != ("id",))
+    required = (column.name for column in spec.schema if not column.nullable and column.name != "id")
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in required)
+    repeats = later_copies(rows.where(is_complete).select(*key, "row_no"), key, ["row_no"])
+    marked = rows.join(repeats.selectExpr("row_no", "kept.row_no AS first_row_no"), "row_no", "left")
+    return extend(
+        marked,
+        outcome=f"IF({is_complete}, IF(first_row_no IS NULL, '{KEPT}', 'repeated_key'), 'missing_value')",
+        kept_row_no=f"IF({is_complete}, nvl(first_row_no, row_no), NULL)",
+    ).drop("first_row_no")
 
 
 def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:

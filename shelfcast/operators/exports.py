@@ -39,8 +39,8 @@ LINES_BEFORE = "lines_before"
 def validate_exports(files: DataFrame, suffix: str = EXPORT_SUFFIX) -> DataFrame:
     """Replace each file's ``content`` with its ``status`` and its number of ``detail_rows``.
 
-    The status is the first that applies of ``ignored`` (another suffix), ``empty``, ``malformed``,
-    ``no_detail``, ``missing_column`` and ``accepted``.
+    The status is the first that applies of ``ignored`` (another suffix), ``unreadable`` (null content),
+    ``empty``, ``malformed``, ``no_detail``, ``missing_column`` and ``accepted``.
     """
     detail_rows = f"bigint(IF(status = '{ACCEPTED}', n_items, 0)) AS detail_rows"
     verdicts = _inspect(files, suffix).selectExpr(*_file_columns(files), detail_rows)
@@ -114,6 +114,7 @@ def _inspect(files: DataFrame, suffix: str) -> DataFrame:
     lacks_column = " OR ".join(f"layout.{name} < 0" for name in ITEM_LAYOUT if name not in OPTIONAL_VALUES)
     status = f"""CASE
         WHEN NOT {is_export} THEN 'ignored'
+        WHEN content IS NULL THEN 'unreadable'
         WHEN array_size(records) = 0 THEN 'empty'
         WHEN records IS NULL OR is_cut_off OR is_too_wide THEN 'malformed'
         WHEN array_size(items) = 0 THEN 'no_detail'

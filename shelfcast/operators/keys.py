@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+from os.path import commonprefix
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 _BYTES_PER_HASHED_ROW = 96
 
+# Up to this many text keys are pushed down to a scan as at most this many ranges, rather than as one.
+FEW_KEYS, MAX_RANGES = 2_000, 16
+
 # The copies of one key are spread over up to this many join groups.
 SALTS = 4096
 
@@ -49,14 +56,30 @@ def later_copies(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 def narrow_to(large: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop rows of ``large`` that match none of ``keys``, as far as that is possible without a shuffle.
 
-    This is what keeps a small delivery from shuffling the whole history. The keys' range is pushed
+    This is what keeps a small delivery from reading the whole history. The keys' ranges are pushed
     down to the scan, and the keys themselves are broadcast if they measure no more than
     ``BROADCAST_LIMIT_BYTES``. Otherwise rows without a match remain, so callers still have to join.
     """
     names = keys.columns
-    row_bytes = f"octet_length(concat_ws('', {', '.join(names)})) + {_BYTES_PER_HASHED_ROW}"
     extremes = (f"array(string(min({name})), string(max({name})))" for name in names)
-    size, *ranges = keys.selectExpr(f"sum({row_bytes})", *extremes).first()
+    count, size, *ranges = keys.selectExpr("count(*)", _total_bytes(keys), *extremes).first()
     for column, bounds in zip(keys.schema, ranges, strict=True):
         large = large.where(F.col(column.name).between(*(F.lit(bound).cast(column.dataType) for bound in bounds)))
-    return large if (size or 0) > BROADCAST_LIMIT_BYTES else large.join(F.broadcast(keys), names, "left_semi")
+    if keys.dtypes[0][1] == "string" and count <= FEW_KEYS and ranges[0][0] != ranges[0][1]:
+        large = large.where(_in_narrow_ranges(names[0], sorted({row[0] for row in keys.collect()} - {None})))
+    return large if size > BROADCAST_LIMIT_BYTES else large.join(F.broadcast(keys), names, "left_semi")
+
+
+def fits_broadcast(keys: DataFrame) -> bool:
+    return keys.selectExpr(_total_bytes(keys)).first()[0] <= BROADCAST_LIMIT_BYTES
+
+
+def _total_bytes(keys: DataFrame) -> str:
+    return f"nvl(sum(octet_length(concat_ws('', {', '.join(keys.columns)})) + {_BYTES_PER_HASHED_ROW}), 0)"
+
+
+def _in_narrow_ranges(name: str, values: Sequence[str]) -> Column:
+    """Cover sorted texts with ranges that part where neighbours have the least in common, as around a late invoice."""
+    gaps = sorted(range(1, len(values)), key=lambda at: len(commonprefix(values[at - 1 : at + 1])))
+    cuts = [0, *sorted(gaps[: MAX_RANGES - 1]), len(values)]
+    return reduce(or_, (F.col(name).between(values[start], values[end - 1]) for start, end in pairwise(cuts)))

@@ -3,41 +3,75 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfcast.functions.parsing import DATE_FORMATS
 from shelfcast.functions.sql_text import extend, named
 from shelfcast.operators.cleaning import AMOUNT_SOURCES, IS_USABLE, type_lines, with_line_key
 from shelfcast.operators.exports import ACCEPTED, EXPORT_SUFFIX, ITEM_LAYOUT, unpack_exports
-from shelfcast.operators.keys import first_per_key, narrow_to
+from shelfcast.operators.keys import first_per_key, fits_broadcast, narrow_to
 from shelfcast.schemas import FILE_ORDER, LINE_KEY
 from shelfcast.session import materialize
 
 ALREADY_LOADED = "already_loaded"
 
+# The size of the Bloom filter of known names, in 64-bit words.
+BLOOM_WORDS = 2**20
+
+
+@dataclass(frozen=True)
+class LoadRules:
+    """Which files are exports, how their dates are written, and by what order the first of two lines wins."""
+
+    suffix: str = EXPORT_SUFFIX
+    date_formats: Sequence[str] = DATE_FORMATS
+    order: Sequence[str] = FILE_ORDER
+
+
+DEFAULT_LOAD = LoadRules()
+
 
 def mark_known_files(files: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Add ``is_known``: whether the file's name has line items in ``stored``."""
+    """Add ``is_known``, unless it is there: whether the file's name has line items in ``stored``.
+
+    The names are settled first, so that the texts stay where they are scanned. Too many names to broadcast
+    become a Bloom filter of fixed size, and only the files that it lets through are shuffled.
+    """
+    if "is_known" in files.columns:
+        return files
     if stored is None:
         return extend(files, is_known="false")
-    names = narrow_to(stored.select("source_file"), files.select("source_file")).distinct()
-    return files.join(extend(names, is_known="true"), "source_file", "left").fillna({"is_known": False})
+    names = materialize(narrow_to(stored.select("source_file"), files.select("source_file")).distinct())
+    known = extend(names, is_known="true")
+    if fits_broadcast(names):
+        return files.join(F.broadcast(known), "source_file", "left").fillna({"is_known": False})
+
+    word, bit = f"pmod(xxhash64(source_file), {BLOOM_WORDS})", "shiftleft(1L, pmod(hash(source_file), 64))"
+    bloom = names.groupBy(*named(word=word)).agg(*named(bits=f"bit_or({bit})"))
+    screened = extend(files, word=word).join(F.broadcast(bloom), "word", "left")
+    passes, stops = (screened.where(f"(nvl(bits, 0) & {bit}) {test} 0").select(*files.columns) for test in ("<>", "="))
+    marked = passes.join(known.hint("merge"), "source_file", "left").fillna({"is_known": False})
+    return marked.unionByName(extend(stops, is_known="false"))
 
 
-def prepare_delivery(files: DataFrame, stored: DataFrame | None, suffix: str = EXPORT_SUFFIX) -> DataFrame:
-    """Unpack the exports among ``files`` into the form of staging rows, with ``status`` and ``usable``.
+def prepare_delivery(files: DataFrame, stored: DataFrame | None, rules: LoadRules = DEFAULT_LOAD) -> DataFrame:
+    """Unpack the exports among ``files`` into staging rows with ``status``, ``usable`` and ``invoice_date``.
 
     A file whose name has line items in ``stored`` is not read, whatever it holds now. It gets a
     single row with the status ``already_loaded``, just as a rejected file gets one with its reason.
     """
-    marked = mark_known_files(files.where(f"endswith(source_file, '{suffix}')"), stored)
-    typed = type_lines(unpack_exports(extend(marked, content="IF(is_known, '', content)"), suffix))
+    marked = mark_known_files(files.where(F.col("source_file").endswith(rules.suffix)), stored)
+    unpacked = unpack_exports(extend(marked, content="IF(is_known, '', content)"), rules.suffix)
+    typed = type_lines(unpacked, rules.date_formats)
     return extend(
         typed,
         status=f"IF(is_known, '{ALREADY_LOADED}', status)",
         usable=IS_USABLE,
         **{text: f"string({amount})" for amount, text in AMOUNT_SOURCES.items()},
-    ).select(*FILE_ORDER, "status", "usable", *ITEM_LAYOUT)
+    ).select(*rules.order, "status", "usable", "invoice_date", *ITEM_LAYOUT)
 
 
 def unseen_lines(lines: DataFrame, stored: DataFrame | None, order: Sequence[str]) -> DataFrame:

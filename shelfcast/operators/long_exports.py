@@ -29,10 +29,17 @@ def blocks_of_texts(files: DataFrame, block_chars: int) -> DataFrame:
 def cut_into_pieces(blocks: DataFrame) -> DataFrame:
     """Turn ordered blocks of whole lines into an accepted file's pieces with item lines.
 
-    Of any other file one piece is kept, which has the same flaw. The windows here see one small row
-    per block or piece of a file, and never its text.
+    Of any other file one piece is kept, which has the same flaw; a null block leaves null content. The windows
+    here see one small row per block or piece of a file, and never its text.
     """
-    pieces = spread(materialize(_with_headers(_joined_within_quotes(materialize(blocks)))), *_PIECE)
+    blocks = materialize(blocks)
+    unreadable = blocks.where("text IS NULL").select("source_file", "received_at").distinct()
+    readable = blocks if unreadable.isEmpty() else materialize(blocks.join(unreadable, "source_file", "left_anti"))
+    return _cut_readable(readable).unionByName(unreadable, allowMissingColumns=True)
+
+
+def _cut_readable(blocks: DataFrame) -> DataFrame:
+    pieces = spread(materialize(_with_headers(_joined_within_quotes(blocks))), *_PIECE)
     of_file = "PARTITION BY source_file"
     precedence = f"array_position({array(map(repr, _STATUS_PRECEDENCE))}, status)"
     verdicts = extend(

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
+    StructField,
     StructType,
     TimestampType,
 )
@@ -22,6 +23,7 @@ AMOUNT_TOTAL = DecimalType(28, 4)
 LINE_KEY = ("invoice_num", "sku_id")
 WEEK_KEY = ("week_start", "sku_id")
 FILE_ORDER = ("source_file", "line_no")
+ARRIVAL_ORDER = ("received_at", *FILE_ORDER)
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,7 @@ class TableSpec:
     """A table's types and not-null columns, its unique keys and its defaults as SQL expressions.
 
     Rows that agree in ``cluster_by`` are written together, so that an upsert rewrites few files.
+    Each file is in the order of ``sort_by``, so that a search for a few values skips most of it.
     """
 
     name: str
@@ -36,6 +39,7 @@ class TableSpec:
     unique: tuple[tuple[str, ...], ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     cluster_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -85,6 +89,7 @@ LINE_ITEMS = TableSpec(
     .add("promo_flag", IntegerType(), nullable=False),
     unique=(("id",), LINE_KEY),
     defaults={"discount_pct": "0", "promo_flag": "0"},
+    sort_by=LINE_KEY,
 )
 
 WEEKLY = TableSpec(
@@ -100,6 +105,13 @@ WEEKLY = TableSpec(
     cluster_by=("week_start",),
 )
 
+# The same tables as written without any checks, each row with its place in the order of writing.
+_ROW_NO = StructField("row_no", LongType(), nullable=False)
+UNCHECKED_LINE_ITEMS, UNCHECKED_WEEKLY = (
+    TableSpec(f"unchecked_{spec.name}", StructType([_ROW_NO, *spec.schema.toNullable()]))
+    for spec in (LINE_ITEMS, WEEKLY)
+)
+
 COMPETITOR_PRICES = TableSpec(
     "competitor_prices",
     StructType()
@@ -142,3 +154,9 @@ PRICE_FEATURES = ("avg_net_price", "avg_discount_pct", "promo_flag_week")
 CALENDAR_FEATURES = ("month", "weekofyear")
 NUMERIC_INPUTS = (*HISTORY_FEATURES, *PRICE_FEATURES, *CALENDAR_FEATURES)
 DATASET_COLUMNS = (*WEEKLY.columns, *HISTORY_FEATURES, *CALENDAR_FEATURES, TARGET)
+DATASET_TYPES = {
+    **{column.name: column.dataType.simpleString() for column in WEEKLY.schema},
+    **dict.fromkeys(HISTORY_FEATURES, "double"),
+    **dict.fromkeys(CALENDAR_FEATURES, "int"),
+    TARGET: "double",
+}

@@ -1,45 +1,40 @@
-"""Invoice exports as rows of ``source_file``, ``received_at`` and ``content``."""
+"""Invoice exports as rows of ``source_file``, ``received_at`` and ``content``, which is null if unreadable."""
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from shelfcast.functions.sql_text import extend, named
+from shelfcast.functions.sql_text import extend
 from shelfcast.operators.exports import EXPORT_SUFFIX, LINES_BEFORE
 from shelfcast.operators.loading import mark_known_files
 from shelfcast.operators.long_exports import blocks_of_texts, cut_into_pieces
 from shelfcast.schemas import EXPORTS
-from shelfcast.session import spread
-from shelfcast.sources import filesystem
+from shelfcast.session import materialize, spread
+from shelfcast.sources import filesystem, folders
 
-# A longer export is parsed in pieces of about one block each. The number of lines is prime, so that
-# records of several lines each do not straddle every cut.
+# A longer export is parsed in pieces of about one block each.
 LONG_EXPORT_BYTES = 16 * 2**20
-BLOCK_CHARS = 2**20
-BLOCK_LINES = 10_007
-
-# Naming files one by one costs a lookup each, so it only pays while they are few of the folder's.
-_SHARE_TO_OPEN_BY_NAME = 0.25
+BLOCK_BYTES = 2**20
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_FILE_NAME = "substring_index(path, '/', -1) AS source_file"
-
-# By default a stream passes over files that are a week older than the newest one it has seen.
-_ANY_AGE = "36500d"
+# A task reads about this much, where opening a file counts as a number of bytes.
+BYTES_PER_TASK, BYTES_PER_OPENING = 32 * 2**20, 2**12
 
 
 def read_exports(spark: SparkSession, path: str, stored: DataFrame | None = None) -> DataFrame:
-    """Read one CSV file, a folder of them, or a ``*.parquet`` archive that has one row per file.
+    """Read one CSV file, the files right in a folder, or a ``*.parquet`` archive of them.
 
-    An archive is the form to use once there are too many small files to list. In a folder, files
-    that already have line items in ``stored`` may be left unopened and then appear without content.
+    Outside an archive, files that already have line items in ``stored`` are left unopened. They appear
+    without content and with ``is_known`` set.
     """
     path = str(path)
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No invoice exports at {path}")
-    return _read_archive(spark, path) if _is_archive(path) else _read_files(spark, path, stored)
+    if _is_archive(path):
+        schema = StructType([*EXPORTS.schema]).add("block", LongType())
+        return split_long_exports(spark.read.schema(schema).parquet(filesystem.escape_glob(path)))
+    return read_listed(_list(spark, path), stored, export_suffix(spark, path))
 
 
 def export_suffix(spark: SparkSession, path: str) -> str:
@@ -48,94 +43,61 @@ def export_suffix(spark: SparkSession, path: str) -> str:
 
 
 def archive_exports(spark: SparkSession, folder: str, archive: str) -> None:
-    """Pack a folder's files, none above 2 GB, into a new ``*.parquet`` archive. The files stay where they are."""
+    """Pack a folder's files into a new ``*.parquet`` archive, long ones as several rows with a ``block``."""
     if not _is_archive(str(archive)):
         raise ValueError(f"The name of an archive must end in .parquet: {archive}")
-    scan = _scan_files(spark, [str(folder)])
-    files = _as_exports(scan)
-    zero_byte = _without_content(spark, _listed_names(scan)).join(files, "source_file", "left_anti")
-    files.unionByName(zero_byte).write.parquet(str(archive))
-
-
-def stream_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Pick up the files of a folder as they arrive, oldest first. Spark passes over zero-byte files."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFileAge", _ANY_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_exports(reader.load(filesystem.escape_glob(str(folder))))
+    _read_contents(_list(spark, str(folder)))[0].write.parquet(str(archive))
+
+
+def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow a folder, for the jobs of ``streaming.invoices``. Each name counts once, as it first appears."""
+    return folders.stream_listings(spark, filesystem.qualify(spark, str(folder)))
+
+
+def read_listed(listing: DataFrame, stored: DataFrame | None = None, suffix: str = EXPORT_SUFFIX) -> DataFrame:
+    """The exports in a stored listing of files. Only new files that have the suffix are opened."""
+    if stored is not None:
+        listing = materialize(mark_known_files(listing, stored))
+    marked = mark_known_files(listing, None)
+    is_wanted = ~F.col("is_known") & F.col("source_file").endswith(suffix)
+    contents, any_long = _read_contents(marked.where(is_wanted))
+    opened = split_long_exports(materialize(contents)) if any_long else contents.drop("block")
+    unopened = marked.where(~is_wanted).selectExpr("source_file", "received_at", "'' AS content", "is_known")
+    exports = extend(opened, is_known="false").unionByName(unopened, allowMissingColumns=True)
+    return exports.drop("is_known") if stored is None else exports
+
+
+def split_long_exports(files: DataFrame) -> DataFrame:
+    """Replace each long export, and each that comes as rows with a ``block``, by pieces that parse on their own."""
+    if "block" not in files.columns:
+        files = extend(files, block="bigint(NULL)")
+    is_long = f"(block IS NOT NULL OR nvl(octet_length(content), 0) > {LONG_EXPORT_BYTES})"
+    if files.where(is_long).count() == 0:
+        return spread(files.drop("block"), "source_file")
+    in_blocks = files.where("block IS NOT NULL").selectExpr("source_file", "received_at", "block", "content AS text")
+    blocks = blocks_of_texts(files.where(f"{is_long} AND block IS NULL"), BLOCK_BYTES).unionByName(in_blocks)
+    short = spread(files.where(f"NOT {is_long}").drop("block"), "source_file")
+    return extend(short, **{LINES_BEFORE: "0"}).unionByName(cut_into_pieces(blocks))
 
 
 def _is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _as_exports(files: DataFrame) -> DataFrame:
-    return files.selectExpr(_FILE_NAME, "modificationTime AS received_at", "string(content) AS content")
+def _list(spark: SparkSession, path: str) -> DataFrame:
+    path = filesystem.qualify(spark, path)
+    folder, _, name = path.rpartition("/") if filesystem.is_file(spark, path) else (path, None, None)
+    return materialize(folders.list_files(spark, folder, name))
 
 
-def _with_pieces(short: DataFrame, blocks: DataFrame) -> DataFrame:
-    return extend(short, **{LINES_BEFORE: "0"}).unionByName(cut_into_pieces(blocks))
-
-
-def _read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """An archive is searched for long exports unless it is too small for one to hold up the rest."""
-    files = spark.read.schema(EXPORTS.schema).parquet(filesystem.escape_glob(path))
-    is_long = f"octet_length(content) > {LONG_EXPORT_BYTES}"
-    if filesystem.size_in_bytes(spark, path) < LONG_EXPORT_BYTES / 4 or files.where(is_long).count() == 0:
-        return spread(files, "source_file")
-    short = spread(files.where(f"NOT {is_long}"), "source_file")
-    return _with_pieces(short, blocks_of_texts(files.where(is_long), BLOCK_CHARS))
-
-
-def _read_files(spark: SparkSession, path: str, stored: DataFrame | None) -> DataFrame:
-    """Sort the listed files by how to read them. Spark holds this listing for any scan of a folder.
-
-    Zero-byte files are listed but yield no row, so they are added by name, like those left unopened.
-    """
-    scan, suffix = _scan_files(spark, [path]), export_suffix(spark, path)
-    listing = mark_known_files(scan.selectExpr(_FILE_NAME, "path", "length"), stored).collect()
-    short = [file for file in listing if file.length <= LONG_EXPORT_BYTES]
-    new = [file for file in listing if not file.is_known and file.source_file.endswith(suffix)]
-    new_short = [file for file in new if file.length <= LONG_EXPORT_BYTES]
-    new_long = [file for file in new if file.length > LONG_EXPORT_BYTES]
-
-    if len(new_short) > _SHARE_TO_OPEN_BY_NAME * len(short):
-        opened, files = short, scan.where(f"length <= {LONG_EXPORT_BYTES}")
-    else:
-        opened, files = new_short, _scan_files(spark, [file.path for file in new_short])
-    exports = _as_exports(files)
-
-    if unopened := _listed_names(scan) - {file.source_file for file in (*opened, *new_long)}:
-        exports = exports.unionByName(_without_content(spark, unopened))
-    return _with_pieces(exports, _blocks_of_files(spark, [file.path for file in new_long])) if new_long else exports
-
-
-def _listed_names(scan: DataFrame) -> set[str]:
-    return {unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()}
-
-
-def _without_content(spark: SparkSession, names: set[str]) -> DataFrame:
-    files = spark.createDataFrame([(name,) for name in names], "source_file string")
-    return extend(files, received_at="current_timestamp()", content="''")
-
-
-def _scan_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Spark gives a task 32 files at most, which for files of a few kilobytes is hardly any work."""
-    scan = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load([filesystem.escape_glob(path) for path in paths])
-    return scan.coalesce(max(spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions() // 8))
-
-
-def _blocks_of_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read files of any size in splits, and gather each split's lines into blocks of ``BLOCK_LINES``."""
-    lines = spark.read.text([filesystem.escape_glob(path) for path in paths], lineSep="\n").select(
-        *named(
-            source_file="url_decode(replace(_metadata.file_name, '+', '%2B'))",
-            received_at="_metadata.file_modification_time",
-            split_start="_metadata.file_block_start",
-            line_id="monotonically_increasing_id()",
-            line=r"value || '\n'",
-        )
-    )
-    block = named(block=f"struct(split_start, line_id DIV {BLOCK_LINES} AS stretch)")
-    text = named(text="array_join(sort_array(collect_list(struct(line_id, line))).line, '')")
-    return lines.groupBy("source_file", "received_at", *block).agg(*text)
+def _read_contents(listing: DataFrame) -> tuple[DataFrame, bool]:
+    """The listed files with their content, long ones block by block, and whether there is a long one."""
+    is_long = f"length > {LONG_EXPORT_BYTES}"
+    cost, any_long = listing.selectExpr(f"nvl(sum(length + {BYTES_PER_OPENING}), 0)", f"bool_or({is_long})").first()
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    tasks = 1 + max(cost // BYTES_PER_TASK, min(cores - 1, cost // 2**18))
+    starts = extend(listing, start=f"explode(sequence(0L, IF({is_long}, length - 1, 0L), {BLOCK_BYTES}L))")
+    ranges = extend(starts, end=f"IF({is_long}, start + {BLOCK_BYTES}, length)")
+    read = folders.read_ranges(ranges.repartition(tasks, "source_file", "start"))
+    block = f"IF({is_long}, start, NULL) AS block"
+    return read.selectExpr("source_file", "received_at", "string(bytes) AS content", block), bool(any_long)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -28,6 +29,10 @@ class Touched(NamedTuple):
     version: Version
 
 
+def _highest_id(rows: DataFrame) -> int:
+    return rows.selectExpr("max(id)").first()[0] or 0
+
+
 class Table(VersionedFolder):
     """A table for one writer at a time. With a ``spec``, written rows must fit the declaration.
 
@@ -54,6 +59,21 @@ class Table(VersionedFolder):
         reached = self.position()
         return reached is not None and reached >= position
 
+    def generation(self) -> int:
+        """How often the table has been cleared."""
+        return self.latest().note.get("generation", 0)
+
+    def last_id(self) -> int:
+        """The highest ``id`` so far, or 0. Writes note it, so only data that was taken over is ever scanned for it."""
+        note = self.latest().note
+        if note.get("parts") and note.get("last_id") is None:
+            note["last_id"] = _highest_id(self.read())
+        return note.get("last_id") or 0
+
+    def is_small(self) -> bool:
+        sizes = (filesystem.size_in_bytes(self.spark, self.path_of(part)) for part in self.published()["parts"])
+        return all(total <= SMALL_TABLE_BYTES for total in accumulate(sizes))
+
     def has_files(self) -> bool:
         return bool(self.latest().note.get("parts"))
 
@@ -86,6 +106,7 @@ class Table(VersionedFolder):
         declared = {column.name: column.dataType for column in self.spec.schema} if self.spec else {}
         has_other_types = any(declared.get(column.name, column.dataType) != column.dataType for column in rows.schema)
         if has_other_types or any("=" in name for name in filesystem.visible_names(self.spark, path)):
+            self._publish(self.latest(), [], rows.schema, None)
             self.replace(rows)
         else:
             self._publish(self.latest(), [filesystem.qualify(self.spark, path)], rows.schema, None)
@@ -94,7 +115,8 @@ class Table(VersionedFolder):
     def clear(self) -> None:
         """Empty the table and keep its columns."""
         version = self.latest()
-        self.publish({**version.note, "parts": [], "position": None}, version)
+        emptied = {"parts": [], "position": None, "last_id": None, "generation": self.generation() + 1}
+        self.publish(version.note | emptied, version)
 
     def append(self, rows: DataFrame, position: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as written."""
@@ -109,22 +131,27 @@ class Table(VersionedFolder):
         """Rewrite the table into evenly sized files, after many small appends."""
         self.replace(self.read().hint("rebalance"), self.position())
 
-    def replace_where(self, keys: DataFrame, rows: DataFrame, position: int | None = None) -> DataFrame:
-        """Drop the stored rows that match a row of ``keys``, add ``rows`` and return the new files' rows."""
+    def replace_where(
+        self, keys: DataFrame, rows: DataFrame, position: int | None = None, carried: Sequence[str] = ()
+    ) -> DataFrame:
+        """Drop the stored rows that match a row of ``keys``, add ``rows`` and return the new files' rows.
+
+        The ``carried`` columns of ``rows`` come back with them but do not become part of the table.
+        """
         touched = self.touched_by(keys)
         staying = touched.rows.join(keys, keys.columns, "left_anti")
-        return self.swap(touched, staying.unionByName(self._conformed(rows)), position)
+        together = staying.unionByName(self._conformed(rows, carried), allowMissingColumns=bool(carried))
+        return self.swap(touched, together, position, carried)
 
     def touched_by(self, keys: DataFrame) -> Touched:
         """Find the files that hold a row matching ``keys``. Only their names leave the executors."""
         version = self.latest()
         parts, schema = version.note["parts"], StructType.fromJson(version.note["schema"])
         stored = self._scan(parts, schema)
-        sizes = (filesystem.size_in_bytes(self.spark, self.path_of(part)) for part in parts)
-        if all(total <= SMALL_TABLE_BYTES for total in accumulate(sizes)):
+        if self.is_small():
             return Touched(stored, [], version)
 
-        located = narrow_to(stored.select(*keys.columns, "_metadata.file_path"), keys)
+        located = narrow_to(stored.select(*keys.columns, "_metadata.file_path"), keys).distinct()
         paths = located.join(keys, keys.columns, "left_semi").select("file_path").distinct().collect()
         files = {unquote(path).removeprefix(f"{self.folder}/") for (path,) in paths}
         folders = {file.rpartition("/")[0] for file in files}
@@ -134,24 +161,41 @@ class Table(VersionedFolder):
         others = [piece for piece in listed if piece not in files]
         return Touched(self._scan(sorted(files), schema), others, version)
 
-    def swap(self, touched: Touched, rows: DataFrame, position: int | None = None) -> DataFrame:
+    def swap(
+        self, touched: Touched, rows: DataFrame, position: int | None = None, carried: Sequence[str] = ()
+    ) -> DataFrame:
         """Put ``rows`` in the place of ``touched.rows`` and return them as written."""
-        return self._write(touched.version, touched.other_parts, rows, position)
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return conform(rows, self.spec) if self.spec else rows
-
-    def _write(self, version: Version, kept: list[str], rows: DataFrame, position: int | None) -> DataFrame:
-        rows = self._conformed(rows)
+        return self._write(touched.version, touched.other_parts, rows, position, carried)
+
+    def _conformed(self, rows: DataFrame, carried: Sequence[str]) -> DataFrame:
+        """Columns that the table has beyond the declared ones stay, and are null in rows that lack them."""
+        if not self.spec:
+            return rows
+        stored = StructType.fromJson(self.latest().note.get("schema", {"fields": []}))
+        undeclared = [column for column in stored.toNullable() if column.name not in self.spec.columns]
+        return conform(rows, self.spec, [*undeclared, *(rows.schema[name] for name in carried)])
+
+    def _write(
+        self, version: Version, kept: list[str], rows: DataFrame, position: int | None, carried: Sequence[str] = ()
+    ) -> DataFrame:
+        rows = self._conformed(rows, carried)
         if self.spec and self.spec.cluster_by:
             rows = rows.hint("rebalance", *self.spec.cluster_by)
+        if self.spec and self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*self.spec.sort_by)
         part = self.new_part()
         rows.write.parquet(self.path_of(part))
-        self._publish(version, [*kept, part], rows.schema, position)
-        return self._scan([part], rows.schema)
-
-    def _publish(self, version: Version, parts: list[str], schema: StructType, position: int | None) -> None:
-        self.publish({"schema": schema.jsonValue(), "parts": parts, "position": position}, version)
+        written, last_id = self._scan([part], rows.schema), None
+        if self.spec and "id" in self.spec.columns:
+            last_id = max(self.last_id(), _highest_id(written))
+        self._publish(version, [*kept, part], rows.drop(*carried).schema, position, last_id)
+        return written
+
+    def _publish(
+        self, version: Version, parts: list[str], schema: StructType, position: int | None, last_id: int | None = None
+    ) -> None:
+        changes = {"schema": schema.jsonValue(), "parts": parts, "position": position, "last_id": last_id}
+        self.publish(version.note | changes, version)
 
     def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
         if not parts:

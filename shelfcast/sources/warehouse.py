@@ -22,9 +22,15 @@ class Warehouse:
         self.staging, self.line_items, self.weekly = self.declared_tables
         self.datasets = Datasets(spark, f"{folder}/datasets")
         self.load_log = Table(spark, f"{folder}/load_log")
+        self.correction_log = Table(spark, f"{folder}/correction_log")
         self.quarantine = Table(spark, f"{folder}/quarantine")
         self.naive_forecast = Table(spark, f"{folder}/naive_forecast")
         self.model_forecast = Table(spark, f"{folder}/model_forecast")
+        self.stale_weeks = Table(spark, f"{folder}/stale_weeks")
+        self.history = Table(spark, f"{folder}/weekly_history")
+        self.sku_errors = Table(spark, f"{folder}/sku_errors")
+        self.prediction_intervals = Table(spark, f"{folder}/prediction_intervals")
+        self.inventory_plan = Table(spark, f"{folder}/inventory_plan")
 
     @property
     def versioned_folders(self) -> list[VersionedFolder]:
@@ -37,7 +43,7 @@ class Warehouse:
         return self
 
     def reset(self) -> Warehouse:
-        """Empty the three declared tables, which also restarts their ids at 1."""
+        """Empty the three declared tables, which restarts their ids at 1 and makes streams start over."""
         for table in reversed(self.declared_tables):
             table.create().clear()
         return self

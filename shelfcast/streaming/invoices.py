@@ -1,24 +1,44 @@
-"""Streams of arriving invoice exports, such as ``sources.exports.stream_exports`` gives."""
+"""Streams of arriving invoice exports: a folder from ``sources.exports.stream_exports``, or rows of an archive."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from shelfcast.functions.sql_text import named
+from shelfcast.functions.parsing import DATE_FORMATS
+from shelfcast.functions.sql_text import extend, named
 from shelfcast.functions.weeks import utc_date
 from shelfcast.jobs.loading import load_files
 from shelfcast.jobs.weekly import update_weekly
 from shelfcast.operators.cleaning import IS_USABLE, type_lines
 from shelfcast.operators.exports import ACCEPTED, unpack_exports, validate_exports
-from shelfcast.operators.loading import unseen_lines
-from shelfcast.schemas import FILE_ORDER, LINE_VALUES
-from shelfcast.session import spooled, spread
+from shelfcast.operators.loading import LoadRules, unseen_lines
+from shelfcast.schemas import ARRIVAL_ORDER, LINE_VALUES
+from shelfcast.session import spooled
+from shelfcast.sources.exports import read_listed, split_long_exports
 from shelfcast.sources.table import Table
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import sink
 
-ARRIVAL_ORDER = ("received_at", *FILE_ORDER)
+_DAY_AND_STATUS = ("received_date", "status")
+_FILE_COUNTS = "received_date date, status string, n_files long, detail_rows long, last_received_at timestamp"
+
+
+def _exports_of(batch: DataFrame, number: int, table: Table, stored: DataFrame | None = None) -> DataFrame:
+    """The files of a micro-batch into ``table``, read just as a batch load reads them.
+
+    Of a folder's listing these are the names that no earlier batch had. They are recorded before they are
+    read, so that a batch which is repeated after a crash has the same files.
+    """
+    if "content" in batch.columns:
+        return split_long_exports(batch)
+    arrivals = Table(table.spark, sink.state_folder(table, "arrivals"))
+    new = batch.join(arrivals.read(), "source_file", "left_anti") if arrivals.has_files() else batch
+    sink.append_to(arrivals, extend(new, batch=f"bigint({number})"), number)
+    return read_listed(arrivals.read().where(f"batch = {number}").drop("batch"), stored)
 
 
 def rejected_files(lines: Table) -> Table:
@@ -30,7 +50,7 @@ def ingest_invoices(files: DataFrame, lines: Table, every: str | None = None) ->
     """Append the first copy to arrive of each invoice line. The table itself is the memory of what was seen."""
 
     def step(batch: DataFrame, number: int) -> None:
-        typed = type_lines(unpack_exports(spread(batch, "source_file")))
+        typed = type_lines(unpack_exports(_exports_of(batch, number, lines)))
         with spooled(typed.select(*ARRIVAL_ORDER, "status", *LINE_VALUES)) as unpacked:
             failures = unpacked.where(f"status <> '{ACCEPTED}'").select("source_file", "received_at", "status")
             sink.append_to(rejected_files(lines), failures, number)
@@ -40,21 +60,35 @@ def ingest_invoices(files: DataFrame, lines: Table, every: str | None = None) ->
     return sink.run_steps(files, lines, step, every)
 
 
-def load_continuously(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Run the batch load and the weekly update for each micro-batch. Repeating either changes no line or week."""
+def load_continuously(
+    files: DataFrame, warehouse: Warehouse, every: str | None = None, date_formats: Sequence[str] = DATE_FORMATS
+) -> StreamingQuery:
+    """Run the batch load and the weekly update for each micro-batch. Repeating either changes no line or week.
+
+    The line that arrived first wins, within a batch as across batches. After a reset the stream starts over.
+    """
+    rules, line_items = LoadRules(date_formats=date_formats, order=ARRIVAL_ORDER), warehouse.line_items
 
-    def step(batch: DataFrame, _number: int) -> None:
-        load_files(warehouse, batch)
+    def step(batch: DataFrame, number: int) -> None:
+        load_files(warehouse, _exports_of(batch, number, line_items, line_items.read_if_filled()), rules)
         update_weekly(warehouse)
 
-    return sink.start(files.writeStream.foreachBatch(step), warehouse.line_items, every)
+    return sink.start(files.writeStream.foreachBatch(step), line_items, every)
+
+
+def _combine_counts(counts: DataFrame) -> DataFrame:
+    totals = named(n_files="sum(n_files)", detail_rows="sum(detail_rows)", last_received_at="max(last_received_at)")
+    return counts.groupBy(*_DAY_AND_STATUS).agg(*totals)
 
 
 def monitor_files(files: DataFrame, counts: Table, every: str | None = None) -> StreamingQuery:
-    """Keep the number of files per UTC day of arrival and status. The state is at most six rows a day."""
-    per_day = (
-        validate_exports(files)
-        .groupBy(*named(received_date=utc_date("received_at")), "status")
-        .agg(*named(n_files="count(*)", detail_rows="sum(detail_rows)", last_received_at="max(received_at)"))
-    )
-    return sink.start(per_day.writeStream.outputMode("complete").foreachBatch(counts.replace), counts, every)
+    """Keep the number of files per UTC day of arrival and status."""
+    counts.create(StructType.fromDDL(_FILE_COUNTS))
+
+    def step(batch: DataFrame, number: int) -> None:
+        day, last = f"{utc_date('received_at')} AS received_date", "received_at AS last_received_at"
+        verdicts = validate_exports(_exports_of(batch, number, counts))
+        per_file = verdicts.selectExpr(day, "status", "1L AS n_files", "detail_rows", last)
+        sink.add_to(counts, per_file, _DAY_AND_STATUS, _combine_counts, number)
+
+    return sink.run_steps(files, counts, step, every)

@@ -6,6 +6,8 @@ same windows as in batch, so streamed features cannot drift from those that the
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +16,7 @@ from shelfcast.functions.sql_text import extend, named
 from shelfcast.models.store import ModelStore
 from shelfcast.operators.features import LATER_ROWS, LOOKBACK_ROWS, ROW_NO, WHOLE_SERIES, input_features, scorable
 from shelfcast.schemas import CALENDAR_FEATURES, HISTORY_FEATURES, WEEKLY
+from shelfcast.session import spooled
 from shelfcast.sources.table import Table
 from shelfcast.streaming import sink
 
@@ -60,11 +63,13 @@ def _follow_series(weekly: DataFrame, memory: Table, emit: sink.Step | None, eve
     memory.create(_remembered(_featured(_arrived(weekly))).schema)
 
     def step(batch: DataFrame, number: int) -> None:
-        touched = memory.touched_by(batch.select("sku_id").distinct())
-        rows = _featured(_recalled(touched.rows).unionByName(_arrived(batch)))
-        if emit:
-            emit(rows.where("is_new"), number)
-        memory.swap(touched, _remembered(rows), number)
+        with sink.computed_once(batch, memory) as arrived:
+            touched = memory.touched_by(arrived.select("sku_id").distinct())
+            featured = _featured(_recalled(touched.rows).unionByName(_arrived(arrived)))
+            with spooled(featured) if emit else nullcontext(featured) as rows:
+                if emit:
+                    emit(rows.where("is_new"), number)
+                memory.swap(touched, _remembered(rows), number)
 
     return sink.run_steps(weekly, memory, step, every)
 

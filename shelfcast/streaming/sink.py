@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfcast.session import spooled
 from shelfcast.sources.table import Table
 
 Step = Callable[[DataFrame, int], None]
@@ -27,10 +29,20 @@ def run_steps(stream: DataFrame, table: Table, step: Step, every: str | None) ->
     return start(stream.writeStream.foreachBatch(once), table, every)
 
 
+def state_folder(table: Table, name: str) -> str:
+    """Where a stream into ``table`` keeps what it has done. Once the table is cleared, that is a new place."""
+    return f"{table.folder}/{name}-{table.generation()}" if table.generation() else f"{table.folder}/{name}"
+
+
+def computed_once(rows: DataFrame, table: Table) -> AbstractContextManager[DataFrame]:
+    """Searching a large table for the keys of ``rows`` reads them several times, so they are spooled for it."""
+    return nullcontext(rows) if table.is_small() else spooled(rows)
+
+
 def start(writer: DataStreamWriter, table: Table, every: str | None) -> StreamingQuery:
     """Start a stream whose checkpoint lies in its table's folder, so that the two stay together."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{table.folder}/checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", state_folder(table, "checkpoint")).trigger(**trigger).start()
 
 
 def add_to(
@@ -38,8 +50,9 @@ def add_to(
 ) -> None:
     """Add batch ``number``'s totals to the stored ones, rewriting only the files that hold their keys."""
     if not table.has_reached(number):
-        touched = table.touched_by(totals.select(*key).distinct())
-        table.swap(touched, combine(touched.rows.select(*totals.columns).union(totals)), number)
+        with computed_once(totals if table.is_small() else combine(totals).select(*totals.columns), table) as added:
+            touched = table.touched_by(added.select(*key))
+            table.swap(touched, combine(touched.rows.select(*added.columns).union(added)), number)
 
 
 def append_to(table: Table, rows: DataFrame, number: int) -> None:

@@ -12,8 +12,10 @@ from hypothesis import strategies as st
 from shelfcast.functions import csv_text
 from shelfcast.operators.exports import item_lines, unpack_exports, validate_exports
 from shelfcast.plans import invoices_sql
+from shelfcast.session import materialize
 from shelfcast.sources import exports as source
 from shelfcast.sources.exports import read_exports
+from shelfcast.sources.folders import list_files
 from tests.building import HEADER, export, frame, header_without, item, tuples, write_files
 from tests.comparing import assert_same_rows, run_sql
 
@@ -119,8 +121,17 @@ def test_files_with_stored_lines_are_not_opened(spark, tmp_path):
     assert tuples(read_exports(spark, f"{folder}/known0.csv", stored), "content") == [("",)]
 
     files = read_exports(spark, folder, stored)
+    (tmp_path / "in" / "known1.csv").rename(tmp_path / "no longer there.csv")
     assert tuples(files, "source_file", "content") == [*((name, "") for name in known), ("new.csv", GOOD)]
-    assert [path.rpartition("/")[2] for path in files.inputFiles()] == ["new.csv"]
+
+
+@pytest.mark.parametrize("limit", [3, source.LONG_EXPORT_BYTES])
+def test_a_file_that_goes_after_it_was_listed_is_unreadable(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(source, "LONG_EXPORT_BYTES", limit)
+    listing = materialize(list_files(spark, write_files(tmp_path / "in", {"gone.csv": GOOD, "here.csv": GOOD})))
+    (tmp_path / "in" / "gone.csv").rename(tmp_path / "gone.csv")
+    verdicts = validate_exports(source.read_listed(listing)).drop("received_at")
+    assert tuples(verdicts) == [("gone.csv", "unreadable", 0), ("here.csv", "accepted", 1)]
 
 
 def test_an_archive_holds_what_its_folder_held(spark, tmp_path):
@@ -129,20 +140,28 @@ def test_an_archive_holds_what_its_folder_held(spark, tmp_path):
     assert tuples(read_exports(spark, tmp_path / "all.parquet"), "source_file", "content") == sorted(texts.items())
 
 
+def test_an_archive_holds_a_long_file_in_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(source, "LONG_EXPORT_BYTES", 1000)
+    monkeypatch.setattr(source, "BLOCK_BYTES", 500)
+    text, archive = export(*[item(CustAddr2="two\nlines é")] * 100), str(tmp_path / "all.parquet")
+    source.archive_exports(spark, write_files(tmp_path / "in", {"long.csv": text, "short.csv": GOOD}), archive)
+    blocks = tuples(spark.read.parquet(archive).where("source_file = 'long.csv'"), "block", "content")
+    assert len(blocks) > 10 and "".join(content for _, content in blocks) == text
+    assert tuples(validate_exports(read_exports(spark, archive)), "detail_rows") == [(1,), (100,)]
+
+
 def test_a_missing_path_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_exports(spark, tmp_path / "nowhere")
 
 
 @pytest.mark.parametrize("form", ["archive", "folder"])
-def test_long_exports_read_the_same_in_pieces(spark, odd_dir, tmp_path, monkeypatch, configure, form):
+def test_long_exports_read_the_same_in_pieces(spark, odd_dir, tmp_path, monkeypatch, form):
     monkeypatch.setattr(source, "LONG_EXPORT_BYTES", 3)
-    monkeypatch.setattr(source, "BLOCK_CHARS", 1)
-    monkeypatch.setattr(source, "BLOCK_LINES", 3)
+    monkeypatch.setattr(source, "BLOCK_BYTES", 1 if form == "archive" else 200)
     path = f"{odd_dir}/invoice_files.parquet"
     if form == "folder":
         path = write_files(tmp_path / "in", dict(tuples(spark.read.parquet(path), "source_file", "content")))
-        configure("spark.sql.files.maxPartitionBytes", "1500")
 
     pieces = read_exports(spark, path).drop("received_at")
 
@@ -153,7 +172,7 @@ def test_long_exports_read_the_same_in_pieces(spark, odd_dir, tmp_path, monkeypa
 
 def test_pieces_follow_quotes_that_could_open_or_close_a_field(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(source, "LONG_EXPORT_BYTES", 3)
-    monkeypatch.setattr(source, "BLOCK_LINES", 1)
+    monkeypatch.setattr(source, "BLOCK_BYTES", 1)
     descriptions = ["\n", "\n\n\n", ",\n,", '"\n"', "a\nDetail,1,2\nb", "plain"]
     folder = write_files(tmp_path / "in", {"a+b %.csv": export(*(item(CustAddr2=text) for text in descriptions))})
     lines = item_lines(unpack_exports(read_exports(spark, folder)))
@@ -163,7 +182,7 @@ def test_pieces_follow_quotes_that_could_open_or_close_a_field(spark, tmp_path,
 
 def test_a_stray_quote_does_not_gather_the_rest_of_a_long_export(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(source, "LONG_EXPORT_BYTES", 3)
-    monkeypatch.setattr(source, "BLOCK_LINES", 7)
+    monkeypatch.setattr(source, "BLOCK_BYTES", 80)
     text = GOOD + 'Detail,"stray\n' + "Detail,1,2\n" * 5_000
     pieces = read_exports(spark, write_files(tmp_path / "in", {"stray.csv": text, "long.txt": text}))
     assert pieces.selectExpr("max(length(content))").first()[0] < 2 * len(GOOD)

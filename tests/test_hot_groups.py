@@ -10,6 +10,7 @@ from shelfcast.operators.audits import reconcile_staging, redelivery_differences
 from shelfcast.operators.cleaning import type_lines
 from shelfcast.operators.constraints import conform
 from shelfcast.schemas import STAGING
+from shelfcast.sources import table as table_module
 from tests.building import export, frame, item
 
 ROWS = 30_000
@@ -57,7 +58,16 @@ def test_redelivering_a_file_with_a_third_of_all_stored_lines(spark, capsys):
 
 def test_replacing_files_beside_one_with_a_third_of_all_staged_rows(spark, warehouse, monkeypatch, capsys):
     stored = warehouse.staging.append(in_one_hot_file(spark))
-    monkeypatch.setattr(warehouse.staging, "swap", lambda touched, rows, position: rows)
+    monkeypatch.setattr(warehouse.staging, "swap", lambda touched, rows, *_: rows)
     rewritten = warehouse.staging.replace_where(frame(spark, "source_file string", [("0.csv",)]), stored.limit(1))
     count, plan = run_and_explain(rewritten, capsys)
     assert count == ROWS - 40 + 1 and "skew=true" in plan
+
+
+def test_finding_the_files_of_a_hot_name_does_not_shuffle_its_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(table_module, "SMALL_TABLE_BYTES", 0)
+    stored, joined = warehouse.staging.append(in_one_hot_file(spark)), []
+    join = type(stored).join
+    monkeypatch.setattr(type(stored), "join", lambda rows, *others: joined.append(rows.count()) or join(rows, *others))
+    touched = warehouse.staging.touched_by(frame(spark, "source_file string", [("hot.csv",)]))
+    assert joined == [len(touched.rows.inputFiles())] == [8]

@@ -61,7 +61,7 @@ def test_lines_are_aggregated_before_any_shuffle_by_sku(plan_of):
 
 def test_exports_are_parsed_once_in_the_jvm_without_a_window(plan_of):
     plan = plan_of(invoices.invoice_line_cleaning)
-    assert plan.count("x{FEFF}") == 1 and plan.count("$3$4-$1$5-$2$6") == 1
+    assert plan.count("x{FEFF}") == 1 and plan.count("$3-$1-$2") == plan.count("$1-$2-$3") == 1
     assert not re.search("Python|Window|Sort", plan)
 
 

@@ -15,6 +15,7 @@ from shelfcast.operators.features import scorable, with_features
 from shelfcast.plans import inputs, streams, streams_sql
 from shelfcast.plans.boosted import saved_model
 from shelfcast.schemas import WEEKLY
+from shelfcast.sources import exports as exports_module
 from shelfcast.sources import table as table_module
 from shelfcast.sources.exports import stream_exports
 from shelfcast.sources.table import Table
@@ -96,7 +97,7 @@ def test_files_are_ingested_in_order_of_arrival_however_old(spark, tmp_path, tab
     deliver(inbox, "z (1).csv", export(item(units="1")), days_ago=3)
     deliver(inbox, "broken.csv", export(), days_ago=2)
     deliver(inbox, "a.csv", export(item(units="2"), item(sku="8")), days_ago=1)
-    invoices.ingest_invoices(stream_exports(spark, inbox, files_per_batch=2), table).awaitTermination()
+    invoices.ingest_invoices(stream_exports(spark, inbox), table).awaitTermination()
     deliver(inbox, "found again.csv", export(item(units="3"), item(sku="9")), days_ago=400)
     invoices.ingest_invoices(stream_exports(spark, inbox), table).awaitTermination()
 
@@ -117,3 +118,49 @@ def test_a_running_stream_keeps_the_warehouse_current(spark, tmp_path, warehouse
     finally:
         query.stop()
     assert tuples(warehouse.weekly.read(), "sku_id", "units_week", "avg_net_price") == [("007", 5, 6)]
+
+
+def test_streams_take_long_empty_hidden_and_unreadable_files_as_a_load_does(spark, tmp_path, table, monkeypatch):
+    monkeypatch.setattr(exports_module, "LONG_EXPORT_BYTES", 1000)
+    monkeypatch.setattr(exports_module, "BLOCK_BYTES", 500)
+    inbox, counts, longest = tmp_path / "inbox", Table(spark, tmp_path / "counts"), []
+    statement = export(*(item(str(number)) for number in range(200)))
+    write_files(inbox, {"long.csv": statement, "zero.csv": "", "_at 10:30.csv": export(item("hidden"))})
+    (inbox / "link.csv").symlink_to(tmp_path / "nowhere")
+
+    def measured(files, unpack=invoices.unpack_exports):
+        longest.append(files.selectExpr("max(length(content))").first()[0])
+        return unpack(files)
+
+    monkeypatch.setattr(invoices, "unpack_exports", measured)
+    for _ in range(2):
+        invoices.ingest_invoices(stream_exports(spark, inbox), table).awaitTermination()
+        invoices.monitor_files(stream_exports(spark, inbox), counts).awaitTermination()
+
+    assert table.read().count() == 201 and longest[0] < len(statement) / 10
+    assert tuples(invoices.rejected_files(table).read(), "status") == [("empty",), ("unreadable",)]
+    expected = [("accepted", 2, 201), ("empty", 1, 0), ("unreadable", 1, 0)]
+    assert tuples(counts.read(), "status", "n_files", "detail_rows") == expected
+
+
+def test_watching_gives_the_same_in_one_batch_as_in_many_and_starts_over_after_a_reset(spark, tmp_path, warehouse):
+    def watch() -> list[tuple]:
+        invoices.load_continuously(stream_exports(spark, tmp_path / "inbox"), warehouse).awaitTermination()
+        return tuples(warehouse.line_items.read(), "source_file", "units")
+
+    deliver(tmp_path / "inbox", "z.csv", export(item(units="1")), days_ago=2)
+    watch()
+    deliver(tmp_path / "inbox", "a.csv", export(item(units="2")), days_ago=1)
+    in_two_batches = watch()
+    warehouse.reset()
+    assert watch() == in_two_batches == [("z.csv", 1)]
+
+
+def test_a_file_that_arrives_between_a_crash_and_the_restart_is_not_lost(spark, tmp_path, table, monkeypatch):
+    deliver(tmp_path / "inbox", "a.csv", export(item("1")), days_ago=2)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(table, "append", lambda *arguments: (Table.append(table, *arguments), 1 / 0))
+        invoices.ingest_invoices(stream_exports(spark, tmp_path / "inbox"), table).awaitTermination()
+    deliver(tmp_path / "inbox", "b.csv", export(item("2")), days_ago=1)
+    invoices.ingest_invoices(stream_exports(spark, tmp_path / "inbox"), table).awaitTermination()
+    assert tuples(table.read(), "source_file") == [("a.csv",), ("b.csv",)]

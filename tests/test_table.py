@@ -109,6 +109,18 @@ def test_an_older_table_gains_nullable_columns_only(spark, tmp_path):
     assert tuples(staging.read(), "id", "brand_raw") == [(1, None), (2, "ACME")]
 
 
+def test_a_column_beyond_the_declared_ones_is_kept(spark, tmp_path):
+    old = frame(spark, "id long, source_file string, `clerk note` string", [(7, "old.csv", "seen")])
+    old.write.parquet(f"{tmp_path}/old")
+    staging = Table(spark, tmp_path / "staging", STAGING).start_from(f"{tmp_path}/old").create()
+    assert staging.last_id() == 7
+    new = frame(spark, "id long, source_file string", [(8, "new.csv"), (9, "newer.csv")])
+    staging.append(new.limit(1))
+    staging.replace_where(new.select("source_file"), new)
+    assert tuples(staging.read(), "id", "clerk note") == [(7, "seen"), (8, None), (9, None)]
+    assert Table(spark, staging.folder, STAGING).latest().note["last_id"] == 9
+
+
 def test_a_writer_that_was_overtaken_publishes_nothing(spark, weekly):
     mine, theirs = (frame(spark, WEEKLY.schema, series(sku, [1])) for sku in "AB")
     touched = weekly.touched_by(mine.select(*WEEK_KEY))
