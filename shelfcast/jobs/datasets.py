@@ -33,7 +33,7 @@ def build_datasets_at_cutoff(
     weekly: DataFrame, datasets: Datasets, test_weeks: int = DEFAULT_RULES.test_weeks
 ) -> date | None:
     """Save datasets that hold out the same last weeks for all SKUs. Returns the last week of training."""
-    cutoff = splits.cutoff_week(weekly, test_weeks)
-    datasets.replace(splits.split_at(weekly, cutoff))
+    rows, cutoff = splits.split_at_cutoff(weekly, test_weeks)
+    datasets.replace(rows)
     log.info("Train rows end with the week of %s", cutoff)
     return cutoff

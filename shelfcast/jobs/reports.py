@@ -10,7 +10,7 @@ from shelfcast.operators import errors
 from shelfcast.operators.naive import BASELINE_RULE, score_naive
 from shelfcast.operators.splits import TEST, TRAIN
 from shelfcast.session import map_concurrently
-from shelfcast.sources.datasets import Datasets
+from shelfcast.sources.datasets import SplitRows
 from shelfcast.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ REPORT_TABLES = {
 }
 
 
-def evaluate_baseline(datasets: Datasets, rule: str = BASELINE_RULE) -> DataFrame:
+def evaluate_baseline(datasets: SplitRows, rule: str = BASELINE_RULE) -> DataFrame:
     """The naive forecast's overall error on the saved test set, and the ten SKUs that it misses most."""
     sizes = dict(datasets.read().groupBy("split").count().collect())
     log.info("Read %d train rows and %d test rows", sizes.get(TRAIN, 0), sizes.get(TEST, 0))

@@ -1,18 +1,32 @@
-"""One gradient-boosted tree model for all SKUs, fitted by MLlib on all the rows it is given."""
+"""One gradient-boosted model for all SKUs: MLlib fits a tree to the residuals of each round.
+
+MLlib's own booster has no patience, cannot be continued and counts its first tree in full. Driving the rounds
+from here lets a fit end exactly where its validation error says, without fitting any round twice.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.sql_text import array, double, extend, struct
-from shelfcast.models.encoding import leading_skus, with_input_vector
+from shelfcast.functions.sql_text import array, double, extend, named, struct
+from shelfcast.models.encoding import UNSEEN, SkuCategories, learn_sku_categories, with_input_vector, with_sku_category
+from shelfcast.models.trees import TreeLearner, ensemble, with_output
 from shelfcast.schemas import NUMERIC_INPUTS, TARGET
-from shelfcast.session import shared_folder
+from shelfcast.session import materialize
+
+ROUNDS_PER_CHECKPOINT = 10
+MIN_ROWS_PER_TASK = 25_000
+# Fewer train rows than this are not sampled, as a sample of them could be empty.
+MIN_SAMPLED_ROWS = 20
+# One train row in this many comes again with its SKU hidden. Without such rows, MLlib would send unseen SKUs
+# the way of the higher values at every split.
+HIDDEN_SKU_EVERY = 20
 
 
 class TooLittleHistory(ValueError):
@@ -30,30 +44,23 @@ class BoostingSettings:
     min_leaf_rows: int = 20
     feature_fraction: float = 0.9
     row_fraction: float = 0.8
-    max_bins: int = 64
+    max_bins: int = 256
     seed: int = 42
 
     def __post_init__(self) -> None:
         if min(self.max_rounds, self.patience) < 1 or min(self.max_leaves, self.max_bins) < 2:
             raise ValueError("max_rounds and patience must be at least 1, max_leaves and max_bins at least 2")
 
-    def regressor(self) -> GBTRegressor:
-        """The MLlib estimator for these settings.
-
-        Its trees grow level by level, so the leaf budget becomes the depth that holds it. Its first
-        tree counts in full, and the later ones are fitted to twice the residual, hence the half step.
-        """
-        return GBTRegressor(
-            labelCol=TARGET,
-            lossType="squared",
-            maxIter=self.max_rounds,
-            stepSize=self.learning_rate / 2,
+    def forest_of_one(self) -> RandomForestRegressor:
+        """Only MLlib's forests sample inputs. They grow level by level, so the leaf budget becomes a depth."""
+        return RandomForestRegressor(
+            labelCol="residual",
+            numTrees=1,
+            bootstrap=False,
             maxDepth=math.ceil(math.log2(self.max_leaves)),
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=str(float(self.feature_fraction)),
-            subsamplingRate=self.row_fraction,
             maxBins=self.max_bins,
-            seed=self.seed,
         )
 
 
@@ -62,11 +69,12 @@ DEFAULT_SETTINGS = BoostingSettings()
 
 @dataclass(frozen=True)
 class DemandModel:
-    """Fitted trees with what it takes to feed them."""
+    """The mean target, the trees that correct it, and what it takes to feed them."""
 
+    mean: float
     trees: GBTRegressionModel
     numeric_inputs: Sequence[str]
-    sku_categories: Sequence[str]
+    sku_categories: SkuCategories
 
     @property
     def inputs(self) -> list[str]:
@@ -74,90 +82,140 @@ class DemandModel:
 
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """Add the forecast of next week's units. Rows need no target, and their SKU may be new."""
-        return self.trees.transform(self._encode(rows)).drop("features").withColumnRenamed("prediction", column)
-
-    def rmse_after_each_tree(self, rows: DataFrame) -> list[float]:
-        return [math.sqrt(error) for error in self.trees.evaluateEachIteration(self._encode(rows), "squared")]
+        categorized = with_sku_category(rows, self.sku_categories)
+        scored = self.trees.transform(with_input_vector(categorized, self.numeric_inputs, self.sku_categories.count))
+        return scored.selectExpr(*rows.columns, f"{double(self.mean)} + prediction AS {column}")
 
-    def first_trees(self, count: int) -> DemandModel:
-        """The model cut off after ``count`` trees, without fitting again. Only the JVM API offers this."""
-        if count >= self.trees.getNumTrees:
-            return self
-        gateway, whole = SparkSession.active().sparkContext._gateway, self.trees._java_obj
-        regression = gateway.jvm.org.apache.spark.ml.regression
-        kept = gateway.new_array(regression.DecisionTreeRegressionModel, count)
-        kept[:] = list(whole.trees()[:count])
-        shorter = regression.GBTRegressionModel(whole.uid(), kept, whole.treeWeights()[:count], whole.numFeatures())
-        return replace(self, trees=GBTRegressionModel(shorter.copy(whole.extractParamMap())))
 
-    def _encode(self, rows: DataFrame) -> DataFrame:
-        return with_input_vector(rows, self.numeric_inputs, self.sku_categories)
-
-
-@dataclass(frozen=True)
-class StoppedFit:
-    """All the trees that were fitted, and the validation RMSE after each up to where training stopped."""
+@dataclass
+class LearningCurve:
+    """The errors after each round, up to where training stopped."""
 
-    all_trees: DemandModel
-    valid_rmse: Sequence[float]
+    train_rmse: list[float] = field(default_factory=list)
+    valid_rmse: list[float] = field(default_factory=list)
 
     @property
     def best_round(self) -> int:
-        return self.valid_rmse.index(min(self.valid_rmse)) + 1
+        return self.valid_rmse.index(min(self.valid_rmse)) + 1 if self.valid_rmse else 1
 
-    def best_model(self) -> DemandModel:
-        return self.all_trees.first_trees(self.best_round)
+    def add(self, train_mse: float, valid_mse: float) -> None:
+        """Twelve digits are kept, so that the order of summing cannot pass for progress."""
+        self.train_rmse.append(float(f"{math.sqrt(train_mse):.12g}"))
+        self.valid_rmse.append(float(f"{math.sqrt(valid_mse):.12g}"))
 
-    def train_rmse(self, train: DataFrame) -> list[float]:
-        return self.all_trees.rmse_after_each_tree(train)[: len(self.valid_rmse)]
+    def rounds_due(self, settings: BoostingSettings) -> int:
+        """How many more rounds there will be even if none of them brings a new lowest error."""
+        return min(self.best_round + settings.patience, settings.max_rounds) - len(self.valid_rmse)
 
-    def learning_curve(self, train: DataFrame) -> DataFrame:
+    def as_rows(self, spark: SparkSession) -> DataFrame:
         points = (
             struct(round_no=number, train_rmse=double(fitted), valid_rmse=double(held_out))
-            for number, (fitted, held_out) in enumerate(zip(self.train_rmse(train), self.valid_rmse, strict=True), 1)
+            for number, (fitted, held_out) in enumerate(zip(self.train_rmse, self.valid_rmse, strict=True), 1)
         )
-        curve = train.sparkSession.sql(f"SELECT inline({array(points)})")
-        return extend(curve, is_best=f"round_no = {self.best_round}")
+        return extend(spark.sql(f"SELECT inline({array(points)})"), is_best=f"round_no = {self.best_round}")
+
+
+class Fit(NamedTuple):
+    """The model as of the best round, and the curve that picked it."""
+
+    model: DemandModel
+    curve: LearningCurve
+
+
+class _Booster:
+    """A fit in progress. ``rows`` are the train and validation rows with their residuals, on shared storage."""
+
+    def __init__(
+        self, train: DataFrame, validation: DataFrame | None, settings: BoostingSettings, numeric_inputs: Sequence[str]
+    ):
+        n_rows, self.mean, self.valid_mse = train.selectExpr("count(*)", f"avg({TARGET})", f"var_pop({TARGET})").first()
+        if not n_rows:
+            raise TooLittleHistory("There are no rows to train on")
+        self.settings, self.numeric_inputs = settings, tuple(numeric_inputs)
+        self.learner, self.trees, self.curve = TreeLearner(settings.forest_of_one()), [], LearningCurve()
+        self.share = settings.row_fraction if n_rows * settings.row_fraction >= MIN_SAMPLED_ROWS else 1
+        # MLlib wants more rows in a round than there are categories.
+        self.categories = learn_sku_categories(train, min(settings.max_bins - 1, math.ceil(n_rows * self.share / 4)))
+
+        hidden = self._encode(extend(train, sku_category=str(UNSEEN)), "hidden").where(f"draw % {HIDDEN_SKU_EVERY} = 0")
+        rows = self._encode(with_sku_category(train, self.categories), "train").union(hidden)
+        if validation is not None:
+            rows = rows.union(self._encode(with_sku_category(validation, self.categories), "valid"))
+        tasks = math.ceil(n_rows / MIN_ROWS_PER_TASK)
+        is_small = tasks <= 4 * train.sparkSession.sparkContext.defaultParallelism
+        self.rows = materialize(rows.repartition(tasks, "draw") if is_small else rows)
+
+    def _encode(self, categorized: DataFrame, role: str) -> DataFrame:
+        return with_input_vector(categorized, self.numeric_inputs, self.categories.count).selectExpr(
+            "features",
+            f"xxhash64({self.settings.seed}, sku_id, week_start) AS draw",
+            f"'{role}' AS role",
+            f"{TARGET} - {double(self.mean)} AS residual",
+        )
+
+    def _in_bag(self, round_text: str) -> str:
+        """The round's number is text so that Spark reuses the code that it compiled for the round before."""
+        return f"(role <> 'valid' AND pmod(xxhash64(draw, {round_text}), 1000) < {round(1000 * self.share)})"
+
+    def add_rounds(self, count: int) -> None:
+        """Fit ``count`` more trees, measure them in one pass and checkpoint the residuals that they leave."""
+        first, rows = len(self.trees), self.rows
+        for round_no in range(first, first + count):
+            bag = rows.where(self._in_bag(f"'{round_no}'"))
+            self.trees.append(self.learner.fit(bag, self.settings.seed + round_no))
+            corrected = with_output(self.rows, ensemble(self.trees[first:], self.settings.learning_rate), "step")
+            rows = corrected.selectExpr("features", "draw", "role", "explode(array(residual - step)) AS residual")
+        self._measure(first)
+        self.rows = materialize(rows)
+
+    def _measure(self, first: int) -> None:
+        rows, rate = self.rows, double(self.settings.learning_rate)
+        for number, tree in enumerate(self.trees[first:]):
+            rows = with_output(rows, tree, f"tree_{number}")
+        steps = array(f"{rate} * tree_{number}" for number in range(len(self.trees) - first))
+        trail = f"aggregate({steps}, array(residual), (seen, step) -> array_append(seen, element_at(seen, -1) - step))"
+        per_round = extend(rows, trail=f"explode(array({trail}))").selectExpr(
+            "role", "draw", "trail", "posexplode(slice(trail, 2, size(trail))) AS (step, after)"
+        )
+        left_out = f"FILTER (WHERE role = 'train' AND NOT {self._in_bag(f'string(step + {first})')})"
+        totals = per_round.groupBy("step").agg(
+            *named(
+                train="avg(after * after) FILTER (WHERE role = 'train')",
+                valid="avg(after * after) FILTER (WHERE role = 'valid')",
+                change=f"try_divide(sum(after * after) {left_out}, sum(trail[step] * trail[step]) {left_out})",
+            )
+        )
+        for _, train_mse, valid_mse, change in sorted(totals.collect()):
+            if valid_mse is None:
+                valid_mse = train_mse if self.share == 1 else self.valid_mse * (1 if change is None else change)
+            self.valid_mse = valid_mse
+            self.curve.add(train_mse, valid_mse)
+
+    def model(self, rounds: int) -> DemandModel:
+        trees = GBTRegressionModel(ensemble(self.trees[:rounds], self.settings.learning_rate))
+        return DemandModel(self.mean, trees, self.numeric_inputs, self.categories)
 
 
 def fit(
-    train: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS, numeric_inputs: Sequence[str] = NUMERIC_INPUTS
-) -> DemandModel:
-    """Fit ``settings.max_rounds`` trees. ``train`` is read several times, so store or materialize it."""
-    # MLlib cuts the lineage of its residuals only if the context has a checkpoint folder.
-    shared_folder(train.sparkSession)
-    categories = leading_skus(train, settings.max_bins - 1)
-    if not categories and train.isEmpty():
-        raise TooLittleHistory("There are no rows to train on")
-    trees = settings.regressor().fit(with_input_vector(train, numeric_inputs, categories))
-    return DemandModel(trees, tuple(numeric_inputs), categories)
-
-
-def stopping_round(valid_rmse: Sequence[float], patience: int) -> int | None:
-    """The number of trees at which ``patience`` of them have passed without a new lowest error, if any."""
-    best = 0
-    for index, error in enumerate(valid_rmse):
-        if error < valid_rmse[best]:
-            best = index
-        if index - best >= patience:
-            return index + 1
-    return None
-
-
-def fit_with_early_stopping(
-    train: DataFrame, validation: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS
-) -> StoppedFit:
-    """Fit until the validation error stops falling.
-
-    MLlib's own stop has no patience and a fit cannot be continued. So the fit is repeated with three
-    times as many trees until the stop falls within them: 111, 333 and 1000 by default.
+    train: DataFrame,
+    validation: DataFrame | None = None,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    numeric_inputs: Sequence[str] = NUMERIC_INPUTS,
+) -> Fit:
+    """Fit on all of ``train``, which should be stored or materialized, until the validation error stops falling.
+
+    Without ``validation`` rows, each tree is judged on the train rows that its round held out (out of bag), and
+    the curve chains these changes of the error. No later row then has any say in the model.
     """
-    budgets = [settings.max_rounds]
-    while budgets[-1] // 3 >= 2 * settings.patience:
-        budgets.append(budgets[-1] // 3)
-    while True:
-        model = fit(train, replace(settings, max_rounds=budgets.pop()))
-        valid_rmse = model.rmse_after_each_tree(validation)
-        stop = stopping_round(valid_rmse, settings.patience)
-        if stop or not budgets:
-            return StoppedFit(model, valid_rmse[:stop])
+    booster = _Booster(train, validation, settings, numeric_inputs)
+    while due := booster.curve.rounds_due(settings):
+        booster.add_rounds(min(due, ROUNDS_PER_CHECKPOINT))
+    return Fit(booster.model(booster.curve.best_round), booster.curve)
+
+
+def fit_rounds(train: DataFrame, rounds: int, settings: BoostingSettings = DEFAULT_SETTINGS) -> DemandModel:
+    """Fit a number of trees that an earlier validation has settled."""
+    booster = _Booster(train, None, settings, NUMERIC_INPUTS)
+    while due := rounds - len(booster.trees):
+        booster.add_rounds(min(due, ROUNDS_PER_CHECKPOINT))
+    return booster.model(rounds)

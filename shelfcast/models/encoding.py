@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.sql_text import array
-from shelfcast.operators.ordering import with_position
+from shelfcast.functions.metrics import comparable
+from shelfcast.functions.sql_text import array, named
+from shelfcast.operators.ordering import top_ranked, with_position
 from shelfcast.schemas import TARGET
+from shelfcast.session import materialize
+
+UNSEEN = 0
+
+
+class SkuCategories(NamedTuple):
+    """A ``sku_category`` from 1 to ``count`` for every ``sku_id`` trained on."""
+
+    table: DataFrame
+    count: int
 
 
 def distinct_skus(train: DataFrame) -> DataFrame:
@@ -29,26 +40,37 @@ def with_known_sku(rows: DataFrame, skus: DataFrame) -> DataFrame:
     return rows.join(skus.withColumn("known_sku", F.lit(True)), "sku_id", "left").fillna({"known_sku": False})
 
 
-def leading_skus(train: DataFrame, count: int) -> list[str]:
-    """The SKUs that get a category of their own: those with the most rows, then the most units.
+def learn_sku_categories(train: DataFrame, most: int) -> SkuCategories:
+    """Give every train SKU one of at most ``most`` categories, as a tree takes no more than it has bins.
 
-    MLlib's trees take no more categories than they have bins, or than there are rows.
+    If the SKUs are too many for one each, half of the categories go to those that move the most units,
+    where the error is. The other SKUs share the rest in equal groups of similar mean demand.
     """
-    per_sku = train.groupBy("sku_id").agg(F.count("*").alias("rows"), F.sum(TARGET).alias("units"))
-    leaders = per_sku.where(F.col("rows") > 1).orderBy(F.desc("rows"), F.desc("units"), "sku_id").limit(count)
-    return sorted(row.sku_id for row in leaders.collect())
+    measures = named(volume=comparable(f"sum(abs({TARGET}))"), level=comparable(f"avg({TARGET})"))
+    per_sku = materialize(train.groupBy("sku_id").agg(*measures))
+    n_skus = per_sku.count()
+    n_own = n_skus if n_skus <= most else most // 2
+    leading = top_ranked(per_sku, [F.desc("volume"), "sku_id"], n_own, "sku_category").select("sku_id", "sku_category")
+    if n_own == n_skus:
+        return SkuCategories(materialize(leading), n_skus)
+    others = with_position(per_sku.join(F.broadcast(leading), "sku_id", "left_anti"), ["level", "sku_id"], "place")
+    shared = others.selectExpr("sku_id", f"int({n_own + 1} + (place - 1) * {most - n_own} DIV {n_skus - n_own})")
+    return SkuCategories(materialize(leading.union(shared)), most)
+
+
+def with_sku_category(rows: DataFrame, categories: SkuCategories) -> DataFrame:
+    joined = rows.join(categories.table, "sku_id", "left").fillna({"sku_category": UNSEEN})
+    return joined.select(*rows.columns, "sku_category")
 
 
-def with_input_vector(rows: DataFrame, numeric_inputs: Sequence[str], sku_categories: Sequence[str]) -> DataFrame:
-    """Add the vector ``features``: the numeric inputs, then the SKU's category.
+def with_input_vector(categorized: DataFrame, numeric_inputs: Sequence[str], n_categories: int) -> DataFrame:
+    """Replace ``sku_category`` with the vector ``features``: the numeric inputs, then that category.
 
-    Category 0 stands for "missing". It pools the rarer SKUs with those that the model never saw.
-    The column's metadata tells MLlib that this input has no order.
+    The column's metadata tells MLlib that the last input has no order.
     """
-    numbers = array(f"coalesce(double({name}), raise_error('Model input {name} is null'))" for name in numeric_inputs)
-    categories = F.from_json(F.lit(json.dumps(list(sku_categories))), "array<string>")
-    values = F.array_append(F.expr(numbers), F.array_position(categories, F.col("sku_id")).cast("double"))
-    nominal = {"idx": len(numeric_inputs), "num_vals": len(sku_categories) + 1}
-    metadata = {"ml_attr": {"num_attrs": len(numeric_inputs) + 1, "attrs": {"nominal": [nominal]}}}
+    numbers = [f"coalesce(double({name}), raise_error('Model input {name} is null'))" for name in numeric_inputs]
+    nominal = {"idx": len(numbers), "num_vals": n_categories + 1}
+    metadata = {"ml_attr": {"num_attrs": len(numbers) + 1, "attrs": {"nominal": [nominal]}}}
     # As a generator's output, the vector is built once however often MLlib's input checks mention it.
-    return rows.withColumn("features", F.explode(F.array(array_to_vector(values)))).withMetadata("features", metadata)
+    vector = F.explode(F.array(array_to_vector(F.expr(array([*numbers, "double(sku_category)"])))))
+    return categorized.withColumn("features", vector).withMetadata("features", metadata).drop("sku_category")

@@ -41,10 +41,10 @@ def predict_with_intervals(
     """Add ``prediction`` and bounds that aim at two quantiles of the target, learnt from ``train`` alone.
 
     This is split conformal prediction with scaled errors (Lei et al., 2018): the model is fitted on
-    older train rows, and its errors on the most recent ones set the width.
+    older train rows, and its errors on the most recent ones end the fit and set the width.
     """
     older, recent = hold_out_recent(train)
-    model = fit(older, settings)
+    model = fit(older, recent, settings).model
     quantiles = f"percentile_approx({residual()} / {_error_scale()}, array({lower}, {upper}))"
     below, above = model.predict(recent).selectExpr(quantiles).first()[0] or (0.0, 0.0)
     return extend(

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import POOLED_ERRORS, bias, comparable, mae, rmse
-from shelfcast.functions.sql_text import aggregate_into_rows, double, extend, named, struct
+from shelfcast.functions.sql_text import aggregate_into_rows, array, double, extend, named, struct
 from shelfcast.operators.features import IN_SERIES
+from shelfcast.operators.naive import BASELINE_RULE
 from shelfcast.operators.ordering import describe, top_ranked
 from shelfcast.schemas import PRICE_FEATURES, TARGET
 
@@ -34,6 +35,7 @@ _MEASURES = {
     "n_rows": "count(*)",
     "mae": mae(),
     "rmse": rmse(),
+    "baseline_rmse": rmse(BASELINE_RULE),
     "bias": bias(),
     "mean_abs_error": mae(),
     "mean_actual": f"avg({TARGET})",
@@ -157,12 +159,16 @@ def error_by_promotion(scored: DataFrame) -> DataFrame:
     return scored.groupBy("promo_flag_week").agg(*measures)
 
 
+def _discount_within(low: float, high: float) -> str:
+    return f"avg_discount_pct > {double(low)} AND avg_discount_pct <= {double(high)}"
+
+
 def error_by_discount(scored: DataFrame, edge_sets: Mapping[str, Sequence[float]] = DISCOUNT_EDGES) -> DataFrame:
     """The error in each discount bucket of each set of edges. Empty buckets keep their row."""
     buckets = []
     for edge_set, edges in edge_sets.items():
         for number, (label, (low, high)) in enumerate(zip(DISCOUNT_LABELS, pairwise(edges), strict=True), 1):
-            inside = f"FILTER (WHERE avg_discount_pct > {double(low)} AND avg_discount_pct <= {double(high)})"
+            inside = f"FILTER (WHERE {_discount_within(low, high)})"
             buckets.append(
                 struct(
                     edge_set=f"'{edge_set}'",
@@ -179,6 +185,33 @@ def error_by_week(scored: DataFrame) -> DataFrame:
     return scored.groupBy("week_start").agg(*measures)
 
 
+def error_by_section(scored: DataFrame) -> DataFrame:
+    """The error beside the baseline's: overall and per SKU, week, promotion flag and discount, in one pass.
+
+    The overall row and those of the discount buckets are there even without rows.
+    """
+    buckets = zip(DISCOUNT_LABELS, pairwise(DISCOUNT_EDGES["percent"]), strict=True)
+    cases = (f"WHEN {_discount_within(*edges)} THEN '{label}'" for label, edges in buckets)
+    items = {
+        "overall": "'all'",
+        "sku": "sku_id",
+        "week": "string(week_start)",
+        "promo": "string(promo_flag_week)",
+        "discount": f"CASE {' '.join(cases)} END",
+    }
+    always = [("overall", "all"), *(("discount", label) for label in DISCOUNT_LABELS)]
+    own = array(struct(section=f"'{section}'", item=item) for section, item in items.items())
+    blank = array(struct(section=f"'{section}'", item=f"'{item}'") for section, item in always)
+    measures = _measures("mean_actual", "baseline_rmse", "mean_prediction", "mae", "rmse")
+    return (
+        scored.selectExpr(TARGET, BASELINE_RULE, "prediction", f"inline({own})")
+        .where("item IS NOT NULL")
+        .unionByName(scored.sparkSession.sql(f"SELECT inline({blank})"), allowMissingColumns=True)
+        .groupBy("section", "item")
+        .agg(*named(n_rows="count(prediction)"), *measures)
+    )
+
+
 def with_neighbouring_promotions(weekly: DataFrame) -> DataFrame:
     """Add the promotion flags of the row that the baseline copies and of the row that it forecasts."""
     before, after = (f"{neighbour}(promo_flag_week) {IN_SERIES}" for neighbour in ("lag", "lead"))

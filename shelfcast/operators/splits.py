@@ -12,6 +12,7 @@ from shelfcast.functions.weeks import add_weeks, date_literal, weeks_between
 from shelfcast.operators.features import LOOKBACK_ROWS, NEXT_WEEK, ROW_NO, SO_FAR, WHOLE_SERIES, with_features
 from shelfcast.operators.ordering import top_ranked
 from shelfcast.schemas import DATASET_COLUMNS, TARGET
+from shelfcast.session import materialize
 
 TRAIN, TEST = "train", "test"
 FOLD_WEEKS = 6
@@ -75,8 +76,17 @@ def rows_of(dataset: DataFrame, split: str) -> DataFrame:
     return dataset.where(f"split = '{split}'").drop("split")
 
 
-def preview(dataset: DataFrame, count: int = 5) -> DataFrame:
-    """The first rows of each split by SKU and week."""
+def preview(weekly: DataFrame, count: int = 5, rules: SplitRules = DEFAULT_RULES) -> DataFrame:
+    """The first rows of each split by SKU and week.
+
+    A count finds the first SKU that is sure to fill both lists, and features are built only up to that one.
+    """
+    if count <= rules.test_weeks:
+        priced = weekly.dropna(subset=["avg_net_price", "avg_discount_pct"]).groupBy("sku_id").count()
+        enough = LOOKBACK_ROWS + 1 + max(rules.min_weeks, count) + rules.test_weeks
+        if (last_sku := priced.where(f"count >= {enough}").selectExpr("min(sku_id)").first()[0]) is not None:
+            weekly = weekly.where(weekly.sku_id <= last_sku)
+    dataset = split_per_sku(weekly, rules)
     train, test = (
         top_ranked(dataset.where(f"split = '{split}'"), ["sku_id", "week_start"], count, "row_no")
         for split in (TRAIN, TEST)
@@ -84,14 +94,11 @@ def preview(dataset: DataFrame, count: int = 5) -> DataFrame:
     return train.union(test).select("split", "row_no", *DATASET_COLUMNS)
 
 
-def cutoff_week(weekly: DataFrame, test_weeks: int = DEFAULT_RULES.test_weeks) -> date | None:
-    """The week that lies ``test_weeks`` before the newest trainable one, if there is any."""
-    return trainable_rows(weekly).selectExpr(add_weeks("max(week_start)", -test_weeks)).first()[0]
-
-
-def split_at(weekly: DataFrame, cutoff: date | None) -> DataFrame:
-    """All trainable rows; ``split`` holds out those after ``cutoff``."""
-    return extend(trainable_rows(weekly), split=f"IF(week_start > {date_literal(cutoff)}, '{TEST}', '{TRAIN}')")
+def split_at_cutoff(weekly: DataFrame, test_weeks: int = DEFAULT_RULES.test_weeks) -> tuple[DataFrame, date | None]:
+    """All trainable rows, materialized, and the week ``test_weeks`` before the newest; ``split`` holds out the rest."""
+    rows = materialize(trainable_rows(weekly))
+    cutoff = rows.selectExpr(add_weeks("max(week_start)", -test_weeks)).first()[0]
+    return extend(rows, split=f"IF(week_start > {date_literal(cutoff)}, '{TEST}', '{TRAIN}')"), cutoff
 
 
 def split_into_folds(weekly: DataFrame, fold_weeks: int = FOLD_WEEKS) -> DataFrame:

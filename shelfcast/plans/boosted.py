@@ -1,7 +1,6 @@
 """The boosted model: training it, forecasting with it and putting it to the test.
 
-Every query fits on all its train rows. To answer in seconds they stop at ten trees unless they are
-given other ``settings``; the training job and the command line go up to a thousand by default.
+Every query fits on all its train rows and goes on until the validation error has stopped falling.
 """
 
 from __future__ import annotations
@@ -17,21 +16,22 @@ from pyspark.sql.types import StructType
 from shelfcast.functions.metrics import rmse
 from shelfcast.functions.sql_text import no_rows
 from shelfcast.jobs.chains import retrain
-from shelfcast.jobs.training import publish_model_forecast, train_model
+from shelfcast.jobs.reports import write_error_report
+from shelfcast.jobs.training import publish_model_forecast, score_test_rows, train_model, tune_and_release
 from shelfcast.models import forecasts, validation
-from shelfcast.models.boosting import BoostingSettings, TooLittleHistory, fit, fit_with_early_stopping
+from shelfcast.models.boosting import DEFAULT_SETTINGS, BoostingSettings, TooLittleHistory, fit
 from shelfcast.models.encoding import distinct_skus, with_known_sku
 from shelfcast.models.store import ModelStore
-from shelfcast.operators import splits
+from shelfcast.operators import errors, splits
 from shelfcast.operators.external import EXTERNAL_INPUTS
 from shelfcast.operators.features import latest_features, scorable
-from shelfcast.operators.naive import BASELINE_RULE
+from shelfcast.operators.naive import BASELINE_RULE, score_naive
 from shelfcast.operators.splits import TEST, TRAIN
 from shelfcast.plans import inputs
 from shelfcast.plans.datasets import saved_datasets
 from shelfcast.plans.demand import with_competitors, with_holidays_and_weather
 from shelfcast.schemas import EXPORTS, LINE_ITEMS, NUMERIC_INPUTS, TARGET
-from shelfcast.session import materialize, scratch_folder, spread
+from shelfcast.session import materialize, scratch_folder
 from shelfcast.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -44,10 +44,6 @@ _COMPARISON = """n_rows long, baseline_mae double, baseline_rmse double, model_m
 _SIZES_AND_BASELINE = "n_train long, n_test long, baseline_rmse double"
 _TRIAL_SETTINGS = "max_leaves int, learning_rate double, min_leaf_rows int, feature_fraction double"
 
-# The standard model, cut short. Experiments take larger steps, so that their few trees can tell inputs apart.
-QUICK = BoostingSettings(max_rounds=10)
-TRIAL = BoostingSettings(max_rounds=10, learning_rate=0.3)
-
 
 def empty_if_untrainable(columns: str) -> Callable[[Query], Query]:
     """Make a query answer with these columns and no rows, like any other, when no SKU has enough history."""
@@ -66,38 +62,35 @@ def empty_if_untrainable(columns: str) -> Callable[[Query], Query]:
     return decorate
 
 
-def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly demand on all cores even if it is small, as boosting passes over it dozens of times."""
-    return spread(inputs.weekly(spark, data_dir), "sku_id")
-
-
 def _both_splits(dataset: DataFrame) -> tuple[DataFrame, DataFrame]:
     return splits.rows_of(dataset, TRAIN), splits.rows_of(dataset, TEST)
 
 
 def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _both_splits(materialize(splits.split_per_sku(_weekly(spark, data_dir))))
+    return _both_splits(materialize(splits.split_per_sku(inputs.weekly(spark, data_dir))))
 
 
 def _folded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(splits.split_into_folds(_weekly(spark, data_dir)))
+    return materialize(splits.split_into_folds(inputs.weekly(spark, data_dir)))
 
 
 def _predicted_test_rows(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> DataFrame:
     train, test = _train_and_test(spark, data_dir)
-    return fit_with_early_stopping(train, test, settings).best_model().predict(test)
+    return fit(train, test, settings).model.predict(test)
 
 
-def saved_model(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> ModelStore:
+def saved_model(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> ModelStore:
     """Train on the default split of the stored weekly table and save the model."""
     train, test = _train_and_test(spark, data_dir)
     store = ModelStore(spark, scratch_folder(spark))
-    store.save(fit_with_early_stopping(train, test, settings).best_model(), train)
+    store.save(fit(train, test, settings).model)
     return store
 
 
 @empty_if_untrainable(f"{ROW_KEY}, {TARGET} double, prediction double, best_round int")
-def boosted_model_training(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def boosted_model_training(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The test rows as scored by a model that was trained from the saved datasets and then saved."""
     run = train_model(saved_datasets(spark, data_dir), ModelStore(spark, scratch_folder(spark)), settings)
     best_round = F.lit(run.best_round).alias("best_round")
@@ -105,7 +98,9 @@ def boosted_model_training(spark: SparkSession, data_dir: str, settings: Boostin
 
 
 @empty_if_untrainable(f"{ROW_KEY}, {TARGET} double, baseline_prediction double, prediction double")
-def invoices_to_boosted_forecast(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def invoices_to_boosted_forecast(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Both forecasts of the test rows after loading the new exports and retraining from end to end."""
     warehouse = inputs.scratch_warehouse(spark, data_dir, LINE_ITEMS)
     store = ModelStore(spark, f"{warehouse.folder}/model")
@@ -115,49 +110,63 @@ def invoices_to_boosted_forecast(spark: SparkSession, data_dir: str, settings: B
 
 
 @empty_if_untrainable("round_no int, train_rmse double, valid_rmse double, is_best boolean, baseline_rmse double")
-def boosted_learning_curve(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def boosted_learning_curve(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train and validation error after each tree, beside the baseline's."""
     train, test = _train_and_test(spark, data_dir)
-    curve = fit_with_early_stopping(train, test, settings).learning_curve(train)
+    curve = fit(train, test, settings).curve.as_rows(spark)
     return curve.withColumn("baseline_rmse", test.selectExpr(rmse(BASELINE_RULE)).scalar())
 
 
 @empty_if_untrainable(f"{ROW_KEY}, forecast_week date, known_sku boolean, roll_mean_8 double, prediction double")
-def boosted_next_week_forecast(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def boosted_next_week_forecast(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The forecast table that the saved model gives for the week after each SKU's latest row."""
     store = saved_model(spark, data_dir, settings)
     return publish_model_forecast(inputs.weekly(spark, data_dir), store, Table(spark, scratch_folder(spark)))
 
 
 @empty_if_untrainable(f"{ROW_KEY}, known_sku boolean, {TARGET} double, lag_1 double, prediction double")
-def boosted_unseen_sku_scoring(spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL) -> DataFrame:
+def boosted_unseen_sku_scoring(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Forecasts for all rows after one cutoff date, those of SKUs that are new since then included."""
-    weekly = _weekly(spark, data_dir)
-    train, test = _both_splits(materialize(splits.split_at(weekly, splits.cutoff_week(weekly))))
-    predicted = with_known_sku(fit(train, settings).predict(test), distinct_skus(train))
+    rows, _ = splits.split_at_cutoff(inputs.weekly(spark, data_dir))
+    train, test = _both_splits(rows)
+    predicted = with_known_sku(fit(train, None, settings).model.predict(test), distinct_skus(train))
     return predicted.select("sku_id", "week_start", "known_sku", TARGET, "lag_1", "prediction")
 
 
 @empty_if_untrainable(f"sku_id string, {_COMPARISON}, error_rank long")
-def boosted_vs_baseline_by_sku(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def boosted_vs_baseline_by_sku(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """For which SKUs the model beats the baseline."""
     return validation.compare_by_sku(_predicted_test_rows(spark, data_dir, settings))
 
 
 @empty_if_untrainable(f"segment string, {_COMPARISON}")
-def boosted_vs_baseline_by_promo(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def boosted_vs_baseline_by_promo(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Whether the model beats the baseline overall, in promotion weeks and in other weeks."""
     return validation.compare_by_promotion(_predicted_test_rows(spark, data_dir, settings))
 
 
 @empty_if_untrainable("feature string, importance double, importance_rank int")
-def boosted_feature_importance(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def boosted_feature_importance(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Which inputs the model relies on."""
     return saved_model(spark, data_dir, settings).feature_importance()
 
 
 @empty_if_untrainable(f"fold int, {_SIZES_AND_BASELINE}, model_mae double, model_rmse double")
-def boosted_walk_forward(spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL) -> DataFrame:
+def boosted_walk_forward(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The error in the three newest folds when the model is retrained before each."""
     return validation.walk_forward(_folded(spark, data_dir), settings)
 
@@ -165,15 +174,19 @@ def boosted_walk_forward(spark: SparkSession, data_dir: str, settings: BoostingS
 @empty_if_untrainable(
     f"trial_no int, {_TRIAL_SETTINGS}, n_valid long, baseline_rmse double, cv_rmse double, is_best boolean"
 )
-def boosted_hyperparameter_search(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def boosted_hyperparameter_search(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Several settings compared on the second and third newest folds."""
-    return validation.search_settings(_folded(spark, data_dir), settings)
+    return validation.search_settings(_folded(spark, data_dir), settings).drop("rounds")
 
 
 @empty_if_untrainable(f"variant string, n_inputs int, {_SIZES_AND_BASELINE}, mae double, rmse double")
-def boosted_external_features(spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL) -> DataFrame:
+def boosted_external_features(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The test error with and without holidays, weather and competitor prices."""
-    dataset = splits.split_per_sku(_weekly(spark, data_dir))
+    dataset = splits.split_per_sku(inputs.weekly(spark, data_dir))
     enriched = materialize(with_competitors(with_holidays_and_weather(dataset, data_dir), data_dir))
     train, test = validation.fill_with_train_means(*_both_splits(enriched), EXTERNAL_INPUTS)
     variants = {"base": NUMERIC_INPUTS, "external": (*NUMERIC_INPUTS, *EXTERNAL_INPUTS)}
@@ -183,7 +196,9 @@ def boosted_external_features(spark: SparkSession, data_dir: str, settings: Boos
 @empty_if_untrainable(
     f"{ROW_KEY}, {TARGET} double, lower_bound double, prediction double, upper_bound double, covered boolean"
 )
-def learned_prediction_intervals(spark: SparkSession, data_dir: str, settings: BoostingSettings = TRIAL) -> DataFrame:
+def learned_prediction_intervals(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The model's forecast of each test row inside an 80 percent interval."""
     bounded = forecasts.predict_with_intervals(*_train_and_test(spark, data_dir), settings)
     covered = F.col(TARGET).between(F.col("lower_bound"), F.col("upper_bound")).alias("covered")
@@ -191,7 +206,36 @@ def learned_prediction_intervals(spark: SparkSession, data_dir: str, settings: B
 
 
 @empty_if_untrainable(f"{ROW_KEY}, regular_prediction double, promo_prediction double, extra_units double")
-def promo_scenario_forecast(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def promo_scenario_forecast(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The extra units that a promotion running now would bring each SKU next week."""
-    model = fit_with_early_stopping(*_train_and_test(spark, data_dir), settings).best_model()
+    model = fit(*_train_and_test(spark, data_dir), settings).model
     return forecasts.promotion_scenarios(model, scorable(latest_features(inputs.weekly(spark, data_dir))))
+
+
+@empty_if_untrainable(
+    f"{ROW_KEY}, {TARGET} double, lag_1 double, prediction double, n_train long, {_TRIAL_SETTINGS}, released boolean"
+)
+def tuned_model_release(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The newest fold as scored by a tuned and retrained model, and whether that earned the model its release."""
+    folder = scratch_folder(spark)
+    in_use = ModelStore(spark, f"{folder}/model")
+    decision, scored = tune_and_release(inputs.weekly(spark, data_dir), in_use, folder, base=settings)
+    facts = (F.lit(decision[name]).alias(name) for name in (*validation.TUNED_SETTINGS, "released"))
+    n_train = F.lit(decision["n_train"]).cast("long").alias("n_train")
+    return scored.select("sku_id", "week_start", TARGET, "lag_1", "prediction", n_train, *facts)
+
+
+def boosted_error_analysis_report(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The saved model's error by section, from a run that also writes all its report tables."""
+    datasets, store = saved_datasets(spark, data_dir), ModelStore(spark, scratch_folder(spark))
+    try:
+        train_model(datasets, store, settings)
+    except TooLittleHistory:
+        return errors.error_by_section(score_naive(datasets.read().limit(0)))
+    scored = score_test_rows(datasets, store)
+    write_error_report(scored, scratch_folder(spark))
+    return errors.error_by_section(scored)

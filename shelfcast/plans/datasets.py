@@ -12,7 +12,7 @@ from shelfcast.operators import features, sketches, splits
 from shelfcast.operators.splits import DEFAULT_RULES, LONG_HISTORY_RULES, TRAIN
 from shelfcast.plans import inputs
 from shelfcast.schemas import DATASET_COLUMNS, LINE_ITEMS, NUMERIC_INPUTS, TARGET
-from shelfcast.session import materialize, scratch_folder
+from shelfcast.session import scratch_folder
 from shelfcast.sources.datasets import Datasets
 
 
@@ -67,13 +67,12 @@ def dataset_stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of each split."""
-    return splits.preview(splits.split_per_sku(inputs.weekly(spark, data_dir)))
+    return splits.preview(inputs.weekly(spark, data_dir))
 
 
 def model_input_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs and label as plain numbers, for any learner; SKUs that are new in test have no code."""
-    weekly = inputs.weekly(spark, data_dir)
-    rows = materialize(splits.split_at(weekly, splits.cutoff_week(weekly)))
+    rows, _ = splits.split_at_cutoff(inputs.weekly(spark, data_dir))
     coded = with_sku_codes(rows, splits.rows_of(rows, TRAIN))
     return coded.select("sku_id", "week_start", "split", "sku_code", *NUMERIC_INPUTS, TARGET)
 

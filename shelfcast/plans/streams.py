@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.models.boosting import BoostingSettings
+from shelfcast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from shelfcast.plans import inputs
-from shelfcast.plans.boosted import QUICK, ROW_KEY, empty_if_untrainable, saved_model
+from shelfcast.plans.boosted import ROW_KEY, empty_if_untrainable, saved_model
 from shelfcast.schemas import EXPORTS, WEEKLY
 from shelfcast.session import scratch_folder
 from shelfcast.sources.table import Table
@@ -58,7 +58,9 @@ def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @empty_if_untrainable(f"{ROW_KEY}, lag_1 double, roll_mean_8 double, prediction double")
-def stream_model_scoring(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK) -> DataFrame:
+def stream_model_scoring(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The saved model's forecast for each weekly row, made when the row came in."""
     store = saved_model(spark, data_dir, settings)
     return _replayed(

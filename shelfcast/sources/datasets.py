@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfcast.schemas import DATASET_COLUMNS
+from shelfcast.functions.weeks import utc_date
+from shelfcast.operators.splits import TEST, TRAIN, rows_of
+from shelfcast.schemas import DATASET_COLUMNS, DATASET_TYPES
 from shelfcast.sources import filesystem
 from shelfcast.sources.versions import VersionedFolder
 
+# How other tools store a week. Spark reads nanosecond timestamps, which pandas writes, only as longs.
+_WEEK_BY_TYPE = {"timestamp": utc_date("week_start"), "bigint": utc_date("timestamp_micros(week_start DIV 1000)")}
+
+
+class SplitRows(ABC):
+    """Train and test rows, wherever they are kept."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """Both datasets, told apart by ``split``."""
+
+    def train_and_test(self) -> tuple[DataFrame, DataFrame]:
+        rows = self.read()
+        return rows_of(rows, TRAIN), rows_of(rows, TEST)
+
 
-class Datasets(VersionedFolder):
+class Datasets(VersionedFolder, SplitRows):
     """Two Parquet datasets, ``split=train`` and ``split=test``, that are always replaced together."""
 
     def replace(self, rows: DataFrame) -> None:
@@ -26,12 +44,39 @@ class Datasets(VersionedFolder):
         return f"{self.path_of(self.published()['parts'][0])}/split={split}"
 
     def read(self) -> DataFrame:
-        """Both datasets, told apart by ``split``."""
         note = self.published()
         reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
         return reader.parquet(filesystem.escape_glob(self.path_of(note["parts"][0])))
 
-    def train_and_test(self) -> tuple[DataFrame, DataFrame]:
-        rows = self.read()
-        train, test = (rows.where(F.col("split") == name).drop("split") for name in ("train", "test"))
-        return train, test
+
+class PlainDatasets(SplitRows):
+    """``train.parquet`` and ``test.parquet`` in one folder, to exchange with other tools.
+
+    Each may be a file or a folder of files. Columns are found by name, and ``week_start`` may be a timestamp.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.paths = {split: f"{folder}/{split}.parquet" for split in (TRAIN, TEST)}
+
+    def write(self, rows: DataFrame) -> None:
+        """Write rows that say in ``split`` where they belong. Neither dataset may exist yet."""
+        if taken := [path for path in self.paths.values() if filesystem.exists(self.spark, path)]:
+            raise FileExistsError(f"{taken[0]} exists already")
+        for split, path in self.paths.items():
+            rows_of(rows, split).select(*DATASET_COLUMNS).write.parquet(path)
+
+    def read(self) -> DataFrame:
+        self.spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", True)
+        return self._read(TRAIN).union(self._read(TEST))
+
+    def _read(self, split: str) -> DataFrame:
+        path = self.paths[split]
+        if not filesystem.exists(self.spark, path):
+            raise FileNotFoundError(f"There is no dataset at {path}")
+        rows = self.spark.read.parquet(filesystem.escape_glob(path))
+        if lacking := [name for name in DATASET_COLUMNS if name not in rows.columns]:
+            raise ValueError(f"{path} lacks the columns {lacking}")
+        values = {"week_start": _WEEK_BY_TYPE.get(dict(rows.dtypes)["week_start"], "week_start")}
+        typed = (f"CAST({values.get(name, name)} AS {kind}) AS {name}" for name, kind in DATASET_TYPES.items())
+        return rows.selectExpr(*typed, f"'{split}' AS split")

@@ -7,11 +7,13 @@ import pandas as pd
 import pytest
 
 from shelfcast.models.boosting import BoostingSettings
+from shelfcast.operators.errors import DISCOUNT_EDGES, DISCOUNT_LABELS
 from shelfcast.plans import baseline_sql, boosted, boosted_sql, datasets_sql, streams, streams_sql
 from shelfcast.schemas import HISTORY_FEATURES, NUMERIC_INPUTS, TARGET
 from tests.comparing import run_sql
 
 KEY = ["sku_id", "week_start"]
+TEN_LONG_STEPS = BoostingSettings(max_rounds=10, learning_rate=0.3)
 
 
 @pytest.fixture
@@ -19,7 +21,7 @@ def run(spark, medium_dir, empty_dir):
     """Gives a query's result, after checking that empty tables give the same columns without rows."""
 
     def result_of(query) -> pd.DataFrame:
-        rows, nothing = query(spark, medium_dir), query(spark, empty_dir)
+        rows, nothing = query(spark, medium_dir, TEN_LONG_STEPS), query(spark, empty_dir)
         assert nothing.dtypes == rows.dtypes and nothing.isEmpty()
         result = rows.toArrow().to_pandas()
         assert np.isfinite(result.select_dtypes("number")).all(axis=None)
@@ -134,6 +136,25 @@ def test_search(run, stated):
     assert list(trials.cv_rmse[trials.is_best]) == [trials.cv_rmse.min()] and trials.cv_rmse.min() < folds.rmse.mean()
 
 
+def test_release(run, stated):
+    scored = run(boosted.tuned_model_release)
+    fold = stated(baseline_sql.WALK_FORWARD_BASELINE).query("fold == 1").iloc[0]
+    assert (len(scored), set(scored.n_train)) == (fold.n_test, {fold.n_train})
+    assert scored.released.all() and rmse(scored, "prediction") < rmse(scored, "lag_1") == pytest.approx(fold.rmse)
+
+
+def test_error_report(spark, medium_dir, empty_dir, held_out):
+    report = boosted.boosted_error_analysis_report(spark, medium_dir, TEN_LONG_STEPS).toPandas()
+    sections = {name: rows.set_index("item") for name, rows in report.groupby("section")}
+    overall, buckets = sections["overall"].loc["all"], pd.cut(held_out.avg_discount_pct, DISCOUNT_EDGES["percent"])
+    assert overall.rmse < overall.baseline_rmse == pytest.approx(rmse(held_out, "lag_1"))
+    assert list(sections["discount"].n_rows[list(DISCOUNT_LABELS)]) == list(buckets.value_counts(sort=False))
+    for name, column in {"sku": "sku_id", "week": "week_start", "promo": "promo_flag_week"}.items():
+        assert sections[name].n_rows.to_dict() == held_out[column].astype(str).value_counts().to_dict()
+        assert np.average(sections[name].rmse ** 2, weights=sections[name].n_rows) == pytest.approx(overall.rmse**2)
+    assert [row.n_rows for row in boosted.boosted_error_analysis_report(spark, empty_dir).collect()] == [0] * 6
+
+
 def test_external_inputs(run, train, held_out):
     variants = run(boosted.boosted_external_features).sort_values("variant")
     sizes = variants[["variant", "n_inputs", "n_train", "n_test"]].to_numpy().tolist()

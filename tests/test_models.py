@@ -10,18 +10,23 @@ import pytest
 
 from shelfcast.functions.metrics import rmse
 from shelfcast.functions.sql_text import extend
-from shelfcast.models import validation
-from shelfcast.models.boosting import BoostingSettings, fit, fit_with_early_stopping, stopping_round
-from shelfcast.models.encoding import leading_skus
+from shelfcast.jobs.training import train_model, tune_and_release
+from shelfcast.models import boosting, validation
+from shelfcast.models.boosting import BoostingSettings, LearningCurve, fit, fit_rounds
+from shelfcast.models.encoding import learn_sku_categories
 from shelfcast.models.forecasts import promotion_scenarios
 from shelfcast.models.store import ModelStore
+from shelfcast.models.trees import TreeLearner
 from shelfcast.operators.splits import rows_of, split_into_folds, split_per_sku
 from shelfcast.schemas import TARGET, WEEKLY
 from shelfcast.session import materialize
+from shelfcast.sources.datasets import Datasets
+from shelfcast.sources.table import Table
 from tests.building import frame, series, tuples, week
 from tests.comparing import assert_same_rows
 
-FEW_TREES = BoostingSettings(max_rounds=4, min_leaf_rows=5)
+FEW_TREES = BoostingSettings(max_rounds=4, learning_rate=0.8, min_leaf_rows=5)
+STUMPS = BoostingSettings(max_rounds=3, max_leaves=2, min_leaf_rows=1, feature_fraction=1, row_fraction=1.0)
 PROMOTION_UNITS = 30
 
 
@@ -46,7 +51,14 @@ def splits(weekly):
 
 @pytest.fixture(scope="module")
 def model(splits):
-    return fit(splits[0], FEW_TREES)
+    return fit(splits[0], None, FEW_TREES).model
+
+
+@pytest.fixture(scope="module")
+def grid(splits):
+    """Four rows whose target is ten times one input plus another."""
+    cells = splits[0].limit(1).selectExpr("*", "explode(sequence(0, 3)) AS cell")
+    return extend(extend(cells, lag_1="cell DIV 2", lag_2="cell % 2"), target_next_week="10D * lag_1 + lag_2")
 
 
 def error_of(model, rows) -> float:
@@ -65,69 +77,115 @@ def test_unknown_skus_share_one_category_and_keep_their_rows(model, splits):
     assert first == second and len(first) == 72 and all(math.isfinite(value) for (value,) in first)
 
 
-def test_skus_with_more_rows_and_then_more_units_get_the_categories(spark):
-    rows = [("often", 1.0)] * 3 + [("big", 9.0)] * 2 + [("small", 1.0)] * 2 + [("once", 99.0)]
-    train = frame(spark, f"sku_id string, {TARGET} double", rows)
-    assert leading_skus(train, 2) == ["big", "often"]
-    assert leading_skus(train, 9) == ["big", "often", "small"]
+def test_leading_skus_keep_a_category_and_the_others_share_by_demand(spark):
+    train = frame(spark, f"sku_id string, {TARGET} double", [(sku, float(units)) for units, sku in enumerate("FEDCBA")])
+    assert tuples(learn_sku_categories(train, 4).table) == list(zip("ABCDEF", (1, 2, 4, 4, 3, 3), strict=True))
+    assert tuples(learn_sku_categories(train, 9).table) == list(zip("ABCDEF", range(1, 7), strict=True))
 
 
-def test_a_cut_off_model_scores_as_the_curve_says(model, splits):
-    _, test = splits
-    curve = model.rmse_after_each_tree(test)
-    assert [error_of(model.first_trees(count), test) for count in range(1, 5)] == pytest.approx(curve)
+def test_with_more_skus_than_bins_the_model_tells_minor_ones_apart(grid):
+    rows = extend(grid.limit(1), number="explode(sequence(0, 1599))")
+    only_the_sku_tells = {"sku_id": "'S' || number % 40", "week_start": "week_start + number", TARGET: "number % 40D"}
+    rows = materialize(extend(rows, **only_the_sku_tells))
+    model = fit(rows, None, replace(FEW_TREES, max_bins=16)).model
+    probes = extend(grid.limit(1), sku_id="explode(array('S1', 'S25', 'unseen'))")
+    low, high, unseen = (value for _, value in tuples(model.predict(probes), "sku_id", "prediction"))
+    assert (low, high, unseen) == (pytest.approx(1, abs=2), pytest.approx(25, abs=2), pytest.approx(19.5, abs=4))
+
 
+def test_each_point_of_the_curve_is_the_error_of_that_many_trees(splits, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 3)
+    train, test = splits
+    curve, shorter = fit(train, test, FEW_TREES).curve, [fit_rounds(train, count, FEW_TREES) for count in range(1, 5)]
+    assert [error_of(model, test) for model in shorter] == pytest.approx(curve.valid_rmse)
+    assert [error_of(model, train) for model in shorter] == pytest.approx(curve.train_rmse)
 
-def test_the_learning_rate_is_the_share_of_the_residual_that_a_tree_removes(splits):
-    grid = splits[0].limit(1).selectExpr("*", "explode(sequence(0, 3)) AS cell")
-    rows = extend(extend(grid, lag_1="cell DIV 2", lag_2="cell % 2"), target_next_week="100D * lag_1 + lag_2")
-    stumps = BoostingSettings(max_rounds=3, max_leaves=2, min_leaf_rows=1, feature_fraction=1, row_fraction=1.0)
-    assert fit(rows, stumps).rmse_after_each_tree(rows) == pytest.approx([0.5, 0.5 * 0.95, 0.5 * 0.95**2])
+
+def test_the_learning_rate_is_the_share_of_the_residual_that_each_tree_removes(grid):
+    rows = extend(grid, target_next_week="double(lag_2)")
+    assert fit(rows, rows, STUMPS).curve.valid_rmse == pytest.approx([0.5 * 0.95**count for count in (1, 2, 3)])
 
 
 @pytest.mark.parametrize(
-    ("errors", "stop"), [([3, 2, 1], None), ([1, 1, 1, 0], 3), ([3, 4, 2, 5], None), ([3, 4, 2, 5, 2, 1], 5)]
+    ("errors", "due"), [([], 3), ([3, 2, 1], 2), ([1, 1, 1], 0), ([3, 4, 2, 5], 1), ([5, 4, 3, 2], 1)]
 )
-def test_training_stops_after_two_trees_without_a_new_low(errors, stop):
-    assert stopping_round(errors, patience=2) == stop
+def test_training_stops_after_two_trees_without_a_new_low_or_at_the_limit(errors, due):
+    assert LearningCurve(errors, errors).rounds_due(BoostingSettings(max_rounds=5, patience=2)) == due
 
 
-def test_a_model_that_peaks_early_is_not_fitted_to_the_limit(splits):
-    train, test = splits
-    overfitting = BoostingSettings(patience=2, learning_rate=1.0, min_leaf_rows=1)
-    fitted = fit_with_early_stopping(train, test, overfitting)
-    assert fitted.all_trees.trees.getNumTrees <= 12 < overfitting.max_rounds
-    assert len(fitted.valid_rmse) == fitted.learning_curve(train).count() == fitted.best_round + 2
-    assert error_of(fitted.best_model(), test) == pytest.approx(min(fitted.valid_rmse))
+def test_a_fit_ends_fifty_rounds_after_its_best_and_fits_each_round_once(spark, splits, monkeypatch):
+    seeds, fit_tree = [], TreeLearner.fit
+    monkeypatch.setattr(TreeLearner, "fit", lambda self, rows, seed: seeds.append(seed) or fit_tree(self, rows, seed))
+    model, curve = fit(*splits, BoostingSettings(learning_rate=1.0, min_leaf_rows=1, max_leaves=16))
+    assert len(seeds) == len(set(seeds)) == curve.as_rows(spark).count() == curve.best_round + 50
+    assert error_of(model, splits[1]) == pytest.approx(min(curve.valid_rmse))
+
+
+def test_without_validation_rows_the_held_out_train_rows_end_the_fit(splits):
+    curve = fit(splits[0], None, BoostingSettings(patience=3, learning_rate=0.8, min_leaf_rows=1)).curve
+    assert 1 < curve.best_round == len(curve.valid_rmse) - 3 < 15
+    assert curve.train_rmse[-1] < curve.valid_rmse[-1]
 
 
 def test_a_model_that_keeps_improving_is_fitted_to_the_limit(splits):
-    stumps = BoostingSettings(max_rounds=7, patience=1, max_leaves=2)
-    assert fit_with_early_stopping(*splits, stumps).best_round == 7
+    assert fit(*splits, BoostingSettings(max_rounds=7, patience=1, max_leaves=2)).curve.best_round == 7
 
 
-def test_a_saved_model_replaces_the_last_and_predicts_the_same(spark, tmp_path, model, splits):
-    train, test = splits
-    shorter = model.first_trees(2)
-    ModelStore(spark, tmp_path).save(model, train.limit(0))
-    ModelStore(spark, tmp_path).save(shorter, train, {"note": "second"})
+def test_a_saved_model_replaces_the_last_and_predicts_the_same(spark, tmp_path, model, splits, grid):
+    ModelStore(spark, tmp_path).save(fit_rounds(grid, 1))
+    ModelStore(spark, tmp_path).save(model, {"note": "second"})
 
     store = ModelStore(spark, tmp_path)
-    assert tuples(store.load().predict(test)) == tuples(shorter.predict(test))
+    assert tuples(store.load().predict(splits[1])) == tuples(model.predict(splits[1]))
     assert (store.report(), store.trained_skus().count()) == ({"note": "second"}, 12)
 
 
-def test_importance_is_the_share_of_error_removed(spark, tmp_path, model, splits):
-    store, one_tree = ModelStore(spark, tmp_path), model.first_trees(1)
-    store.save(one_tree, splits[0])
-    expected = dict(zip(model.inputs, one_tree.trees.featureImportances.toArray(), strict=True))
-    assert dict(tuples(store.feature_importance(), "feature", "importance")) == pytest.approx(expected)
+def test_importance_is_the_share_of_error_removed_over_all_trees(spark, tmp_path, grid):
+    store = ModelStore(spark, tmp_path)
+    store.save(fit_rounds(grid, 2, replace(STUMPS, learning_rate=1.0)))
+    shares = dict(tuples(store.feature_importance().where("importance > 0"), "feature", "importance"))
+    assert shares == pytest.approx({"lag_1": 100 / 101, "lag_2": 1 / 101})
+
+
+def test_training_saves_its_curve_and_its_ten_worst_skus(spark, tmp_path, weekly):
+    datasets, store = Datasets(spark, tmp_path / "datasets"), ModelStore(spark, tmp_path / "model")
+    datasets.replace(split_per_sku(weekly))
+    scored, report = train_model(datasets, store, FEW_TREES).scored_test_rows, store.report()
+
+    for name, rows in zip(("train_rmse", "valid_rmse"), datasets.train_and_test(), strict=True):
+        assert len(report["curve"][name]) == 4
+        assert report["curve"][name][report["best_round"] - 1] == pytest.approx(error_of(store.load(), rows))
+    worst_first = scored.toPandas().groupby("sku_id").abs_error.mean().sort_values(ascending=False)
+    assert [row["sku_id"] for row in report["model"]["worst_skus"]] == list(worst_first.index[:10])
+    assert len(report["baseline"]["worst_skus"]) == 10
+
+
+def test_an_untouched_test_set_has_no_say_in_the_model(spark, tmp_path, weekly):
+    def curve_with(test_target: str, stop_on_test: bool) -> dict:
+        datasets, store = Datasets(spark, tmp_path / "datasets"), ModelStore(spark, tmp_path / "model")
+        datasets.replace(extend(split_per_sku(weekly), **{TARGET: f"IF(split = 'test', {test_target}, {TARGET})"}))
+        train_model(datasets, store, FEW_TREES, stop_on_test)
+        return store.report()["curve"]
+
+    assert curve_with(TARGET, False) == curve_with(f"-{TARGET}", False) != curve_with(f"-{TARGET}", True)
+
+
+def test_a_tuned_model_is_released_only_if_it_beats_the_baseline(spark, tmp_path, weekly):
+    in_use, trials = ModelStore(spark, tmp_path / "model"), [(2, 0.1, 5, 1.0), (31, 0.8, 5, 0.9)]
+    decision = tune_and_release(weekly, in_use, str(tmp_path), trials, FEW_TREES).decision
+    assert decision["released"] and decision["max_leaves"] == in_use.report()["settings"]["max_leaves"] == 31
+    assert tuples(Table(spark, tmp_path / "trials").read(), "is_best") == [(False,), (True,)]
+
+    settled = extend(weekly, units_week=f"IF(week_start >= '{week(50)}', 500, units_week)")
+    assert not tune_and_release(settled, in_use, str(tmp_path), trials[:1], FEW_TREES).decision["released"]
+    assert in_use.report()["release"] == decision
+    assert tuples(Table(spark, tmp_path / "decisions").read(), "released") == [(False,), (True,)]
 
 
 def test_constant_demand_needs_no_split(spark, tmp_path):
     rows = materialize(split_per_sku(frame(spark, WEEKLY.schema, series("A", [6] * 23))))
     store = ModelStore(spark, tmp_path)
-    store.save(fit(rows, replace(FEW_TREES, max_rounds=2)), rows)
+    store.save(fit(rows, None, replace(FEW_TREES, max_rounds=2)).model)
     assert set(tuples(store.load().predict(rows), "prediction")) == {(6,)}
     assert tuples(store.feature_importance(), "importance_rank", "importance") == [(rank, 0) for rank in range(1, 12)]
 
