@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
-from shelfcast.jobs import chains, loading, reports, training
+from shelfcast.functions.parsing import DATE_FORMATS
+from shelfcast.jobs import chains, corrections, loading, planning, reports, training
 from shelfcast.jobs.datasets import build_datasets, build_datasets_at_cutoff
 from shelfcast.jobs.weekly import rebuild_weekly, update_weekly
 from shelfcast.models.boosting import BoostingSettings
 from shelfcast.models.store import ModelStore
+from shelfcast.models.validation import DEFAULT_TRIALS, TUNED_SETTINGS
 from shelfcast.operators.constraints import constraint_violations
-from shelfcast.operators.naive import BASELINE_RULE, NAIVE_RULES, score_naive, with_errors
+from shelfcast.operators.naive import BASELINE_RULE, NAIVE_RULES, score_naive
 from shelfcast.operators.splits import TEST, TRAIN, SplitRules
+from shelfcast.schemas import LINE_ITEMS, WEEKLY
 from shelfcast.session import build_session
-from shelfcast.sources.datasets import Datasets
+from shelfcast.sources.datasets import Datasets, PlainDatasets, SplitRows
 from shelfcast.sources.exports import archive_exports, stream_exports
+from shelfcast.sources.filesystem import escape_glob, exists
+from shelfcast.sources.table import Table
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.invoices import load_continuously
 
@@ -42,17 +49,18 @@ def reset(warehouse: Warehouse, options: Namespace) -> None:
 
 def load(warehouse: Warehouse, options: Namespace) -> None:
     """Load new invoice exports."""
-    loading.load_exports(warehouse, options.exports)
+    loading.load_exports(warehouse, options.exports, options.date_formats)
 
 
 def refresh(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild staging, line items and weekly demand from the exports alone."""
-    chains.full_refresh(warehouse, options.exports)
+    chains.full_refresh(warehouse, options.exports, options.date_formats)
 
 
 def watch(warehouse: Warehouse, options: Namespace) -> None:
     """Load exports and update weekly demand as files arrive in a folder."""
-    load_continuously(stream_exports(warehouse.spark, options.exports), warehouse, options.every).awaitTermination()
+    files = stream_exports(warehouse.spark, options.exports)
+    load_continuously(files, warehouse, options.every, options.date_formats).awaitTermination()
 
 
 def archive(warehouse: Warehouse, options: Namespace) -> None:
@@ -62,7 +70,33 @@ def archive(warehouse: Warehouse, options: Namespace) -> None:
 
 def quarantine(warehouse: Warehouse, options: Namespace) -> None:
     """Set aside the item lines that a load has to drop."""
-    _show(loading.quarantine_lines(warehouse, options.exports).groupBy("reason").count())
+    _show(loading.quarantine_lines(warehouse, options.exports, options.date_formats).groupBy("reason").count())
+
+
+def replay(warehouse: Warehouse, options: Namespace) -> None:
+    """Store the quarantined lines that further date formats make usable."""
+    _show(corrections.replay_quarantine(warehouse, options.date_formats).groupBy("outcome").count())
+
+
+def correct(warehouse: Warehouse, options: Namespace) -> None:
+    """Apply files that came again with other lines, and revise weekly demand."""
+    _print_all(corrections.reload_corrected_files(warehouse, options.exports, options.date_formats))
+
+
+def repair(warehouse: Warehouse, options: Namespace) -> None:
+    """Replace a stored table with the sound rows of Parquet data that was written without checks."""
+    table = {table.spec.name: table for table in warehouse.declared_tables}[options.table]
+    _show(corrections.repair_table(_parquet(warehouse, options.unchecked), table).groupBy("outcome").count())
+
+
+def rejected(warehouse: Warehouse, options: Namespace) -> None:
+    """List every file whose latest load failed, and why."""
+    _print_all(loading.rejected_exports(warehouse).orderBy("source_file"))
+
+
+def show(warehouse: Warehouse, options: Namespace) -> None:
+    """Print every row of a table in the warehouse, such as sku_errors."""
+    _print_all(Table(warehouse.spark, f"{warehouse.folder}/{options.table}").read())
 
 
 def recover(warehouse: Warehouse, options: Namespace) -> None:
@@ -93,11 +127,14 @@ def weekly(warehouse: Warehouse, options: Namespace) -> None:
 
 def dataset(warehouse: Warehouse, options: Namespace) -> None:
     """Build the train and test sets from weekly demand."""
-    datasets, rules = _datasets(warehouse, options), _from_options(SplitRules, options)
+    datasets = Datasets(warehouse.spark, options.datasets) if options.datasets else warehouse.datasets
+    rules = _from_options(SplitRules, options)
     if options.at_cutoff:
         build_datasets_at_cutoff(warehouse.weekly.read(), datasets, rules.test_weeks)
     else:
         build_datasets(warehouse.weekly.read(), datasets, rules)
+    if options.export:
+        PlainDatasets(warehouse.spark, options.export).write(datasets.read())
     print(datasets.location(TRAIN), datasets.location(TEST), sep="\n")
 
 
@@ -108,11 +145,11 @@ def baseline(warehouse: Warehouse, options: Namespace) -> None:
 
 def report(warehouse: Warehouse, options: Namespace) -> None:
     """Write the error analysis of the naive forecast, or of the saved model."""
-    _, test = _datasets(warehouse, options).train_and_test()
+    datasets = _datasets(warehouse, options)
     if options.of_model:
-        name, scored = "model", with_errors(_model(warehouse).load().predict(test))
+        name, scored = "model", training.score_test_rows(datasets, _model(warehouse))
     else:
-        name, scored = options.rule, score_naive(test, options.rule)
+        name, scored = options.rule, score_naive(datasets.train_and_test()[1], options.rule)
     _show(reports.write_error_report(scored, f"{warehouse.folder}/reports/{name}"))
 
 
@@ -123,26 +160,47 @@ def train(warehouse: Warehouse, options: Namespace) -> None:
     _show_training(store)
 
 
+def tune(warehouse: Warehouse, options: Namespace) -> None:
+    """Tune and retrain the model, and put it into use if it beats the naive forecast on the newest weeks."""
+    trials, base = options.trial or DEFAULT_TRIALS, _from_options(BoostingSettings, options)
+    folder = f"{warehouse.folder}/tuning"
+    release = training.tune_and_release(warehouse.weekly.read(), _model(warehouse), folder, trials, base)
+    print(json.dumps(release.decision, indent=2))
+
+
+def plan(warehouse: Warehouse, options: Namespace) -> None:
+    """Publish each SKU's forecast, interval and reorder points as the table inventory_plan."""
+    _show(planning.publish_inventory_plan(warehouse, _parquet(warehouse, options.lead_times)).groupBy("status").count())
+
+
 def forecast(warehouse: Warehouse, options: Namespace) -> None:
     """Forecast each SKU's next week with the saved model."""
     _show(training.publish_model_forecast(warehouse.weekly.read(), _model(warehouse), warehouse.model_forecast))
 
 
 def run_all(warehouse: Warehouse, options: Namespace) -> None:
-    """Refresh everything from the exports, build the datasets and evaluate the naive forecast per SKU."""
-    per_sku = chains.refresh_and_evaluate(warehouse, options.exports, _from_options(SplitRules, options))
+    """Refresh everything from the exports, build the datasets and publish the naive error as the table sku_errors."""
+    rules = _from_options(SplitRules, options)
+    per_sku = chains.refresh_and_evaluate(warehouse, options.exports, rules, options.date_formats)
     _show(per_sku.orderBy("mae", ascending=False))
 
 
+def history(warehouse: Warehouse, options: Namespace) -> None:
+    """Load new exports, join their weeks with archived ones and build the datasets from the whole history."""
+    archived, rules = _parquet(warehouse, options.archived), _from_options(SplitRules, options)
+    weeks = chains.extend_history(warehouse, options.exports, archived, rules, options.date_formats)
+    _show(weeks.groupBy("origin").count())
+
+
 def run_weekly(warehouse: Warehouse, options: Namespace) -> None:
     """Load new exports, update weekly demand and publish the naive forecast."""
-    _show(chains.weekly_run(warehouse, options.exports))
+    _show(chains.weekly_run(warehouse, options.exports, options.date_formats))
 
 
 def retrain(warehouse: Warehouse, options: Namespace) -> None:
     """Load new exports, rebuild weekly demand and the datasets, and train the model again."""
     rules, settings = _from_options(SplitRules, options), _from_options(BoostingSettings, options)
-    chains.retrain(warehouse, options.exports, _model(warehouse), rules, settings)
+    chains.retrain(warehouse, options.exports, _model(warehouse), rules, settings, options.date_formats)
     _show_training(_model(warehouse))
 
 
@@ -156,9 +214,11 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    exports, datasets, rule = (ArgumentParser(add_help=False) for _ in range(3))
+    dates, datasets, rule = (ArgumentParser(add_help=False) for _ in range(3))
+    dates.add_argument("--date-formats", nargs="+", default=DATE_FORMATS, help="tried in this order: %(default)s")
+    exports = ArgumentParser(add_help=False, parents=[dates])
     exports.add_argument("exports", help="a CSV file, a folder of them, or a .parquet archive of them")
-    datasets.add_argument("--datasets", help="folder of the train and test sets, if not in the warehouse")
+    datasets.add_argument("--datasets", help="another folder of datasets, or one with train.parquet and test.parquet")
     rule.add_argument("--rule", choices=NAIVE_RULES, default=BASELINE_RULE, help="the column to copy as forecast")
     rules, settings = _options_for(SplitRules), _options_for(BoostingSettings)
 
@@ -171,17 +231,29 @@ def build_parser() -> ArgumentParser:
     add(watch, exports).add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
     add(archive, exports).add_argument("archive", help="a new path that ends in .parquet")
     add(quarantine, exports)
+    add(replay, dates)
+    add(correct, exports)
+    repairing = add(repair)
+    repairing.add_argument("table", choices=[LINE_ITEMS.name, WEEKLY.name])
+    repairing.add_argument("unchecked", help="Parquet data with the table's columns and a unique row_no")
+    add(rejected)
+    add(show).add_argument("table", help="its folder in the warehouse")
     add(recover)
     add(check)
     add(superseded)
     add(weekly).add_argument("--only-new", action="store_true", help="upsert only the rows with new lines")
-    add(dataset, datasets, rules).add_argument("--at-cutoff", action="store_true", help="split all SKUs at one date")
+    building = add(dataset, datasets, rules)
+    building.add_argument("--at-cutoff", action="store_true", help="split all SKUs at one date")
+    building.add_argument("--export", metavar="FOLDER", help="also write a new train.parquet and test.parquet there")
     add(baseline, datasets, rule)
     add(report, datasets, rule).add_argument("--of-model", action="store_true", help="analyse the saved model")
     add(train, datasets, settings).add_argument(
-        "--untouched-test", action="store_true", help="choose the number of trees on recent train rows"
+        "--untouched-test", action="store_true", help="choose the number of trees on held-out train rows"
     )
+    add(tune, settings).add_argument("--trial", type=_trial, action="append", help=",".join(TUNED_SETTINGS))
+    add(plan).add_argument("lead_times", help="Parquet data with sku_id, valid_from and lead_time_days")
     add(forecast)
+    add(history, exports, rules).add_argument("archived", help="Parquet data with the weekly columns")
     add(run_all, exports, rules)
     add(run_weekly, exports)
     add(retrain, exports, rules, settings)
@@ -211,8 +283,20 @@ def _from_options(settings: type, options: Namespace):
     return settings(**{field.name: getattr(options, field.name) for field in fields(settings)})
 
 
-def _datasets(warehouse: Warehouse, options: Namespace) -> Datasets:
-    return Datasets(warehouse.spark, options.datasets) if options.datasets else warehouse.datasets
+def _trial(text: str) -> tuple[int, float, int, float]:
+    leaves, rate, rows, fraction = text.split(",")
+    return int(leaves), float(rate), int(rows), float(fraction)
+
+
+def _parquet(warehouse: Warehouse, path: str) -> DataFrame:
+    return warehouse.spark.read.parquet(escape_glob(path))
+
+
+def _datasets(warehouse: Warehouse, options: Namespace) -> SplitRows:
+    if not options.datasets:
+        return warehouse.datasets
+    is_own = exists(warehouse.spark, f"{options.datasets}/versions")
+    return (Datasets if is_own else PlainDatasets)(warehouse.spark, options.datasets)
 
 
 def _model(warehouse: Warehouse) -> ModelStore:
@@ -223,5 +307,12 @@ def _show(rows: DataFrame) -> None:
     rows.show(truncate=False)
 
 
+def _print_all(rows: DataFrame) -> None:
+    """Print rows as CSV, fetching one partition at a time."""
+    writer = csv.writer(sys.stdout, lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.toLocalIterator())
+
+
 def _show_training(store: ModelStore) -> None:
     print(json.dumps({name: value for name, value in store.report().items() if name != "curve"}, indent=2))

@@ -3,56 +3,75 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.parsing import DATE_FORMATS
 from shelfcast.jobs.datasets import build_datasets
-from shelfcast.jobs.loading import load_exports, load_files
+from shelfcast.jobs.loading import load_exports, store_delivery
 from shelfcast.jobs.training import TrainingRun, train_model
-from shelfcast.jobs.weekly import rebuild_weekly, update_weekly
+from shelfcast.jobs.weekly import rebuild_weekly, refresh_weekly
 from shelfcast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from shelfcast.models.store import ModelStore
-from shelfcast.operators.exports import EXPORT_SUFFIX
 from shelfcast.operators.features import latest_features
+from shelfcast.operators.loading import LoadRules, prepare_delivery
 from shelfcast.operators.naive import BASELINE_RULE, holdout_errors
 from shelfcast.operators.splits import DEFAULT_RULES, SplitRules
-from shelfcast.schemas import HISTORY_FEATURES
+from shelfcast.operators.weekly import join_histories
+from shelfcast.schemas import HISTORY_FEATURES, WEEKLY
+from shelfcast.session import spooled
 from shelfcast.sources.exports import read_exports
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def full_refresh(warehouse: Warehouse, path: str) -> DataFrame | None:
+def full_refresh(warehouse: Warehouse, path: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame | None:
     """Empty staging, line items and weekly demand, and refill them from the exports at ``path``.
 
-    Returns the load's account. Without any CSV file nothing is touched and the result is ``None``,
-    so that a wrong folder cannot wipe the tables.
+    Returns the load's account. Nothing is emptied before every file has been read and parsed. Without any
+    CSV file nothing is touched and the result is ``None``, so that a wrong folder cannot wipe the tables.
     """
     files = read_exports(warehouse.spark, path)
-    if files.where(F.col("source_file").endswith(EXPORT_SUFFIX)).isEmpty():
-        log.warning("There are no CSV files at %s; nothing was changed", path)
-        return None
-    account = load_files(warehouse.reset(), files)
+    with spooled(prepare_delivery(files, None, LoadRules(date_formats=date_formats))) as delivery:
+        if delivery.isEmpty():
+            log.warning("There are no CSV files at %s; nothing was changed", path)
+            return None
+        account = store_delivery(warehouse.reset(), delivery)
     rebuild_weekly(warehouse)
     return account
 
 
-def refresh_and_evaluate(warehouse: Warehouse, path: str, rules: SplitRules = DEFAULT_RULES) -> DataFrame:
-    """Refresh everything, build the datasets and return the naive forecast's error per SKU."""
-    full_refresh(warehouse.set_up(), path)
+def refresh_and_evaluate(
+    warehouse: Warehouse, path: str, rules: SplitRules = DEFAULT_RULES, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
+    """Refresh everything, build the datasets and publish the naive forecast's error for every SKU."""
+    full_refresh(warehouse.set_up(), path, date_formats)
     build_datasets(warehouse.weekly.read(), warehouse.datasets, rules)
-    return holdout_errors(warehouse.datasets.read())
+    return warehouse.sku_errors.replace(holdout_errors(warehouse.datasets.read()))
 
 
-def weekly_run(warehouse: Warehouse, path: str) -> DataFrame:
+def extend_history(
+    warehouse: Warehouse,
+    path: str,
+    archived: DataFrame,
+    rules: SplitRules = DEFAULT_RULES,
+    date_formats: Sequence[str] = DATE_FORMATS,
+) -> DataFrame:
+    """Load new exports, publish their weeks with ``archived`` ones whose lines are gone, and build datasets."""
+    load_exports(warehouse, path, date_formats)
+    refresh_weekly(warehouse)
+    history = warehouse.history.replace(join_histories(archived, warehouse.weekly.read()))
+    build_datasets(history.select(*WEEKLY.columns), warehouse.datasets, rules)
+    return history
+
+
+def weekly_run(warehouse: Warehouse, path: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Load new exports, bring weekly demand up to date and publish each SKU's naive forecast."""
-    load_exports(warehouse, path)
-    if warehouse.weekly.has_files():
-        update_weekly(warehouse)
-    else:
-        rebuild_weekly(warehouse)
+    load_exports(warehouse, path, date_formats)
+    refresh_weekly(warehouse)
     forecast = latest_features(warehouse.weekly.read()).select(
         "sku_id",
         "week_start",
@@ -71,9 +90,10 @@ def retrain(
     store: ModelStore,
     rules: SplitRules = DEFAULT_RULES,
     settings: BoostingSettings = DEFAULT_SETTINGS,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> TrainingRun:
     """Load new exports, rebuild weekly demand and the datasets, then train, score and save the model."""
-    load_exports(warehouse, path)
+    load_exports(warehouse, path, date_formats)
     rebuild_weekly(warehouse)
     build_datasets(warehouse.weekly.read(), warehouse.datasets, rules)
     return train_model(warehouse.datasets, store, settings)

@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shelfcast.functions.parsing import DATE_FORMATS
 from shelfcast.functions.sql_text import array, extend, named
 from shelfcast.functions.weeks import week_of
 from shelfcast.operators.cleaning import IS_USABLE, type_lines
 from shelfcast.operators.exports import item_lines, one_row_per_file, unpack_exports
 from shelfcast.operators.keys import first_per_key, later_copies, narrow_to
 from shelfcast.operators.loading import mark_known_files
-from shelfcast.schemas import AMOUNT_TOTAL, FILE_ORDER, LINE_KEY
+from shelfcast.schemas import AMOUNT_TOTAL, FILE_ORDER, LINE_KEY, LINE_VALUES
 from shelfcast.session import materialize
 
 # Two copies of a line disagree if they differ in any of these.
@@ -27,12 +28,20 @@ def duplicate_lines(cleaned: DataFrame) -> DataFrame:
     return later_copies(lines, LINE_KEY, FILE_ORDER).select(*FILE_ORDER, *LINE_KEY, "units", *kept)
 
 
+def redelivered_lines(files: DataFrame, stored: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """The typed lines, usable or not, of the accepted files whose name is already stored."""
+    again = mark_known_files(files, stored).where("is_known")
+    return materialize(type_lines(item_lines(unpack_exports(again)), date_formats).select(*FILE_ORDER, *LINE_VALUES))
+
+
 def redelivery_differences(files: DataFrame, stored: DataFrame) -> DataFrame:
     """For accepted files whose name is already stored, the lines that were added, removed or changed."""
-    key = ["source_file", *LINE_KEY]
-    again = mark_known_files(files, stored).where("is_known")
-    lines = materialize(type_lines(item_lines(unpack_exports(again))).select(*key, "line_no", *COMPARED_VALUES))
+    return differences_from_stored(redelivered_lines(files, stored), stored)
+
 
+def differences_from_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Where ``redelivered_lines`` and the stored lines of the same files disagree."""
+    key = ["source_file", *LINE_KEY]
     names = one_row_per_file(lines).select("source_file")
     old = narrow_to(stored, names).join(names, "source_file", "left_semi")
     new = first_per_key(lines.where(IS_USABLE), key, ["line_no"])
@@ -102,8 +111,9 @@ def reconcile_staging(staging: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def sku_spellings(lines: DataFrame) -> DataFrame:
-    """SKU ids that differ from a more common one only in case, surrounding blanks or leading zeros.
+    """SKU ids that differ from a main one only in case, surrounding blanks or leading zeros.
 
+    The main spelling has the most lines; of several with as many, it is the first in code point order.
     Ids compare exactly everywhere, so such a spelling starts a series of its own and takes demand
     from the real one. Lines are counted per id first; spellings are never paired with each other.
     """

@@ -6,8 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import residual
-from shelfcast.functions.sql_text import extend, named
+from shelfcast.functions.sql_text import array, double, extend, named
+from shelfcast.functions.weeks import add_weeks, weeks_between
+from shelfcast.operators.features import IN_SERIES, ROW_NO, SO_FAR, WHOLE_SERIES
+from shelfcast.operators.naive import BASELINE_RULE, BOUNDS, with_error_span
 from shelfcast.operators.patterns import SPAN_WEEKS
+from shelfcast.operators.splits import DEFAULT_RULES, TEST, label_rows
+
+SAFETY_FACTORS = (1, 2)
+# Demand has to exceed a reorder point by more than this to count as running out.
+STOCKOUT_TOLERANCE = 1e-6
+
+
+def _reorder_point(safety_factor: int | str) -> str:
+    return f"avg_weekly_demand * lead_time_weeks + {safety_factor} * error_std"
+
+
+_LEVELS = {f"reorder_point_{factor}sd": _reorder_point(factor) for factor in SAFETY_FACTORS}
 
 
 def lead_times_as_of(lead_times: DataFrame, day: Column) -> DataFrame:
@@ -25,5 +40,74 @@ def reorder_levels(weekly: DataFrame, scored: DataFrame, lead_times: DataFrame)
     demand = weekly.groupBy("sku_id").agg(*named(avg_weekly_demand=f"sum(units_week) / {SPAN_WEEKS}"))
     errors = scored.groupBy("sku_id").agg(*named(error_std=f"stddev_samp({residual()})"))
     waits = lead_times_as_of(lead_times, weekly.selectExpr("max(week_start)").scalar())
-    levels = {f"reorder_point_{n}sd": f"avg_weekly_demand * lead_time_weeks + {n} * error_std" for n in (1, 2)}
-    return extend(demand.join(errors, "sku_id").join(waits, "sku_id", "left"), **levels)
+    return extend(demand.join(errors, "sku_id").join(waits, "sku_id", "left"), **_LEVELS)
+
+
+def buying_plan(weekly: DataFrame, lead_times: DataFrame) -> DataFrame:
+    """For every SKU next week's naive forecast, its 80 percent interval and the ``reorder_levels``.
+
+    ``status`` says why values are missing: a ``short_history`` has only the forecast, and ``no_lead_time``
+    has no reorder points. Otherwise it is ``planned``. The series are shuffled once.
+    """
+    has_history = f"bool_or(split = '{TEST}')"
+    figures = named(
+        forecast_week=add_weeks("max(week_start)", 1),
+        prediction=f"max_by({BASELINE_RULE}, week_start)",
+        span="first(span)",
+        avg_weekly_demand=f"IF({has_history}, sum(units_week) / {SPAN_WEEKS}, NULL)",
+        error_std=f"stddev_samp({residual(BASELINE_RULE)}) FILTER (WHERE split = '{TEST}')",
+    )
+    per_sku = with_error_span(label_rows(weekly)).groupBy("sku_id").agg(*figures)
+    waits = lead_times_as_of(lead_times, weekly.selectExpr("max(week_start)").scalar())
+    planned = extend(per_sku.join(waits, "sku_id", "left"), lead_time_weeks="nvl2(error_std, lead_time_weeks, NULL)")
+    status = "nvl2(error_std, nvl2(lead_time_weeks, 'planned', 'no_lead_time'), 'short_history')"
+    return planned.select(
+        *("sku_id", *named(status=status), "forecast_week", "prediction", *named(**BOUNDS)),
+        *("avg_weekly_demand", "error_std", "lead_time_weeks", *named(**_LEVELS)),
+    )
+
+
+def _with_lead_time_in_force(weekly: DataFrame, lead_times: DataFrame) -> DataFrame:
+    """An as-of join: agreements are sorted in among the SKU's weeks, and each week takes the last one before it."""
+    agreed = lead_times.where("lead_time_days > 0 AND valid_from IS NOT NULL").groupBy("sku_id", "valid_from")
+    changes = agreed.agg(*named(days="max(lead_time_days)")).withColumnRenamed("valid_from", "week_start")
+    both = weekly.select("sku_id", "week_start", "units_week").unionByName(changes, allowMissingColumns=True)
+    in_force = "last(days) IGNORE NULLS OVER (PARTITION BY sku_id ORDER BY week_start)"
+    return extend(both, days=in_force).where("units_week IS NOT NULL")
+
+
+def backtest_reorder_points(weekly: DataFrame, lead_times: DataFrame) -> DataFrame:
+    """Per SKU and safety factor, how often demand over the lead time beat the reorder point known at the time.
+
+    Each week with enough errors behind it is a check, if its lead time, from the next Monday, ends within the
+    SKU's history. A day's demand is a seventh of its week's. Only the weeks that a lead time covers are made.
+    """
+    n_errors = DEFAULT_RULES.test_weeks
+    weeks_before = weeks_between(f"min(week_start) {SO_FAR}", "week_start")
+    known = extend(
+        _with_lead_time_in_force(weekly, lead_times),
+        error=f"units_week - lag(units_week, 2) {IN_SERIES}",
+        avg_weekly_demand=f"sum(units_week) {SO_FAR} / ({weeks_before} + 1)",
+        is_checked=f"{ROW_NO} >= {n_errors + 2} AND days <= datediff(max(week_start) {WHOLE_SERIES}, week_start)",
+    )
+    recent = f"OVER (PARTITION BY sku_id ORDER BY week_start ROWS {n_errors - 1} PRECEDING)"
+    covered = extend(
+        extend(known, error_std=f"stddev_samp(error) {recent}"),
+        weeks_on="explode(sequence(0, IF(is_checked, int(ceil(days / 7)), 0)))",
+    )
+    # Each covered week meets the SKU's own row of that week, the one that is 0 weeks on.
+    covered_week = add_weeks("week_start", "weeks_on")
+    own_units = f"max(IF(weeks_on = 0, units_week, NULL)) OVER (PARTITION BY sku_id, {covered_week})"
+    checks = (
+        extend(covered, units=f"nvl({own_units}, 0) * least(days - 7 * (weeks_on - 1), 7) / 7")
+        .where("weeks_on > 0")
+        .groupBy("sku_id", "week_start", "avg_weekly_demand", "error_std", *named(lead_time_weeks="days / 7"))
+        .agg(*named(demand="sum(units)"))
+    )
+    per_factor = extend(checks, safety_factor=f"explode({array(SAFETY_FACTORS)})")
+    points = extend(per_factor, point=_reorder_point("safety_factor"))
+    ran_out = f"demand - point > {double(STOCKOUT_TOLERANCE)}"
+    return points.groupBy("sku_id", "safety_factor").agg(
+        *named(n_checks="count(*)", mean_reorder_point="avg(point)", mean_demand="avg(demand)"),
+        *named(n_stockouts=f"count_if({ran_out})", units_short=f"sum(IF({ran_out}, demand - point, 0))"),
+    )

@@ -16,6 +16,8 @@ from shelfcast.schemas import HISTORY_FEATURES, TARGET
 BASELINE_RULE = "lag_1"
 NAIVE_RULES = ("units_week", *HISTORY_FEATURES)
 
+BOUNDS = {"lower_bound": comparable("prediction + span[0]"), "upper_bound": comparable("prediction + span[1]")}
+
 
 def with_errors(predicted: DataFrame) -> DataFrame:
     """Turn rows with a target and a ``prediction`` into the scored rows that every error report takes."""
@@ -64,10 +66,14 @@ def backtest(folded: DataFrame, rule: str = BASELINE_RULE) -> DataFrame:
     )
 
 
+def with_error_span(dataset: DataFrame, lower: float = 0.1, upper: float = 0.9) -> DataFrame:
+    """Add ``span``: two quantiles of the baseline's errors on the SKU's train rows, as ``BOUNDS`` needs it."""
+    errors = f"IF(split = '{TRAIN}', {residual(BASELINE_RULE)}, NULL)"
+    return extend(dataset, span=f"percentile({errors}, array({lower}, {upper})) {WHOLE_SERIES}")
+
+
 def naive_intervals(dataset: DataFrame, lower: float = 0.1, upper: float = 0.9) -> DataFrame:
     """Bound each test forecast by two quantiles of the errors that its SKU had on its train rows."""
-    span = f"percentile(IF(split = '{TRAIN}', {residual()}, NULL), array({lower}, {upper})) {WHOLE_SERIES}"
-    bounds = named(lower_bound=comparable("prediction + span[0]"), upper_bound=comparable("prediction + span[1]"))
-    test = rows_of(extend(score_naive(dataset), actual=TARGET, span=span), TEST)
-    bounded = test.select("sku_id", "week_start", "actual", "prediction", *bounds)
+    test = rows_of(extend(score_naive(with_error_span(dataset, lower, upper)), actual=TARGET), TEST)
+    bounded = test.select("sku_id", "week_start", "actual", "prediction", *named(**BOUNDS))
     return extend(bounded, covered="actual BETWEEN lower_bound AND upper_bound")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfcast.functions.sql_text import named
+from shelfcast.functions.sql_text import extend, named
 from shelfcast.functions.weeks import week_of
 from shelfcast.schemas import AMOUNT_TOTAL, WEEK_KEY, WEEKLY
 
@@ -58,3 +58,16 @@ def weekly_totals(lines: DataFrame) -> DataFrame:
 def weekly_demand(lines: DataFrame) -> DataFrame:
     """Total units, unweighted mean price and discount, and any promotion, for each week with a line."""
     return weekly_totals(lines).select(*WEEKLY.columns)
+
+
+def join_histories(archived: DataFrame, recent: DataFrame) -> DataFrame:
+    """One series per SKU, each row with its ``origin`` and the SKU's ``units_year_ago``, 52 weeks before.
+
+    Where both have a week the archived row stays, since the lines still held may be only part of that week.
+    """
+    sides = {"archive": archived, "lines": recent}
+    old, new = (rows.selectExpr(*WEEKLY.columns, f"'{origin}' AS origin") for origin, rows in sides.items())
+    by_day = "PARTITION BY sku_id ORDER BY unix_date(week_start)"
+    marked = extend(old.union(new), is_second=f"week_start <=> lag(week_start) OVER ({by_day}, origin)")
+    year_ago = f"max(units_week) OVER ({by_day} RANGE BETWEEN 364 PRECEDING AND 364 PRECEDING)"
+    return extend(marked.where("NOT is_second").drop("is_second"), units_year_ago=year_ago)

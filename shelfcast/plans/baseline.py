@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.chains import refresh_and_evaluate
+from shelfcast.jobs.planning import publish_inventory_plan
 from shelfcast.jobs.reports import evaluate_baseline, write_error_report
 from shelfcast.operators import errors, naive, sketches, splits
-from shelfcast.operators.inventory import reorder_levels
+from shelfcast.operators.inventory import backtest_reorder_points, reorder_levels
 from shelfcast.operators.patterns import demand_patterns
 from shelfcast.operators.splits import LONG_HISTORY_RULES, TEST
 from shelfcast.plans import inputs
 from shelfcast.plans.datasets import saved_datasets
-from shelfcast.schemas import EXPORTS, LEAD_TIMES, TARGET, WEEKLY
+from shelfcast.schemas import EXPORTS, LEAD_TIMES, LINE_ITEMS, TARGET, WEEKLY
 from shelfcast.session import materialize, scratch_folder
 
 
@@ -143,3 +144,14 @@ def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock level at which to reorder each tested SKU."""
     lead_times = inputs.read_table(spark, data_dir, LEAD_TIMES)
     return reorder_levels(inputs.weekly(spark, data_dir), _scored(spark, data_dir), lead_times)
+
+
+def inventory_plan_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buyer's plan as published from the line items: each SKU's forecast, interval and reorder points."""
+    warehouse = inputs.scratch_warehouse(spark, data_dir, LINE_ITEMS)
+    return publish_inventory_plan(warehouse, inputs.read_table(spark, data_dir, LEAD_TIMES))
+
+
+def reorder_point_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each SKU would have run out with one and with two deviations of safety stock."""
+    return backtest_reorder_points(inputs.weekly(spark, data_dir), inputs.read_table(spark, data_dir, LEAD_TIMES))

@@ -174,6 +174,50 @@ SELECT *, avg_weekly_demand * lead_time_weeks + error_std AS reorder_point_1sd,
     avg_weekly_demand * lead_time_weeks + 2 * error_std AS reorder_point_2sd
 FROM demand JOIN deviations USING (sku_id) LEFT JOIN waits USING (sku_id)"""
 
+INVENTORY_PLAN_REFRESH = f"""
+WITH sku_weekly AS MATERIALIZED (SELECT {WEEKLY_COLUMNS} FROM line_items GROUP BY 1, 2
+), levels AS ({REORDER_POINTS}), {dataset_steps()},
+spans AS (
+    SELECT sku_id, quantile_cont(target_next_week - lag_1, [0.1, 0.9]) AS span
+    FROM dataset WHERE split = 'train' GROUP BY sku_id
+), forecasts AS (
+    SELECT sku_id, max(week_start) + 7 AS forecast_week, list(units_week ORDER BY week_start DESC)[2] AS prediction
+    FROM sku_weekly GROUP BY sku_id
+)
+SELECT sku_id, CASE WHEN span IS NULL THEN 'short_history' WHEN lead_time_weeks IS NULL THEN 'no_lead_time'
+        ELSE 'planned' END AS status,
+    forecast_week, prediction, round(prediction + span[1], 6) AS lower_bound,
+    round(prediction + span[2], 6) AS upper_bound, levels.* EXCLUDE (sku_id)
+FROM forecasts LEFT JOIN spans USING (sku_id) LEFT JOIN levels USING (sku_id)"""
+
+REORDER_POINT_BACKTEST = """
+WITH misses AS (
+    SELECT *, units_week - lag(units_week, 2) OVER (PARTITION BY sku_id ORDER BY week_start) AS miss FROM sku_weekly
+), known AS (
+    SELECT sku_id, week_start, max(week_start) OVER (PARTITION BY sku_id) + 6 AS last_day,
+        sum(units_week) OVER so_far / ((week_start - min(week_start) OVER so_far) / 7 + 1) AS rate,
+        stddev_samp(miss) OVER (so_far ROWS 5 PRECEDING) AS deviation
+    FROM misses WINDOW so_far AS (PARTITION BY sku_id ORDER BY week_start) QUALIFY row_number() OVER so_far > 7
+), agreed AS (
+    SELECT known.*, lead_time_days FROM known JOIN lead_times USING (sku_id)
+    WHERE lead_time_days > 0 AND valid_from <= week_start
+    QUALIFY row_number() OVER (PARTITION BY sku_id, week_start ORDER BY valid_from DESC, lead_time_days DESC) = 1
+), waiting AS (
+    SELECT *, week_start + 7 + unnest(range(lead_time_days))::INTEGER AS day FROM agreed
+    WHERE week_start + 6 + lead_time_days <= last_day
+), checks AS (
+    SELECT waiting.sku_id, waiting.week_start, safety_factor,
+        rate * lead_time_days / 7 + safety_factor * deviation AS point, sum(coalesce(units_week, 0) / 7) AS demand
+    FROM waiting
+    LEFT JOIN sku_weekly sold ON sold.sku_id = waiting.sku_id AND sold.week_start = date_trunc('week', day),
+    (VALUES (1), (2)) factors(safety_factor)
+    GROUP BY ALL
+)
+SELECT sku_id, safety_factor, count(*) AS n_checks, avg(point) AS mean_reorder_point, avg(demand) AS mean_demand,
+    count(*) FILTER (demand - point > 0.000001) AS n_stockouts,
+    coalesce(sum(demand - point) FILTER (demand - point > 0.000001), 0) AS units_short
+FROM checks GROUP BY ALL"""
+
 # The values whose percentiles the sketch estimates.
 TRAINABLE_ROW_ERRORS = f"""WITH {dataset_steps()}
 SELECT promo_flag_week, abs(target_next_week - lag_1) AS abs_error FROM trainable"""

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.jobs.chains import weekly_run
+from shelfcast.jobs.chains import extend_history, weekly_run
 from shelfcast.jobs.loading import load_exports
 from shelfcast.jobs.weekly import rebuild_weekly, update_weekly
 from shelfcast.operators import audits, external, patterns, sketches
+from shelfcast.operators.splits import LONG_HISTORY_RULES
 from shelfcast.operators.weekly import weekly_demand
 from shelfcast.plans import inputs
 from shelfcast.schemas import COMPETITOR_PRICES, EXPORTS, HOLIDAYS, LINE_ITEMS, WEATHER, WEEK_KEY
@@ -34,6 +35,13 @@ def weekly_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_run(inputs.scratch_warehouse(spark, data_dir, LINE_ITEMS), inputs.table_path(data_dir, EXPORTS))
 
 
+def weekly_history_extension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived weeks and those of the stored and new invoices as one history, with each row's dataset."""
+    warehouse, path = inputs.scratch_warehouse(spark, data_dir, LINE_ITEMS), inputs.table_path(data_dir, EXPORTS)
+    history = extend_history(warehouse, path, inputs.weekly(spark, data_dir), LONG_HISTORY_RULES)
+    return history.join(warehouse.datasets.read().select(*WEEK_KEY, "split"), list(WEEK_KEY), "left")
+
+
 def late_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late lines get loaded, and so how far back weekly demand is still revised."""
     return audits.lateness_profile(inputs.line_items(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of ``plans.demand`` in DuckDB SQL over views named after the input tables."""
 
-from shelfcast.plans.datasets_sql import featured
+from shelfcast.plans.datasets_sql import dataset_steps, featured
 from shelfcast.plans.invoices_sql import LOAD_STEPS, WEEKLY_COLUMNS
 
 WEEKLY_TABLE_REBUILD = f"SELECT {WEEKLY_COLUMNS} FROM line_items GROUP BY 1, 2"
@@ -16,6 +16,18 @@ SELECT sku_id, week_start, units_week, count(*) OVER (PARTITION BY sku_id) AS hi
     lag_1, lag_2, lag_4, roll_mean_4, roll_mean_8, week_start + 7 AS forecast_week, lag_1 AS prediction
 FROM ({featured("weeks")}) QUALIFY target_next_week IS NULL"""
 
+WEEKLY_HISTORY_EXTENSION = f"""WITH {LOAD_STEPS},
+history AS MATERIALIZED (
+    SELECT *, 'archive' AS origin FROM sku_weekly
+    UNION ALL SELECT *, 'lines' FROM (SELECT {WEEKLY_COLUMNS} FROM lines_after_load GROUP BY 1, 2)
+    ANTI JOIN sku_weekly USING (week_start, sku_id)
+), {dataset_steps("history", min_weeks=20)}
+SELECT history.*, units_year_ago, split FROM history
+LEFT JOIN (
+    SELECT week_start + 364 AS week_start, sku_id, units_week AS units_year_ago FROM history
+) USING (week_start, sku_id)
+LEFT JOIN dataset USING (week_start, sku_id)"""
+
 LATE_LINE_PROFILE = """
 WITH dated AS (
     SELECT *, date_trunc('week', invoice_date)::DATE AS monday FROM line_items

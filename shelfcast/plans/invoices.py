@@ -6,16 +6,31 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.parsing import DATE_FORMATS
 from shelfcast.jobs.chains import full_refresh
+from shelfcast.jobs.corrections import reload_corrected_files, repair_table, replay_quarantine
 from shelfcast.jobs.loading import load_exports, quarantine_lines, recover_staged_lines, stage_delivery
+from shelfcast.jobs.weekly import rebuild_weekly
 from shelfcast.operators import audits
 from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.constraints import constraint_violations
 from shelfcast.operators.exports import ITEM_LAYOUT, item_lines, unpack_exports, validate_exports
 from shelfcast.operators.loading import prepare_delivery, rehearse_load
 from shelfcast.plans import inputs
-from shelfcast.schemas import EXPORTS, FILE_ORDER, LINE_ITEMS, LINE_VALUES, STAGING, WEEKLY
-from shelfcast.session import spooled
+from shelfcast.schemas import (
+    EXPORTS,
+    FILE_ORDER,
+    LINE_ITEMS,
+    LINE_VALUES,
+    STAGING,
+    UNCHECKED_LINE_ITEMS,
+    UNCHECKED_WEEKLY,
+    WEEK_KEY,
+    WEEKLY,
+)
+from shelfcast.session import run_concurrently, spooled
+
+LENIENT_DATE_FORMATS = (*DATE_FORMATS, "m/d/yy", "d/m/yyyy")
 
 
 def invoice_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +50,15 @@ def invoice_line_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusable item lines with their reasons, set aside in a table for correction."""
-    return quarantine_lines(inputs.scratch_warehouse(spark, data_dir), inputs.table_path(data_dir, EXPORTS))
+    dropped = quarantine_lines(inputs.scratch_warehouse(spark, data_dir), inputs.table_path(data_dir, EXPORTS))
+    return dropped.select(*FILE_ORDER, "reason", "inv_num", "invoice_date_raw", "sku_id_raw", "qty_raw")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each quarantined line once two-digit years and day-first dates are accepted too."""
+    warehouse, path = inputs.scratch_warehouse(spark, data_dir), inputs.table_path(data_dir, EXPORTS)
+    run_concurrently(spark, lambda: full_refresh(warehouse, path), lambda: quarantine_lines(warehouse, path))
+    return replay_quarantine(warehouse, LENIENT_DATE_FORMATS).drop("description")
 
 
 def invoice_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +76,15 @@ def changed_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.redelivery_differences(inputs.exports(spark, data_dir), inputs.line_items(spark, data_dir))
 
 
+def corrected_file_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly demand before and after the corrected files have replaced their stored lines."""
+    warehouse = inputs.scratch_warehouse(spark, data_dir, LINE_ITEMS)
+    rebuild_weekly(warehouse)
+    before = warehouse.weekly.read().selectExpr(*WEEK_KEY, "units_week AS old_units_week")
+    reload_corrected_files(warehouse, inputs.table_path(data_dir, EXPORTS))
+    return before.join(warehouse.weekly.read(), list(WEEK_KEY), "full")
+
+
 def invoice_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line-item table after loading the exports on top of what is stored."""
     warehouse = inputs.scratch_warehouse(spark, data_dir, STAGING, LINE_ITEMS)
@@ -104,6 +136,17 @@ def stored_table_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, checks)
 
 
+def stored_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a repair does with each row of line items and weekly demand that were written without checks."""
+    warehouse = inputs.scratch_warehouse(spark, data_dir)
+    lines, weeks = run_concurrently(
+        spark,
+        lambda: repair_table(inputs.read_table(spark, data_dir, UNCHECKED_LINE_ITEMS), warehouse.line_items),
+        lambda: repair_table(inputs.read_table(spark, data_dir, UNCHECKED_WEEKLY), warehouse.weekly),
+    )
+    return lines.union(weeks)
+
+
 def sku_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The SKU ids that look like misspellings of another, and the demand that they split off."""
+    """The SKU ids that look like misspellings of one with more lines, or as many and first in code point order."""
     return audits.sku_spellings(inputs.line_items(spark, data_dir))

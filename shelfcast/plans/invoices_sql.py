@@ -20,14 +20,18 @@ def _amount(text: str) -> str:
         THEN TRY_CAST({digits} AS DECIMAL(18, 4)) END"""
 
 
-def _date(text: str) -> str:
+def _date(text: str, lenient: bool) -> str:
     day = _stripped(text)
+    day_first = f"try_strptime({day}, '%d/%m/%Y')" if lenient else "NULL"
     return rf"""CASE
-        WHEN regexp_full_match({day}, '\d\d?/\d\d?/\d\d\d\d') THEN try_strptime({day}, '%m/%d/%Y')::DATE
+        WHEN regexp_full_match({day}, '\d\d?/\d\d?/\d\d\d\d')
+            THEN coalesce(try_strptime({day}, '%m/%d/%Y'), {day_first})::DATE
+        WHEN regexp_full_match({day}, '\d\d?/\d\d?/\d\d') AND {lenient}
+            THEN try_strptime({day}[:-3] || '20' || {day}[-2:], '%m/%d/%Y')::DATE
         WHEN regexp_full_match({day}, '\d\d\d\d-\d\d-\d\d') THEN try_strptime({day}, '%Y-%m-%d')::DATE END"""
 
 
-def _typed(rows: str) -> str:
+def _typed(rows: str, lenient: bool = False) -> str:
     return f"""
     SELECT *, (discount_pct > 30)::INTEGER AS promo_flag,
         invoice_num IS NOT NULL AND sku_id IS NOT NULL AND invoice_date IS NOT NULL AND units IS NOT NULL AS usable
@@ -37,7 +41,7 @@ def _typed(rows: str) -> str:
             ELSE 0 END::INTEGER AS discount_pct
         FROM (
             SELECT *, inv_num AS invoice_num, sku_id_raw AS sku_id, description_raw AS description,
-                {_date("invoice_date_raw")} AS invoice_date, {_amount("qty_raw")} AS units,
+                {_date("invoice_date_raw", lenient)} AS invoice_date, {_amount("qty_raw")} AS units,
                 {_amount("reg_unit_raw")} AS reg_unit_price, {_amount("net_unit_raw")} AS net_unit_price
             FROM {rows}))"""
 
@@ -255,6 +259,47 @@ WEEKLY_COLUMNS = """date_trunc('week', invoice_date)::DATE AS week_start, sku_id
 
 INVOICE_FULL_REFRESH = f"WITH {EXPORT_STEPS} SELECT {WEEKLY_COLUMNS} FROM first_lines GROUP BY 1, 2"
 
+_REPLAYED_VALUES = LINE_VALUES.replace("description,", "")
+
+QUARANTINE_REPLAY = f"""WITH {EXPORT_STEPS},
+held AS (SELECT * FROM extracted ANTI JOIN cleaned USING (source_file, line_no)
+), retyped AS ({_typed("held", lenient=True)}
+), appended AS (
+    SELECT source_file, line_no, 'recovered' AS outcome FROM retyped ANTI JOIN cleaned USING (invoice_num, sku_id)
+    WHERE usable QUALIFY row_number() OVER (PARTITION BY invoice_num, sku_id ORDER BY source_file, line_no) = 1
+)
+SELECT source_file, line_no, coalesce(outcome, 'duplicate') AS outcome, {_REPLAYED_VALUES}
+FROM retyped LEFT JOIN appended USING (source_file, line_no) WHERE usable
+UNION ALL BY NAME SELECT source_file, line_no, 'unusable' AS outcome FROM retyped WHERE NOT usable"""
+
+CORRECTED_FILE_RELOAD = f"""WITH corrected AS MATERIALIZED ({CHANGED_REDELIVERIES}), {EXPORT_STEPS},
+staying AS (SELECT * FROM line_items ANTI JOIN corrected USING (source_file)
+), revised AS (
+    SELECT {LINE_VALUES} FROM staying
+    UNION ALL SELECT {LINE_VALUES}
+    FROM cleaned SEMI JOIN corrected USING (source_file) ANTI JOIN staying USING (invoice_num, sku_id)
+    QUALIFY row_number() OVER (PARTITION BY invoice_num, sku_id ORDER BY source_file, line_no) = 1
+), old_weeks AS (SELECT {WEEKLY_COLUMNS} FROM line_items GROUP BY 1, 2)
+SELECT * FROM (SELECT week_start, sku_id, units_week AS old_units_week FROM old_weeks)
+FULL JOIN (SELECT {WEEKLY_COLUMNS} FROM revised GROUP BY 1, 2) USING (week_start, sku_id)"""
+
+
+def _repair_outcomes(table: str, key: str, others: str) -> str:
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in f"{key}, {others}".split(", "))
+    return f"""
+SELECT '{table}' AS table_name, row_no,
+    CASE WHEN kept_row_no IS NULL THEN 'missing_value' WHEN kept_row_no = row_no THEN 'kept'
+        ELSE 'repeated_key' END AS outcome, kept_row_no
+FROM (
+    SELECT row_no, if({is_complete}, min(row_no) OVER (PARTITION BY {key}, {is_complete}), NULL) AS kept_row_no
+    FROM unchecked_{table})"""
+
+
+# All but the new ids, which may have gaps.
+REPAIR_OUTCOMES = f"""
+{_repair_outcomes("line_items", "invoice_num, sku_id", "source_file, invoice_date, units, discount_pct, promo_flag")}
+UNION ALL {_repair_outcomes("sku_weekly", "week_start, sku_id", "units_week, promo_flag_week")}"""
+
 # Ids may have gaps and load times vary, so these give the other columns of the new rows, in id order.
 LINES_APPENDED_BY_LOAD = f"""WITH {LOAD_STEPS}
 SELECT source_file, {LINE_VALUES} FROM appended ORDER BY source_file, line_no"""

@@ -29,6 +29,8 @@ def write(folder: Path, with_rows: bool = True) -> str:
         (schemas.STAGING, _staging),
         (schemas.LINE_ITEMS, _line_items),
         (schemas.WEEKLY, _weekly),
+        (schemas.UNCHECKED_LINE_ITEMS, lambda random: _unchecked(random, _line_items(random))),
+        (schemas.UNCHECKED_WEEKLY, lambda random: _unchecked(random, _weekly(random))),
         (schemas.COMPETITOR_PRICES, _competitor_prices),
         (schemas.LEAD_TIMES, _lead_times),
         (schemas.HOLIDAYS, _holidays),
@@ -140,6 +142,13 @@ def _weekly(random: Random):
                 yield week(number), sku, float(units), price, discount, int((discount or 0) > 30)
 
 
+def _unchecked(random: Random, sound_rows):
+    rows = list(sound_rows)
+    for row_no in random.sample(range(-50, 10**12), 900):
+        row = random.choice([rows[0], *random.sample(rows, 2)])
+        yield row_no, *(None if random.random() < 0.04 else value for value in row)
+
+
 def _competitor_prices(random: Random):
     for observation_id in range(600):
         price = random.choice([None, Decimal(0), *(Decimal(cents) / 100 for cents in range(195, 205))])

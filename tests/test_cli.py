@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 import pytest
 
 from shelfcast.cli import main
 from shelfcast.sources.table import Table
 from tests.building import export, item, tuples, week, write_files
 
+EXACT_FIT = ("--learning-rate", "1", "--min-leaf-rows", "2")
+
 
 def invoices(weeks: range) -> dict[str, str]:
     return {
@@ -39,8 +42,9 @@ def test_each_stage_runs_alone_from_what_the_last_one_saved(spark, run, warehous
     assert (spark.read.parquet(train_folder).count(), spark.read.parquet(test_folder).count()) == (38, 8)
     assert "|0         |NULL  |8     |0.0|0.0 |" in run("baseline")
 
-    report = json.loads(run("train", "--max-rounds", "2", "--min-leaf-rows", "2", "--untouched-test"))
-    assert report["model"] == report["baseline"] == {"n_rows": 8, "mae": 0, "rmse": 0}
+    report = json.loads(run("train", "--max-rounds", "2", *EXACT_FIT, "--untouched-test"))
+    assert report["model"] == report["baseline"]
+    assert report["model"].items() >= {"n_rows": 8, "mae": 0, "rmse": 0}.items()
     run("forecast")
     assert tuples(warehouse.model_forecast.read(), "forecast_week", "prediction") == [(week(32), 3), (week(32), 9)]
     run("report", "--of-model")
@@ -62,3 +66,45 @@ def test_existing_tables_can_be_taken_over(run, warehouse, small_dir):
     run("weekly")
     units = warehouse.line_items.read().selectExpr("double(sum(units))").first()
     assert warehouse.weekly.read().selectExpr("sum(units_week)").first() == pytest.approx(units)
+
+
+def test_every_sku_and_every_rejected_file_can_be_listed(run, tmp_path):
+    lines = (item(str(number), f"S{sku}", str(week(number))) for number in range(23) for sku in range(25))
+    broken = {f"bad{number}.csv": "" for number in range(60)}
+    inbox = write_files(tmp_path / "inbox", {"all.csv": export(*lines), **broken})
+    run("run-all", inbox)
+    assert len(run("show", "sku_errors").splitlines()) == 1 + 25
+    assert run("rejected").count(",empty") == 60
+    run("load", write_files(tmp_path / "inbox", {"bad0.csv": export(item("mended"))}))
+    assert run("rejected").count(",empty") == 59
+
+
+def test_datasets_can_go_through_another_tool(run, tmp_path):
+    run("refresh", write_files(tmp_path / "inbox", invoices(range(30))))
+    run("dataset", "--export", str(tmp_path / "ours"))
+    theirs = tmp_path / "theirs"
+    theirs.mkdir()
+    with pytest.raises(FileNotFoundError):
+        run("baseline", "--datasets", str(theirs))
+    for split, kind in {"train": "datetime64[ns]", "test": "datetime64[us, UTC]"}.items():
+        rows = pd.read_parquet(tmp_path / "ours" / f"{split}.parquet").astype({"week_start": kind, "month": "int64"})
+        rows.iloc[:, ::-1].to_parquet(theirs / f"{split}.parquet")
+
+    assert run("baseline", "--datasets", str(theirs)) == run("baseline")
+    assert run("train", "--max-rounds", "1", "--datasets", str(theirs)) == run("train", "--max-rounds", "1")
+    rows.drop(columns="lag_2").to_parquet(theirs / "test.parquet")
+    with pytest.raises(ValueError, match="lag_2"):
+        run("baseline", "--datasets", str(theirs))
+
+
+def test_corrections_and_planning_commands(run, warehouse, tmp_path, odd_dir):
+    inbox = write_files(tmp_path / "inbox", {**invoices(range(30)), "short.csv": export(item("x", day="6/14/23"))})
+    run("load", inbox)
+    run("quarantine", inbox)
+    assert "|recovered|1 " in run("replay", "--date-formats", "m/d/yy")
+    write_files(tmp_path / "inbox", {"000.csv": export(item("0", day=str(week(0))))})
+    assert "000.csv,2,1,0," in run("correct", inbox)
+    assert "no_lead_time" in run("plan", f"{odd_dir}/lead_times.parquet")
+    assert not json.loads(run("tune", "--max-rounds", "1", "--trial", "4,0.5,2,1"))["released"]
+    assert "|archive|" in run("history", inbox, f"{odd_dir}/sku_weekly.parquet")
+    assert "repeated_key" in run("repair", "sku_weekly", f"{odd_dir}/unchecked_sku_weekly.parquet")

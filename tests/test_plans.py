@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from shelfcast.jobs.corrections import removed_rows, repair_table
+from shelfcast.operators.audits import sku_spellings
 from shelfcast.plans import (
     baseline,
     baseline_sql,
@@ -17,7 +19,9 @@ from shelfcast.plans import (
     streams,
     streams_sql,
 )
+from shelfcast.schemas import LINE_ITEMS, UNCHECKED_WEEKLY, WEEKLY
 from shelfcast.session import map_concurrently
+from tests.building import frame, line, tuples
 from tests.comparing import assert_same_rows, run_sql
 
 MODULES = {
@@ -85,3 +89,27 @@ def test_staging_is_replaced_file_by_file(spark, on_all_tables):
         assert new.where("inserted_at IS NULL OR inserted_at < now() - INTERVAL 1 HOUR").isEmpty()
 
     on_all_tables(check)
+
+
+def test_a_repair_judges_every_row_and_numbers_the_kept_lines_in_order(spark, on_all_tables):
+    def check(data_dir: str) -> None:
+        rows = invoices.stored_table_repair(spark, data_dir)
+        assert_as_stated(rows.drop("new_id"), data_dir, invoices_sql.REPAIR_OUTCOMES)
+        assert rows.where("isnotnull(new_id) <> (table_name = 'line_items' AND outcome = 'kept')").isEmpty()
+        ids = [new_id for _, new_id in tuples(rows.dropna(), "row_no", "new_id")]
+        assert ids == sorted(set(ids)) and ids[:1] in ([], [1])
+
+    on_all_tables(check)
+
+
+def test_a_repair_keeps_every_row_in_the_table_or_beside_it(spark, odd_dir, warehouse):
+    unchecked = inputs.read_table(spark, odd_dir, UNCHECKED_WEEKLY)
+    repair_table(unchecked, warehouse.weekly)
+    removed = removed_rows(warehouse.weekly).read().select(*WEEKLY.columns)
+    assert tuples(warehouse.weekly.read().union(removed)) == tuples(unchecked, *WEEKLY.columns)
+
+
+def test_of_equally_common_spellings_the_first_by_code_point_is_the_main_one(spark):
+    skus = ["ab", "AB", "7", "7", "07"]
+    lines = frame(spark, LINE_ITEMS.schema, [line(number, sku) for number, sku in enumerate(skus)])
+    assert tuples(sku_spellings(lines), "sku_id", "main_sku_id") == [("07", "7"), ("ab", "AB")]
