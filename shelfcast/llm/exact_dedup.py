@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.fuse_filter import FuseFilter
-from shelfcast.llm.tables import ids_and_texts, join_side, stored
+from shelfcast.llm.tables import ids_and_texts, join_side, shuffle_partitions, stored, without_repeats
 from shelfcast.llm.words import single_spaced
 from shelfcast.session import scratch_folder
 from shelfcast.sources.filesystem import escape_glob
@@ -26,6 +26,7 @@ KEYS_PER_FILTER = 1_000_000
 
 # A document is its id with a hash of its text as given, which tells apart different texts under one id.
 _DOCUMENT = ["doc_id", "variant"]
+_TEXT = ["digest", "normal_text"]
 _ENTRIES = "digest long, doc_id long, variant long"
 _FILTERS = "bucket long, n_buckets long, seed long, segment_length long, cells binary"
 
@@ -89,7 +90,7 @@ class Snapshot:
         """
         filters = self._read("filters", _FILTERS)
         n_buckets = filters.agg(F.max("n_buckets")).first()[0] or 1
-        n_slices = math.ceil(int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions")) / n_buckets)
+        n_slices = math.ceil(shuffle_partitions(digests) / n_buckets)
         bucket, own_slice = f"pmod(digest, {n_buckets}L) AS bucket", f"int(pmod(xxhash64(digest), {n_slices})) AS slice"
         repeated = filters.selectExpr("*", f"explode(sequence(0, {n_slices - 1})) AS slice")
         grouped = digests.selectExpr("digest", bucket, own_slice).groupBy("bucket", "slice")
@@ -106,6 +107,15 @@ def _sign(batch: DataFrame) -> DataFrame:
     return normal.groupBy(*_DOCUMENT, *digests).agg(F.count("*").alias("n_rows"))
 
 
+def _claim(is_new: bool) -> Column:
+    return F.struct(F.lit(is_new).alias("is_new"), *_DOCUMENT)
+
+
+def _first_holders(documents: DataFrame, is_new: bool) -> DataFrame:
+    """As an aggregate, this cuts each task's copies of a text down to one before the shuffle."""
+    return documents.groupBy(*_TEXT).agg(F.min(_claim(is_new)).alias("owner"))
+
+
 def find_keepers(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFrame:
     """For each document of ``batch``: ``keep_id``, ``is_keeper``, ``text_sha256`` and its ``n_rows``.
 
@@ -116,17 +126,18 @@ def find_keepers(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFr
     digests = stored(signed.groupBy("digest").agg((F.count("*") > 1).alias("repeats")))
     known = [(snapshot.entries_for(digests), snapshot.docs) for snapshot in snapshots]
 
-    in_doubt = reduce(DataFrame.union, (entries.select("digest") for entries, _ in known), digests.where("repeats").select("digest"))
+    repeated = digests.where("repeats").select("digest")
+    in_doubt = reduce(DataFrame.union, (entries.select("digest") for entries, _ in known), repeated)
     suspects = stored(_with_texts(stored(signed.join(join_side(in_doubt), "digest", "left_semi")), batch))
 
-    # Each text's claimants meet in one group, after a map-side minimum has cut every task's copies down to one.
-    claims = [_with_texts(entries, docs).withColumn("is_new", F.lit(False)) for entries, docs in known]
-    columns = ("digest", "normal_text", "is_new", *_DOCUMENT)
-    claims = reduce(DataFrame.union, (rows.select(*columns) for rows in [*claims, suspects.withColumn("is_new", F.lit(True))]))
-    owners = stored(claims.groupBy("digest", "normal_text").agg(F.min(F.struct("is_new", *_DOCUMENT)).alias("owner")))
+    # The batch's own copies are grouped apart, so that each text meets the snapshots once. There a snapshot wins.
+    owners = _first_holders(suspects, is_new=True)
+    if known:
+        earlier = (_first_holders(_with_texts(entries, docs), is_new=False) for entries, docs in known)
+        owners = reduce(DataFrame.union, earlier, owners).groupBy(*_TEXT).agg(F.min("owner").alias("owner"))
 
-    is_owner = F.col("owner") == F.struct(F.lit(True).alias("is_new"), *_DOCUMENT)
-    copies = suspects.join(owners, ["digest", "normal_text"]).where(~is_owner)
+    is_owner = F.col("owner") == _claim(is_new=True)
+    copies = suspects.join(stored(owners), _TEXT).where(~is_owner)
     copies = stored(copies.select(*_DOCUMENT, F.col("owner.doc_id").alias("keep_id")).distinct())
     return signed.join(join_side(copies), _DOCUMENT, "left").withColumns(
         {"is_keeper": F.col("keep_id").isNull(), "keep_id": F.coalesce("keep_id", "doc_id")}
@@ -135,8 +146,8 @@ def find_keepers(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFr
 
 def _keepers_by_batch(docs: DataFrame, n_batches: int) -> DataFrame:
     """Take the corpus in ranges of rising ids, each against the snapshots of those before it."""
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    cuts = sorted({low + (high + 1 - low) * step // n_batches for step in range(n_batches + 1)}) if low is not None else (0, 1)
+    low, high = docs.selectExpr("nvl(min(doc_id), 0)", "nvl(max(doc_id), 0)").first()
+    cuts = sorted({low + (high + 1 - low) * step // n_batches for step in range(n_batches + 1)})
     batches = [docs.where(F.col("doc_id").between(first, beyond - 1)) for first, beyond in pairwise(cuts)]
     results, snapshots = [], []
     for batch in batches:
@@ -157,7 +168,7 @@ def deduplicate(docs: DataFrame, n_batches: int = 2) -> DataFrame:
     groups = keepers.groupBy("keep_id", "text_sha256").agg(F.sum("n_rows").alias("group_size")).where("group_size > 1")
     sized = keepers.join(join_side(stored(groups)), ["keep_id", "text_sha256"], "left")
     judged = sized.selectExpr("*", "explode(sequence(1L, n_rows)) AS copy_no").selectExpr(
-        "doc_id", "keep_id", "coalesce(group_size, 1L) AS group_size", "is_keeper AND copy_no = 1 AS kept", "text_sha256"
+        "doc_id", "keep_id", "nvl(group_size, 1L) AS group_size", "is_keeper AND copy_no = 1 AS kept", "text_sha256"
     )
     nameless = ids_and_texts(docs).where(F.col("doc_id").isNull())
     return judged.union(nameless.select("doc_id", "doc_id", F.lit(1), F.lit(True), F.sha2(single_spaced("text"), 256)))
@@ -167,6 +178,5 @@ def drop_exact_copies(docs: DataFrame, n_batches: int = 2) -> DataFrame:
     """The rows that ``deduplicate`` keeps, with all their columns."""
     keepers = _keepers_by_batch(docs, n_batches)
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _variant())
-    plain = rows.join(join_side(keepers.where("NOT is_keeper OR n_rows > 1").select(*_DOCUMENT)), _DOCUMENT, "left_anti")
-    repeated = rows.join(join_side(keepers.where("is_keeper AND n_rows > 1").select(*_DOCUMENT)), _DOCUMENT, "left_semi")
-    return plain.union(repeated.dropDuplicates(_DOCUMENT)).select("row.*")
+    kept = rows.join(join_side(keepers.where("NOT is_keeper").select(*_DOCUMENT)), _DOCUMENT, "left_anti")
+    return without_repeats(kept, keepers.where("is_keeper AND n_rows > 1").select(*_DOCUMENT)).select("row.*")

@@ -164,7 +164,8 @@ def _classes_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFram
     by_set = chosen.where("n_shingles > 0").groupBy("set_digest")
     classes = by_set.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n_members")).where("n_members > 1")
     classes = join_side(stored(classes.drop("n_members")))
-    members = stored(chosen.join(classes, "set_digest", "left").withColumn("class_id", F.coalesce("class_id", "doc_id")))
+    classed = chosen.join(classes, "set_digest", "left")
+    members = stored(classed.withColumn("class_id", F.coalesce("class_id", "doc_id")))
     leaders = members.where("class_id = doc_id")
     passed_over = stored(named.join(leaders, ["doc_id", "set_digest"], "left_anti").select("doc_id", "variant"))
 
@@ -209,11 +210,12 @@ def _verify(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     ids = candidates.columns
     pairs = stored(candidates.select(F.least(*ids).alias("doc_id"), F.greatest(*ids).alias("other_id")).distinct())
     others = sets.selectExpr("doc_id AS other_id", "size AS other_size", "shingles AS other_shingles")
-    others = others.join(join_side(pairs.select("other_id")), "other_id", "left_semi")
+    others = stored(others.join(join_side(pairs.select("other_id")), "other_id", "left_semi"))
     both = sets.drop("signatures").join(join_side(pairs), "doc_id").join(others, "other_id")
     common = "explode(array(bigint(size(array_intersect(shingles, other_shingles))))) AS common"
     measured = both.selectExpr("doc_id", "other_id", "size + other_size AS total", common)
-    linked = measured.where(f"{similarity.ratio.denominator} * common >= {similarity.ratio.numerator} * (total - common)")
+    numerator, denominator = similarity.ratio.as_integer_ratio()
+    linked = measured.where(f"{denominator} * common >= {numerator} * (total - common)")
     return linked.selectExpr("doc_id", "other_id", "common / (total - common) AS jaccard")
 
 
@@ -233,7 +235,8 @@ def _pairs_across_parts(entries: DataFrame) -> DataFrame:
     outside = entries.where("part != largest").selectExpr(
         "signature", "entry AS other", "part AS other_part", "explode(sequence(0L, n_slices - 1)) AS slice"
     )
-    pairs = entries.selectExpr("*", "pmod(xxhash64(entry.doc_id), n_slices) AS slice").join(outside, ["signature", "slice"])
+    sliced = entries.selectExpr("*", "pmod(xxhash64(entry.doc_id), n_slices) AS slice")
+    pairs = sliced.join(outside, ["signature", "slice"])
     once = F.expr("part = largest OR part < other_part")
     return pairs.where(once & _sizes_fit("entry", "other")).selectExpr("entry.doc_id", "other.doc_id AS other_id")
 

@@ -116,7 +116,9 @@ def _text_posteriors(texts: pa.Array, model: LanguageModel) -> pa.Array:
 
 def visible_text(markup: Column) -> Column:
     """A page without tags, comments, scripts, styles, menus and footers."""
-    return F.regexp_replace(F.regexp_replace(F.regexp_replace(markup, _NOT_PROSE, " "), _FURNITURE, " "), "<[^<>]*>", " ")
+    for pattern in (_NOT_PROSE, _FURNITURE, "<[^<>]*>"):
+        markup = F.regexp_replace(markup, pattern, " ")
+    return markup
 
 
 def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
@@ -192,8 +194,8 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
         unknown = ("string(NULL) AS text_lang", "string(NULL) AS declared_lang")
         return pages.selectExpr("page_id", f"'{UNDETERMINED}' AS lang", "0D AS confidence", *unknown)
     evidence = stored(_evidence(pages, model))
-    votes, places = F.col("votes"), range(len(model.languages))
-    others = F.array(*(F.greatest(F.col("totals")[at] - F.coalesce(votes[at], F.lit(0.0)), F.lit(0.0)) for at in places))
+    votes = F.col("votes")
+    others = F.coalesce(F.zip_with("totals", votes, lambda total, own: F.greatest(total - own, F.lit(0.0))), "totals")
     odds = [
         F.col("prior")[at] * F.coalesce(votes[at], F.lit(1.0)) * F.col("declaration")[at] * _suffix_likelihood(language)
         for at, language in enumerate(model.languages)
@@ -204,7 +206,8 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
 
     return (
         evidence.join(join_side(stored(_host_votes(evidence, model))), "host")
-        .withColumns({"prior": _smoothed(others, F.col("prior")), "declaration": _declaration_likelihoods(evidence, model)})
+        .withColumn("prior", _smoothed(others, F.col("prior")))
+        .withColumn("declaration", _declaration_likelihoods(evidence, model))
         .withColumn("odds", F.array(*odds))
         .select(
             "page_id",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.sql_text import extend
 from shelfcast.llm.splitting_tree import deal_draws
-from shelfcast.llm.tables import join_side, stored
+from shelfcast.llm.tables import join_side, shuffle_partitions, stored, without_repeats
 from shelfcast.llm.words import SPACE, WORD, word_count
 
 _STRIPE_BITS = 12
@@ -146,7 +146,8 @@ def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = DEFAULT_SE
     sources = join_side(quotas.select(F.col("source").alias("name"), "source_no", "source_size", "target"))
     laid_out = stored(_lay_out(sizes.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")))
 
-    touched = extend(laid_out.where("size > 0"), block=f"explode(sequence(start DIV {size}, (start + size - 1) DIV {size}))")
+    worded = laid_out.where("size > 0")
+    touched = extend(worded, block=f"explode(sequence(start DIV {size}, (start + size - 1) DIV {size}))")
     overlaps = touched.join(stored(_drawn_blocks(quotas, settings)), ["source_no", "block"]).selectExpr(
         *("shard", "position", "doc_id", "row_hash", "source_no", "start", "size", "epoch"),
         f"greatest(start, block * {size}) AS place",
@@ -156,7 +157,7 @@ def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = DEFAULT_SE
     pieces = stored(overlaps.where("n_words > 0"))
 
     taken = pieces.groupBy("source_no", "start", "size").agg(F.sum("n_words").alias("taken"))
-    documents = laid_out.where("size > 0").join(taken, ["source_no", "start", "size"], "left")
+    documents = worded.join(taken, ["source_no", "start", "size"], "left")
     documents = documents.unionByName(laid_out.where("size = 0"), allowMissingColumns=True).fillna({"taken": 0})
     return Mix(
         documents.select("doc_id", "source", "size", "source_size", "target", "taken"),
@@ -170,28 +171,29 @@ def _passages(pieces: DataFrame) -> DataFrame:
     document = "PARTITION BY row_hash, place - first_word, epoch ORDER BY place"
     runs = extend(pieces, start="place - first_word", gap=f"place + n_words - sum(n_words) OVER ({document})")
     first = F.min(F.struct("place", "first_word", "shard", "position")).alias("first")
-    joined = runs.groupBy("doc_id", "row_hash", "size", "start", "epoch", "gap").agg(first, F.sum("n_words").alias("n_words"))
-    return joined.select("doc_id", "row_hash", "size", "first.*", "n_words")
+    by_run = runs.groupBy(F.struct("doc_id", "row_hash").alias("identity"), "size", "start", "epoch", "gap")
+    joined = by_run.agg(first, F.sum("n_words").alias("n_words"))
+    return joined.select("identity", "size", "start", "first.*", "n_words")
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of the mix with the columns of ``docs``, grouped by shard and in shuffled order.
 
     A document comes once for each epoch that takes it. Where an epoch takes only part of it, ``text`` is that
-    part and ``n_chars``, if there is such a column, its length. The texts are shuffled only here.
+    part and ``n_chars``, if there is such a column, its length. Only here are the texts shuffled: to their
+    passages, which grow with the corpus, and then to their shards.
     """
-    rows = docs.select(F.struct("*").alias("row"), _row_hash(mix.settings.seed))
-    passages = join_side(stored(_passages(mix.pieces)))
-    matched = rows.join(passages, "row_hash").where(F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    passages = stored(_passages(mix.pieces))
+    repeated = passages.groupBy("identity").agg((F.min("start") < F.max("start")).alias("repeats")).where("repeats")
+    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", _row_hash(mix.settings.seed)).alias("identity"))
+    matched = without_repeats(rows, stored(repeated.select("identity"))).join(passages.hint("shuffle_hash"), "identity")
 
     words = F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0)
     part = F.array_join(F.slice(words, F.col("first_word").cast("int") + 1, F.col("n_words").cast("int")), "")
     cut = F.col("row").withField("text", part)
     if "n_chars" in docs.columns:
         cut = cut.withField("n_chars", F.length(part).cast(docs.schema["n_chars"].dataType))
-    taken = matched.withColumn("row", F.when(F.col("n_words") == F.col("size"), F.col("row")).otherwise(cut))
-
-    # Identical rows match each other's passages, so each place keeps only the first row that it gets.
-    in_order = Window.partitionBy("shard").orderBy("position", "place")
-    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
-    return taken.select("row", is_first.alias("is_first")).where("is_first").select("row.*")
+    row = F.when(F.col("n_words") == F.col("size"), F.col("row")).otherwise(cut).alias("row")
+    taken = matched.select(row, F.col("shard").cast("int"), "position", "place")
+    in_shards = taken.repartitionById(shuffle_partitions(docs), "shard")
+    return in_shards.sortWithinPartitions("shard", "position", "place").select("row.*")

@@ -99,8 +99,10 @@ def text_statistics(text: Column | str) -> Column:
 
 
 def features_of(statistics: Column) -> dict[str, Column]:
-    ratios = {name: statistics[part] / F.greatest(statistics[whole], F.lit(1)) for name, (part, whole) in _RATIOS.items()}
-    return ratios | {"n_words": statistics["n_words"]}
+    def ratio(part: str, whole: str) -> Column:
+        return statistics[part] / F.greatest(statistics[whole], F.lit(1))
+
+    return {name: ratio(*counts) for name, counts in _RATIOS.items()} | {"n_words": statistics["n_words"]}
 
 
 def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> list[Rule]:

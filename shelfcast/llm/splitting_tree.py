@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tables import stored
+from shelfcast.llm.tables import shuffle_partitions, stored
 
 _LEVELS_PER_JOB = 8
 
@@ -33,15 +33,19 @@ def hypergeometric(population: Column, marked: Column, drawn: Column, key: Colum
     lowest = F.greatest(F.lit(0), drawn + marked - population, F.floor(mean - reach))
     highest = F.least(marked, drawn, F.ceil(mean + reach))
 
-    def state(log_weight: Column, score: Column, outcome: Column) -> Column:
-        return F.struct(log_weight.alias("log_weight"), F.struct(score.alias("score"), outcome.alias("outcome")).alias("best"))
+    def candidate(score: Column, outcome: Column) -> Column:
+        return F.struct(score.alias("score"), outcome.alias("outcome"))
+
+    def state(log_weight: Column, best: Column) -> Column:
+        return F.struct(log_weight.alias("log_weight"), best.alias("best"))
 
     def visit(seen: Column, outcome: Column) -> Column:
-        best = F.greatest(seen.best, state(seen.log_weight, seen.log_weight + _gumbel(key, outcome), outcome).best)
+        best = F.greatest(seen.best, candidate(seen.log_weight + _gumbel(key, outcome), outcome))
         ratio = (marked - outcome) / (outcome + 1) * (drawn - outcome) / (population - marked - drawn + outcome + 1)
-        return F.struct((seen.log_weight + F.log(ratio)).alias("log_weight"), best.alias("best"))
+        return state(seen.log_weight + F.log(ratio), best)
 
-    return F.aggregate(F.sequence(lowest, highest), state(F.lit(0.0), F.lit(-math.inf), lowest), visit).best.outcome
+    nothing_seen = state(F.lit(0.0), candidate(F.lit(-math.inf), lowest))
+    return F.aggregate(F.sequence(lowest, highest), nothing_seen, visit).best.outcome
 
 
 def _sample_of_ranges(population: Column, drawn: Column, key: Column) -> Column:
@@ -80,7 +84,7 @@ def deal_draws(quotas: DataFrame, shard_draws: int, seed: int) -> DataFrame:
     Every shard but the last gets exactly ``shard_draws``. A node is one row with an entry per source.
     """
     ranges = F.sort_array(F.collect_list(F.struct("source_no", F.lit(0).cast("long").alias("first_draw"), "n_draws")))
-    partitions = int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(quotas)
     total = quotas.agg(F.sum("n_draws")).first()[0] or 0
     nodes = quotas.agg(F.lit(0).cast("long").alias("shard"), F.sum("n_draws").alias("n_draws"), ranges.alias("ranges"))
     for level in range(1, (max(total - 1, 0) // shard_draws).bit_length() + 1):

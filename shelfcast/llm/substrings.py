@@ -166,7 +166,7 @@ def duplicate_spans(
     links = stored(_reference_links(docs, width, block_windows, sizing))
     requests = stored(links.union(links.select("doc_id", "block", "doc_id", "block").distinct()))
 
-    wanted = stored(requests.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("source_block").alias("blocks")))
+    wanted = stored(requests.groupBy("source_id").agg(F.collect_set("source_block")).toDF("doc_id", "blocks"))
     holders = docs.join(join_side(wanted), "doc_id").select("doc_id", F.col("text").cast("binary"), "blocks")
     blocks = map_batches(holders, partial(_cut_blocks, **shape), "source_id long, source_block long, words binary")
 

@@ -13,6 +13,10 @@ BROADCAST_SETTING = "shelfcast.llm.broadcastBytes"
 BROADCAST_BYTES = 32 << 20
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into Parquet under ``spark.checkpoint.dir`` that lasts as long as the application.
 
@@ -43,6 +47,14 @@ def join_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= limit else rows
 
 
+def without_repeats(rows: DataFrame, repeated_keys: DataFrame) -> DataFrame:
+    """Keep one row for each of the stored ``repeated_keys``, and all other rows without shuffling them."""
+    if repeated_keys.isEmpty():
+        return rows
+    keys, side = repeated_keys.columns, join_side(repeated_keys)
+    return rows.join(side, keys, "left_anti").unionByName(rows.join(side, keys, "left_semi").dropDuplicates(keys))
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 

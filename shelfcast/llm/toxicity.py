@@ -35,7 +35,6 @@ from shelfcast.llm.batches import batch_function
 from shelfcast.llm.tables import labelled_sample, stored
 
 MAX_EXAMPLES = 20_000
-MAX_CANDIDATE_TERMS = 5_000
 STEM_LENGTHS = (4, 5, 6)
 
 _WORD = r"[\p{L}\p{M}]+"
@@ -136,13 +135,14 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
     return pa.array([{term for word in found for term in _terms(word)} for found in words], pa.list_(pa.string()))
 
 
-def _learn_insults(examples: DataFrame, min_support: int, min_precision: float) -> dict[str, float]:
+def _learn_insults(examples: DataFrame, min_support: int, min_precision: float, max_terms: int) -> dict[str, float]:
     """Cover the toxic examples greedily with terms that clean ones lack.
 
     A term is judged on the toxic texts that no earlier term explains. The ordinary words of a toxic text
     therefore stay out of the lexicon, however many copies of it there are.
     """
-    listed = stored(examples.select("doc_id", "label", batch_function(_distinct_terms, "array<string>", "text").alias("terms")))
+    own_terms = batch_function(_distinct_terms, "array<string>", "text").alias("terms")
+    listed = stored(examples.select("doc_id", "label", own_terms))
     terms = listed.select("doc_id", "label", F.explode("terms").alias("term"))
     in_toxic = terms.where("label").groupBy("term").agg(F.collect_list("doc_id").alias("toxic"))
     in_clean = terms.where("NOT label").groupBy("term").agg(F.count("*").alias("clean"))
@@ -152,7 +152,7 @@ def _learn_insults(examples: DataFrame, min_support: int, min_precision: float)
         .fillna({"clean": 0})
         .where(F.size("toxic") >= min_precision * (F.size("toxic") + F.col("clean")))
         .orderBy(F.col("clean") - F.size("toxic"), "term")
-        .limit(MAX_CANDIDATE_TERMS)
+        .limit(max_terms)
         .collect()
     )
     unexplained = {term: set(toxic) for term, toxic, _ in candidates}
@@ -172,8 +172,8 @@ def _learn_insults(examples: DataFrame, min_support: int, min_precision: float)
 def _fit_weights(examples: DataFrame, model: ToxicityModel, steps: int = 400) -> ToxicityModel:
     """Climb the noisy OR's likelihood by resilient backpropagation, under a normal prior around the seeds."""
     clauses = F.explode_outer(toxicity("text", model)["clauses"]).alias("clause")
-    kinds = examples.select("doc_id", "label", clauses).groupBy("doc_id", "label", "clause.pattern", "clause.word_weight")
-    counted = kinds.count().collect()
+    matches = examples.select("doc_id", "label", clauses)
+    counted = matches.groupBy("doc_id", "label", "clause.pattern", "clause.word_weight").count().collect()
     unmatched = Counter(row.label for row in counted if row.pattern is None)
     leak = (unmatched[True] + 100 * model.leak) / (unmatched.total() + 100)
     matched = sorted(row for row in counted if row.pattern)
@@ -206,11 +206,12 @@ def train_toxicity(
     max_examples: int = MAX_EXAMPLES,
     min_support: int = 3,
     min_precision: float = 0.9,
+    max_terms: int = 5_000,
 ) -> ToxicityModel:
     """Fit the grammar to at most ``max_examples`` documents that ``labels`` gives a ``toxic`` of 0 or 1.
 
-    A word or stem becomes an insult if it explains ``min_support`` toxic texts at ``min_precision``.
-    Without labelled documents the result is the seeded model.
+    A word or stem becomes an insult if it explains ``min_support`` toxic texts at ``min_precision``; the
+    ``max_terms`` most promising are tried. Without labelled documents the result is the seeded model.
     """
     examples = stored(labelled_sample(docs, labels, "toxic", max_examples))
-    return _fit_weights(examples, ToxicityModel(_learn_insults(examples, min_support, min_precision)))
+    return _fit_weights(examples, ToxicityModel(_learn_insults(examples, min_support, min_precision, max_terms)))

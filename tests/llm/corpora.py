@@ -9,6 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.building import frame
+
 ODD_TEXTS = (
     None,
     "",
@@ -49,8 +51,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], more_columns: str = "") -> DataFrame:
     """Rows of id, text and ``more_columns`` over three partitions, beside columns that no operator may trip on."""
-    table = spark.createDataFrame(spark.sparkContext.parallelize(list(rows), 3), f"doc_id long, text string{more_columns}")
-    return with_clashing_columns(table)
+    return with_clashing_columns(frame(spark, f"doc_id long, text string{more_columns}", rows).coalesce(3))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:

@@ -17,7 +17,8 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 def library_encoder(vocabulary: bpe.Vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")

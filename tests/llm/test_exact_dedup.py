@@ -11,7 +11,8 @@ from shelfcast.llm import exact_dedup
 from shelfcast.llm.fuse_filter import FuseFilter
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose
 
-TEXTS = [*ODD_TEXTS, "a b", "a\n\t b", "a\tb", " a b", "a b ", "A b", "a\u00a0b", *(prose(seed, 2, 3) for seed in range(30))]
+TEXTS = [*ODD_TEXTS, "a b", "a\n\t b", "a\tb", " a b", "a b ", "A b", "a\u00a0b"]
+TEXTS += [prose(seed, 2, 3) for seed in range(30)]
 ROWS = [(number * 13 % 101 - 20, text) for number, text in enumerate(TEXTS * 2)]
 ROWS += [(-50, "twice"), (-50, "twice"), (-50, "other"), (300, "twice"), (None, "a b"), (None, None)]
 ROWS += [(-60, prose(0, 200_000)), (400, prose(0, 200_000)), (401, prose(0, 200_001))]

@@ -111,7 +111,8 @@ def test_a_large_group_of_near_copies_takes_a_linear_number_of_comparisons(spark
 
 def test_null_and_shared_ids_when_dropping(spark):
     text = prose(0, 100)
-    docs = documents(spark, [(None, text), (1, text), (1, "short"), (2, f"{text} more"), (2, "x"), (3, None), (4, None)])
+    rows = [(None, text), (1, text), (1, "short"), (2, f"{text} more"), (2, "x"), (3, None), (4, None)]
+    docs = documents(spark, rows)
     kept = jaccard.drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert in_order(kept.select("doc_id").collect()) == [(1,), (1,), (3,), (4,), (None,)]

@@ -15,7 +15,8 @@ FRENCH = "le temps était beau et les enfants jouaient dehors avec leurs amis"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(1, ENGLISH, "en"), (1, ENGLISH, "en"), (None, GERMAN, "de"), (3, FRENCH, "fr"), (4, None, "xx"), (5, "a", None)]
+    rows = [(1, ENGLISH, "en"), (1, ENGLISH, "en"), (None, GERMAN, "de"), (3, FRENCH, "fr")]
+    rows += [(4, None, "xx"), (5, "a", None)]
     return language.train_language_model(documents(spark, rows, ", lang string"))
 
 
@@ -39,7 +40,8 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
     ]
     found = identify(spark, crawl + [(at, url, page) for at, (url, page, _) in enumerate(probes)], model)
     assert len(found) == len(crawl) + len(probes)
-    assert [row.lang for row in sorted(row for row in found if row.page_id is not None)] == [probe[2] for probe in probes]
+    probed = sorted(row for row in found if row.page_id is not None)
+    assert [row.lang for row in probed] == [expected for *_, expected in probes]
 
 
 def test_odd_pages_ties_and_empty_tables(spark, model):
@@ -53,6 +55,7 @@ def test_odd_pages_ties_and_empty_tables(spark, model):
 
 def test_held_out_texts_are_identified_without_markup(spark, medium_dir):
     docs = queries.read_table(spark, medium_dir, "documents")
-    pages = docs.where("doc_id % 2 = 1").selectExpr("doc_id AS page_id", "string(NULL) AS url", "text AS html", "lang AS truth")
+    unseen = docs.where("doc_id % 2 = 1")
+    pages = unseen.selectExpr("doc_id AS page_id", "string(NULL) AS url", "text AS html", "lang AS truth")
     found = language.identify_languages(pages, language.train_language_model(docs.where("doc_id % 2 = 0")))
     assert found.join(pages, "page_id").agg(F.avg(F.expr("int(lang = truth)"))).first()[0] > 0.95

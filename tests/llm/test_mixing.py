@@ -50,7 +50,8 @@ def reshared(sizes):
 
 def test_every_source_gets_its_target_to_the_word(rows, mix):
     planned, sizes, taken = mix.documents.collect(), Counter(), Counter()
-    assert in_order(row[:3] for row in planned) == in_order((id_, source, len(words_of(text))) for id_, text, source in rows)
+    measured = ((doc_id, source, len(words_of(text))) for doc_id, text, source in rows)
+    assert in_order(row[:3] for row in planned) == in_order(measured)
     for row in planned:
         sizes[row.source] += row.size
         taken[row.source] += row.taken

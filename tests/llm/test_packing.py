@@ -50,7 +50,8 @@ def test_shards_hold_every_token_once_with_lengths_and_positions(spark, tmp_path
         parts = (ids[start:end] for start, end in pairwise(row.cu_seqlens))
         segments += zip(row.doc_ids, row.doc_offsets, parts, strict=True)
     closed = [(doc_id, [*(ids or []), layout.end_id]) for doc_id, ids in rows]
-    expected = [(id_, at, ids[at : at + layout.length]) for id_, ids in closed for at in range(0, len(ids), layout.length)]
+    length = layout.length
+    expected = [(doc_id, at, ids[at : at + length]) for doc_id, ids in closed for at in range(0, len(ids), length)]
     assert in_order(segments) == in_order(expected)
     assert sum(row.n_tokens for row in written) > 0.99 * layout.length * len(written)
 

@@ -13,16 +13,20 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, plan_of, prose, word
 from tests.llm.test_bpe import library_encoder
 
 
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
 @pytest.mark.parametrize("query", [queries.substring_dedup, queries.exact_copies, queries.near_copies])
 def test_query_matches_its_statement(spark, medium_dir, query):
     assert_same_rows(query(spark, medium_dir), run_sql(medium_dir, getattr(queries_sql, query.__name__.upper())))
 
 
 def test_round_trip_digests(spark, small_dir, vocabulary):
-    encode, texts = library_encoder(vocabulary), queries.read_table(spark, small_dir, "documents").select("doc_id", "text")
+    encode, docs = library_encoder(vocabulary), queries.read_table(spark, small_dir, "documents")
     expected = [
-        (doc_id, len(encode(text)), sha256(np.array(encode(text), "<u4")).hexdigest(), sha256(text.encode()).hexdigest())
-        for doc_id, text in texts.collect()
+        (doc_id, len(encode(text)), sha256(np.array(encode(text), "<u4")).hexdigest(), digest(text))
+        for doc_id, text in docs.select("doc_id", "text").collect()
     ]
     assert sorted(queries.bpe_round_trip(spark, small_dir).collect()) == sorted(expected)
     packed = queries.packed_sequences(spark, small_dir).groupBy().sum("n_tokens").first()[0]
@@ -71,7 +75,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     assert (ids(good), ids(distinct), ids(apart)) == ([0, 1, 1, 2, 3, 4, 5], [0, 1, 3, 4, 5], [0, 1, 4, 5])
     assert sum(len(words_of(row.text)) for row in mixed) == 1.5 * 51_300
-    assert sorted(row.decoded_sha256 for row in tokens) == sorted(sha256(row.text.encode()).hexdigest() for row in mixed)
+    assert sorted(row.decoded_sha256 for row in tokens) == sorted(digest(row.text) for row in mixed)
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
