@@ -8,5 +8,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the job, so that executors need NumPy, PyArrow, regex and xxhash but not this package.
+# Task code travels with the job, so that executors need this package's dependencies but not the package itself.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -17,11 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor
 
 from shelfcast.llm.arrays import run_bounds
 from shelfcast.llm.batches import bound_batches, pools
+from shelfcast.llm.tables import shuffle_partitions
 
-BLOCKS = "bucket long, width int, length long, payload binary"
+BLOCKS = "bucket long, length long, planes binary, payload binary"
 POOL_BYTES = 12 << 20
 
 
@@ -36,29 +38,39 @@ class Sizing(NamedTuple):
     """How many records a task holds at once, and among how many buckets it deals them in one pass."""
 
     bucket_records: int = 800_000
-    fan_out: int = 8192
+    fan_out: int = 1024
 
 
 DEFAULT_SIZING = Sizing()
 
 
+def _byte_planes(records: np.ndarray, starts: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """How many bytes each field needs, and those bytes of its zigzag-coded differences, plane by plane.
+
+    Ids come in runs and a bucket's hashes share their leading bits, so many planes compress to almost nothing.
+    """
+    steps = np.diff(records, prepend=0)
+    steps[:, starts] = records[:, starts]
+    steps = (steps << 1 ^ steps >> 63).view("<u8")
+    sizes = bytes(max(1, math.ceil(int(largest).bit_length() / 8)) for largest in steps.max(axis=1))
+    fields = zip(steps.view(np.uint8), sizes, strict=True)
+    return sizes, np.stack([field[plane::8] for field, size in fields for plane in range(size)])
+
+
 def _deal(matrices: Iterable[np.ndarray], route: Callable, n_buckets: int, span: int) -> Iterator[pa.RecordBatch]:
-    """Make a block for every ``span`` buckets. Ids come in runs, so their differences compress to almost nothing."""
-    codec = pa.Codec("zstd", 1)
+    """Make a block for every ``span`` buckets. Planes are compressed apart, lest random ones spoil the others' code."""
+    codec = ZstdCompressor(level=1)
     for records in pools((matrix for matrix in matrices if matrix.size), POOL_BYTES, np.hstack):
-        buckets = (route(records) % np.uint64(n_buckets) // np.uint64(span)).astype(np.min_scalar_type(n_buckets))
+        buckets = (((route(records) >> 32) * n_buckets >> 32) // span).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(buckets, kind="stable")
-        buckets, records = buckets[order], records.take(order, axis=1)
-        bounds = run_bounds(buckets)
-        steps = np.diff(records, prepend=0)
-        steps[:, bounds[:-1]] = records[:, bounds[:-1]]
-        planes = steps.view(np.uint8).reshape(*steps.shape, 8).transpose(0, 2, 1)
-        payloads = [codec.compress(planes[:, :, start:end].tobytes(), asbytes=True) for start, end in pairwise(bounds)]
+        bounds = run_bounds(buckets[order])
+        sizes, planes = _byte_planes(records.take(order, axis=1), bounds[:-1])
+        payloads = [b"".join(map(codec.compress, planes[:, start:end])) for start, end in pairwise(bounds)]
         yield pa.record_batch(
             {
-                "bucket": buckets[bounds[:-1]].astype(np.int64),
-                "width": np.full(len(payloads), len(records), np.int32),
+                "bucket": buckets[order[bounds[:-1]]].astype(np.int64),
                 "length": np.diff(bounds),
+                "planes": [sizes] * len(payloads),
                 "payload": payloads,
             }
         )
@@ -67,10 +79,13 @@ def _deal(matrices: Iterable[np.ndarray], route: Callable, n_buckets: int, span:
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     codec = pa.Codec("zstd")
     for batch in batches:
-        for bucket, width, length, payload in zip(*batch.to_pydict().values(), strict=True):
-            planes = np.frombuffer(codec.decompress(payload, 8 * width * length), np.uint8).reshape(width, 8, length)
-            steps = np.stack([planes[:, plane] for plane in range(8)], axis=2).view(np.int64)
-            yield bucket, steps[:, :, 0].cumsum(axis=1)
+        for bucket, length, sizes, payload in zip(*batch.to_pydict().values(), strict=True):
+            planes = iter(np.frombuffer(codec.decompress(payload, sum(sizes) * length), np.uint8).reshape(-1, length))
+            steps = np.zeros((len(sizes), length), "<u8")
+            for field, size in zip(steps.view(np.uint8), sizes, strict=True):
+                for plane in range(size):
+                    field[plane::8] = next(planes)
+            yield bucket, (steps >> 1 ^ -(steps & 1)).view(np.int64).cumsum(axis=1)
 
 
 def _pass_on(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -101,7 +116,7 @@ def shuffle_records(
     so that blocks do not shrink to single records.
     """
     bound_batches(rows.sparkSession)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     n_buckets = partitions * max(1, math.ceil(n_records / sizing.bucket_records / partitions))
     spans = [1]
     while spans[0] * sizing.fan_out < n_buckets:
