@@ -199,29 +199,36 @@ def decode_ids(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     return byte_strings(content, bounds[list_bounds(ids)])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, corpus_bytes: int = CORPUS_BYTES) -> DataFrame:
+def _as_uint32(ids: pa.ListArray) -> pa.Array:
+    return byte_strings(ids.flatten().to_numpy().view("<u4"), 4 * list_bounds(ids))
+
+
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    corpus_bytes: int = CORPUS_BYTES,
+    as_bytes: bool = False,
+    round_trip: bool = False,
+) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each whole text, without special tokens.
 
+    The ids are an array or, ``as_bytes``, little-endian unsigned 32-bit integers. With ``round_trip`` the same
+    pass also gives the bytes ``decoded`` from them. ``corpus_bytes`` of text share one replay, which trades
+    memory for speed and never changes the ids.
+
     Every row gives one row, also with a null or repeated id; a null or empty text has no ids. Other columns
-    are left out. Of equal pairs the leftmost merges first. ``corpus_bytes`` of text share one replay, which
-    trades memory for speed and never changes the ids.
+    are left out. Of equal pairs the leftmost merges first.
     """
 
     def encode_corpus(corpus: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"doc_id": corpus["doc_id"], "ids": encode_texts(corpus["text"], vocabulary)})
+        ids = encode_texts(corpus["text"], vocabulary)
+        encoded = pa.record_batch({"doc_id": corpus["doc_id"], "ids": _as_uint32(ids) if as_bytes else ids})
+        return encoded.append_column("decoded", decode_ids(ids, vocabulary)) if round_trip else encoded
 
-    return map_batches(ids_and_texts(docs), encode_corpus, "doc_id long, ids array<int>", corpus_bytes)
+    schema = f"doc_id long, ids {'binary' if as_bytes else 'array<int>'}{', decoded binary' if round_trip else ''}"
+    return map_batches(ids_and_texts(docs), encode_corpus, schema, corpus_bytes)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that ``ids`` stand for. Nulls stand for none, and an id beyond the vocabulary is an error."""
     return batch_function(partial(decode_ids, vocabulary=vocabulary), "binary", ids)
-
-
-def as_uint32(ids: Column | str) -> Column:
-    """``ids`` as the bytes of little-endian unsigned 32-bit integers."""
-
-    def to_bytes(values: pa.ListArray) -> pa.Array:
-        return byte_strings(values.flatten().to_numpy().astype("<u4"), 4 * list_bounds(values))
-
-    return batch_function(to_bytes, "binary", ids)

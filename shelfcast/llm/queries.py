@@ -55,12 +55,11 @@ def _held_out() -> Column:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = default_vocabulary()
-    return bpe.encode(_documents(spark, data_dir), vocabulary).select(
+    return bpe.encode(_documents(spark, data_dir), default_vocabulary(), as_bytes=True, round_trip=True).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.as_uint32("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
