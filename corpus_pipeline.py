@@ -11,7 +11,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.llm import bpe, exact_dedup, jaccard, mixing, quality
 from shelfcast.llm.queries import default_vocabulary, plan_default_mix, read_table
@@ -47,13 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """For every row its token ``ids``, none for a null text, and a digest of the bytes that they decode to."""
-    vocabulary = default_vocabulary()
-    return bpe.encode(docs, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode(docs, default_vocabulary(), round_trip=True)
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
