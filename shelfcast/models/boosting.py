@@ -1,4 +1,4 @@
-"""One gradient-boosted model for all SKUs: MLlib fits a tree to the residuals of each round.
+"""One gradient-boosted model for all SKUs: MLlib fits the trees, one a round, to the residuals so far.
 
 MLlib's own booster has no patience, cannot be continued and counts its first tree in full. Driving the rounds
 from here lets a fit end exactly where its validation error says, without fitting any round twice.
@@ -20,7 +20,7 @@ from shelfcast.models.trees import TreeLearner, ensemble, with_output
 from shelfcast.schemas import NUMERIC_INPUTS, TARGET
 from shelfcast.session import materialize
 
-ROUNDS_PER_CHECKPOINT = 10
+ROUNDS_PER_CHECKPOINT = 20
 MIN_ROWS_PER_TASK = 25_000
 # Fewer train rows than this are not sampled, as a sample of them could be empty.
 MIN_SAMPLED_ROWS = 20
@@ -35,7 +35,11 @@ class TooLittleHistory(ValueError):
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How to boost. Training stops after ``patience`` trees in a row that do not lower the validation RMSE."""
+    """How to boost. Training stops after ``patience`` trees in a row that do not lower the validation RMSE.
+
+    Passes over the rows are what training costs, and a small step hardly moves the residuals. So the rounds whose
+    learning rates add up to ``rate_per_pass`` share one pass and its residuals. With 0 each round has its own.
+    """
 
     max_rounds: int = 1000
     patience: int = 50
@@ -44,19 +48,26 @@ class BoostingSettings:
     min_leaf_rows: int = 20
     feature_fraction: float = 0.9
     row_fraction: float = 0.8
+    rate_per_pass: float = 0.25
     max_bins: int = 256
     seed: int = 42
 
     def __post_init__(self) -> None:
         if min(self.max_rounds, self.patience) < 1 or min(self.max_leaves, self.max_bins) < 2:
             raise ValueError("max_rounds and patience must be at least 1, max_leaves and max_bins at least 2")
+        if self.learning_rate <= 0:
+            raise ValueError("learning_rate must be above 0")
+
+    @property
+    def rounds_per_pass(self) -> int:
+        return max(1, math.floor(round(self.rate_per_pass / self.learning_rate, 6)))
 
-    def forest_of_one(self) -> RandomForestRegressor:
+    def forest(self, row_share: float) -> RandomForestRegressor:
         """Only MLlib's forests sample inputs. They grow level by level, so the leaf budget becomes a depth."""
         return RandomForestRegressor(
             labelCol="residual",
-            numTrees=1,
             bootstrap=False,
+            subsamplingRate=row_share,
             maxDepth=math.ceil(math.log2(self.max_leaves)),
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=str(float(self.feature_fraction)),
@@ -132,9 +143,10 @@ class _Booster:
         if not n_rows:
             raise TooLittleHistory("There are no rows to train on")
         self.settings, self.numeric_inputs = settings, tuple(numeric_inputs)
-        self.learner, self.trees, self.curve = TreeLearner(settings.forest_of_one()), [], LearningCurve()
-        self.share = settings.row_fraction if n_rows * settings.row_fraction >= MIN_SAMPLED_ROWS else 1
-        # MLlib wants more rows in a round than there are categories.
+        # Rows are sampled twice by the same share: for the pass, which leaves some to judge it on, and for each tree.
+        self.share = math.sqrt(settings.row_fraction) if n_rows * settings.row_fraction >= MIN_SAMPLED_ROWS else 1.0
+        self.learner, self.trees, self.curve = TreeLearner(settings.forest(self.share)), [], LearningCurve()
+        # MLlib wants more rows in a pass than there are categories.
         self.categories = learn_sku_categories(train, min(settings.max_bins - 1, math.ceil(n_rows * self.share / 4)))
 
         hidden = self._encode(extend(train, sku_category=str(UNSEEN)), "hidden").where(f"draw % {HIDDEN_SKU_EVERY} = 0")
@@ -153,16 +165,16 @@ class _Booster:
             f"{TARGET} - {double(self.mean)} AS residual",
         )
 
-    def _in_bag(self, round_text: str) -> str:
-        """The round's number is text so that Spark reuses the code that it compiled for the round before."""
-        return f"(role <> 'valid' AND pmod(xxhash64(draw, {round_text}), 1000) < {round(1000 * self.share)})"
+    def _in_bag(self, pass_start: str) -> str:
+        """The pass's first round is given as text, so that Spark reuses the code compiled for the pass before."""
+        return f"(role <> 'valid' AND pmod(xxhash64(draw, {pass_start}), 1000) < {round(1000 * self.share)})"
 
     def add_rounds(self, count: int) -> None:
-        """Fit ``count`` more trees, measure them in one pass and checkpoint the residuals that they leave."""
+        """Fit ``count`` more trees, measure them together and checkpoint the residuals that they leave."""
         first, rows = len(self.trees), self.rows
-        for round_no in range(first, first + count):
-            bag = rows.where(self._in_bag(f"'{round_no}'"))
-            self.trees.append(self.learner.fit(bag, self.settings.seed + round_no))
+        while (done := len(self.trees)) < first + count:
+            n_trees = min(self.settings.rounds_per_pass, first + count - done)
+            self.trees += self.learner.fit(rows.where(self._in_bag(f"'{done}'")), n_trees, self.settings.seed + done)
             corrected = with_output(self.rows, ensemble(self.trees[first:], self.settings.learning_rate), "step")
             rows = corrected.selectExpr("features", "draw", "role", "explode(array(residual - step)) AS residual")
         self._measure(first)
@@ -177,7 +189,8 @@ class _Booster:
         per_round = extend(rows, trail=f"explode(array({trail}))").selectExpr(
             "role", "draw", "trail", "posexplode(slice(trail, 2, size(trail))) AS (step, after)"
         )
-        left_out = f"FILTER (WHERE role = 'train' AND NOT {self._in_bag(f'string(step + {first})')})"
+        pass_start = f"string({first} + step - step % {self.settings.rounds_per_pass})"
+        left_out = f"FILTER (WHERE role = 'train' AND NOT {self._in_bag(pass_start)})"
         totals = per_round.groupBy("step").agg(
             *named(
                 train="avg(after * after) FILTER (WHERE role = 'train')",
@@ -204,7 +217,7 @@ def fit(
 ) -> Fit:
     """Fit on all of ``train``, which should be stored or materialized, until the validation error stops falling.
 
-    Without ``validation`` rows, each tree is judged on the train rows that its round held out (out of bag), and
+    Without ``validation`` rows, each tree is judged on the train rows that its pass held out (out of bag), and
     the curve chains these changes of the error. No later row then has any say in the model.
     """
     booster = _Booster(train, validation, settings, numeric_inputs)

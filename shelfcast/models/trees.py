@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class TreeLearner:
-    """Fits the single tree of a forest that is set up for one."""
+    """Fits the trees of a forest, all in the same passes over the rows."""
 
     def __init__(self, forest: RandomForestRegressor):
         forest._transfer_params_to_java()
         self.forest = forest
 
-    def fit(self, rows: DataFrame, seed: int) -> JavaObject:
-        return self.forest._java_obj.setSeed(seed).fit(rows._jdf).trees()[0]
+    def fit(self, rows: DataFrame, n_trees: int, seed: int) -> list[JavaObject]:
+        trees = self.forest._java_obj.setNumTrees(n_trees).setSeed(seed).fit(rows._jdf).trees()
+        return [trees[number] for number in range(n_trees)]
 
 
 def ensemble(trees: Sequence[JavaObject], weight: float) -> JavaObject:

@@ -101,9 +101,10 @@ def test_each_point_of_the_curve_is_the_error_of_that_many_trees(splits, monkeyp
     assert [error_of(model, train) for model in shorter] == pytest.approx(curve.train_rmse)
 
 
-def test_the_learning_rate_is_the_share_of_the_residual_that_each_tree_removes(grid):
-    rows = extend(grid, target_next_week="double(lag_2)")
-    assert fit(rows, rows, STUMPS).curve.valid_rmse == pytest.approx([0.5 * 0.95**count for count in (1, 2, 3)])
+@pytest.mark.parametrize(("rate_per_pass", "left"), [(0, [0.95, 0.95**2, 0.95**3]), (0.1, [0.95, 0.9, 0.9 * 0.95])])
+def test_the_learning_rate_is_the_share_of_its_residual_that_each_tree_removes(grid, rate_per_pass, left):
+    rows = extend(grid, target_next_week="2D * lag_2")
+    assert fit(rows, rows, replace(STUMPS, rate_per_pass=rate_per_pass)).curve.valid_rmse == pytest.approx(left)
 
 
 @pytest.mark.parametrize(
@@ -114,10 +115,10 @@ def test_training_stops_after_two_trees_without_a_new_low_or_at_the_limit(errors
 
 
 def test_a_fit_ends_fifty_rounds_after_its_best_and_fits_each_round_once(spark, splits, monkeypatch):
-    seeds, fit_tree = [], TreeLearner.fit
-    monkeypatch.setattr(TreeLearner, "fit", lambda self, rows, seed: seeds.append(seed) or fit_tree(self, rows, seed))
-    model, curve = fit(*splits, BoostingSettings(learning_rate=1.0, min_leaf_rows=1, max_leaves=16))
-    assert len(seeds) == len(set(seeds)) == curve.as_rows(spark).count() == curve.best_round + 50
+    fitted, fit_trees = [], TreeLearner.fit
+    monkeypatch.setattr(TreeLearner, "fit", lambda *call: fitted.append(fit_trees(*call)) or fitted[-1])
+    model, curve = fit(*splits, BoostingSettings(learning_rate=0.2, rate_per_pass=1.0, min_leaf_rows=1))
+    assert sum(map(len, fitted)) == curve.as_rows(spark).count() == curve.best_round + 50
     assert error_of(model, splits[1]) == pytest.approx(min(curve.valid_rmse))
 
 
