@@ -1,8 +1,8 @@
 """Listing and reading a folder's files in Spark's tasks.
 
-Spark's own file sources will not do for a delivery that has to be accounted for: they list on the driver, hide
-empty files and names that start with ``_`` or ``.``, descend into ``key=value`` folders and fail the job on one
-unreadable file. A folder is a path that every executor has mounted, or a URI that PyArrow can open.
+Spark's own file sources will not do for a delivery that has to be accounted for: they hold the whole listing in
+memory, hide empty files and names that start with ``_`` or ``.``, descend into ``key=value`` folders and fail the job
+on one unreadable file. A folder is a path that every executor has mounted, or a URI that PyArrow can open.
 """
 
 from __future__ import annotations
