@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,7 @@ from shelfcast.llm.words import in_word, word_edges, word_windows
 
 WINDOW_WORDS = 13
 BLOCK_WINDOWS = 128
+REQUESTS_PER_ROW = 5_000
 _BYTES_PER_WORD = 6
 
 _LINK_COLUMNS = ("doc_id", "block", "source_id", "source_block")
@@ -129,14 +131,35 @@ def _reference_links(docs: DataFrame, width: int, block_windows: int, sizing: Si
     return shuffle_records(docs, produce, rounds, _longs(_LINK_COLUMNS), n_bytes // _BYTES_PER_WORD, sizing)
 
 
-def _cut_blocks(docs: pa.RecordBatch, width: int, block_windows: int) -> pa.RecordBatch:
-    ids, numbers, texts = [], [], []
-    for doc_id, text, blocks in zip(*docs.to_pydict().values(), strict=True):
-        words = text.split()
-        ids += [doc_id] * len(blocks)
-        numbers += blocks
-        texts += (b" ".join(words[block * block_windows : (block + 1) * block_windows + width - 1]) for block in blocks)
-    return pa.record_batch({"source_id": ids, "source_block": numbers, "words": texts})
+def _requests(links: DataFrame) -> DataFrame:
+    """Per document its ``own`` blocks that are targets, and those ``lent`` to other targets as references.
+
+    A document that very many targets refer to gets several rows.
+    """
+    slices = links.groupBy("source_id").agg(F.ceil(F.count("*") / REQUESTS_PER_ROW).alias("n_slices"))
+    lent = links.join(join_side(stored(slices.where("n_slices > 1"))), "source_id", "left").selectExpr(
+        "struct(doc_id, block, source_block) AS lent",
+        "nvl(pmod(xxhash64(doc_id, block), n_slices), 0) AS slice",
+        "source_id AS doc_id",
+    )
+    both = lent.unionByName(links.selectExpr("doc_id", "0L AS slice", "block AS own"), allowMissingColumns=True)
+    blocks = F.collect_set("own").alias("own"), F.collect_list("lent").alias("lent")
+    return both.groupBy("doc_id", "slice").agg(*blocks).drop("slice")
+
+
+def _cut_blocks(docs: pa.RecordBatch, width: int, block_windows: int) -> Iterator[pa.RecordBatch]:
+    """The words of each requested block, addressed to its target. A few short texts can give very many rows."""
+
+    def addressed() -> Iterator[tuple]:
+        for holder, text, own, lent in zip(*docs.to_pydict().values(), strict=True):
+            words, requests = text.split(), [*((holder, block, block) for block in own), *map(dict.values, lent)]
+            for doc_id, block, held in requests:
+                start = held * block_windows
+                yield doc_id, block, holder, held, b" ".join(words[start : start + block_windows + width - 1])
+
+    rows = addressed()
+    while batch := list(islice(rows, REQUESTS_PER_ROW)):
+        yield pa.record_batch([*map(pa.array, zip(*batch, strict=True))], [*_LINK_COLUMNS, "words"])
 
 
 def _factor_blocks(targets: pa.RecordBatch, width: int, block_windows: int) -> pa.RecordBatch:
@@ -163,15 +186,15 @@ def duplicate_spans(
     """
     docs = ids_and_texts(docs).dropna()
     shape = {"width": width, "block_windows": block_windows}
-    links = stored(_reference_links(docs, width, block_windows, sizing))
-    requests = stored(links.union(links.select("doc_id", "block", "doc_id", "block").distinct()))
-
-    wanted = stored(requests.groupBy("source_id").agg(F.collect_set("source_block")).toDF("doc_id", "blocks"))
-    holders = docs.join(join_side(wanted), "doc_id").select("doc_id", F.col("text").cast("binary"), "blocks")
-    blocks = map_batches(holders, partial(_cut_blocks, **shape), "source_id long, source_block long, words binary")
+    requests = stored(_requests(stored(_reference_links(docs, width, block_windows, sizing))))
 
+    holders = docs.join(join_side(requests), "doc_id").select("doc_id", F.col("text").cast("binary"), "own", "lent")
+    blocks = holders.mapInArrow(
+        lambda batches: (cut for batch in batches for cut in _cut_blocks(batch, **shape)),
+        f"{_longs(_LINK_COLUMNS)}, words binary",
+    )
     members = F.sort_array(F.collect_set(F.struct("source_id", "source_block", "words"))).alias("members")
-    targets = blocks.join(join_side(requests), ["source_id", "source_block"]).groupBy("doc_id", "block").agg(members)
+    targets = blocks.groupBy("doc_id", "block").agg(members)
     return map_batches(targets, partial(_factor_blocks, **shape), _longs(SPAN_COLUMNS))
 
 

@@ -58,7 +58,8 @@ def test_copies_passages_and_odd_rows(spark):
     assert_as_brute_force(spark, [*rows, rows[0], rows[5], (None, passage), (2**63 - 1, passage)], 13)
 
 
-def test_many_blocks_buckets_and_passes_change_nothing(spark, without_broadcasts):
+def test_many_blocks_buckets_and_passes_change_nothing(spark, monkeypatch, without_broadcasts):
+    monkeypatch.setattr(substrings, "REQUESTS_PER_ROW", 4)
     rows = [(seed * 37 % 101, prose(seed, seed, 4)) for seed in range(70)]
     assert_as_brute_force(spark, rows, 6, block_windows=5, sizing=Sizing(bucket_records=40, fan_out=8))
 
