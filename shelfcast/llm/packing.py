@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, byte_strings, flat_bytes, list_bounds, lists, owners, run_bounds, totals
 from shelfcast.llm.batches import map_batches
+from shelfcast.llm.bpe import CORPUS_BYTES, Vocabulary, encode_texts
+from shelfcast.llm.tables import ids_and_texts
 from shelfcast.sources.filesystem import escape_glob
 
 POOL_BYTES = 12 << 20
@@ -131,6 +133,15 @@ def pack(encoded: DataFrame, layout: Layout, pool_bytes: int = POOL_BYTES) -> Da
     return map_batches(docs, partial(_pack_pool, layout=layout), SEQUENCES, pool_bytes)
 
 
+def pack_texts(docs: DataFrame, vocabulary: Vocabulary, layout: Layout, pool_bytes: int = CORPUS_BYTES) -> DataFrame:
+    """``pack`` for texts, which it tokenizes in the same pass so that their ids never leave the task's memory."""
+
+    def tokenize_and_pack(pool: pa.RecordBatch) -> pa.RecordBatch:
+        return _pack_pool(pool.append_column("ids", encode_texts(pool["text"], vocabulary)), layout)
+
+    return map_batches(ids_and_texts(docs), tokenize_and_pack, SEQUENCES, pool_bytes)
+
+
 def write_packed(sequences: DataFrame, folder: str) -> DataFrame:
     """Write sequences to a new ``folder`` of Parquet shards and return them as read from there.
 

@@ -96,7 +96,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as training sequences of 2,048 tokens, read back from the shards that they were written to."""
     vocabulary = default_vocabulary()
-    sequences = packing.pack(bpe.encode(_documents(spark, data_dir), vocabulary), packing.Layout(len(vocabulary)))
+    sequences = packing.pack_texts(_documents(spark, data_dir), vocabulary, packing.Layout(len(vocabulary)))
     return packing.write_packed(sequences, f"{scratch_folder(spark)}/sequences")
 
 
