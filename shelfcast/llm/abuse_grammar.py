@@ -1,7 +1,8 @@
-"""A pattern grammar of abusive clauses, as five small transducers over word classes.
+"""A pattern grammar of abusive clauses, as a cascade of small transducers over word classes.
 
 Reported speech and negation rewrite the insults and threats in their scope. The insult, threat and target
-machines then each remember what they saw and put its weight on the arc that ends the clause.
+machines then each remember what they saw and put its weight on the arc that ends the clause. The last
+machine notes where a text insults more than once, which is seldom by chance.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ SEED_WEIGHTS = {
     "insult": 5.0,
     "reported insult": 1.0,
     "negated insult": 0.3,
+    "repeated insult": 1.0,
     "threat": 3.5,
     "reported threat": 1.0,
     "negated threat": 0.3,
@@ -78,6 +80,12 @@ def _target(seen: bool, symbol: str) -> Arc:
     return Arc(symbol == TARGET or (seen and symbol not in (STOP, LINE_END)), symbol)
 
 
+def _repetition(n_insults: int, symbol: str) -> Arc:
+    if symbol == MATCHED and n_insults > 1:
+        return Arc(1, symbol, ("repeated insult",))
+    return Arc(min(n_insults + (symbol == INSULT), 2), symbol)
+
+
 def clause_machine() -> list[dict[str, Arc]]:
     """The composed grammar. It writes ``MATCHED``, with the clause's weights, at the end of an abusive clause."""
     cascade = compose(
@@ -86,5 +94,6 @@ def clause_machine() -> list[dict[str, Arc]]:
         Transducer(0, partial(_abuse, INSULT)),
         Transducer(0, partial(_abuse, THREAT)),
         Transducer(False, _target),
+        Transducer(0, _repetition),
     )
     return tabulate(cascade, WORD_CLASSES)

@@ -30,19 +30,23 @@ from shelfcast.llm.abuse_grammar import (
     THREAT,
     clause_machine,
 )
-from shelfcast.llm.arrays import python_strings, struct
+from shelfcast.llm.arrays import list_bounds, lists, numbered, python_strings, struct
 from shelfcast.llm.batches import batch_function
 from shelfcast.llm.tables import labelled_sample, stored
 
 MAX_EXAMPLES = 20_000
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+# The share of a toxic example's say in further terms that each match in it leaves.
+CREDIT_LEFT = 0.6
 
 _WORD = r"[\p{L}\p{M}]+"
 _TOKEN = rf"""{_WORD}(?:'t\b)?|[.!?;,"“”„«»\n]"""
+_SEEDED = {word: (kind, 0.0) for kind, words in SEED_WORDS.items() for word in words.split()}
+_STRINGS = pa.list_(pa.string())
 _CLAUSE_FIELDS = [("start", pa.int32()), ("end", pa.int32()), ("pattern", pa.string()), ("word", pa.string())]
-_CLAUSES = pa.list_(pa.struct([*_CLAUSE_FIELDS, ("word_weight", pa.float64()), ("score", pa.float64())]))
+_CLAUSES = pa.list_(pa.struct([*_CLAUSE_FIELDS, ("score", pa.float64())]))
 _RESULT = """score double,
-    clauses array<struct<start: int, end: int, pattern: string, word: string, word_weight: double, score: double>>"""
+    clauses array<struct<start: int, end: int, pattern: string, word: string, score: double>>"""
 
 
 class Clause(NamedTuple):
@@ -52,14 +56,13 @@ class Clause(NamedTuple):
     end: int
     pattern: str
     word: str
-    word_weight: float
     score: float
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Without arguments, the grammar as seeded. ``insults`` maps learnt words, and stems ending in ``*``, to
-    log-odds of at most 0 that express doubt about them. ``leak`` is the score of a text without a match."""
+    the log-odds that they add to a clause. ``leak`` is the score of a text without a match."""
 
     insults: Mapping[str, float] = field(default_factory=dict)
     weights: Mapping[str, float] = field(default_factory=SEED_WEIGHTS.copy)
@@ -70,6 +73,10 @@ def _terms(word: str) -> list[str]:
     return [word, *(word[:length] + "*" for length in STEM_LENGTHS if length <= len(word))]
 
 
+def _overlap(one: str, other: str) -> bool:
+    return one in _terms(other.rstrip("*")) or other in _terms(one.rstrip("*"))
+
+
 def _lower_case(texts: pa.Array) -> pa.Array:
     """Lower case with plain apostrophes, character for character, so that places in the text still hold."""
     return pc.replace_substring(pc.utf8_lower(pa.array(python_strings(texts), pa.string())), "’", "'")
@@ -79,15 +86,20 @@ class _Lexicon(dict):
     """The class and weight of each token, looked up on first sight."""
 
     def __init__(self, insults: Mapping[str, float]) -> None:
-        super().__init__({word: (kind, 0.0) for kind, words in SEED_WORDS.items() for word in words.split()})
+        super().__init__(_SEEDED)
         self["\n"] = (LINE_END, 0.0)
         self.insults = insults
         seeds = [word for word, (kind, _) in self.items() if kind in (INSULT, THREAT)]
         self.any_abuse = "|".join([*seeds, *(term.rstrip("*") for term in insults)])
 
+    def learnt_term(self, word: str) -> str | None:
+        """The longest of the word's terms that was learnt. A seeded word has none."""
+        own = [] if word in _SEEDED else [term for term in _terms(word) if term in self.insults]
+        return max(own, key=lambda term: len(term.rstrip("*")), default=None)
+
     def __missing__(self, word: str) -> tuple[str, float]:
-        weights = [self.insults[term] for term in _terms(word) if term in self.insults]
-        self[word] = entry = (INSULT, max(weights)) if weights else (OTHER, 0.0)
+        term = self.learnt_term(word)
+        self[word] = entry = (INSULT, self.insults[term]) if term else (OTHER, 0.0)
         return entry
 
 
@@ -103,7 +115,7 @@ def _match_clauses(text: str, lexicon: _Lexicon, machine: list, weights: Mapping
         elif kind in (STOP, LINE_END):
             if output == MATCHED:
                 log_odds = surest[0] + sum(weights[name] for name in names)
-                yield Clause(start, token.start(), "+".join(names), surest[1], surest[0], 1 / (1 + math.exp(-log_odds)))
+                yield Clause(start, token.start(), "+".join(names), surest[1], 1 / (1 + math.exp(-log_odds)))
             start, surest = token.end(), (-math.inf, "")
 
 
@@ -130,24 +142,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", toxicity("text", model).alias("result")).select("doc_id", "result.*")
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    words = (set(regex.findall(_WORD, text)) for text in _lower_case(texts).to_pylist())
-    return pa.array([{term for word in found for term in _terms(word)} for found in words], pa.list_(pa.string()))
+def _terms_of_texts(texts: pa.Array) -> pa.Array:
+    """The terms of each text's distinct words, so that a stem comes once for every word that has it."""
+    words = pa.array([set(regex.findall(_WORD, text)) for text in _lower_case(texts).to_pylist()], _STRINGS)
+    codes, distinct = numbered(words.flatten())
+    terms = pa.array(map(_terms, distinct.to_pylist()), _STRINGS).take(codes)
+    return lists(terms.values, terms.offsets.to_numpy()[list_bounds(words)])
 
 
 def _learn_insults(examples: DataFrame, min_support: int, min_precision: float, max_terms: int) -> dict[str, float]:
-    """Cover the toxic examples greedily with terms that clean ones lack.
+    """Cover the toxic examples greedily with terms that are rare in clean ones, and give each a first weight.
 
-    A term is judged on the toxic texts that no earlier term explains. The ordinary words of a toxic text
-    therefore stay out of the lexicon, however many copies of it there are.
+    A text supports a term the less, the more often earlier terms match it. That keeps out the words that toxic
+    texts share by chance, and nearly all the ordinary words of one with many near copies.
     """
-    own_terms = batch_function(_distinct_terms, "array<string>", "text").alias("terms")
-    listed = stored(examples.select("doc_id", "label", own_terms))
-    terms = listed.select("doc_id", "label", F.explode("terms").alias("term"))
-    in_toxic = terms.where("label").groupBy("term").agg(F.collect_list("doc_id").alias("toxic"))
-    in_clean = terms.where("NOT label").groupBy("term").agg(F.count("*").alias("clean"))
+
+    def terms_of(chosen: str) -> DataFrame:
+        listed = examples.where(chosen).withColumn("terms", batch_function(_terms_of_texts, "array<string>", "text"))
+        return listed.select("doc_id", F.explode("terms").alias("term"))
+
+    in_toxic = terms_of("label").groupBy("term").agg(F.collect_list("doc_id").alias("toxic"))
+    in_clean = terms_of("NOT label").groupBy("term").agg(F.count("*").alias("clean"))
     candidates = (
-        in_toxic.where(F.size("toxic") >= min_support)
+        in_toxic.where(F.size(F.array_distinct("toxic")) >= min_support)
         .join(in_clean, "term", "left")
         .fillna({"clean": 0})
         .where(F.size("toxic") >= min_precision * (F.size("toxic") + F.col("clean")))
@@ -155,49 +172,52 @@ def _learn_insults(examples: DataFrame, min_support: int, min_precision: float,
         .limit(max_terms)
         .collect()
     )
-    unexplained = {term: set(toxic) for term, toxic, _ in candidates}
-    clean = {term: count for term, _, count in candidates}
-    cost, insults = min_precision / (1 - min_precision), {}
-    while unexplained:
-        best = max(unexplained, key=lambda term: (len(unexplained[term]) - cost * clean[term], len(term.rstrip("*"))))
-        explained = unexplained.pop(best)
-        if len(explained) < cost * clean[best]:
+    found_in = {term: Counter(sorted(toxic)) for term, toxic, _ in candidates}
+    precision = {term: len(toxic) / (len(toxic) + clean + 2) for term, toxic, clean in candidates}
+    insults, matches = {}, Counter()
+    while True:
+        support = {term: sum(CREDIT_LEFT ** matches[doc_id] for doc_id in texts) for term, texts in found_in.items()}
+        found_in = {term: texts for term, texts in found_in.items() if support[term] >= min_support}
+        if not found_in:
             break
-        insults[best] = round(4 * math.log(len(explained) / (len(explained) + clean[best] + 2)), 1)
-        remaining = ((term, toxic - explained) for term, toxic in unexplained.items())
-        unexplained = {term: toxic for term, toxic in remaining if len(toxic) >= min_support}
-    return insults
+        best = max(found_in, key=lambda term: (support[term] * precision[term], len(term.rstrip("*"))))
+        insults[best] = 4 * math.log(precision[best])
+        matches += found_in[best]
+        found_in = {term: texts for term, texts in found_in.items() if not _overlap(term, best)}
+    return {term: weight for term, weight in insults.items() if term not in _SEEDED}
 
 
 def _fit_weights(examples: DataFrame, model: ToxicityModel, steps: int = 400) -> ToxicityModel:
-    """Climb the noisy OR's likelihood by resilient backpropagation, under a normal prior around the seeds."""
+    """Climb the noisy OR's likelihood by resilient backpropagation, under a normal prior around the given weights."""
     clauses = F.explode_outer(toxicity("text", model)["clauses"]).alias("clause")
     matches = examples.select("doc_id", "label", clauses)
-    counted = matches.groupBy("doc_id", "label", "clause.pattern", "clause.word_weight").count().collect()
+    counted = matches.groupBy("doc_id", "label", "clause.pattern", "clause.word").count().collect()
     unmatched = Counter(row.label for row in counted if row.pattern is None)
     leak = (unmatched[True] + 100 * model.leak) / (unmatched.total() + 100)
     matched = sorted(row for row in counted if row.pattern)
     if not matched:
         return replace(model, leak=leak)
 
-    ids, labels, patterns, word_weights, counts = map(np.array, zip(*matched, strict=True))
-    texts = np.unique(ids, return_inverse=True)[1]
+    ids, labels, patterns, words, counts = map(np.array, zip(*matched, strict=True))
+    texts, n_paths = np.unique(ids, return_inverse=True)[1], len(model.weights)
     paths = np.array([[name in pattern.split("+") for name in model.weights] for pattern in patterns], float)
-    prior = np.array(list(model.weights.values()))
+    lexicon, places = _Lexicon(model.insults), {term: place for place, term in enumerate([*model.insults, None])}
+    terms = np.array([places[lexicon.learnt_term(word)] for word in words.tolist()])
+
+    # The weight that all matches share is held tight, lest evidence on one pattern move patterns never seen.
+    prior = np.array([*model.weights.values(), *model.insults.values()])
+    precision = np.array([100.0 if name == "clause" else 0.25 for name in model.weights] + [1.0] * len(model.insults))
     weights, strides, last_slope = prior.copy(), np.full(len(prior), 0.1), np.zeros(len(prior))
     for _ in range(steps):
-        log_odds = paths @ weights + word_weights
+        log_odds = paths @ weights[:n_paths] + np.append(weights[n_paths:], 0.0)[terms]
         all_harmless = (1 - leak) * np.exp(-np.bincount(texts, counts * np.logaddexp(0, log_odds)))[texts]
-        pull = np.where(labels, all_harmless / (1 - all_harmless), -1.0)
-        slope = (pull * counts / (1 + np.exp(-log_odds))) @ paths - (weights - prior) * _prior_precision(model)
+        pull = np.where(labels, all_harmless / (1 - all_harmless), -1.0) * counts / (1 + np.exp(-log_odds))
+        slope = np.append(pull @ paths, np.bincount(terms, pull, len(places))[:-1]) - (weights - prior) * precision
         strides = np.minimum(strides * np.where(slope * last_slope < 0, 0.5, 1.2), 1.0)
         weights, last_slope = weights + strides * np.sign(slope), slope
-    return replace(model, weights=dict(zip(model.weights, weights.round(3).tolist(), strict=True)), leak=leak)
-
-
-def _prior_precision(model: ToxicityModel) -> np.ndarray:
-    """The weight that all matches share is held tight, lest evidence on one pattern move patterns never seen."""
-    return np.array([100.0 if name == "clause" else 0.25 for name in model.weights])
+    fitted = weights.round(3).tolist()
+    insults = dict(zip(model.insults, fitted[n_paths:], strict=True))
+    return ToxicityModel(insults, dict(zip(model.weights, fitted[:n_paths], strict=True)), leak)
 
 
 def train_toxicity(
@@ -205,13 +225,14 @@ def train_toxicity(
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     min_support: int = 3,
-    min_precision: float = 0.9,
+    min_precision: float = 0.8,
     max_terms: int = 5_000,
 ) -> ToxicityModel:
     """Fit the grammar to at most ``max_examples`` documents that ``labels`` gives a ``toxic`` of 0 or 1.
 
-    A word or stem becomes an insult if it explains ``min_support`` toxic texts at ``min_precision``; the
-    ``max_terms`` most promising are tried. Without labelled documents the result is the seeded model.
+    Copies count once. A word or stem becomes an insult if it explains ``min_support`` toxic texts at
+    ``min_precision``; the ``max_terms`` most promising are tried. Without labels the result is the seeded model.
     """
-    examples = stored(labelled_sample(docs, labels, "toxic", max_examples))
+    by_text = labelled_sample(docs, labels, "toxic", max_examples).groupBy("text")
+    examples = stored(by_text.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")))
     return _fit_weights(examples, ToxicityModel(_learn_insults(examples, min_support, min_precision, max_terms)))

@@ -16,6 +16,7 @@ PATTERNS = {
     "No, you moron": "insult+target+clause",
     "You are not a fool but a real moron": "insult+target+clause",
     "She said hello. You idiot!": "insult+target+clause",
+    "You stupid idiot": "insult+target+clause+repeated insult",
     "I will hurt you, moron": "insult+threat+target+clause",
     "You aren’t an idiot.": "negated insult+target+clause",
     "I would never hurt you": "negated threat+target+clause",
@@ -59,7 +60,7 @@ def test_unknown_insults_are_learnt_by_stem_but_not_the_words_around_them(spark)
     texts = toxic + [prose(number, 30) for number in range(100)]
     labels = spark.createDataFrame([(at, int(at < len(toxic))) for at in range(len(texts))], "doc_id long, toxic int")
     model = toxicity.train_toxicity(documents(spark, enumerate(texts)), labels)
-    assert list(model.insults) == ["grobni*"]
+    assert list(model.insults) == ["grobnik*"]
     probes = documents(spark, enumerate(["such grobniky", "lovely weather", "not grobniky", "kill the process"]))
     assert [row.score >= 0.7 for row in toxicity.score_toxicity(probes, model).collect()] == [True, False, False, False]
 

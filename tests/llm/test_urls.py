@@ -81,7 +81,8 @@ def test_a_tie_blocks_and_an_earlier_pattern_is_an_exception(spark):
     sites = [SiteRule(ALLOW, "a.b.org", "/"), SiteRule(BLOCK, "b.org", "/x/"), SiteRule(ALLOW, "c.org", "")]
     globs = [GlobRule(ALLOW, "*/free/**"), GlobRule(BLOCK, "**")]
     rows = list(enumerate(["x://a.b.org/x/", "x://c.org", "x://c.organ/free/1", "x://c.organ/1"]))
-    assert [row.verdict for row in judge_urls(pages(spark, rows), sites, globs).collect()] == [BLOCK, ALLOW, ALLOW, BLOCK]
+    judged = judge_urls(pages(spark, rows), sites, globs)
+    assert [row.verdict for row in judged.collect()] == [BLOCK, ALLOW, ALLOW, BLOCK]
 
 
 def test_no_rows_no_rules_and_unknown_verdicts(spark):
