@@ -65,15 +65,16 @@ def smallest_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.nda
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings, end to end, and their bounds. A null has none."""
-    strings = strings.cast(pa.large_binary()).fill_null(b"")
+    strings = strings.cast(pa.binary())
+    strings = strings.fill_null(b"") if strings.null_count else strings
     _, offsets, content = strings.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    bounds = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def byte_strings(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(np.ascontiguousarray(flat))]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+    buffers = [None, pa.array(bounds, pa.int32()).buffers()[1], pa.py_buffer(np.ascontiguousarray(flat))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def python_strings(strings: pa.Array) -> list[str]:

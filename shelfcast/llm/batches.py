@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Part = TypeVar("Part")
+Batches = Iterable[pa.RecordBatch]
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
@@ -21,6 +22,12 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, and let Arrow share NumPy's heap so that their peaks do not add up."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
+
+
 def pools(parts: Iterable[Part], pool_bytes: int, join: Callable[[list[Part]], Part]) -> Iterator[Part]:
     """Join consecutive arrays or batches until they reach ``pool_bytes``."""
     pool, size = [], 0
@@ -34,12 +41,23 @@ def pools(parts: Iterable[Part], pool_bytes: int, join: Callable[[list[Part]], P
         yield join(pool)
 
 
+def map_partitions(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` on bounded batches, in a worker that keeps no memory from one task for the next."""
+    bound_batches(rows.sparkSession)
+
+    def in_task(batches: Batches) -> Batches:
+        release_memory()
+        yield from transform(batches)
+        release_memory()
+
+    return rows.mapInArrow(in_task, schema)
+
+
 def map_batches(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, pool_bytes: int = 0
 ) -> DataFrame:
     """Replace each batch of rows, or each pool of ``pool_bytes``, by what ``kernel`` makes of it."""
-    bound_batches(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: map(kernel, pools(batches, pool_bytes, pa.concat_batches)), schema)
+    return map_partitions(rows, lambda batches: map(kernel, pools(batches, pool_bytes, pa.concat_batches)), schema)
 
 
 def batch_function(kernel: Callable[..., pa.Array], result_type: str, *arguments: Column | str) -> Column:

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 
 from shelfcast.llm.arrays import byte_strings, flat_bytes, list_bounds, lists, numbered, python_strings
-from shelfcast.llm.batches import batch_function, map_batches
+from shelfcast.llm.batches import batch_function, map_batches, release_memory
 from shelfcast.llm.tables import ids_and_texts
 from shelfcast.llm.words import in_word
 
@@ -30,6 +30,7 @@ from shelfcast.llm.words import in_word
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CORPUS_BYTES = 16 << 20
 NONE = -1
+_DECODED_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -184,19 +185,34 @@ def _spell_out(ids: pa.ListArray, codes: np.ndarray, bounds: np.ndarray) -> pa.L
     return lists(parts.values, parts.offsets.to_numpy()[bounds])
 
 
-def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+def _distinct_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct chunks, and each text as the ragged codes of its chunks."""
     content, text_bounds = flat_bytes(texts)
-    chunk_bounds = _chunk_bounds(content, text_bounds)
-    chunk_codes, chunks = numbered(byte_strings(content, chunk_bounds))
+    bounds = _chunk_bounds(content, text_bounds)
+    chunks = byte_strings(content, bounds).dictionary_encode()
+    return chunks.dictionary, chunks.indices.to_numpy(), np.searchsorted(bounds, text_bounds)
+
+
+def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """Each step makes and drops arrays of several times the texts' size, which are released before the next."""
+    release_memory()
+    chunks, chunk_codes, chunk_bounds = _distinct_chunks(texts)
+    release_memory()
     pieces, piece_bounds = _split_chunks(chunks)
     piece_codes, pieces = numbered(pieces)
+    release_memory()
     chunk_ids = _spell_out(_encode_pieces(pieces, vocabulary), piece_codes, piece_bounds)
-    return _spell_out(chunk_ids, chunk_codes, np.searchsorted(chunk_bounds, text_bounds))
+    release_memory()
+    return _spell_out(chunk_ids, chunk_codes, chunk_bounds)
 
 
 def decode_ids(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
-    content, bounds = flat_bytes(vocabulary.tokens.take(ids.flatten()))
-    return byte_strings(content, bounds[list_bounds(ids)])
+    def decode_slice(texts: pa.ListArray) -> pa.Array:
+        content, bounds = flat_bytes(vocabulary.tokens.take(texts.flatten()))
+        return byte_strings(content, bounds[list_bounds(texts)])
+
+    starts = range(0, len(ids) or 1, _DECODED_AT_ONCE)
+    return pa.concat_arrays([decode_slice(ids.slice(start, _DECODED_AT_ONCE)) for start in starts])
 
 
 def _as_uint32(ids: pa.ListArray) -> pa.Array:

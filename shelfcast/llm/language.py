@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import flat_bytes, numbered, owners, python_strings
-from shelfcast.llm.batches import batch_function, bound_batches
+from shelfcast.llm.batches import batch_function, map_partitions
 from shelfcast.llm.tables import join_side, stored
 from shelfcast.llm.urls import host_name, host_of
 
@@ -89,11 +89,10 @@ def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def train_language_model(docs: DataFrame, smoothing: float = 0.01) -> LanguageModel:
     """Count the trigrams of every ``text`` that has a ``lang``, and spread ``smoothing`` of the mass evenly."""
-    bound_batches(docs.sparkSession)
     labelled = docs.select("lang", "text").dropna()
     if docs.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"The column lang has over {MAX_LANGUAGES} values, so it cannot hold languages")
-    partial_counts = labelled.mapInArrow(_count_trigrams, "lang string, trigram long, n long")
+    partial_counts = map_partitions(labelled, _count_trigrams, "lang string, trigram long, n long")
     found = partial_counts.groupBy("lang", "trigram").agg(F.sum("n").alias("n")).toArrow()
     languages, codes = np.unique(found["lang"].to_numpy(), return_inverse=True)
     counts = np.zeros((len(languages), 1 << TRIGRAM_BITS))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
 
 from shelfcast.llm.arrays import run_bounds
-from shelfcast.llm.batches import bound_batches, pools
+from shelfcast.llm.batches import map_partitions, pools
 from shelfcast.llm.tables import shuffle_partitions
 
 BLOCKS = "bucket long, length long, planes binary, payload binary"
@@ -98,7 +98,7 @@ def _reduce_buckets(reduce: Callable, batches: Iterable[pa.RecordBatch]) -> Iter
 
 
 def _blocks(rows: DataFrame, read: Callable, route: Callable, n_buckets: int, span: int) -> DataFrame:
-    return rows.mapInArrow(lambda batches: _deal(read(batches), route, n_buckets, span), BLOCKS)
+    return map_partitions(rows, lambda batches: _deal(read(batches), route, n_buckets, span), BLOCKS)
 
 
 def shuffle_records(
@@ -115,7 +115,6 @@ def shuffle_records(
     size. Where they exceed the fan-out, records are first dealt to ranges of buckets, as in a radix sort,
     so that blocks do not shrink to single records.
     """
-    bound_batches(rows.sparkSession)
     partitions = shuffle_partitions(rows)
     n_buckets = partitions * max(1, math.ceil(n_records / sizing.bucket_records / partitions))
     spans = [1]
@@ -131,4 +130,4 @@ def shuffle_records(
             rows = blocks.repartitionById(partitions, (task % partitions).cast("int")).sortWithinPartitions("bucket")
             read = _pass_on
         read = partial(_reduce_buckets, reduce)
-    return rows.mapInArrow(lambda batches: read(batches), schema)
+    return map_partitions(rows, read, schema)
