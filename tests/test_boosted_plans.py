@@ -14,14 +14,16 @@ from tests.comparing import run_sql
 
 KEY = ["sku_id", "week_start"]
 TEN_LONG_STEPS = BoostingSettings(max_rounds=10, learning_rate=0.3)
+# Trials bring their own short steps.
+BRIEF_SEARCH = BoostingSettings(max_rounds=20)
 
 
 @pytest.fixture
 def run(spark, medium_dir, empty_dir):
     """Gives a query's result, after checking that empty tables give the same columns without rows."""
 
-    def result_of(query) -> pd.DataFrame:
-        rows, nothing = query(spark, medium_dir, TEN_LONG_STEPS), query(spark, empty_dir)
+    def result_of(query, settings: BoostingSettings = TEN_LONG_STEPS) -> pd.DataFrame:
+        rows, nothing = query(spark, medium_dir, settings), query(spark, empty_dir)
         assert nothing.dtypes == rows.dtypes and nothing.isEmpty()
         result = rows.toArrow().to_pandas()
         assert np.isfinite(result.select_dtypes("number")).all(axis=None)
@@ -128,7 +130,7 @@ def test_walk_forward(run, stated):
 
 
 def test_search(run, stated):
-    trials = run(boosted.boosted_hyperparameter_search)
+    trials = run(boosted.boosted_hyperparameter_search, BRIEF_SEARCH)
     folds = stated(baseline_sql.WALK_FORWARD_BASELINE).query("fold in (2, 3)")
     assert (trials[["max_leaves", "learning_rate", "min_leaf_rows", "feature_fraction"]].nunique() > 1).all()
     assert set(trials.n_valid) == {folds.n_test.sum()}
@@ -137,7 +139,7 @@ def test_search(run, stated):
 
 
 def test_release(run, stated):
-    scored = run(boosted.tuned_model_release)
+    scored = run(boosted.tuned_model_release, BRIEF_SEARCH)
     fold = stated(baseline_sql.WALK_FORWARD_BASELINE).query("fold == 1").iloc[0]
     assert (len(scored), set(scored.n_train)) == (fold.n_test, {fold.n_train})
     assert scored.released.all() and rmse(scored, "prediction") < rmse(scored, "lag_1") == pytest.approx(fold.rmse)
