@@ -28,6 +28,7 @@ from shelfcast.llm.words import in_word
 
 # The pre-tokenizer of GPT-2 style vocabularies. No token crosses from one match into the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PLAIN_WORD = r"^ ?\p{L}+$"
 CORPUS_BYTES = 16 << 20
 NONE = -1
 _DECODED_AT_ONCE = 256
@@ -160,23 +161,28 @@ def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
 def _chunk_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Cut where the split pattern is sure to, so that it need only see each distinct chunk once.
 
-    That is at white space after a visible ASCII character or after one of U+00C0 to U+07FF.
+    That is at white space after a visible ASCII character or after one of U+00C0 to U+07FF, and between an
+    ASCII letter and any other ASCII character.
     """
     after_visible = (content > 0x20) & (content < 0x7F)
     after_visible[1:] |= (content[:-1] >= 0xC3) & (content[:-1] < 0xE0) & (content[1:] >= 0x80)
+    letter = (content | 0x20) - ord("a") < 26
     cut = np.zeros(len(content) + 1, bool)
     cut[1:-1] = after_visible[:-1] & ~in_word(content[1:])
+    cut[1:-1] |= letter[:-1] & ~letter[1:] & (content[1:] < 0x80)
     cut[text_bounds] = True
     return np.flatnonzero(cut)
 
 
 def _split_chunks(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The ragged pieces of the chunks. Most are a plain word, which is one piece and never becomes a Python string."""
+    mixed = ~pc.match_substring_regex(chunks.view(pa.string()), _PLAIN_WORD).to_numpy(False)
     split = regex.compile(SPLIT_PATTERN).findall
-    pieces, bounds = [], [0]
-    for chunk in python_strings(chunks):
-        pieces += split(chunk)
-        bounds.append(len(pieces))
-    return pa.array(pieces, pa.binary()), np.array(bounds)
+    parts = pa.array(map(split, python_strings(chunks.filter(mixed))), pa.list_(pa.binary()))
+    whole = lists(chunks, np.arange(len(chunks) + 1))
+    chosen = np.where(mixed, len(chunks) + np.cumsum(mixed) - 1, np.arange(len(chunks)))
+    pieces = pa.concat_arrays([whole, parts]).take(chosen)
+    return pieces.flatten(), list_bounds(pieces)
 
 
 def _spell_out(ids: pa.ListArray, codes: np.ndarray, bounds: np.ndarray) -> pa.ListArray:

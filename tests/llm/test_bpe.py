@@ -42,6 +42,19 @@ def test_every_character_of_the_basic_plane_splits_as_in_tiktoken(vocabulary, ex
     assert encode_all(texts, vocabulary) == [expected(text) for text in texts]
 
 
+def test_every_pair_of_ascii_characters_splits_as_in_tiktoken(vocabulary, expected):
+    pairs = [chr(first) + chr(second) for first in range(128) for second in range(128)]
+    texts = [f"{pair} it'{pair}l é{pair}é {pair}" for pair in pairs]
+    assert encode_all(texts, vocabulary) == [expected(text) for text in texts]
+
+
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(vocabulary, expected):
+    # Texts corrupted on purpose for this test.
+    broken = [b"caf\xe9 au lait", b" word\xc3", b"a\xff.b \xed\xa0\x80c"]
+    actual = bpe.encode_texts(pa.array(broken).view(pa.string()), vocabulary).to_pylist()
+    assert actual == [expected(text.decode(errors="replace")) for text in broken]
+
+
 def test_long_runs_of_one_character_merge_from_the_left(vocabulary, expected):
     texts = [letter * length for letter in "a= \n" for length in (2, 3, 5, 64, 4097)] + ["ab" * 3000]
     assert encode_all(texts, vocabulary) == [expected(text) for text in texts]
