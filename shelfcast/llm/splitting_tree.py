@@ -75,13 +75,15 @@ def _children(nodes: DataFrame, shard_draws: int, seed: int) -> DataFrame:
         struct(shard + n_shards AS shard, n_draws - n_left AS n_draws,
             zip_with(ranges, counts, (r, n) ->
                 struct(r.source_no, r.first_draw + n AS first_draw, r.n_draws - n AS n_draws)) AS ranges)))"""
-    return sized.withColumn("counts", counts).selectExpr(children).where("n_draws > 0")
+    filled = sized.withColumn("counts", counts).selectExpr(children).where("n_draws > 0")
+    return filled.withColumn("ranges", F.filter("ranges", lambda source: source.n_draws > 0))
 
 
 def deal_draws(quotas: DataFrame, shard_draws: int, seed: int) -> DataFrame:
     """A ``shard`` for each ``draw``, from 0 up to ``n_draws``, of each ``source_no`` in stored ``quotas``.
 
-    Every shard but the last gets exactly ``shard_draws``. A node is one row with an entry per source.
+    Every shard but the last gets exactly ``shard_draws``. A node is one row with an entry for each source that
+    it has draws of, so a level below the root never holds more entries than there are draws.
     """
     ranges = F.sort_array(F.collect_list(F.struct("source_no", F.lit(0).cast("long").alias("first_draw"), "n_draws")))
     partitions = shuffle_partitions(quotas)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import mixing
+from shelfcast.llm import mixing, splitting_tree
 from shelfcast.llm.splitting_tree import deal_draws, hypergeometric
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, plan_of, words_of
 
@@ -108,3 +108,11 @@ def test_a_deep_tree_deals_every_draw_once_into_full_shards(spark):
     assert sorted(row[1:] for row in dealt) == [(source, draw) for source, quota in quotas for draw in range(quota)]
     assert Counter(row.shard for row in dealt) == dict.fromkeys(range(600), 10) | {600: 3}
     assert np.bincount([row.shard for row in dealt if row.source_no == 0]).var() == pytest.approx(20 / 9, rel=0.2)
+
+
+def test_the_tree_grows_with_the_draws_and_not_with_shards_times_sources(spark, monkeypatch):
+    levels, children = [], splitting_tree._children
+    monkeypatch.setattr(splitting_tree, "_children", lambda *call: levels.append(children(*call)) or levels[-1])
+    dealt = deal_draws(spark.range(64).selectExpr("int(id) AS source_no", "id % 2 AS n_draws"), 4, seed=0).collect()
+    assert sorted(row.source_no for row in dealt) == list(range(1, 64, 2))
+    assert [len(node.ranges) for node in levels[-1].collect()] == [4] * 8
