@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.llm.abuse_grammar import (
@@ -32,12 +32,15 @@ from shelfcast.llm.abuse_grammar import (
 )
 from shelfcast.llm.arrays import list_bounds, lists, numbered, python_strings, struct
 from shelfcast.llm.batches import batch_function
-from shelfcast.llm.tables import labelled_sample, stored
+from shelfcast.llm.jaccard import similar_groups
+from shelfcast.llm.tables import join_side, labelled_sample, stored
 
 MAX_EXAMPLES = 20_000
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 # The share of a toxic example's say in further terms that each match in it leaves.
 CREDIT_LEFT = 0.6
+# How many candidate terms are fetched at a time. It has no bearing on which are learnt.
+TERMS_PER_PAGE = 5_000
 
 _WORD = r"[\p{L}\p{M}]+"
 _TOKEN = rf"""{_WORD}(?:'t\b)?|[.!?;,"“”„«»\n]"""
@@ -73,10 +76,6 @@ def _terms(word: str) -> list[str]:
     return [word, *(word[:length] + "*" for length in STEM_LENGTHS if length <= len(word))]
 
 
-def _overlap(one: str, other: str) -> bool:
-    return one in _terms(other.rstrip("*")) or other in _terms(one.rstrip("*"))
-
-
 def _lower_case(texts: pa.Array) -> pa.Array:
     """Lower case with plain apostrophes, character for character, so that places in the text still hold."""
     return pc.replace_substring(pc.utf8_lower(pa.array(python_strings(texts), pa.string())), "’", "'")
@@ -150,55 +149,90 @@ def _terms_of_texts(texts: pa.Array) -> pa.Array:
     return lists(terms.values, terms.offsets.to_numpy()[list_bounds(words)])
 
 
-def _learn_insults(examples: DataFrame, min_support: int, min_precision: float, max_terms: int) -> dict[str, float]:
-    """Cover the toxic examples greedily with terms that are rare in clean ones, and give each a first weight.
+def _candidate_terms(examples: DataFrame, min_support: int, min_precision: float) -> DataFrame:
+    """Every ``term`` of enough support and ``precision``, with the ``toxic`` groups of near copies that have it.
 
-    A text supports a term the less, the more often earlier terms match it. That keeps out the words that toxic
-    texts share by chance, and nearly all the ordinary words of one with many near copies.
+    A group has all the terms of its texts, each as often as the text that has it most.
     """
-
-    def terms_of(chosen: str) -> DataFrame:
-        listed = examples.where(chosen).withColumn("terms", batch_function(_terms_of_texts, "array<string>", "text"))
-        return listed.select("doc_id", F.explode("terms").alias("term"))
-
-    in_toxic = terms_of("label").groupBy("term").agg(F.collect_list("doc_id").alias("toxic"))
-    in_clean = terms_of("NOT label").groupBy("term").agg(F.count("*").alias("clean"))
-    candidates = (
-        in_toxic.where(F.size(F.array_distinct("toxic")) >= min_support)
-        .join(in_clean, "term", "left")
-        .fillna({"clean": 0})
-        .where(F.size("toxic") >= min_precision * (F.size("toxic") + F.col("clean")))
-        .orderBy(F.col("clean") - F.size("toxic"), "term")
-        .limit(max_terms)
-        .collect()
+    listed = examples.withColumn("terms", batch_function(_terms_of_texts, "array<string>", "text"))
+    uses = listed.select("label", "group_id", "doc_id", F.explode("terms").alias("term"))
+    by_text = uses.repartition("term").groupBy("term", "label", "group_id", "doc_id").count()
+    by_group = by_text.groupBy("term", "label", "group_id").agg(F.max("count").cast("int").alias("n"))
+    by_term = by_group.groupBy("term").agg(
+        F.flatten(F.collect_list(F.when(F.col("label"), F.array_repeat("group_id", "n")))).alias("toxic"),
+        F.sum("n").alias("n"),
     )
-    found_in = {term: Counter(sorted(toxic)) for term, toxic, _ in candidates}
-    precision = {term: len(toxic) / (len(toxic) + clean + 2) for term, toxic, clean in candidates}
-    insults, matches = {}, Counter()
-    while True:
-        support = {term: sum(CREDIT_LEFT ** matches[doc_id] for doc_id in texts) for term, texts in found_in.items()}
-        found_in = {term: texts for term, texts in found_in.items() if support[term] >= min_support}
-        if not found_in:
+    supported = F.size(F.array_distinct("toxic")) >= min_support
+    chosen = by_term.where(supported & (F.size("toxic") >= min_precision * F.col("n")))
+    return chosen.select("term", "toxic", (F.size("toxic") / (F.col("n") + 2)).alias("precision"))
+
+
+@dataclass
+class _Cover:
+    """The ``insults`` chosen so far, the terms that they imply, and how often they match each toxic group."""
+
+    min_support: int
+    insults: dict[str, float] = field(default_factory=dict)
+    implied: set[str] = field(default_factory=set)
+    matches: Counter = field(default_factory=Counter)
+
+    def gain(self, term: str, toxic: list[int], precision: float) -> float:
+        """What the term would add, which never rises: 0 if it overlaps a chosen one or has lost its support."""
+        if term in self.implied or any(own in self.insults for own in _terms(term.rstrip("*"))):
+            return 0.0
+        support = math.fsum(CREDIT_LEFT ** self.matches[group_id] for group_id in set(toxic))
+        return support * precision if support >= self.min_support else 0.0
+
+    def rank(self, candidate: Row) -> tuple[float, int, str]:
+        return -self.gain(*candidate), -len(candidate.term.rstrip("*")), candidate.term
+
+    def add(self, term: str, toxic: list[int], precision: float) -> None:
+        self.insults[term] = 4 * math.log(precision)
+        self.implied.update(_terms(term.rstrip("*")))
+        self.matches.update(toxic)
+
+
+def _next_page(candidates: DataFrame, cover: _Cover) -> list[Row]:
+    """The candidates that now rank first, of all that still have a gain."""
+
+    def gains(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(cover.gain, *(column.to_pylist() for column in columns)), pa.float64())
+
+    useful = candidates.withColumn("gain", batch_function(gains, "double", *candidates.columns)).where("gain > 0")
+    ranked = useful.orderBy(F.desc("gain"), F.length(F.btrim("term", F.lit("*"))).desc(), "term")
+    return ranked.limit(TERMS_PER_PAGE).drop("gain").collect()
+
+
+def _learn_insults(examples: DataFrame, min_support: int, min_precision: float) -> dict[str, float]:
+    """Cover the toxic examples greedily with terms that are rare in clean ones, and give each a first weight.
+
+    A group of near copies supports a term the less, the more often earlier terms match it. That keeps out the words
+    that toxic texts share by chance. A page of candidates serves only while no term outside it can rank higher;
+    then all are ranked anew, until none has support left.
+    """
+    candidates, cover = stored(_candidate_terms(examples, min_support, min_precision)), _Cover(min_support)
+    while page := _next_page(candidates, cover):
+        is_last, bound = len(page) < TERMS_PER_PAGE, max(map(cover.rank, page))
+        while page := [row for row in page if (cover.gain(*row) > 0 if is_last else cover.rank(row) <= bound)]:
+            cover.add(*min(page, key=cover.rank))
+        if is_last:
             break
-        best = max(found_in, key=lambda term: (support[term] * precision[term], len(term.rstrip("*"))))
-        insults[best] = 4 * math.log(precision[best])
-        matches += found_in[best]
-        found_in = {term: texts for term, texts in found_in.items() if not _overlap(term, best)}
-    return {term: weight for term, weight in insults.items() if term not in _SEEDED}
+    return {term: weight for term, weight in cover.insults.items() if term not in _SEEDED}
 
 
 def _fit_weights(examples: DataFrame, model: ToxicityModel, steps: int = 400) -> ToxicityModel:
     """Climb the noisy OR's likelihood by resilient backpropagation, under a normal prior around the given weights."""
     clauses = F.explode_outer(toxicity("text", model)["clauses"]).alias("clause")
-    matches = examples.select("doc_id", "label", clauses)
-    counted = matches.groupBy("doc_id", "label", "clause.pattern", "clause.word").count().collect()
-    unmatched = Counter(row.label for row in counted if row.pattern is None)
-    leak = (unmatched[True] + 100 * model.leak) / (unmatched.total() + 100)
+    matches = examples.select("doc_id", "label", "share", clauses)
+    counted = matches.groupBy("doc_id", "label", "share", "clause.pattern", "clause.word").count().collect()
+    unmatched = [row for row in counted if row.pattern is None]
+    missed = math.fsum(row.share for row in unmatched if row.label)
+    leak = (missed + 100 * model.leak) / (math.fsum(row.share for row in unmatched) + 100)
     matched = sorted(row for row in counted if row.pattern)
     if not matched:
         return replace(model, leak=leak)
 
-    ids, labels, patterns, words, counts = map(np.array, zip(*matched, strict=True))
+    ids, labels, shares, patterns, words, counts = map(np.array, zip(*matched, strict=True))
     texts, n_paths = np.unique(ids, return_inverse=True)[1], len(model.weights)
     paths = np.array([[name in pattern.split("+") for name in model.weights] for pattern in patterns], float)
     lexicon, places = _Lexicon(model.insults), {term: place for place, term in enumerate([*model.insults, None])}
@@ -211,7 +245,7 @@ def _fit_weights(examples: DataFrame, model: ToxicityModel, steps: int = 400) ->
     for _ in range(steps):
         log_odds = paths @ weights[:n_paths] + np.append(weights[n_paths:], 0.0)[terms]
         all_harmless = (1 - leak) * np.exp(-np.bincount(texts, counts * np.logaddexp(0, log_odds)))[texts]
-        pull = np.where(labels, all_harmless / (1 - all_harmless), -1.0) * counts / (1 + np.exp(-log_odds))
+        pull = np.where(labels, all_harmless / (1 - all_harmless), -1.0) * shares * counts / (1 + np.exp(-log_odds))
         slope = np.append(pull @ paths, np.bincount(terms, pull, len(places))[:-1]) - (weights - prior) * precision
         strides = np.minimum(strides * np.where(slope * last_slope < 0, 0.5, 1.2), 1.0)
         weights, last_slope = weights + strides * np.sign(slope), slope
@@ -226,13 +260,15 @@ def train_toxicity(
     max_examples: int = MAX_EXAMPLES,
     min_support: int = 3,
     min_precision: float = 0.8,
-    max_terms: int = 5_000,
 ) -> ToxicityModel:
     """Fit the grammar to at most ``max_examples`` documents that ``labels`` gives a ``toxic`` of 0 or 1.
 
-    Copies count once. A word or stem becomes an insult if it explains ``min_support`` toxic texts at
-    ``min_precision``; the ``max_terms`` most promising are tried. Without labels the result is the seeded model.
+    Copies count once, and so do the texts of one label in a group of near copies. A word or stem becomes an insult
+    if it explains ``min_support`` toxic groups at ``min_precision``. Without labels the result is the seeded model.
     """
     by_text = labelled_sample(docs, labels, "toxic", max_examples).groupBy("text")
-    examples = stored(by_text.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")))
-    return _fit_weights(examples, ToxicityModel(_learn_insults(examples, min_support, min_precision, max_terms)))
+    texts = stored(by_text.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")))
+    groups = similar_groups(texts).join(texts.select("doc_id", "label"), "doc_id")
+    share = "1 / count(*) OVER (PARTITION BY component_id, label) AS share"
+    examples = texts.join(join_side(stored(groups.selectExpr("doc_id", "component_id AS group_id", share))), "doc_id")
+    return _fit_weights(examples, ToxicityModel(_learn_insults(examples, min_support, min_precision)))

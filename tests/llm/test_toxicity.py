@@ -6,7 +6,7 @@ import pytest
 
 from shelfcast.llm import queries, toxicity
 from shelfcast.llm.transducers import Arc, Transducer, compose, tabulate
-from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose
+from tests.llm.corpora import ODD_TEXTS, documents, edited, plan_of, prose
 
 SEEDED = toxicity.ToxicityModel()
 
@@ -80,3 +80,35 @@ def test_held_out_labels_are_predicted_and_never_read(spark, medium_dir, tmp_pat
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
     assert sorted(queries.toxicity_scores(spark, str(tmp_path)).collect()) == sorted(scores.collect())
+
+
+def spelt(text):
+    """The text with letters for its digits, so that every invented word has terms of its own."""
+    return text.translate(str.maketrans("0123456789", "abcdefghij"))
+
+
+def train(spark, toxic, clean):
+    texts = toxic + clean
+    labels = spark.createDataFrame([(at, int(at < len(toxic))) for at in range(len(texts))], "doc_id long, toxic int")
+    return toxicity.train_toxicity(documents(spark, enumerate(texts)), labels)
+
+
+def test_a_long_toxic_text_with_hundreds_of_near_copies_counts_once(spark):
+    rant = " ".join(f"w{number}" for number in range(6000))
+    copies = [spelt(edited(rant, number, 3) + f" own{number}") for number in range(300)]
+    # Only the last copy has the third use of this word.
+    toxic = [*copies[:-1], f"{copies[-1]} zu", "zu 1", "zu 2", *(f"grobnik {number}" for number in range(10))]
+    model = train(spark, toxic, [f"lovely weather {number}" for number in range(50)])
+    assert set(model.insults) == {"grobnik", "zu"}
+    assert model.leak == pytest.approx((299 / 300 + 1) / (299 / 300 + 150))
+    probes = documents(spark, enumerate(["you grobnik", spelt(f"you {rant}")]))
+    assert [row.score >= 0.7 for row in toxicity.score_toxicity(probes, model).collect()] == [True, False]
+
+
+def test_the_size_of_a_page_of_terms_changes_nothing(spark, monkeypatch):
+    rows = [(at, spelt(prose(at, 3, 14)), at, at < 70) for at in range(76)]
+    examples = documents(spark, rows, ", group_id long, label boolean")
+    at_once = toxicity._learn_insults(examples, 3, 0.8)
+    monkeypatch.setattr(toxicity, "TERMS_PER_PAGE", 3)
+    assert len(at_once) > 6
+    assert list(toxicity._learn_insults(examples, 3, 0.8).items()) == list(at_once.items())
