@@ -49,8 +49,9 @@ COUNTRY_SUFFIXES = {
 }
 SUFFIX_ODDS = 10.0
 
-_NOT_PROSE = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
-_FURNITURE = r"(?is)<(nav|aside|footer)\b.*?(?:</\1\s*>|\z)"
+_NOT_PROSE = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?![^\s/>]).*?(?:</\1\s*>|\z)"
+# The next tag of the same name must close the element, lest an unclosed one take the closing tag of a later one.
+_FURNITURE = r"(?i)<(nav|aside|footer)[\s>](?:[^<]++|<(?!/?\1[\s>]))*+</\1\s*>"
 _DECLARATION = r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
 
 
@@ -114,7 +115,7 @@ def _text_posteriors(texts: pa.Array, model: LanguageModel) -> pa.Array:
 
 
 def visible_text(markup: Column) -> Column:
-    """A page without tags, comments, scripts, styles, menus and footers."""
+    """A page without tags, comments, scripts, styles, menus and footers. Unclosed menus and footers stay."""
     for pattern in (_NOT_PROSE, _FURNITURE, "<[^<>]*>"):
         markup = F.regexp_replace(markup, pattern, " ")
     return markup

@@ -59,3 +59,22 @@ def test_held_out_texts_are_identified_without_markup(spark, medium_dir):
     pages = unseen.selectExpr("doc_id AS page_id", "string(NULL) AS url", "text AS html", "lang AS truth")
     found = language.identify_languages(pages, language.train_language_model(docs.where("doc_id % 2 = 0")))
     assert found.join(pages, "page_id").agg(F.avg(F.expr("int(lang = truth)"))).first()[0] > 0.95
+
+
+def test_only_closed_menus_and_footers_are_left_out(spark):
+    expected = {
+        "a <NAV class=x>b <p>c</p>\n</nav > d <aside>e</aside> f <footer\n>g</footer>": "a d f",
+        "a <nav> b <aside> c <footer> d": "a b c d",
+        "a <nav-bar>b</nav-bar> c <nav>d <nav-item>e</nav-item></nav> f": "a b c f",
+        "a <nav> b <nav>c</nav> d": "a b d",
+        "a <style-box>b</style-box> c <script> d": "a b c",
+        f"a <nav>{'<i>b</i>' * 100_000}</nav> c {'<nav>' * 100_000} d": "a c d",
+    }
+    found = documents(spark, enumerate(expected)).select("doc_id", language.visible_text(F.col("text"))).collect()
+    assert [" ".join(text.split()) for _, text in sorted(found)] == list(expected.values())
+
+
+def test_the_text_after_an_unclosed_or_custom_element_decides(spark, model):
+    openings = ("<nav>", "<aside class=x>", "<footer>", "<nav-bar>home</nav-bar>")
+    pages = [(at, None, f"the weather {opening} {GERMAN} {GERMAN}") for at, opening in enumerate(openings)]
+    assert [row.lang for row in identify(spark, pages, model)] == ["de"] * len(openings)
