@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shelfcast.llm.arrays import bounds_of, lists, owners, pair_hash, run_bounds, run_starts, scramble, struct
+from shelfcast.llm.arrays import bounds_of, list_bounds, lists, owners, pair_hash, run_bounds, run_starts, struct
 from shelfcast.llm.batches import map_batches
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.postings import DEFAULT_SIZING, Round, Sizing, shuffle_records
+from shelfcast.llm.postings import DEFAULT_SIZING, Sizing, bucketed_postings
 from shelfcast.llm.prefixes import CLASS_LIMITS, prefix_signatures
 from shelfcast.llm.tables import ids_and_texts, join_side, stored
 from shelfcast.llm.words import word_windows
@@ -86,11 +86,6 @@ def _repeated(values: np.ndarray, at_least: int) -> tuple[np.ndarray, np.ndarray
     return values[bounds[:-1][chosen]], np.diff(bounds)[chosen]
 
 
-def _look_up(shingles: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    places = pc.index_in(pa.array(shingles), pa.array(known)).fill_null(len(known)).to_numpy()
-    return np.append(counts, 0)[places]
-
-
 def _profile(docs: pa.RecordBatch, width: int) -> pa.RecordBatch:
     """Each text's set size and digest. The first row also carries the counts of the batch's frequent shingles."""
     shingles, bounds = _shingle_sets(docs["text"], width)
@@ -111,42 +106,43 @@ def _profile(docs: pa.RecordBatch, width: int) -> pa.RecordBatch:
 
 def _postings(docs: pa.RecordBatch, width: int) -> np.ndarray:
     shingles, bounds = _shingle_sets(docs["text"], width)
-    rows = owners(bounds)
-    return np.stack([shingles, docs["doc_id"].to_numpy()[rows], np.diff(bounds)[rows]])
+    return np.stack([shingles, docs["doc_id"].to_numpy()[owners(bounds)]])
 
 
 def _route_by_shingle(postings: np.ndarray, salted: np.ndarray) -> np.ndarray:
-    shingles, ids, _ = postings
-    route, spread = shingles.view(np.uint64).copy(), _look_up(shingles, *salted) > 0
+    shingles, ids = postings
+    route, spread = shingles.view(np.uint64).copy(), pc.is_in(pa.array(shingles), pa.array(salted)).to_numpy(False)
     route[spread] = pair_hash(shingles[spread], ids[spread])
     return route
 
 
-def _keep_shared(postings: np.ndarray, salted: np.ndarray) -> np.ndarray:
-    """Add each shingle's frequency, and drop those of one set. A salted shingle keeps its count from before."""
-    counted_before = _look_up(postings[0], *salted)
-    frequencies = np.where(counted_before > 0, counted_before, _look_up(postings[0], *_repeated(postings[0], 2)))
-    return np.vstack([postings[:, frequencies > 0], frequencies[frequencies > 0]])
-
-
-def _sign_sets(postings: np.ndarray, similarity: Similarity) -> pa.RecordBatch:
-    postings, ratio = postings[:, np.argsort(postings[1])], similarity.ratio
-    heads, sets, signed = [], [], []
-    for start, end in pairwise(run_bounds(postings[1]).tolist()):
-        doc_id, size = postings[1:3, start].tolist()
-        if (end - start) * ratio.denominator >= size * ratio.numerator:
-            shingles, frequencies = postings[0, start:end], postings[3, start:end]
-            order = np.lexsort([shingles, frequencies])
-            order = order[run_starts(shingles[order])]
-            heads.append(start)
-            sets.append(shingles[order])
-            ordered = shingles[order].tolist(), frequencies[order].tolist()
-            signed.append(list(prefix_signatures(*ordered, size, ratio, similarity.class_limits).items()))
+def _shared_shingles(texts: DataFrame, salted: DataFrame, n_shingles: int, similarity: Similarity) -> DataFrame:
+    """Each ``doc_id`` with its ``shared`` shingles and their frequencies. A salted one keeps its count from before."""
+    produce = partial(_postings, width=similarity.width)
+    route = partial(_route_by_shingle, salted=salted.toArrow()["shingle"].to_numpy())
+    postings = bucketed_postings(texts, produce, ("shingle", "doc_id"), n_shingles, similarity.sizing, route)
+    frequency = "coalesce(n_texts, count(*) OVER (PARTITION BY shingle, bucket)) AS frequency"
+    counted = postings.join(F.broadcast(salted), "shingle", "left").selectExpr("doc_id", "shingle", frequency)
+    # A bucket has few shingles of any one document, so lists made before the shuffle would only add to its size.
+    by_document = counted.where("frequency > 1").repartition("doc_id").groupBy("doc_id")
+    return by_document.agg(F.collect_list(F.struct("shingle", "frequency")).alias("shared"))
+
+
+def _sign_sets(docs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    postings = np.stack([field.to_numpy() for field in docs["shared"].flatten().flatten()])
+    sets, signed, ratio = [], [], similarity.ratio
+    for size, (start, end) in zip(docs["size"].to_pylist(), pairwise(list_bounds(docs["shared"])), strict=True):
+        shingles, frequencies = postings[:, start:end]
+        order = np.lexsort([shingles, frequencies])
+        order = order[run_starts(shingles[order])]
+        sets.append(shingles[order])
+        ordered = shingles[order].tolist(), frequencies[order].tolist()
+        signed.append(list(prefix_signatures(*ordered, size, ratio, similarity.class_limits).items()))
     signature = pa.struct([("signature", pa.int64()), ("largest_partner", pa.int64())])
     return pa.record_batch(
         {
-            "doc_id": postings[1, heads],
-            "size": postings[2, heads],
+            "doc_id": docs["doc_id"],
+            "size": docs["size"],
             "shingles": pa.array(sets, pa.list_(pa.int64())),
             "signatures": pa.array(signed, pa.list_(signature)),
         }
@@ -170,19 +166,16 @@ def _classes_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFram
     passed_over = stored(named.join(leaders, ["doc_id", "set_digest"], "left_anti").select("doc_id", "variant"))
 
     counts = profiles.selectExpr("inline(frequent)").groupBy("shingle").agg(F.sum("n_texts").alias("n_texts"))
-    top = counts.orderBy(F.desc("n_texts"), "shingle").limit(MAX_SALTED_SHINGLES).toArrow()
-    salted = np.stack([column.to_numpy() for column in top.columns])
-    sets = shuffle_records(
+    shared = _shared_shingles(
         texts.where(F.col("doc_id").isNotNull()).join(join_side(passed_over), ["doc_id", "variant"], "left_anti"),
-        partial(_postings, width=similarity.width),
-        [
-            Round(partial(_route_by_shingle, salted=salted), partial(_keep_shared, salted=salted)),
-            Round(lambda postings: scramble(postings[1]), partial(_sign_sets, similarity=similarity)),
-        ],
-        _SETS,
+        stored(counts.orderBy(F.desc("n_texts"), "shingle").limit(MAX_SALTED_SHINGLES)),
         leaders.agg(F.sum("n_shingles")).first()[0] or 0,
-        similarity.sizing,
+        similarity,
     )
+    numerator, denominator = similarity.ratio.as_integer_ratio()
+    sized = shared.join(leaders.selectExpr("doc_id", "n_shingles AS size").hint("shuffle_hash"), "doc_id")
+    linkable = sized.where(f"{denominator}L * size(shared) >= {numerator} * size")
+    sets = map_batches(linkable, partial(_sign_sets, similarity=similarity), _SETS)
     nameless = profiles.where(F.col("doc_id").isNull()).select("doc_id", "n_shingles", "doc_id")
     return members.select("doc_id", "n_shingles", "class_id").union(nameless), stored(sets)
 

@@ -1,15 +1,13 @@
-"""Shuffling one small record per word of a corpus, hundreds of them to a Spark row.
+"""One small record per word of a corpus, as rows that Spark can sort, count and spill.
 
-A record is a column of an int64 matrix. As rows of their own, such records would take twice the shuffle
-space and most of a job's time. Here the records bound for one bucket travel as one compressed block.
+The postings of a batch that are bound for one task cross the shuffle as plain arrays, one to a column. That spares
+each of them the header of a row, which would be a large part of its size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
-from itertools import groupby, pairwise
+from collections.abc import Callable, Sequence
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -17,117 +15,46 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from zstandard import ZstdCompressor
 
-from shelfcast.llm.arrays import run_bounds
-from shelfcast.llm.batches import map_partitions, pools
+from shelfcast.llm.arrays import lists, run_bounds
+from shelfcast.llm.batches import map_batches
 from shelfcast.llm.tables import shuffle_partitions
 
-BLOCKS = "bucket long, length long, planes binary, payload binary"
-POOL_BYTES = 12 << 20
-
-
-class Round(NamedTuple):
-    """One shuffle. ``reduce`` gets a bucket at a time, with all the records that ``route`` hashes alike."""
-
-    route: Callable[[np.ndarray], np.ndarray]
-    reduce: Callable[[np.ndarray], np.ndarray | pa.RecordBatch]
-
 
 class Sizing(NamedTuple):
-    """How many records a task holds at once, and among how many buckets it deals them in one pass."""
+    """About how many postings a task gets."""
 
     bucket_records: int = 800_000
-    fan_out: int = 1024
 
 
 DEFAULT_SIZING = Sizing()
 
 
-def _byte_planes(records: np.ndarray, starts: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """How many bytes each field needs, and those bytes of its zigzag-coded differences, plane by plane.
-
-    Ids come in runs and a bucket's hashes share their leading bits, so many planes compress to almost nothing.
-    """
-    steps = np.diff(records, prepend=0)
-    steps[:, starts] = records[:, starts]
-    steps = (steps << 1 ^ steps >> 63).view("<u8")
-    sizes = bytes(max(1, math.ceil(int(largest).bit_length() / 8)) for largest in steps.max(axis=1))
-    fields = zip(steps.view(np.uint8), sizes, strict=True)
-    return sizes, np.stack([field[plane::8] for field, size in fields for plane in range(size)])
-
-
-def _deal(matrices: Iterable[np.ndarray], route: Callable, n_buckets: int, span: int) -> Iterator[pa.RecordBatch]:
-    """Make a block for every ``span`` buckets. Planes are compressed apart, lest random ones spoil the others' code."""
-    codec = ZstdCompressor(level=1)
-    for records in pools((matrix for matrix in matrices if matrix.size), POOL_BYTES, np.hstack):
-        buckets = (((route(records) >> 32) * n_buckets >> 32) // span).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        bounds = run_bounds(buckets[order])
-        sizes, planes = _byte_planes(records.take(order, axis=1), bounds[:-1])
-        payloads = [b"".join(map(codec.compress, planes[:, start:end])) for start, end in pairwise(bounds)]
-        yield pa.record_batch(
-            {
-                "bucket": buckets[order[bounds[:-1]]].astype(np.int64),
-                "length": np.diff(bounds),
-                "planes": [sizes] * len(payloads),
-                "payload": payloads,
-            }
-        )
-
-
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    codec = pa.Codec("zstd")
-    for batch in batches:
-        for bucket, length, sizes, payload in zip(*batch.to_pydict().values(), strict=True):
-            planes = iter(np.frombuffer(codec.decompress(payload, sum(sizes) * length), np.uint8).reshape(-1, length))
-            steps = np.zeros((len(sizes), length), "<u8")
-            for field, size in zip(steps.view(np.uint8), sizes, strict=True):
-                for plane in range(size):
-                    field[plane::8] = next(planes)
-            yield bucket, (steps >> 1 ^ -(steps & 1)).view(np.int64).cumsum(axis=1)
-
-
-def _pass_on(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (records for _, records in _unpack(batches))
-
-
-def _reduce_buckets(reduce: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator:
-    for _, blocks in groupby(_unpack(batches), itemgetter(0)):
-        yield reduce(np.hstack([records for _, records in blocks]))
-
-
-def _blocks(rows: DataFrame, read: Callable, route: Callable, n_buckets: int, span: int) -> DataFrame:
-    return map_partitions(rows, lambda batches: _deal(read(batches), route, n_buckets, span), BLOCKS)
-
-
-def shuffle_records(
-    rows: DataFrame,
+def bucketed_postings(
+    docs: DataFrame,
     produce: Callable[[pa.RecordBatch], np.ndarray],
-    rounds: Sequence[Round],
-    schema: str,
-    n_records: int,
+    columns: Sequence[str],
+    n_postings: int,
     sizing: Sizing = DEFAULT_SIZING,
+    route: Callable[[np.ndarray], np.ndarray] = itemgetter(0),
 ) -> DataFrame:
-    """Turn batches of ``rows`` into about ``n_records`` records in all, and put those through ``rounds``.
+    """Rows of ``columns`` and ``bucket``, from the int64 matrix that ``produce`` makes of each batch of ``docs``.
 
-    The last round returns batches of ``schema``, the others records. The buckets grow in number, not in
-    size. Where they exceed the fan-out, records are first dealt to ranges of buckets, as in a radix sort,
-    so that blocks do not shrink to single records.
+    Postings with the same ``route``, by default their first column, share a bucket. The rows are partitioned by
+    bucket, so a grouping or window that includes it needs no further shuffle.
     """
-    partitions = shuffle_partitions(rows)
-    n_buckets = partitions * max(1, math.ceil(n_records / sizing.bucket_records / partitions))
-    spans = [1]
-    while spans[0] * sizing.fan_out < n_buckets:
-        spans.insert(0, spans[0] * sizing.fan_out)
+    n_buckets = max(shuffle_partitions(docs), math.ceil(n_postings / sizing.bucket_records))
 
-    read = partial(map, produce)
-    for route, reduce in rounds:
-        for span in spans:
-            tasks_per_range = math.ceil(partitions * span / n_buckets)
-            task = F.col("bucket") * tasks_per_range + F.pmod(F.crc32("payload"), F.lit(tasks_per_range))
-            blocks = _blocks(rows, read, route, n_buckets, span)
-            rows = blocks.repartitionById(partitions, (task % partitions).cast("int")).sortWithinPartitions("bucket")
-            read = _pass_on
-        read = partial(_reduce_buckets, reduce)
-    return map_partitions(rows, read, schema)
+    def as_arrays(batch: pa.RecordBatch) -> pa.RecordBatch:
+        postings = produce(batch)
+        buckets = (route(postings) % n_buckets).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(buckets, kind="stable")
+        bounds = run_bounds(buckets[order])
+        arrays = (lists(values[order], bounds) for values in postings)
+        return pa.record_batch([*arrays, buckets[order[bounds[:-1]]].astype(np.int32)], [*columns, "bucket"])
+
+    schema = "".join(f"{name} array<long>, " for name in columns) + "bucket int"
+    key, *others = columns
+    dealt = map_batches(docs, as_arrays, schema).repartitionById(n_buckets, "bucket")
+    exploded = dealt.select(F.posexplode(key).alias("place", key), *others, "bucket")
+    return exploded.select(key, *(F.get(name, "place").alias(name) for name in others), "bucket")

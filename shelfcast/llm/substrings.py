@@ -19,12 +19,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import flat_bytes, numbered, pair_hash, run_starts, smallest_by
 from shelfcast.llm.batches import map_batches
-from shelfcast.llm.postings import DEFAULT_SIZING, Round, Sizing, shuffle_records
+from shelfcast.llm.postings import DEFAULT_SIZING, Sizing, bucketed_postings
 from shelfcast.llm.tables import ids_and_texts, join_side, stored
 from shelfcast.llm.words import in_word, word_edges, word_windows
 
@@ -111,24 +111,14 @@ def _index_entries(docs: pa.RecordBatch, width: int, block_windows: int) -> np.n
     )
 
 
-def _link_to_earliest(entries: np.ndarray) -> np.ndarray:
-    keys, ids, blocks = entries
-    codes, distinct = numbered(keys)
-    source_ids = smallest_by(codes, ids, len(distinct))[codes]
-    later = ids != source_ids
-    source_blocks = smallest_by(codes[~later], blocks[~later], len(distinct))
-    return np.stack([ids[later], blocks[later], source_ids[later], source_blocks[codes[later]]])
-
-
 def _reference_links(docs: DataFrame, width: int, block_windows: int, sizing: Sizing) -> DataFrame:
     """For each target block, the earlier blocks to factor it against: at most one for each of its windows."""
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    rounds = [
-        Round(lambda entries: entries[0].view(np.uint64), _link_to_earliest),
-        Round(lambda links: pair_hash(*links[:2]), lambda links: pa.record_batch([*_distinct(links)], _LINK_COLUMNS)),
-    ]
     produce = partial(_index_entries, width=width, block_windows=block_windows)
-    return shuffle_records(docs, produce, rounds, _longs(_LINK_COLUMNS), n_bytes // _BYTES_PER_WORD, sizing)
+    entries = bucketed_postings(docs, produce, ("key", "doc_id", "block"), n_bytes // _BYTES_PER_WORD, sizing)
+    holders = Window.partitionBy("key", "bucket").orderBy("doc_id", "block").rowsBetween(Window.unboundedPreceding, 0)
+    earliest = {"source_id": F.first("doc_id").over(holders), "source_block": F.first("block").over(holders)}
+    return entries.withColumns(earliest).where("doc_id != source_id").select(*_LINK_COLUMNS).distinct()
 
 
 def _requests(links: DataFrame) -> DataFrame:

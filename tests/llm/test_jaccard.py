@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from shelfcast.llm import jaccard
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.postings import Sizing
 from shelfcast.llm.prefixes import prefix_signatures
-from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, plan_of, prose, words_of
 
 
 def shingles_of(text, width):
@@ -86,6 +87,17 @@ def test_combinations_slices_and_small_buckets_change_nothing(spark, monkeypatch
     assert_as_brute_force(spark, families(), jaccard.Similarity(2, 0.9, (3, 20), Sizing(bucket_records=500)))
 
 
+def test_spark_counts_the_shingles_after_one_shuffle_of_the_postings(spark):
+    docs = documents(spark, [(1, "a b c"), (2, "a b d"), (3, "a e"), (4, "f")]).select("doc_id", "text")
+    (common,), _ = jaccard._shingle_sets(pa.array(["a"]), 1)
+    salted = spark.createDataFrame([(int(common), 9)], "shingle long, n_texts long")
+    shared = jaccard._shared_shingles(docs, salted, 9, jaccard.Similarity(1))
+    plan = plan_of(shared)
+    assert plan.count("MapInArrow") == 1 and plan.partition("Window")[2].count(" Exchange") == 1
+    frequencies = shared.selectExpr("doc_id", "sort_array(shared.frequency)")
+    assert in_order(frequencies.collect()) == [(1, [2, 9]), (2, [2, 9]), (3, [9])]
+
+
 def test_the_whole_join_loses_no_link(spark):
     sets = {doc_id: shingles_of(text, 5) for doc_id, text in families()}
     leader = {shingles: doc_id for doc_id, shingles in sorted(sets.items(), reverse=True)}

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from shelfcast.llm import substrings
 from shelfcast.llm.postings import Sizing
-from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, plan_of, prose, words_of
 
 
 def windows(words, width):
@@ -58,10 +58,10 @@ def test_copies_passages_and_odd_rows(spark):
     assert_as_brute_force(spark, [*rows, rows[0], rows[5], (None, passage), (2**63 - 1, passage)], 13)
 
 
-def test_many_blocks_buckets_and_passes_change_nothing(spark, monkeypatch, without_broadcasts):
+def test_many_blocks_and_buckets_change_nothing(spark, monkeypatch, without_broadcasts):
     monkeypatch.setattr(substrings, "REQUESTS_PER_ROW", 4)
     rows = [(seed * 37 % 101, prose(seed, seed, 4)) for seed in range(70)]
-    assert_as_brute_force(spark, rows, 6, block_windows=5, sizing=Sizing(bucket_records=40, fan_out=8))
+    assert_as_brute_force(spark, rows, 6, block_windows=5, sizing=Sizing(bucket_records=40))
 
 
 def test_spans_name_their_source_and_the_rest_keeps_its_layout(spark):
@@ -82,5 +82,13 @@ def test_a_common_passage_is_posted_once_per_batch():
     assert substrings._index_entries(batch, 13, 128).shape[1] == 88 + 500
 
 
+def test_spark_finds_the_earliest_holders_after_one_shuffle_of_the_postings(spark):
+    docs = documents(spark, [(3, "x y a b"), (1, "p a b a b"), (2, "a b"), (4, "")])
+    links = substrings._reference_links(docs.select("doc_id", "text"), 2, 1, Sizing())
+    plan = plan_of(links)
+    assert plan.count("MapInArrow") == 1 and plan.partition("Window")[2].count("Exchange") == 1
+    assert in_order(links.collect()) == [(2, 0, 1, 1), (3, 2, 1, 1)]
+
+
 def test_no_rows_give_none(spark):
     assert_as_brute_force(spark, [], 13)
