@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 import re
 import sys
+import time
+import uuid
 from collections.abc import Iterable, Iterator
-from hashlib import sha256
 from itertools import islice
 from typing import NamedTuple
 from urllib.parse import quote
@@ -26,6 +27,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LISTING = "source_file string, received_at timestamp, length long, folder string"
+# A followed folder is listed this often even if its time stands still, as it does on some mounts.
+RELIST_SECONDS = 60
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 8 * 2**20
 _LOOKAHEAD_BYTES = 2**16
@@ -121,18 +124,27 @@ def read_ranges(ranges: DataFrame) -> DataFrame:
     return ranges.mapInArrow(_read_in_task, f"{ranges.schema.toNullable().toDDL()}, bytes binary")
 
 
+def _modified(folder: str) -> int | None:
+    """When the folder's names last changed; ``None`` in a store that does not keep that."""
+    system, path = _locate(folder)
+    return system.get_file_info(path).mtime_ns if system.type_name in ("local", "hdfs") else None
+
+
 class _ListingReader(DataSourceStreamReader):
-    """An offset is a checksum of the folder's names, so there is a new batch whenever these have changed."""
+    """A new offset has a task list the folder: at the start, when it may have changed, and after ``RELIST_SECONDS``."""
 
     def __init__(self, folder: str):
         self.folder = folder
+        self.listing, self.modified, self.due = None, None, 0.0
 
     def initialOffset(self) -> dict:
-        return {"names": None}
+        return {"listing": None}
 
     def latestOffset(self) -> dict:
-        digests = (sha256(entry.name.encode()).hexdigest() for entry in _entries(self.folder))
-        return {"names": hex(sum(int(digest, 16) for digest in digests))}
+        modified, now = _modified(self.folder), time.monotonic()
+        if modified is None or modified != self.modified or now >= self.due:
+            self.listing, self.modified, self.due = uuid.uuid4().hex, modified, now + RELIST_SECONDS
+        return {"listing": self.listing}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         return [InputPartition(0)]

@@ -27,6 +27,26 @@ _DAY_AND_STATUS = ("received_date", "status")
 _FILE_COUNTS = "received_date date, status string, n_files long, detail_rows long, last_received_at timestamp"
 
 
+def _arrivals(table: Table) -> Table:
+    return Table(table.spark, sink.state_folder(table, "arrivals"))
+
+
+def _new_files(listing: DataFrame, arrivals: Table) -> DataFrame:
+    return listing.join(arrivals.read(), "source_file", "left_anti") if arrivals.has_files() else listing
+
+
+def _unless_idle(step: sink.Step, table: Table) -> sink.Step:
+    """Pass over a listing without a new name, so that a quiet folder adds no versions to the tables."""
+
+    def guarded(batch: DataFrame, number: int) -> None:
+        arrivals = _arrivals(table)
+        must_run = "content" in batch.columns or number == 0 or arrivals.has_reached(number)
+        if must_run or _new_files(batch, arrivals).count():
+            step(batch, number)
+
+    return guarded
+
+
 def _exports_of(batch: DataFrame, number: int, table: Table, stored: DataFrame | None = None) -> DataFrame:
     """The files of a micro-batch into ``table``, read just as a batch load reads them.
 
@@ -35,9 +55,8 @@ def _exports_of(batch: DataFrame, number: int, table: Table, stored: DataFrame |
     """
     if "content" in batch.columns:
         return split_long_exports(batch)
-    arrivals = Table(table.spark, sink.state_folder(table, "arrivals"))
-    new = batch.join(arrivals.read(), "source_file", "left_anti") if arrivals.has_files() else batch
-    sink.append_to(arrivals, extend(new, batch=f"bigint({number})"), number)
+    arrivals = _arrivals(table)
+    sink.append_to(arrivals, extend(_new_files(batch, arrivals), batch=f"bigint({number})"), number)
     return read_listed(arrivals.read().where(f"batch = {number}").drop("batch"), stored)
 
 
@@ -57,7 +76,7 @@ def ingest_invoices(files: DataFrame, lines: Table, every: str | None = None) ->
             new_lines = unseen_lines(unpacked.where(IS_USABLE).drop("status"), lines.read_if_filled(), ARRIVAL_ORDER)
             lines.append(new_lines.select("source_file", "received_at", *LINE_VALUES), number)
 
-    return sink.run_steps(files, lines, step, every)
+    return sink.run_steps(files, lines, _unless_idle(step, lines), every)
 
 
 def load_continuously(
@@ -73,7 +92,7 @@ def load_continuously(
         load_files(warehouse, _exports_of(batch, number, line_items, line_items.read_if_filled()), rules)
         update_weekly(warehouse)
 
-    return sink.start(files.writeStream.foreachBatch(step), line_items, every)
+    return sink.start(files.writeStream.foreachBatch(_unless_idle(step, line_items)), line_items, every)
 
 
 def _combine_counts(counts: DataFrame) -> DataFrame:
@@ -91,4 +110,4 @@ def monitor_files(files: DataFrame, counts: Table, every: str | None = None) ->
         per_file = verdicts.selectExpr(day, "status", "1L AS n_files", "detail_rows", last)
         sink.add_to(counts, per_file, _DAY_AND_STATUS, _combine_counts, number)
 
-    return sink.run_steps(files, counts, step, every)
+    return sink.run_steps(files, counts, _unless_idle(step, counts), every)

@@ -16,6 +16,7 @@ from shelfcast.plans import inputs, streams, streams_sql
 from shelfcast.plans.boosted import saved_model
 from shelfcast.schemas import WEEKLY
 from shelfcast.sources import exports as exports_module
+from shelfcast.sources import folders
 from shelfcast.sources import table as table_module
 from shelfcast.sources.exports import stream_exports
 from shelfcast.sources.table import Table
@@ -106,6 +107,33 @@ def test_files_are_ingested_in_order_of_arrival_however_old(spark, tmp_path, tab
     assert tuples(invoices.rejected_files(table).read(), "source_file", "status") == [("broken.csv", "no_detail")]
 
 
+def test_a_trigger_notices_a_change_without_listing_the_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_entries", lambda folder: pytest.fail("The folder was listed"))
+    os.utime(tmp_path, (1, 1))
+    reader = folders._ListingReader(str(tmp_path))
+    quiet = reader.latestOffset()
+    assert reader.latestOffset() == quiet
+    deliver(tmp_path, "a.csv", "", days_ago=400)
+    changed = reader.latestOffset()
+    assert reader.latestOffset() == changed != quiet
+    later = time.monotonic() + folders.RELIST_SECONDS
+    monkeypatch.setattr(time, "monotonic", lambda: later)
+    assert reader.latestOffset() != changed
+
+
+def test_a_quiet_folder_adds_no_version_and_a_frozen_folder_time_hides_no_file(spark, tmp_path, table):
+    def monitor() -> int:
+        os.utime(tmp_path / "inbox", (1, 1))
+        invoices.monitor_files(stream_exports(spark, tmp_path / "inbox"), table).awaitTermination()
+        return table.position()
+
+    deliver(tmp_path / "inbox", "a.csv", "", days_ago=1)
+    assert monitor() == monitor()
+    deliver(tmp_path / "inbox", "b.csv", "", days_ago=400)
+    monitor()
+    assert tuples(table.read(), "n_files") == [(1,), (1,)]
+
+
 def test_a_running_stream_keeps_the_warehouse_current(spark, tmp_path, warehouse):
     inbox = tmp_path / "inbox"
     deliver(inbox, "a.csv", export(item("1", units="2", net="4")), days_ago=0)
