@@ -1 +1,8 @@
 """The boosted-tree demand model, its validation and its storage."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with the job, so that executors need NumPy and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
