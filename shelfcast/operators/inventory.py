@@ -12,6 +12,7 @@ from shelfcast.operators.features import IN_SERIES, ROW_NO, SO_FAR, WHOLE_SERIES
 from shelfcast.operators.naive import BASELINE_RULE, BOUNDS, with_error_span
 from shelfcast.operators.patterns import SPAN_WEEKS
 from shelfcast.operators.splits import DEFAULT_RULES, TEST, label_rows
+from shelfcast.session import in_bounded_tasks
 
 SAFETY_FACTORS = (1, 2)
 # Demand has to exceed a reorder point by more than this to count as running out.
@@ -73,7 +74,7 @@ def _with_lead_time_in_force(weekly: DataFrame, lead_times: DataFrame) -> DataFr
     changes = agreed.agg(*named(days="max(lead_time_days)")).withColumnRenamed("valid_from", "week_start")
     both = weekly.select("sku_id", "week_start", "units_week").unionByName(changes, allowMissingColumns=True)
     in_force = "last(days) IGNORE NULLS OVER (PARTITION BY sku_id ORDER BY week_start)"
-    return extend(both, days=in_force).where("units_week IS NOT NULL")
+    return extend(in_bounded_tasks(both, weekly.count(), "sku_id"), days=in_force).where("units_week IS NOT NULL")
 
 
 def backtest_reorder_points(weekly: DataFrame, lead_times: DataFrame) -> DataFrame:

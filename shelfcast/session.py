@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
@@ -19,6 +20,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SORTED_ROWS_PER_TASK = 500_000
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -69,6 +71,18 @@ def spread(scan: DataFrame, *columns: str) -> DataFrame:
     return scan.repartition(cores, *columns)
 
 
+def in_bounded_tasks(rows: DataFrame, n_rows: int, *columns: str) -> DataFrame:
+    """Shuffle about ``n_rows`` rows for a window or join on ``columns``, so that no task has to sort very many.
+
+    Left alone, Spark never adds shuffle partitions as the rows grow, and merges them by their compressed size.
+    """
+    spark, tasks = rows.sparkSession, math.ceil(n_rows / SORTED_ROWS_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    if tasks <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return rows
+    return rows.repartition(cores * math.ceil(tasks / cores), *columns)
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result], threads: int = 8) -> list[Result]:
     """Submit independent Spark actions side by side, so that one's tail overlaps the next one's start."""
     with ThreadPoolExecutor(threads) as pool:
