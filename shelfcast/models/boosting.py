@@ -163,10 +163,12 @@ class _Booster:
             raise ValueError(f"{TARGET} must be finite in all train rows")
         self.spark, self.settings, self.numeric_inputs = train.sparkSession, settings, tuple(numeric_inputs)
         # The last digits of these two depend on the order of summing.
-        self.mean, mean_square = float(f"{mean:.12g}"), float(f"{self.valid_mse + mean**2:.3g}")
+        mean, mean_square = float(f"{mean:.12g}"), float(f"{self.valid_mse + mean**2:.3g}")
+        unit = residual_unit(n_rows, mean_square)
+        self.mean = unit * round(mean / unit)
         # Rows are sampled twice by the same share: for the pass, which leaves some to judge it on, and for each tree.
         self.share = math.sqrt(settings.row_fraction) if n_rows * settings.row_fraction >= MIN_SAMPLED_ROWS else 1.0
-        self.learner = settings.learner(len(numeric_inputs) + 1, self.share, residual_unit(n_rows, mean_square))
+        self.learner = settings.learner(len(numeric_inputs) + 1, self.share, unit)
         self.trees, self.curve, self.n_train = [], LearningCurve(), n_rows
         judged = train.limit(0) if validation is None else validation.where(f"{TARGET} IS NOT NULL")
         self.categories, self.edges, self.n_valid = run_concurrently(

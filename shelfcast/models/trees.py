@@ -41,8 +41,12 @@ NODE_COLUMNS = """tree_no int, node_no int, step double, left int, input_no int,
 
 
 def residual_unit(n_rows: int, mean_square: float) -> float:
-    """A unit in which no block's residuals overflow their sum, even if that block has all the error eightfold."""
-    return 8 * math.sqrt(min(n_rows, BLOCK_ROWS) * n_rows * mean_square) / 2 ** (63 - COUNT_BITS) or 1.0
+    """A unit in which no block's residuals overflow their sum, even if that block has all the error eightfold.
+
+    It is a power of two, so that whole numbers of units sold are summed without rounding.
+    """
+    largest_sum = 8 * math.sqrt(min(n_rows, BLOCK_ROWS) * n_rows * mean_square)
+    return 2.0 ** (math.frexp(largest_sum)[1] - (63 - COUNT_BITS))
 
 
 @dataclass(frozen=True)
