@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.sql_text import extend, named
 from shelfcast.functions.weeks import add_weeks, weeks_between
 from shelfcast.schemas import NUMERIC_INPUTS, TARGET
+from shelfcast.session import in_bounded_tasks
 
 LAGS = (1, 2, 4)
 ROLLING_WINDOWS = (4, 8)
@@ -45,8 +46,12 @@ def input_features() -> dict[str, str]:
 
 
 def with_features(weekly: DataFrame, **others: str) -> DataFrame:
-    """Add the model inputs, the target, which is the next row's units, and any ``others``."""
-    return extend(weekly, **input_features(), **{TARGET: NEXT_UNITS}, **others)
+    """Add the model inputs, the target, which is the next row's units, and any ``others``.
+
+    ``weekly`` is counted first, to size the shuffle, so it should be stored.
+    """
+    series = in_bounded_tasks(weekly, weekly.count(), "sku_id")
+    return extend(series, **input_features(), **{TARGET: NEXT_UNITS}, **others)
 
 
 def features_with_history(weekly: DataFrame, min_weeks: int) -> DataFrame:

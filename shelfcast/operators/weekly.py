@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.sql_text import extend, named
 from shelfcast.functions.weeks import week_of
 from shelfcast.schemas import AMOUNT_TOTAL, WEEK_KEY, WEEKLY
+from shelfcast.session import in_bounded_tasks
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
@@ -67,7 +68,8 @@ def join_histories(archived: DataFrame, recent: DataFrame) -> DataFrame:
     """
     sides = {"archive": archived, "lines": recent}
     old, new = (rows.selectExpr(*WEEKLY.columns, f"'{origin}' AS origin") for origin, rows in sides.items())
+    both = in_bounded_tasks(old.union(new), archived.count() + recent.count(), "sku_id")
     by_day = "PARTITION BY sku_id ORDER BY unix_date(week_start)"
-    marked = extend(old.union(new), is_second=f"week_start <=> lag(week_start) OVER ({by_day}, origin)")
+    marked = extend(both, is_second=f"week_start <=> lag(week_start) OVER ({by_day}, origin)")
     year_ago = f"max(units_week) OVER ({by_day} RANGE BETWEEN 364 PRECEDING AND 364 PRECEDING)"
     return extend(marked.where("NOT is_second").drop("is_second"), units_year_ago=year_ago)

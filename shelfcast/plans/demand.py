@@ -12,6 +12,7 @@ from shelfcast.operators.splits import LONG_HISTORY_RULES
 from shelfcast.operators.weekly import weekly_demand
 from shelfcast.plans import inputs
 from shelfcast.schemas import COMPETITOR_PRICES, EXPORTS, HOLIDAYS, LINE_ITEMS, WEATHER, WEEK_KEY
+from shelfcast.session import in_bounded_tasks
 
 
 def weekly_table_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,9 @@ def weekly_history_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived weeks and those of the stored and new invoices as one history, with each row's dataset."""
     warehouse, path = inputs.scratch_warehouse(spark, data_dir, LINE_ITEMS), inputs.table_path(data_dir, EXPORTS)
     history = extend_history(warehouse, path, inputs.weekly(spark, data_dir), LONG_HISTORY_RULES)
-    return history.join(warehouse.datasets.read().select(*WEEK_KEY, "split"), list(WEEK_KEY), "left")
+    n_rows, labels = history.count(), warehouse.datasets.read().select(*WEEK_KEY, "split")
+    history, labels = (in_bounded_tasks(rows, n_rows, *WEEK_KEY) for rows in (history, labels))
+    return history.join(labels, list(WEEK_KEY), "left")
 
 
 def late_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:

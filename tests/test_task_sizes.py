@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast import session
 from shelfcast.operators.inventory import backtest_reorder_points
+from shelfcast.operators.splits import label_rows
+from shelfcast.operators.weekly import join_histories
+from shelfcast.plans import demand
 from shelfcast.schemas import LEAD_TIMES, WEEKLY
 from tests.building import frame, series, week
 from tests.comparing import assert_same_rows
@@ -40,3 +43,15 @@ def assert_spread(configure, monkeypatch):
 def test_the_reorder_point_backtest(spark, weekly, assert_spread):
     lead_times = frame(spark, LEAD_TIMES.schema, [(sku, week(0), 10) for sku in SKUS])
     assert_spread(lambda: backtest_reorder_points(weekly, lead_times))
+
+
+def test_joining_histories(weekly, assert_spread):
+    assert_spread(lambda: join_histories(weekly.where(F.col("week_start") < week(20)), weekly))
+
+
+def test_building_features(weekly, assert_spread):
+    assert_spread(lambda: label_rows(weekly))
+
+
+def test_labelling_the_extended_history(spark, small_dir, assert_spread):
+    assert_spread(lambda: demand.weekly_history_extension(spark, small_dir))
