@@ -1,10 +1,12 @@
 """What tasks do with blocks of rows whose inputs have been replaced by the numbers of their bins.
 
 A block's rows are in the order of their SKU category, the last input, so that a split on it marks whole runs of rows.
+Sets of rows are kept as one bit per row, so that those of all nodes fit in the processor's cache beside the block.
 """
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from types import SimpleNamespace as Block
@@ -19,9 +21,16 @@ TRAIN, HIDDEN, VALID = ROLES = range(3)
 COUNT_BITS = 16
 BLOCK_ROWS = 2**COUNT_BITS - 1
 
+# Whether nodes have enough rows in common to share a sum is judged on one row in this many. No sum depends on it.
+OVERLAP_STRIDE = 16
+MIN_SAVED_SHARE = 0.02
+ROWS_PER_ADDITION = 16_384
+# A worker with more objects than this has imported libraries; no task here makes so many.
+LIBRARY_OBJECTS = 20_000
+
 Edges = Sequence[Sequence[float]]
-# For a block: the number of a histogram, the rows that belong in it and the inputs that it needs.
-Selection = Callable[[Block], Iterable[tuple[int, np.ndarray, Iterable[int]]]]
+# For each node that needs a histogram: the rows of the pass that reach it, and those of them that its tree sampled.
+Selection = Callable[[Block], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
 class Node(NamedTuple):
@@ -78,54 +87,147 @@ def pack(edges: Edges, n_bins: int, batches: Iterable[pa.RecordBatch]) -> Iterat
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def leaves(block: Block, tree: Tree, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The number of each leaf, and which of the marked ``rows`` reach it."""
-    pending = [(0, rows)]
-    while pending:
-        number, here = pending.pop()
-        node = tree[number]
-        if node.left is None:
-            yield number, here
-            continue
-        if node.is_left_category is None:
-            left = block.bins[node.input_no] <= node.last_left_bin
-        else:
-            left = np.frombuffer(node.is_left_category, bool).repeat(block.runs)
-        left &= here
-        pending += (node.left, left), (node.left + 1, here ^ left)
-
-
-def _steps(block: Block, tree: Tree) -> np.ndarray:
-    reached = np.zeros(block.bins.shape[1], np.min_scalar_type(len(tree)))
-    for number, rows in leaves(block, tree, reached == 0):
-        reached += rows.view(np.uint8) * reached.dtype.type(number)
-    return np.array([node.step for node in tree]).take(reached, mode="wrap")
+def node_rows(block: Block, trees: Iterable[Tree], rows: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """For each tree, which of the marked ``rows`` reach each of its nodes. Trees share the test of a common cut."""
+    root, cuts = np.packbits(rows), {}
+
+    def goes_left(node: Node) -> np.ndarray:
+        if node.is_left_category is not None:
+            return np.packbits(np.frombuffer(node.is_left_category, bool).repeat(block.runs))
+        if (cut := (node.input_no, node.last_left_bin)) not in cuts:
+            cuts[cut] = np.packbits(block.bins[node.input_no] <= node.last_left_bin)
+        return cuts[cut]
+
+    for tree in trees:
+        reached = [root] * len(tree)
+        for number, node in enumerate(tree):
+            if node.left is not None:
+                reached[node.left] = reached[number] & goes_left(node)
+                reached[node.left + 1] = reached[number] ^ reached[node.left]
+        yield reached
+
+
+def _steps(block: Block, trees: Sequence[Tree]) -> Iterator[np.ndarray]:
+    """Each tree's step for each row. A row's path has one bit per level, which is set where it turns right."""
+    n_rows = block.bins.shape[1]
+    for tree, reached in zip(trees, node_rows(block, trees, np.ones(n_rows, bool)), strict=True):
+        places, right_turns, steps = {0: (0, 0)}, {}, {}
+        for number, node in enumerate(tree):
+            level, path = places[number]
+            if node.left is None:
+                steps[path] = node.step
+            else:
+                places[node.left], places[node.left + 1] = (level + 1, path), (level + 1, path + 2**level)
+                right_turns[level] = right_turns.get(level, 0) | reached[node.left + 1]
+        by_path = np.zeros(2 ** len(right_turns))
+        by_path[list(steps)] = list(steps.values())
+        paths = np.zeros(n_rows, np.min_scalar_type(len(by_path) - 1))
+        for level in sorted(right_turns, reverse=True):
+            paths += paths
+            paths += np.unpackbits(right_turns[level], count=n_rows)
+        yield by_path.take(paths, mode="wrap")
 
 
 def total_steps(bins: np.ndarray, n_bins: int, trees: Sequence[Tree]) -> np.ndarray:
     """What all the trees together add to each row."""
     places, total = np.arange(bins.shape[1]), np.empty(bins.shape[1])
     block = _block(bins, places, n_bins, place=places)
-    total[block.place] = sum(_steps(block, tree) for tree in trees)
+    total[block.place] = sum(_steps(block, trees))
     return total
 
 
+def _shared_sums(reached: np.ndarray, sampled: np.ndarray) -> tuple[list[int], np.ndarray]:
+    """The nodes whose reached rows others had best start from, and each node's place in that list, or else -1."""
+    reached, sampled = (np.unpackbits(sets[:, ::OVERLAP_STRIDE], axis=1).astype(float) for sets in (reached, sampled))
+    sizes, work, shared, starts = reached.sum(axis=1), sampled.sum(axis=1), [], np.full(len(sampled), -1)
+    differing = sizes[:, None] + work - 2 * (reached @ sampled.T)
+    while (savings := (work - differing).clip(0).sum(axis=1) - sizes).max() > MIN_SAVED_SHARE * reached.shape[1]:
+        best = int(savings.argmax())
+        starts[differing[best] < work] = len(shared)
+        work = np.minimum(work, differing[best])
+        shared.append(best)
+    return shared, starts
+
+
+def _weights(residual: np.ndarray, unit: float) -> np.ndarray:
+    """Each residual in whole ``unit``s, above a count of one. Adding so large a float rounds it into the last bits."""
+    weights = (residual + 1.5 * 2**52 * unit).view(np.int64)
+    weights <<= COUNT_BITS
+    weights += 1
+    return weights
+
+
+def _members(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each set, and the rows of one set after another. Most bytes are empty and are never unpacked."""
+    filled = np.flatnonzero(sets != 0)
+    bits = np.flatnonzero(np.unpackbits(sets.take(filled)).view(bool))
+    places = (filled << 3).take(bits >> 3) + (bits & 7)
+    firsts = 8 * sets.shape[1] * np.arange(len(sets) + 1)
+    sizes = np.diff(places.searchsorted(firsts))
+    return sizes, places - firsts[:-1].repeat(sizes)
+
+
+def _tally(operation: np.ufunc, packed: np.ndarray, block: Block, weights: np.ndarray, sets: np.ndarray) -> None:
+    """Add or subtract the weights of each set's rows in ``packed``, which has a cell per input, set and bin."""
+    sizes, places = _members(sets)
+    first_cells = (np.arange(len(sets)) * packed.shape[2]).astype(np.min_scalar_type(packed[0].size)).repeat(sizes)
+    for start in range(0, len(places), ROWS_PER_ADDITION):
+        rows, first = (values[start : start + ROWS_PER_ADDITION] for values in (places, first_cells))
+        chosen = weights.take(rows, mode="wrap")
+        for cells, bins in zip(packed, block.bins, strict=True):
+            operation.at(cells.ravel(), first + bins.take(rows, mode="wrap"), chosen)
+
+
+def _add_set(packed: np.ndarray, block: Block, weights: np.ndarray, rows: np.ndarray) -> None:
+    """Add the weights of one set's rows. If those are most rows, it is quicker to give the others no weight."""
+    is_member = np.unpackbits(rows, count=len(weights)).view(bool)
+    if 2 * np.count_nonzero(is_member) > len(weights):
+        inputs, chosen = block.bins, weights * is_member
+    else:
+        places = np.flatnonzero(is_member)
+        inputs, chosen = block.bins.take(places, axis=1, mode="wrap"), weights.take(places, mode="wrap")
+    for cells, bins in zip(packed, inputs, strict=True):
+        np.add.at(cells, bins, chosen)
+
+
+def _freeze_libraries() -> None:
+    """Workers collect garbage after every task, and going through all imported objects outlasts a short task."""
+    if len(gc.get_objects()) > LIBRARY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def histograms(select: Selection, shape: tuple[int, ...], unit: float, blocks: Iterable[Block]) -> list[np.ndarray]:
-    """Per selected set of rows, input and bin: the number of rows, and their residuals' sum in whole ``unit``s."""
-    counts, sums = totals = np.zeros((2, *shape), np.int64)
+    """Per selected node, input and bin: the number of sampled rows, and their residuals' sum in whole ``unit``s.
+
+    The trees of a pass fit the same residuals, so many of their nodes hold nearly the same rows. Those rows are
+    summed once, and each of the nodes adds or takes away only the rows in which it differs.
+    """
+    _freeze_libraries()
+    (n_nodes, n_inputs, n_bins), sharing = shape, None
+    counts, sums = totals = np.zeros((2, n_inputs, n_nodes, n_bins), np.int64)
     for block in blocks:
         if block.role == VALID:
             continue
-        weights = (np.rint(block.residual / unit).astype(np.int64) << COUNT_BITS) + 1
-        packed = np.zeros(shape, np.int64)
-        for number, rows, inputs in select(block):
-            places = np.flatnonzero(rows)
-            chosen = weights.take(places, mode="wrap")
-            for input_no in inputs:
-                np.add.at(packed[number, input_no], block.bins[input_no].take(places, mode="wrap"), chosen)
-        counts += packed & BLOCK_ROWS
-        sums += packed >> COUNT_BITS
-    return [totals]
+        reached, sampled = map(np.array, zip(*select(block), strict=True))
+        shared, starts = sharing = sharing or _shared_sums(reached, sampled)
+        # The last of the common sets is empty, for the nodes that start from none.
+        common = np.vstack([reached[shared], np.zeros_like(reached[0])])
+        begun, weights = common[starts], _weights(block.residual, unit)
+        packed = np.zeros((n_inputs, n_nodes + len(common), n_bins), np.int64)
+        for number, rows in enumerate(common[:-1], n_nodes):
+            _add_set(packed[:, number], block, weights, rows)
+        _tally(np.add, packed, block, weights, sampled & ~begun)
+        _tally(np.subtract, packed, block, weights, begun & ~sampled)
+        for input_no, cells in enumerate(packed):
+            whole = cells[:n_nodes] + cells[n_nodes:][starts]
+            counts[input_no] += whole & BLOCK_ROWS
+            sums[input_no] += whole >> COUNT_BITS
+    return [totals.swapaxes(1, 2)]
+
+
+def _sum_of_squares(values: np.ndarray) -> float:
+    return np.einsum("i,i", values, values)
 
 
 def corrected(trees: Sequence[Tree], bag: Sample, block: Block) -> Block:
@@ -135,12 +237,12 @@ def corrected(trees: Sequence[Tree], bag: Sample, block: Block) -> Block:
     """
     residual, squares = block.residual.copy(), np.zeros((len(trees), 4))
     left_out = np.flatnonzero(~bag.of(block))
-    before = np.square(residual[left_out]).sum()
-    for tree, errors in zip(trees, squares, strict=True):
-        residual -= _steps(block, tree)
+    before = _sum_of_squares(residual.take(left_out))
+    for steps, errors in zip(_steps(block, trees), squares, strict=True):
+        residual -= steps
         if block.role == TRAIN:
-            after = np.square(residual[left_out]).sum()
-            errors[:], before = (np.square(residual).sum(), 0, before, after), after
+            after = _sum_of_squares(residual.take(left_out))
+            errors[:], before = (_sum_of_squares(residual), 0, before, after), after
         elif block.role == VALID:
-            errors[1] = np.square(residual).sum()
+            errors[1] = _sum_of_squares(residual)
     return Block(**vars(block) | {"residual": residual, "squares": np.vstack([block.squares, squares])})

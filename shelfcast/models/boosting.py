@@ -34,7 +34,7 @@ from shelfcast.session import run_concurrently, shared_folder
 from shelfcast.sources import filesystem
 
 ROUNDS_PER_CHECKPOINT = 50
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 250_000, 1_000_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 250_000, 4_000_000
 # Fewer train rows than this are not sampled, as a sample of them could be empty.
 MIN_SAMPLED_ROWS = 20
 # One train row in this many comes again with its SKU hidden. Without such rows, unseen SKUs would go
@@ -149,6 +149,11 @@ class Fit(NamedTuple):
     curve: LearningCurve
 
 
+def _read_first(blocks: RDD) -> RDD:
+    """Have a task take in all its blocks before it returns any: much data in both directions can stall its socket."""
+    return blocks.mapPartitions(list)
+
+
 class _Booster:
     """A fit in progress. ``blocks`` are the train and validation rows with their residuals."""
 
@@ -202,17 +207,18 @@ class _Booster:
         while (done := len(self.trees)) < first + count:
             trees = self.learner.fit(self.blocks, min(self.settings.rounds_per_pass, first + count - done), done)
             self.trees += trees
-            self._go_on_with(self.blocks.map(partial(corrected, trees, self.learner.bag(done))))
+            self._go_on_with(_read_first(self.blocks).map(partial(corrected, trees, self.learner.bag(done))))
         self._measure(first)
 
     def _checkpoint(self) -> None:
         """Move the blocks to shared storage. Unlike Spark's own checkpoints, the one before is removed at once."""
         with ExitStack() as saved:
             path = saved.enter_context(filesystem.temporary_folder(self.spark, shared_folder(self.spark))) + "/blocks"
-            self.blocks.saveAsPickleFile(path, batchSize=1)
+            _read_first(self.blocks).saveAsPickleFile(path, batchSize=1)
             self.close()
             self.saved = saved.pop_all()
-        self._go_on_with(self.spark.sparkContext.pickleFile(filesystem.escape_glob(path), minPartitions=1))
+        splits = self.spark.sparkContext.pickleFile(filesystem.escape_glob(path), minPartitions=1)
+        self._go_on_with(splits.coalesce(self.blocks.getNumPartitions()))
 
     def _go_on_with(self, blocks: RDD) -> None:
         """The next job computes ``blocks`` from the current ones, so only those before these can leave the cache."""

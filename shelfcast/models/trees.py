@@ -28,7 +28,7 @@ from shelfcast.models.blocks import (
     Selection,
     Tree,
     histograms,
-    leaves,
+    node_rows,
     to_bins,
     total_steps,
 )
@@ -69,26 +69,18 @@ class TreeLearner:
 
     def fit(self, blocks: RDD, n_trees: int, first_round: int) -> list[Tree]:
         """Of two siblings only the smaller is summed; the other is what that leaves of their parent."""
-        bag, all_inputs = self.bag(first_round), range(self.n_inputs)
+        bag, trees = self.bag(first_round), [[Node(0.0)]] * n_trees
         chances = [Random(f"{self.seed} tree {first_round + number}") for number in range(n_trees)]
         samples = [Sample(chance.getrandbits(32), self.row_share) for chance in chances]
-        inputs = [sorted(chance.sample(all_inputs, self.inputs_per_tree)) for chance in chances]
-
-        def bag_and_unsampled(block):
-            rows = bag.of(block)
-            yield 0, rows, all_inputs
-            for tree_no, sample in enumerate(samples):
-                yield tree_no + 1, rows & ~sample.of(block), inputs[tree_no]
-
-        def in_nodes(places, block):
-            rows = bag.of(block)
-            for tree_no, tree in enumerate(trees):
-                for node_no, reached in leaves(block, tree, rows & samples[tree_no].of(block)):
-                    if (tree_no, node_no) in places:
-                        yield places[tree_no, node_no], reached, inputs[tree_no]
-
-        whole, *unsampled = self._histograms(blocks, bag_and_unsampled, n_trees + 1)
-        growing = {(tree_no, 0): whole - rest for tree_no, rest in enumerate(unsampled)}
+        inputs = [sorted(chance.sample(range(self.n_inputs), self.inputs_per_tree)) for chance in chances]
+
+        def in_nodes(wanted, block):
+            reached = list(node_rows(block, trees, bag.of(block)))
+            sampled = [np.packbits(sample.of(block)) for sample in samples]
+            return [(rows := reached[tree_no][node_no], rows & sampled[tree_no]) for tree_no, node_no in wanted]
+
+        roots = [(tree_no, 0) for tree_no in range(n_trees)]
+        growing = dict(zip(roots, self._histograms(blocks, partial(in_nodes, roots), n_trees), strict=True))
         trees = [[self._leaf(*root[:, inputs[tree_no][0]].sum(axis=1))] for (tree_no, _), root in growing.items()]
         for level in range(1, self.depth + 1):
             splits = [
@@ -98,8 +90,8 @@ class TreeLearner:
             ]
             if not splits or level == self.depth:
                 break
-            places = {(tree_no, smaller): place for place, (tree_no, smaller, _, _) in enumerate(splits)}
-            summed, growing = self._histograms(blocks, partial(in_nodes, places), len(splits)), {}
+            wanted = [(tree_no, smaller) for tree_no, smaller, _, _ in splits]
+            summed, growing = self._histograms(blocks, partial(in_nodes, wanted), len(splits)), {}
             for (tree_no, smaller, larger, parent), histogram in zip(splits, summed, strict=True):
                 growing |= {(tree_no, smaller): histogram, (tree_no, larger): parent - histogram}
         return trees
