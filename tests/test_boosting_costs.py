@@ -7,7 +7,8 @@ import gc
 import numpy as np
 import pytest
 
-from shelfcast.models import blocks
+from shelfcast.functions.sql_text import extend
+from shelfcast.models import blocks, boosting, validation
 from shelfcast.models.blocks import TRAIN, Block, Node, histograms, total_steps
 from shelfcast.models.boosting import BoostingSettings, fit_rounds
 from shelfcast.models.trees import TreeLearner
@@ -67,3 +68,18 @@ def test_a_tree_deeper_than_a_byte_gives_each_row_its_leaf():
         tree += Node(0.0, 2 * cut + 1, 0, cut), Node(float(cut))
     bins = np.array([range(11), [0] * 11], np.uint8)
     assert list(total_steps(bins, 16, [[*tree, Node(10.0)], [Node(0.5)]])) == [number + 0.5 for number in range(11)]
+
+
+def test_the_fits_of_a_search_divide_the_cores_between_them(spark, tasks_per_pass, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    folded = extend(sales(spark), fold="2 + id % 3")
+    validation.search_settings(folded, ONE_STUMP, [(2, 0.05, 5, 1.0), (2, 0.1, 5, 1.0)])
+    assert tasks_per_pass == [2] * 4
+
+
+@pytest.mark.parametrize(
+    ("n_rows", "side_by_side", "tasks"), [(1000, 1, 1), (27_000_000, 1, 12), (160_000_000, 1, 48), (27_000_000, 8, 9)]
+)
+def test_tasks_come_in_few_waves_and_hold_a_bounded_number_of_rows(n_rows, side_by_side, tasks):
+    assert boosting._task_count(n_rows, 12, side_by_side) == tasks
