@@ -27,8 +27,14 @@ MIN_SAVED_SHARE = 0.02
 ROWS_PER_ADDITION = 16_384
 # A worker with more objects than this has imported libraries; no task here makes so many.
 LIBRARY_OBJECTS = 20_000
+# Just below the largest size to which glibc's allocator adapts.
+REUSED_BYTES = 30 * 2**20
 
 Edges = Sequence[Sequence[float]]
+# A salt and a share. They pick random rows, which are the same however the rows are partitioned.
+Sample = tuple[int, float]
+# Of the cells of histograms that have any rows: their places, counts and sums.
+FilledCells = tuple[np.ndarray, np.ndarray, np.ndarray]
 # For each node that needs a histogram: the rows of the pass that reach it, and those of them that its tree sampled.
 Selection = Callable[[Block], Iterable[tuple[np.ndarray, np.ndarray]]]
 
@@ -47,14 +53,14 @@ class Node(NamedTuple):
 Tree = list[Node]
 
 
-class Sample(NamedTuple):
-    """A random ``share`` of the rows, which is the same however they are partitioned."""
+def as_tuples(trees: Iterable[Tree]) -> list[list[tuple]]:
+    """Tasks read nodes by position, as sending their class along would cost more than sending the trees."""
+    return [list(map(tuple, tree)) for tree in trees]
 
-    salt: int
-    share: float
 
-    def of(self, block: Block) -> np.ndarray:
-        return block.draw * np.uint32(self.salt | 1) <= int(self.share * (2**32 - 1))
+def in_sample(block: Block, sample: Sample) -> np.ndarray:
+    salt, share = sample
+    return block.draw * np.uint32(salt | 1) <= int(share * (2**32 - 1))
 
 
 def to_bins(inputs: Sequence[pa.Array], edges: Edges, n_bins: int) -> np.ndarray:
@@ -91,34 +97,43 @@ def node_rows(block: Block, trees: Iterable[Tree], rows: np.ndarray) -> Iterator
     """For each tree, which of the marked ``rows`` reach each of its nodes. Trees share the test of a common cut."""
     root, cuts = np.packbits(rows), {}
 
-    def goes_left(node: Node) -> np.ndarray:
-        if node.is_left_category is not None:
-            return np.packbits(np.frombuffer(node.is_left_category, bool).repeat(block.runs))
-        if (cut := (node.input_no, node.last_left_bin)) not in cuts:
-            cuts[cut] = np.packbits(block.bins[node.input_no] <= node.last_left_bin)
+    def goes_left(input_no: int, last_left_bin: int | None, is_left_category: bytes | None) -> np.ndarray:
+        if is_left_category is not None:
+            return np.packbits(np.frombuffer(is_left_category, bool).repeat(block.runs))
+        if (cut := (input_no, last_left_bin)) not in cuts:
+            cuts[cut] = np.packbits(block.bins[input_no] <= last_left_bin)
         return cuts[cut]
 
     for tree in trees:
         reached = [root] * len(tree)
-        for number, node in enumerate(tree):
-            if node.left is not None:
-                reached[node.left] = reached[number] & goes_left(node)
-                reached[node.left + 1] = reached[number] ^ reached[node.left]
+        for number, (_, left, *rule, _) in enumerate(tree):
+            if left is not None:
+                reached[left] = reached[number] & goes_left(*rule)
+                reached[left + 1] = reached[number] ^ reached[left]
         yield reached
 
 
+def in_nodes(
+    trees: Sequence[Tree], bag: Sample, samples: Sequence[Sample], wanted: Sequence[tuple[int, int]], block: Block
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The ``Selection`` of the ``wanted`` nodes, each given by the number of its tree and its own."""
+    reached = list(node_rows(block, trees, in_sample(block, bag)))
+    sampled = [np.packbits(in_sample(block, sample)) for sample in samples]
+    return [(rows := reached[tree_no][node_no], rows & sampled[tree_no]) for tree_no, node_no in wanted]
+
+
 def _steps(block: Block, trees: Sequence[Tree]) -> Iterator[np.ndarray]:
     """Each tree's step for each row. A row's path has one bit per level, which is set where it turns right."""
     n_rows = block.bins.shape[1]
     for tree, reached in zip(trees, node_rows(block, trees, np.ones(n_rows, bool)), strict=True):
         places, right_turns, steps = {0: (0, 0)}, {}, {}
-        for number, node in enumerate(tree):
+        for number, (step, left, *_) in enumerate(tree):
             level, path = places[number]
-            if node.left is None:
-                steps[path] = node.step
+            if left is None:
+                steps[path] = step
             else:
-                places[node.left], places[node.left + 1] = (level + 1, path), (level + 1, path + 2**level)
-                right_turns[level] = right_turns.get(level, 0) | reached[node.left + 1]
+                places[left], places[left + 1] = (level + 1, path), (level + 1, path + 2**level)
+                right_turns[level] = right_turns.get(level, 0) | reached[left + 1]
         by_path = np.zeros(2 ** len(right_turns))
         by_path[list(steps)] = list(steps.values())
         paths = np.zeros(n_rows, np.min_scalar_type(len(by_path) - 1))
@@ -197,6 +212,14 @@ def _freeze_libraries() -> None:
         gc.freeze()
 
 
+def _reuse_freed_memory() -> None:
+    """Keep the allocator from returning each block's memory to the system, only to fetch it again page by page.
+
+    It holds on to twice the largest buffer that has been freed. This one is never written to, so it costs nothing.
+    """
+    np.empty(REUSED_BYTES, np.uint8)
+
+
 def histograms(select: Selection, shape: tuple[int, ...], unit: float, blocks: Iterable[Block]) -> list[np.ndarray]:
     """Per selected node, input and bin: the number of sampled rows, and their residuals' sum in whole ``unit``s.
 
@@ -204,6 +227,7 @@ def histograms(select: Selection, shape: tuple[int, ...], unit: float, blocks: I
     summed once, and each of the nodes adds or takes away only the rows in which it differs.
     """
     _freeze_libraries()
+    _reuse_freed_memory()
     (n_nodes, n_inputs, n_bins), sharing = shape, None
     counts, sums = totals = np.zeros((2, n_inputs, n_nodes, n_bins), np.int64)
     for block in blocks:
@@ -226,6 +250,22 @@ def histograms(select: Selection, shape: tuple[int, ...], unit: float, blocks: I
     return [totals.swapaxes(1, 2)]
 
 
+def filled_cells(totals: np.ndarray) -> FilledCells:
+    """Histograms in the form in which they leave a task. Below the roots, most cells are empty."""
+    counts, sums = totals.reshape(2, -1)
+    places = np.flatnonzero(counts != 0)
+    return places.astype(np.uint32), counts[places].astype(np.min_scalar_type(counts.max())), sums[places]
+
+
+def add_up(n_cells: int, parts: Iterable[FilledCells]) -> np.ndarray:
+    """The counts and the sums of all cells."""
+    counts, sums = totals = np.zeros((2, n_cells), np.int64)
+    for places, more_counts, more_sums in parts:
+        np.add.at(counts, places, more_counts.astype(np.int64))
+        np.add.at(sums, places, more_sums.view(np.int64))
+    return totals
+
+
 def _sum_of_squares(values: np.ndarray) -> float:
     return np.einsum("i,i", values, values)
 
@@ -236,7 +276,7 @@ def corrected(trees: Sequence[Tree], bag: Sample, block: Block) -> Block:
     It has the squared error of train rows, of validation rows, and of train rows outside ``bag`` before and after.
     """
     residual, squares = block.residual.copy(), np.zeros((len(trees), 4))
-    left_out = np.flatnonzero(~bag.of(block))
+    left_out = np.flatnonzero(~in_sample(block, bag))
     before = _sum_of_squares(residual.take(left_out))
     for steps, errors in zip(_steps(block, trees), squares, strict=True):
         residual -= steps

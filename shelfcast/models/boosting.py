@@ -19,7 +19,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.sql_text import array, double, extend, named, struct
-from shelfcast.models.blocks import HIDDEN, TRAIN, VALID, corrected, pack
+from shelfcast.models.blocks import HIDDEN, TRAIN, VALID, as_tuples, corrected, pack
 from shelfcast.models.encoding import (
     UNSEEN,
     SkuCategories,
@@ -28,7 +28,7 @@ from shelfcast.models.encoding import (
     learn_sku_categories,
     with_sku_category,
 )
-from shelfcast.models.trees import Ensemble, TreeLearner, residual_unit
+from shelfcast.models.trees import Ensemble, TreeLearner, pickled_once, residual_unit
 from shelfcast.schemas import NUMERIC_INPUTS, TARGET
 from shelfcast.session import run_concurrently, shared_folder
 from shelfcast.sources import filesystem
@@ -220,7 +220,8 @@ class _Booster:
         while (done := len(self.trees)) < first + count:
             trees = self.learner.fit(self.blocks, min(self.settings.rounds_per_pass, first + count - done), done)
             self.trees += trees
-            self._go_on_with(_read_first(self.blocks).map(partial(corrected, trees, self.learner.bag(done))))
+            correct = partial(pickled_once(corrected), as_tuples(trees), self.learner.bag(done))
+            self._go_on_with(_read_first(self.blocks).map(correct))
         self._measure(first)
 
     def _checkpoint(self) -> None:

@@ -7,15 +7,16 @@ the trees are the same for any partitioning and any order of summing.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from random import Random
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,11 @@ from shelfcast.models.blocks import (
     Sample,
     Selection,
     Tree,
+    add_up,
+    as_tuples,
+    filled_cells,
     histograms,
-    node_rows,
+    in_nodes,
     to_bins,
     total_steps,
 )
@@ -49,6 +53,23 @@ def residual_unit(n_rows: int, mean_square: float) -> float:
     return 2.0 ** (math.frexp(largest_sum)[1] - (63 - COUNT_BITS))
 
 
+class _Pickled(NamedTuple):
+    function: Callable
+    code: bytes
+
+    def __call__(self, *arguments):
+        return self.function(*arguments)
+
+    def __reduce__(self):
+        return pickle.loads, (self.code,)
+
+
+@cache
+def pickled_once(function: Callable) -> Callable:
+    """``function`` for use in many short jobs, each of which would otherwise pickle it and all that it calls."""
+    return _Pickled(function, cloudpickle.dumps(function))
+
+
 @dataclass(frozen=True)
 class TreeLearner:
     """Fits several trees in the same jobs, each on its own sample of the rows and of the inputs."""
@@ -65,22 +86,21 @@ class TreeLearner:
 
     def bag(self, first_round: int) -> Sample:
         """The rows from which the trees of one pass sample theirs."""
-        return Sample(Random(f"{self.seed} pass {first_round}").getrandbits(32), self.row_share)
+        return Random(f"{self.seed} pass {first_round}").getrandbits(32), self.row_share
 
     def fit(self, blocks: RDD, n_trees: int, first_round: int) -> list[Tree]:
         """Of two siblings only the smaller is summed; the other is what that leaves of their parent."""
         bag, trees = self.bag(first_round), [[Node(0.0)]] * n_trees
         chances = [Random(f"{self.seed} tree {first_round + number}") for number in range(n_trees)]
-        samples = [Sample(chance.getrandbits(32), self.row_share) for chance in chances]
+        samples = [(chance.getrandbits(32), self.row_share) for chance in chances]
         inputs = [sorted(chance.sample(range(self.n_inputs), self.inputs_per_tree)) for chance in chances]
 
-        def in_nodes(wanted, block):
-            reached = list(node_rows(block, trees, bag.of(block)))
-            sampled = [np.packbits(sample.of(block)) for sample in samples]
-            return [(rows := reached[tree_no][node_no], rows & sampled[tree_no]) for tree_no, node_no in wanted]
+        def summed(wanted: list[tuple[int, int]]) -> np.ndarray:
+            select = partial(pickled_once(in_nodes), as_tuples(trees), bag, samples, wanted)
+            return self._histograms(blocks, select, len(wanted))
 
         roots = [(tree_no, 0) for tree_no in range(n_trees)]
-        growing = dict(zip(roots, self._histograms(blocks, partial(in_nodes, roots), n_trees), strict=True))
+        growing = dict(zip(roots, summed(roots), strict=True))
         trees = [[self._leaf(*root[:, inputs[tree_no][0]].sum(axis=1))] for (tree_no, _), root in growing.items()]
         for level in range(1, self.depth + 1):
             splits = [
@@ -90,16 +110,19 @@ class TreeLearner:
             ]
             if not splits or level == self.depth:
                 break
-            wanted = [(tree_no, smaller) for tree_no, smaller, _, _ in splits]
-            summed, growing = self._histograms(blocks, partial(in_nodes, wanted), len(splits)), {}
-            for (tree_no, smaller, larger, parent), histogram in zip(splits, summed, strict=True):
+            wanted, growing = [(tree_no, smaller) for tree_no, smaller, _, _ in splits], {}
+            for (tree_no, smaller, larger, parent), histogram in zip(splits, summed(wanted), strict=True):
                 growing |= {(tree_no, smaller): histogram, (tree_no, larger): parent - histogram}
         return trees
 
     def _histograms(self, blocks: RDD, select: Selection, count: int) -> np.ndarray:
-        per_task = blocks.mapPartitions(partial(histograms, select, (count, self.n_inputs, self.n_bins), self.unit))
-        stages = max(1, math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)))
-        return per_task.treeReduce(np.add, stages).swapaxes(0, 1)
+        shape = (count, self.n_inputs, self.n_bins)
+        add = partial(add_up, math.prod(shape))
+        per_task = blocks.mapPartitions(partial(pickled_once(histograms), select, shape, self.unit))
+        cells = per_task.map(pickled_once(filled_cells))
+        stages = math.ceil(math.log(blocks.getNumPartitions(), FAN_IN))
+        parts = [cells.treeReduce(lambda *two: filled_cells(add(two)), stages)] if stages > 1 else cells.collect()
+        return add(parts).reshape(2, *shape).swapaxes(0, 1)
 
     def _leaf(self, n_rows: int, total: int) -> Node:
         return Node(float(self.learning_rate * self.unit * total / max(n_rows, 1)))
@@ -109,15 +132,15 @@ class TreeLearner:
 
         The best split of categories is a cut through them in the order of their mean residual (Fisher, 1958).
         """
-        ordered, category = histogram[:, inputs], self.n_inputs - 1
+        ordered, category = histogram.take(inputs, axis=1), self.n_inputs - 1
         if inputs[-1] == category:
             counts, sums = ordered[:, -1]
-            order = np.argsort(np.where(counts > 0, sums / counts.clip(1), np.inf), kind="stable")
+            order = np.argsort(np.where(counts > 0, sums / np.maximum(counts, 1), np.inf), kind="stable")
             ordered[:, -1] = ordered[:, -1, order]
         left = ordered.cumsum(axis=2)
         right = left[:, :, -1:] - left
-        (n_left, sum_left), (n_right, sum_right) = left, right
-        gains = np.square(sum_left / n_left.clip(1) - sum_right / n_right.clip(1)) * n_left * n_right
+        (n_left, sum_left), (n_right, sum_right) = left.astype(float), right.astype(float)
+        gains = np.square(sum_left / np.maximum(n_left, 1) - sum_right / np.maximum(n_right, 1)) * n_left * n_right
         gains[np.minimum(n_left, n_right) < self.min_leaf_rows] = 0
         row, cut = divmod(int(gains.argmax()), self.n_bins)
         if not gains[row, cut]:
