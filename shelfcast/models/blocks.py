@@ -9,6 +9,7 @@ from __future__ import annotations
 import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from types import SimpleNamespace as Block
 from typing import NamedTuple
 
@@ -21,9 +22,9 @@ TRAIN, HIDDEN, VALID = ROLES = range(3)
 COUNT_BITS = 16
 BLOCK_ROWS = 2**COUNT_BITS - 1
 
-# Whether nodes have enough rows in common to share a sum is judged on one row in this many. No sum depends on it.
-OVERLAP_STRIDE = 16
-MIN_SAVED_SHARE = 0.02
+# Nodes are summed together in groups of this many, if that spares enough rows to pay for a cell per combination.
+NODES_PER_GROUP = 5
+MIN_SPARED_ROWS = 5_000
 ROWS_PER_ADDITION = 16_384
 # A worker with more objects than this has imported libraries; no task here makes so many.
 LIBRARY_OBJECTS = 20_000
@@ -151,19 +152,6 @@ def total_steps(bins: np.ndarray, n_bins: int, trees: Sequence[Tree]) -> np.ndar
     return total
 
 
-def _shared_sums(reached: np.ndarray, sampled: np.ndarray) -> tuple[list[int], np.ndarray]:
-    """The nodes whose reached rows others had best start from, and each node's place in that list, or else -1."""
-    reached, sampled = (np.unpackbits(sets[:, ::OVERLAP_STRIDE], axis=1).astype(float) for sets in (reached, sampled))
-    sizes, work, shared, starts = reached.sum(axis=1), sampled.sum(axis=1), [], np.full(len(sampled), -1)
-    differing = sizes[:, None] + work - 2 * (reached @ sampled.T)
-    while (savings := (work - differing).clip(0).sum(axis=1) - sizes).max() > MIN_SAVED_SHARE * reached.shape[1]:
-        best = int(savings.argmax())
-        starts[differing[best] < work] = len(shared)
-        work = np.minimum(work, differing[best])
-        shared.append(best)
-    return shared, starts
-
-
 def _weights(residual: np.ndarray, unit: float) -> np.ndarray:
     """Each residual in whole ``unit``s, above a count of one. Adding so large a float rounds it into the last bits."""
     weights = (residual + 1.5 * 2**52 * unit).view(np.int64)
@@ -182,27 +170,56 @@ def _members(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sizes, places - firsts[:-1].repeat(sizes)
 
 
-def _tally(operation: np.ufunc, packed: np.ndarray, block: Block, weights: np.ndarray, sets: np.ndarray) -> None:
-    """Add or subtract the weights of each set's rows in ``packed``, which has a cell per input, set and bin."""
-    sizes, places = _members(sets)
-    first_cells = (np.arange(len(sets)) * packed.shape[2]).astype(np.min_scalar_type(packed[0].size)).repeat(sizes)
+def _add_apart(packed: np.ndarray, block: Block, unit: float, sets: dict[int, np.ndarray]) -> None:
+    """Add the weights of each node's set of rows to ``packed``, which has a cell per input, node and bin."""
+    sizes, places = _members(np.array(list(sets.values())))
+    first_cells = (np.array(list(sets)) * packed.shape[2]).astype(np.min_scalar_type(packed[0].size)).repeat(sizes)
     for start in range(0, len(places), ROWS_PER_ADDITION):
         rows, first = (values[start : start + ROWS_PER_ADDITION] for values in (places, first_cells))
-        chosen = weights.take(rows, mode="wrap")
-        for cells, bins in zip(packed, block.bins, strict=True):
-            operation.at(cells.ravel(), first + bins.take(rows, mode="wrap"), chosen)
-
-
-def _add_set(packed: np.ndarray, block: Block, weights: np.ndarray, rows: np.ndarray) -> None:
-    """Add the weights of one set's rows. If those are most rows, it is quicker to give the others no weight."""
-    is_member = np.unpackbits(rows, count=len(weights)).view(bool)
-    if 2 * np.count_nonzero(is_member) > len(weights):
-        inputs, chosen = block.bins, weights * is_member
-    else:
-        places = np.flatnonzero(is_member)
-        inputs, chosen = block.bins.take(places, axis=1, mode="wrap"), weights.take(places, mode="wrap")
-    for cells, bins in zip(packed, inputs, strict=True):
-        np.add.at(cells, bins, chosen)
+        weights = _weights(block.residual.take(rows, mode="wrap"), unit)
+        for cells, bins in zip(packed, block.bins.take(rows, axis=1, mode="wrap"), strict=True):
+            np.add.at(cells.ravel(), first + bins, weights)
+
+
+def _add_together(packed: np.ndarray, block: Block, unit: float, sets: dict[int, np.ndarray]) -> None:
+    """As ``_add_apart``, but a row is added only once, to the cell for the combination of nodes that it is in."""
+    inputs, residual, n_bins = block.bins, block.residual, packed.shape[2]
+    first = np.zeros(len(residual), np.min_scalar_type(n_bins << len(sets)))
+    for rows in sets.values():
+        first += first
+        first += np.unpackbits(rows, count=len(first))
+    if 3 * np.count_nonzero(first) < 2 * len(first):
+        places = np.flatnonzero(first != 0)
+        inputs, residual, first = (values.take(places, axis=-1, mode="wrap") for values in (inputs, residual, first))
+    first *= n_bins
+    weights, combined = _weights(residual, unit), np.zeros((len(inputs), 2 ** len(sets), n_bins), np.int64)
+    for cells, bins in zip(combined, inputs, strict=True):
+        np.add.at(cells.ravel(), first + bins, weights)
+    for node in sets:
+        half = combined.shape[1] // 2
+        combined, inside = combined[:, :half], combined[:, half:]
+        packed[:, node] += inside.sum(axis=1)
+        combined += inside
+
+
+def _size(rows: np.ndarray) -> int:
+    return np.count_nonzero(np.unpackbits(rows))
+
+
+def _add_block(packed: np.ndarray, block: Block, unit: float, sets: dict[int, np.ndarray], sizes: np.ndarray) -> None:
+    """Nodes with nearly the same rows have nearly the same size, so they are looked for in the order of size."""
+    waiting, apart = sorted(sets, key=sizes.item, reverse=True), {}
+    while waiting:
+        group = {node: sets[node] for node in waiting[:NODES_PER_GROUP]}
+        most = sum(map(sizes.item, group)) - MIN_SPARED_ROWS
+        if sizes[waiting[0]] <= most and _size(reduce(np.bitwise_or, group.values())) <= most:
+            _add_together(packed, block, unit, group)
+            del waiting[:NODES_PER_GROUP]
+        else:
+            node = waiting.pop(0)
+            apart[node] = sets[node]
+    if apart:
+        _add_apart(packed, block, unit, apart)
 
 
 def _freeze_libraries() -> None:
@@ -223,31 +240,31 @@ def _reuse_freed_memory() -> None:
 def histograms(select: Selection, shape: tuple[int, ...], unit: float, blocks: Iterable[Block]) -> list[np.ndarray]:
     """Per selected node, input and bin: the number of sampled rows, and their residuals' sum in whole ``unit``s.
 
-    The trees of a pass fit the same residuals, so many of their nodes hold nearly the same rows. Those rows are
-    summed once, and each of the nodes adds or takes away only the rows in which it differs.
+    The trees of a pass fit the same residuals, so many of their nodes hold nearly the same rows, which are summed
+    once. A node's counts and sums are only taken apart when more rows could overflow them.
     """
     _freeze_libraries()
     _reuse_freed_memory()
-    (n_nodes, n_inputs, n_bins), sharing = shape, None
-    counts, sums = totals = np.zeros((2, n_inputs, n_nodes, n_bins), np.int64)
+    n_nodes, n_inputs, n_bins = shape
+    counts, sums = totals = np.zeros((2, *shape), np.int64)
+    packed, held = np.zeros((n_inputs, n_nodes, n_bins), np.int64), np.zeros(n_nodes, np.int64)
+
+    def unpack(is_due: np.ndarray) -> None:
+        for node in np.flatnonzero(is_due):
+            counts[node] += packed[:, node] & BLOCK_ROWS
+            sums[node] += packed[:, node] >> COUNT_BITS
+            packed[:, node] = held[node] = 0
+
     for block in blocks:
         if block.role == VALID:
             continue
-        reached, sampled = map(np.array, zip(*select(block), strict=True))
-        shared, starts = sharing = sharing or _shared_sums(reached, sampled)
-        # The last of the common sets is empty, for the nodes that start from none.
-        common = np.vstack([reached[shared], np.zeros_like(reached[0])])
-        begun, weights = common[starts], _weights(block.residual, unit)
-        packed = np.zeros((n_inputs, n_nodes + len(common), n_bins), np.int64)
-        for number, rows in enumerate(common[:-1], n_nodes):
-            _add_set(packed[:, number], block, weights, rows)
-        _tally(np.add, packed, block, weights, sampled & ~begun)
-        _tally(np.subtract, packed, block, weights, begun & ~sampled)
-        for input_no, cells in enumerate(packed):
-            whole = cells[:n_nodes] + cells[n_nodes:][starts]
-            counts[input_no] += whole & BLOCK_ROWS
-            sums[input_no] += whole >> COUNT_BITS
-    return [totals.swapaxes(1, 2)]
+        sets = {node: sampled for node, (_, sampled) in enumerate(select(block))}
+        sizes = np.array([_size(sets[node]) for node in range(n_nodes)])
+        unpack(held + sizes > BLOCK_ROWS)
+        _add_block(packed, block, unit, sets, sizes)
+        held += sizes
+    unpack(held > 0)
+    return [totals]
 
 
 def filled_cells(totals: np.ndarray) -> FilledCells:

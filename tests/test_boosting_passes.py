@@ -5,9 +5,11 @@ from __future__ import annotations
 import pickle
 
 import numpy as np
+import pytest
 from pyspark import cloudpickle
 
 from shelfcast.models import blocks, trees
+from shelfcast.models.blocks import BLOCK_ROWS, TRAIN, Block
 
 
 def test_only_filled_cells_leave_a_task():
@@ -31,3 +33,24 @@ def test_task_code_is_pickled_once_for_all_jobs():
     times, seven = [], Counted()
     assert [pickle.loads(cloudpickle.dumps(trees.pickled_once(task)))(job) for job in range(3)] == [7, 8, 9]
     assert len(times) == 1
+
+
+@pytest.mark.parametrize("share", [0.1, 0.5])
+def test_rows_that_five_trees_share_are_weighed_once_and_other_rows_never(monkeypatch, share):
+    random, weighed, weights = np.random.default_rng(5), [], blocks._weights
+    bins, units = random.integers(0, 256, (2, BLOCK_ROWS), np.uint8), random.integers(-99, 99, BLOCK_ROWS)
+    bins[0] = 255
+    reached = random.random(BLOCK_ROWS) < share
+    sampled = reached & (random.random((5, BLOCK_ROWS)) < 0.9)
+    nodes = [(np.packbits(reached), np.packbits(rows)) for rows in sampled]
+    monkeypatch.setattr(blocks, "_freeze_libraries", lambda: None)
+    monkeypatch.setattr(blocks, "_weights", lambda values, unit: weighed.append(len(values)) or weights(values, unit))
+
+    many = [Block(role=TRAIN, bins=bins, residual=units / 4)] * 12
+    ((counts, sums),) = blocks.histograms(lambda _: nodes, (5, 2, 256), 1 / 4, many)
+
+    assert weighed == [sampled.any(axis=0).sum()] * 12
+    for node, rows in enumerate(sampled):
+        for input_no, values in enumerate(bins[:, rows]):
+            assert np.array_equal(counts[node, input_no], 12 * np.bincount(values, minlength=256))
+            assert np.array_equal(sums[node, input_no], 12 * np.bincount(values, units[rows], 256))
