@@ -1,6 +1,7 @@
 """What tasks do with blocks of rows whose inputs have been replaced by the numbers of their bins.
 
 A block's rows are in the order of their SKU category, the last input, so that a split on it marks whole runs of rows.
+So are the blocks of a task. Each then holds SKUs of similar demand, and passes over the many nodes that these miss.
 Sets of rows are kept as one bit per row, so that those of all nodes fit in the processor's cache beside the block.
 """
 
@@ -9,7 +10,7 @@ from __future__ import annotations
 import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
 from types import SimpleNamespace as Block
 from typing import NamedTuple
 
@@ -36,8 +37,9 @@ Edges = Sequence[Sequence[float]]
 Sample = tuple[int, float]
 # Of the cells of histograms that have any rows: their places, counts and sums.
 FilledCells = tuple[np.ndarray, np.ndarray, np.ndarray]
-# For each node that needs a histogram: the rows of the pass that reach it, and those of them that its tree sampled.
-Selection = Callable[[Block], Iterable[tuple[np.ndarray, np.ndarray]]]
+# For each node that needs a histogram: the rows that reach it, and those of them that its pass and its tree sampled.
+# Both are None for a node that no row of the block reaches.
+Selection = Callable[[Block], Iterable[tuple[np.ndarray | None, np.ndarray | None]]]
 
 
 class Node(NamedTuple):
@@ -70,10 +72,14 @@ def to_bins(inputs: Sequence[pa.Array], edges: Edges, n_bins: int) -> np.ndarray
     return np.array([*map(np.searchsorted, edges, numbers), categories], np.min_scalar_type(n_bins - 1))
 
 
-def _block(bins: np.ndarray, rows: np.ndarray, n_bins: int, **columns: np.ndarray) -> Block:
-    rows = rows[np.argsort(bins[-1, rows], kind="stable")]
-    chosen = {name: values[rows] for name, values in columns.items()}
-    return Block(bins=bins.take(rows, axis=1), runs=np.bincount(bins[-1, rows], minlength=n_bins), **chosen)
+def _blocks(bins: np.ndarray, rows: np.ndarray, n_bins: int, **columns: np.ndarray) -> Iterator[Block]:
+    in_order = rows[np.argsort(bins[-1, rows], kind="stable")]
+    for start in range(0, len(rows), BLOCK_ROWS):
+        part = in_order[start : start + BLOCK_ROWS]
+        block = Block(bins=bins.take(part, axis=1), **{name: values[part] for name, values in columns.items()})
+        block.runs = np.bincount(block.bins[-1], minlength=n_bins)
+        block.ranges = list(zip(block.bins.min(axis=1).tolist(), block.bins.max(axis=1).tolist(), strict=True))
+        yield block
 
 
 def pack(edges: Edges, n_bins: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,54 +93,68 @@ def pack(edges: Edges, n_bins: int, batches: Iterable[pa.RecordBatch]) -> Iterat
     roles, draw, residual, bins = (np.concatenate(parts, axis=-1) for parts in zip(*pieces, strict=True))
     draw = (draw >> 32).astype(np.uint32)
     for role in ROLES:
-        rows = np.flatnonzero(roles == role)
-        for start in range(0, len(rows), BLOCK_ROWS):
-            block = _block(bins, rows[start : start + BLOCK_ROWS], n_bins, draw=draw, residual=residual)
+        for block in _blocks(bins, np.flatnonzero(roles == role), n_bins, draw=draw, residual=residual):
             block.role, block.squares = role, np.empty((0, 4))
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def node_rows(block: Block, trees: Iterable[Tree], rows: np.ndarray) -> Iterator[list[np.ndarray]]:
-    """For each tree, which of the marked ``rows`` reach each of its nodes. Trees share the test of a common cut."""
-    root, cuts = np.packbits(rows), {}
+def node_rows(block: Block, trees: Iterable[Tree]) -> Iterator[list[np.ndarray | None]]:
+    """For each tree, the rows that reach each of its nodes, if any do. Trees share the test of a common cut."""
+    root, cuts = np.packbits(np.ones(block.bins.shape[1], bool)), {}
 
-    def goes_left(input_no: int, last_left_bin: int | None, is_left_category: bytes | None) -> np.ndarray:
+    def divide(rows: np.ndarray, input_no: int, last_left_bin: int | None, is_left_category: bytes | None) -> list:
+        low, high = block.ranges[input_no]
         if is_left_category is not None:
-            return np.packbits(np.frombuffer(is_left_category, bool).repeat(block.runs))
-        if (cut := (input_no, last_left_bin)) not in cuts:
-            cuts[cut] = np.packbits(block.bins[input_no] <= last_left_bin)
-        return cuts[cut]
+            if len(set(is_left_category[low : high + 1])) == 1:
+                return [rows, None] if is_left_category[low] else [None, rows]
+            left = rows & np.packbits(np.frombuffer(is_left_category, bool).repeat(block.runs))
+        else:
+            if not low <= last_left_bin < high:
+                return [rows, None] if low <= last_left_bin else [None, rows]
+            if (cut := (input_no, last_left_bin)) not in cuts:
+                cuts[cut] = np.packbits(block.bins[input_no] <= last_left_bin)
+            left = rows & cuts[cut]
+        return [side if np.count_nonzero(side) else None for side in (left, rows ^ left)]
 
     for tree in trees:
-        reached = [root] * len(tree)
-        for number, (_, left, *rule, _) in enumerate(tree):
-            if left is not None:
-                reached[left] = reached[number] & goes_left(*rule)
-                reached[left + 1] = reached[number] ^ reached[left]
+        reached = [root] + [None] * (len(tree) - 1)
+        for number, (_, left, input_no, last_left_bin, is_left_category, _) in enumerate(tree):
+            if left is not None and reached[number] is not None:
+                reached[left : left + 2] = divide(reached[number], input_no, last_left_bin, is_left_category)
         yield reached
 
 
 def in_nodes(
     trees: Sequence[Tree], bag: Sample, samples: Sequence[Sample], wanted: Sequence[tuple[int, int]], block: Block
-) -> list[tuple[np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[np.ndarray | None, np.ndarray | None]]:
     """The ``Selection`` of the ``wanted`` nodes, each given by the number of its tree and its own."""
-    reached = list(node_rows(block, trees, in_sample(block, bag)))
-    sampled = [np.packbits(in_sample(block, sample)) for sample in samples]
-    return [(rows := reached[tree_no][node_no], rows & sampled[tree_no]) for tree_no, node_no in wanted]
+    reached, drawn = list(node_rows(block, trees)), cache(lambda sample: np.packbits(in_sample(block, sample)))
+    for tree_no, node_no in wanted:
+        rows = reached[tree_no][node_no]
+        yield rows, None if rows is None else rows & drawn(bag) & drawn(samples[tree_no])
+
 
+def _steps(block: Block, trees: Sequence[Tree]) -> Iterator[np.ndarray | float]:
+    """Each tree's step for each row, or for all alike.
 
-def _steps(block: Block, trees: Sequence[Tree]) -> Iterator[np.ndarray]:
-    """Each tree's step for each row. A row's path has one bit per level, which is set where it turns right."""
+    A row's path has one bit for each split on it that divides the block's rows, which is set where it turns right.
+    """
     n_rows = block.bins.shape[1]
-    for tree, reached in zip(trees, node_rows(block, trees, np.ones(n_rows, bool)), strict=True):
-        places, right_turns, steps = {0: (0, 0)}, {}, {}
-        for number, (step, left, *_) in enumerate(tree):
-            level, path = places[number]
+    for tree, reached in zip(trees, node_rows(block, trees), strict=True):
+        waiting, right_turns, steps = [(0, 0, 0)], {}, {}
+        while waiting:
+            number, level, path = waiting.pop()
+            step, left = tree[number][:2]
             if left is None:
                 steps[path] = step
+            elif reached[left] is None or reached[left + 1] is None:
+                waiting.append((left + (reached[left] is None), level, path))
             else:
-                places[left], places[left + 1] = (level + 1, path), (level + 1, path + 2**level)
+                waiting += (left, level + 1, path), (left + 1, level + 1, path + 2**level)
                 right_turns[level] = right_turns.get(level, 0) | reached[left + 1]
+        if not right_turns:
+            yield steps[0]
+            continue
         by_path = np.zeros(2 ** len(right_turns))
         by_path[list(steps)] = list(steps.values())
         paths = np.zeros(n_rows, np.min_scalar_type(len(by_path) - 1))
@@ -147,8 +167,8 @@ def _steps(block: Block, trees: Sequence[Tree]) -> Iterator[np.ndarray]:
 def total_steps(bins: np.ndarray, n_bins: int, trees: Sequence[Tree]) -> np.ndarray:
     """What all the trees together add to each row."""
     places, total = np.arange(bins.shape[1]), np.empty(bins.shape[1])
-    block = _block(bins, places, n_bins, place=places)
-    total[block.place] = sum(_steps(block, trees))
+    for block in _blocks(bins, places, n_bins, place=places):
+        total[block.place] = sum(_steps(block, trees))
     return total
 
 
@@ -258,8 +278,8 @@ def histograms(select: Selection, shape: tuple[int, ...], unit: float, blocks: I
     for block in blocks:
         if block.role == VALID:
             continue
-        sets = {node: sampled for node, (_, sampled) in enumerate(select(block))}
-        sizes = np.array([_size(sets[node]) for node in range(n_nodes)])
+        sets = {node: sampled for node, (_, sampled) in enumerate(select(block)) if sampled is not None}
+        sizes = np.array([_size(sets[node]) if node in sets else 0 for node in range(n_nodes)])
         unpack(held + sizes > BLOCK_ROWS)
         _add_block(packed, block, unit, sets, sizes)
         held += sizes

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pickle
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
 from shelfcast.models import blocks, trees
-from shelfcast.models.blocks import BLOCK_ROWS, TRAIN, Block
+from shelfcast.models.blocks import BLOCK_ROWS, TRAIN, Block, Node
 
 
 def test_only_filled_cells_leave_a_task():
@@ -54,3 +55,38 @@ def test_rows_that_five_trees_share_are_weighed_once_and_other_rows_never(monkey
         for input_no, values in enumerate(bins[:, rows]):
             assert np.array_equal(counts[node, input_no], 12 * np.bincount(values, minlength=256))
             assert np.array_equal(sums[node, input_no], 12 * np.bincount(values, units[rows], 256))
+
+
+def test_the_blocks_of_a_task_hold_different_categories_and_pass_over_the_nodes_of_others():
+    number = np.arange(3 * BLOCK_ROWS)
+    labels = {"role": np.full(len(number), TRAIN), "draw": number, "residual": number / 2}
+    batch = pa.record_batch(labels | {"lag_1": number % 2 * 1.0, "sku_category": number % 3})
+    packed = [pickle.loads(result["block"][0].as_py()) for result in blocks.pack([[0.5]], 4, [batch])]
+    assert [set(block.bins[-1]) for block in packed] == [{0}, {1}, {2}]
+
+    tree = [Node(0.0, 1, 1, None, bytes([1, 0, 1, 0])), Node(1.0), Node(0.0, 3, 0, 0), Node(2.0), Node(3.0)]
+    reached = [[rows is not None for rows in next(blocks.node_rows(block, [tree]))] for block in packed]
+    assert [list(np.flatnonzero(nodes)) for nodes in reached] == [[0, 1], [0, 2, 3, 4], [0, 1]]
+
+
+def test_passing_over_nodes_gives_every_row_its_own_leaf(monkeypatch):
+    def leaf_of(row, tree) -> Node:
+        node = tree[0]
+        while node.left is not None:
+            value = row[node.input_no]
+            goes_left = node.is_left_category[value] if node.is_left_category else value <= node.last_left_bin
+            node = tree[node.left + (not goes_left)]
+        return node
+
+    def any_split(left: int) -> Node:
+        if (input_no := int(random.integers(3))) == 2:
+            return Node(0.0, left, input_no, None, (random.random(8) < 0.5).tobytes())
+        return Node(0.0, left, input_no, int(random.integers(8)))
+
+    random = np.random.default_rng(9)
+    forest = [[*map(any_split, range(1, 15, 2)), *map(Node, random.random(8))] for _ in range(40)]
+    categories = random.integers(0, 7, 301)
+    bins = np.array([categories + random.integers(0, 2, 301), random.integers(0, 8, 301), categories], np.uint8)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 30)
+    for tree in forest:
+        assert list(blocks.total_steps(bins, 8, [tree])) == [leaf_of(row, tree).step for row in bins.T]
