@@ -166,9 +166,13 @@ def _steps(block: Block, trees: Sequence[Tree]) -> Iterator[np.ndarray | float]:
 
 def total_steps(bins: np.ndarray, n_bins: int, trees: Sequence[Tree]) -> np.ndarray:
     """What all the trees together add to each row."""
+    _reuse_freed_memory()
     places, total = np.arange(bins.shape[1]), np.empty(bins.shape[1])
     for block in _blocks(bins, places, n_bins, place=places):
-        total[block.place] = sum(_steps(block, trees))
+        so_far = np.zeros(len(block.place))
+        for steps in _steps(block, trees):
+            so_far += steps
+        total[block.place] = so_far
     return total
 
 

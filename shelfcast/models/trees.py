@@ -39,6 +39,8 @@ from shelfcast.models.blocks import (
 
 # No task, nor the driver, adds up the histograms of more partitions than this.
 FAN_IN = 64
+# Rows that are scored together fill several blocks, so that each has SKUs of similar demand and meets few nodes.
+SCORED_TOGETHER = 4 * BLOCK_ROWS
 
 NODE_COLUMNS = """tree_no int, node_no int, step double, left int, input_no int, last_left_bin int,
     is_left_category binary, gain double"""
@@ -162,13 +164,13 @@ class Ensemble(NamedTuple):
 
     def output(self, inputs: Sequence[Column]) -> Column:
         """The sum of the steps. Batches are joined into blocks, as each node costs a few calls however few the rows."""
-        trees, edges, n_bins = self
+        trees, edges, n_bins = as_tuples(self.members), self.edges, self.n_bins
 
         def sum_steps(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             waiting = []
             for columns in batches:
                 waiting.append(to_bins(columns, edges, n_bins))
-                if sum(bins.shape[1] for bins in waiting) >= BLOCK_ROWS:
+                if sum(bins.shape[1] for bins in waiting) >= SCORED_TOGETHER:
                     yield pa.array(total_steps(np.hstack(waiting), n_bins, trees))
                     waiting = []
             if waiting:

@@ -90,3 +90,16 @@ def test_passing_over_nodes_gives_every_row_its_own_leaf(monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 30)
     for tree in forest:
         assert list(blocks.total_steps(bins, 8, [tree])) == [leaf_of(row, tree).step for row in bins.T]
+
+
+def test_rows_are_scored_in_blocks_of_few_categories_and_keep_their_order(monkeypatch):
+    seen, steps, categories = [], blocks._steps, np.arange(4 * BLOCK_ROWS + 1) % 4
+    monkeypatch.setattr(blocks, "_steps", lambda block, forest: seen.append(set(block.bins[0])) or steps(block, forest))
+    monkeypatch.setattr(trees.F, "arrow_udf", lambda function, _: function)
+    tree = [Node(0.0, 1, 0, None, bytes([1, 0, 1, 0])), Node(0.0), Node(1.0)]
+    batches = ((pa.array(categories[start : start + 255]),) for start in range(0, len(categories), 255))
+
+    scores = np.concatenate(list(trees.Ensemble([tree, tree], [], 4).output([batches])))
+
+    assert np.array_equal(scores, 2 * (categories % 2))
+    assert seen == [{0}, {1}, {2}, {3}, {0}]
