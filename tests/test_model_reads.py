@@ -1,0 +1,45 @@
+"""Around a fit, rows are read by column and nothing large is computed twice. All sales are made up."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import DataFrame
+
+from shelfcast.models import boosting
+from shelfcast.plans import boosted, inputs
+from shelfcast.schemas import TARGET, WEEKLY
+from tests.building import frame, series
+from tests.test_query_shapes import scanned_columns
+
+
+class FitBegun(Exception):
+    """Ends a query as soon as its train rows are known."""
+
+
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("sales"))
+    rows = [row for sku in range(8) for row in series(f"S{sku}", [sku + number * 7 % 11 for number in range(40)])]
+    frame(spark, WEEKLY.schema, rows).write.parquet(inputs.table_path(folder, WEEKLY))
+    return folder
+
+
+@pytest.fixture
+def read_for_targets(spark, data_dir, monkeypatch, capsys):
+    """Gives the stored columns that a query's fit has to decode to get at its train targets."""
+
+    def stop(train: DataFrame, _) -> None:
+        raise FitBegun(train)
+
+    def columns(query) -> set[str]:
+        monkeypatch.setattr(boosting, "learn_sku_categories", stop)
+        with pytest.raises(FitBegun) as begun:
+            query(spark, data_dir)
+        begun.value.args[0].select(TARGET).explain("formatted")
+        return scanned_columns(capsys.readouterr().out)
+
+    return columns
+
+
+def test_the_next_week_forecast_reads_train_rows_by_column(read_for_targets):
+    assert read_for_targets(boosted.boosted_next_week_forecast) == {TARGET}
