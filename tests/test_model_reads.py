@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.models import boosting
+from shelfcast.models import boosting, validation
 from shelfcast.plans import boosted, inputs
 from shelfcast.schemas import TARGET, WEEKLY
 from tests.building import frame, series
+from tests.test_boosting_at_scale import sales
 from tests.test_query_shapes import scanned_columns
 
 
@@ -41,5 +43,19 @@ def read_for_targets(spark, data_dir, monkeypatch, capsys):
     return columns
 
 
+@pytest.fixture
+def counted_forecast(spark):
+    """A constant forecast, and the number of rows for which it has been computed."""
+    calls = spark.sparkContext.accumulator(0)
+    return F.udf(lambda _: calls.add(1) or 1.0, "double")("lag_1"), calls
+
+
 def test_the_next_week_forecast_reads_train_rows_by_column(read_for_targets):
     assert read_for_targets(boosted.boosted_next_week_forecast) == {TARGET}
+
+
+def test_ranking_skus_forecasts_each_row_once(spark, counted_forecast):
+    forecast, calls = counted_forecast
+    predicted = sales(spark, 90).repartition(2, "sku_id").withColumn("prediction", forecast)
+    ranks = [row.error_rank for row in validation.compare_by_sku(predicted).collect()]
+    assert (sorted(ranks), calls.value) == (list(range(1, 10)), 90)
