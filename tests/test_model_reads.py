@@ -11,7 +11,8 @@ from shelfcast.plans import boosted, inputs
 from shelfcast.schemas import TARGET, WEEKLY
 from tests.building import frame, series
 from tests.test_boosting_at_scale import sales
-from tests.test_query_shapes import scanned_columns
+from tests.test_boosting_costs import ONE_STUMP
+from tests.test_query_shapes import count_nodes, scanned_columns
 
 
 class FitBegun(Exception):
@@ -59,3 +60,14 @@ def test_ranking_skus_forecasts_each_row_once(spark, counted_forecast):
     predicted = sales(spark, 90).repartition(2, "sku_id").withColumn("prediction", forecast)
     ranks = [row.error_rank for row in validation.compare_by_sku(predicted).collect()]
     assert (sorted(ranks), calls.value) == (list(range(1, 10)), 90)
+
+
+def test_rows_reach_their_bins_by_one_scan_and_one_shuffle_without_a_sort(spark, configure, monkeypatch, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = sales(spark)
+    map_in_arrow = type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda *call: call[0].explain("formatted") or map_in_arrow(*call))
+    boosting.fit_rounds(rows, 1, ONE_STUMP)
+    plan = capsys.readouterr().out
+    # The second exchange is that of the SKU categories.
+    assert [count_nodes(plan, name) for name in ("Range", "Exchange", "Sort")] == [1, 2, 0]
