@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.sql_text import extend
 from shelfcast.models import boosting, validation
 from shelfcast.plans import boosted, inputs
 from shelfcast.schemas import TARGET, WEEKLY
@@ -71,3 +74,25 @@ def test_rows_reach_their_bins_by_one_scan_and_one_shuffle_without_a_sort(spark,
     plan = capsys.readouterr().out
     # The second exchange is that of the SKU categories.
     assert [count_nodes(plan, name) for name in ("Range", "Exchange", "Sort")] == [1, 2, 0]
+
+
+def test_a_release_reads_its_folds_by_column(read_for_targets):
+    assert read_for_targets(boosted.tuned_model_release) == {TARGET, "fold"}
+
+
+def test_trials_share_the_bins_of_a_fold_and_score_as_they_would_alone(spark, monkeypatch):
+    learnt, learn = [], boosting.learn_bin_edges
+    folded = extend(sales(spark), fold="2 + id % 2")
+    second = replace(ONE_STUMP, max_leaves=4, learning_rate=0.5)
+    alone = boosting.fit(folded.where("fold = 3"), folded.where("fold = 2"), second).curve
+    monkeypatch.setattr(boosting, "learn_bin_edges", lambda *call: learnt.append(call) or learn(*call))
+
+    results = validation.search_settings(folded, ONE_STUMP, [(2, 0.05, 5, 1.0), (4, 0.5, 20, 0.9)])
+
+    assert results.where("trial_no = 2").first().cv_rmse == pytest.approx(alone.valid_rmse[0], rel=1e-10)
+    assert len(learnt) == 1
+
+
+def test_rows_that_were_binned_otherwise_are_refused(spark):
+    with pytest.raises(ValueError, match="max_bins"):
+        boosting.fit_binned(boosting.BinnedRows(sales(spark), None, ONE_STUMP), replace(ONE_STUMP, max_bins=16))
