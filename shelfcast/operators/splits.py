@@ -12,7 +12,7 @@ from shelfcast.functions.weeks import add_weeks, date_literal, weeks_between
 from shelfcast.operators.features import LOOKBACK_ROWS, NEXT_WEEK, ROW_NO, SO_FAR, WHOLE_SERIES, with_features
 from shelfcast.operators.ordering import top_ranked
 from shelfcast.schemas import DATASET_COLUMNS, TARGET
-from shelfcast.session import materialize
+from shelfcast.session import stored
 
 TRAIN, TEST = "train", "test"
 FOLD_WEEKS = 6
@@ -95,8 +95,8 @@ def preview(weekly: DataFrame, count: int = 5, rules: SplitRules = DEFAULT_RULES
 
 
 def split_at_cutoff(weekly: DataFrame, test_weeks: int = DEFAULT_RULES.test_weeks) -> tuple[DataFrame, date | None]:
-    """All trainable rows, materialized, and the week ``test_weeks`` before the newest; ``split`` holds out the rest."""
-    rows = materialize(trainable_rows(weekly))
+    """All trainable rows, stored, and the week ``test_weeks`` before the newest; ``split`` holds out the rest."""
+    rows = stored(trainable_rows(weekly))
     cutoff = rows.selectExpr(add_weeks("max(week_start)", -test_weeks)).first()[0]
     return extend(rows, split=f"IF(week_start > {date_literal(cutoff)}, '{TEST}', '{TRAIN}')"), cutoff
 

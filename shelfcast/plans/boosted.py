@@ -20,7 +20,7 @@ from shelfcast.jobs.reports import write_error_report
 from shelfcast.jobs.training import publish_model_forecast, score_test_rows, train_model, tune_and_release
 from shelfcast.models import forecasts, validation
 from shelfcast.models.boosting import DEFAULT_SETTINGS, BoostingSettings, TooLittleHistory, fit
-from shelfcast.models.encoding import distinct_skus, with_known_sku
+from shelfcast.models.encoding import with_known_sku
 from shelfcast.models.store import ModelStore
 from shelfcast.operators import errors, splits
 from shelfcast.operators.external import EXTERNAL_INPUTS
@@ -135,7 +135,8 @@ def boosted_unseen_sku_scoring(
     """Forecasts for all rows after one cutoff date, those of SKUs that are new since then included."""
     rows, _ = splits.split_at_cutoff(inputs.weekly(spark, data_dir))
     train, test = _both_splits(rows)
-    predicted = with_known_sku(fit(train, None, settings).model.predict(test), distinct_skus(train))
+    model = fit(train, None, settings).model
+    predicted = with_known_sku(model.predict(test), model.sku_categories.table.select("sku_id"))
     return predicted.select("sku_id", "week_start", "known_sku", TARGET, "lag_1", "prediction")
 
 

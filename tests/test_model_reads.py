@@ -96,3 +96,7 @@ def test_trials_share_the_bins_of_a_fold_and_score_as_they_would_alone(spark, mo
 def test_rows_that_were_binned_otherwise_are_refused(spark):
     with pytest.raises(ValueError, match="max_bins"):
         boosting.fit_binned(boosting.BinnedRows(sales(spark), None, ONE_STUMP), replace(ONE_STUMP, max_bins=16))
+
+
+def test_the_fit_up_to_a_cutoff_reads_train_rows_by_column(read_for_targets):
+    assert read_for_targets(boosted.boosted_unseen_sku_scoring) == {TARGET, "week_start"}
