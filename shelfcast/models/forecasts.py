@@ -10,7 +10,7 @@ from shelfcast.models.boosting import BoostingSettings, DemandModel, fit
 from shelfcast.operators.features import LATER_ROWS, WHOLE_SERIES
 from shelfcast.operators.splits import DEFAULT_RULES
 from shelfcast.schemas import HISTORY_FEATURES
-from shelfcast.session import materialize
+from shelfcast.session import in_bounded_tasks, stored
 
 SCENARIO_DISCOUNT_PCT = 35.0
 
@@ -25,7 +25,8 @@ def promotion_scenarios(model: DemandModel, rows: DataFrame, discount: float = S
 
 def hold_out_recent(train: DataFrame, rows: int = DEFAULT_RULES.test_weeks) -> tuple[DataFrame, DataFrame]:
     """Split train rows into older ones and each SKU's last ``rows``, but never more than half of its rows."""
-    marked = materialize(extend(train, is_recent=f"{LATER_ROWS} < least({rows}, count(*) {WHOLE_SERIES} DIV 2)"))
+    series = in_bounded_tasks(train, train.count(), "sku_id")
+    marked = stored(extend(series, is_recent=f"{LATER_ROWS} < least({rows}, count(*) {WHOLE_SERIES} DIV 2)"))
     return marked.where("NOT is_recent").drop("is_recent"), marked.where("is_recent").drop("is_recent")
 
 

@@ -100,3 +100,7 @@ def test_rows_that_were_binned_otherwise_are_refused(spark):
 
 def test_the_fit_up_to_a_cutoff_reads_train_rows_by_column(read_for_targets):
     assert read_for_targets(boosted.boosted_unseen_sku_scoring) == {TARGET, "week_start"}
+
+
+def test_the_fit_for_intervals_reads_train_rows_by_column(read_for_targets):
+    assert read_for_targets(boosted.learned_prediction_intervals) == {TARGET, "is_recent"}
