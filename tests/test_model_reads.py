@@ -104,3 +104,7 @@ def test_the_fit_up_to_a_cutoff_reads_train_rows_by_column(read_for_targets):
 
 def test_the_fit_for_intervals_reads_train_rows_by_column(read_for_targets):
     assert read_for_targets(boosted.learned_prediction_intervals) == {TARGET, "is_recent"}
+
+
+def test_walking_forward_reads_its_folds_by_column(read_for_targets):
+    assert read_for_targets(boosted.boosted_walk_forward) == {TARGET, "fold"}
