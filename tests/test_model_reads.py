@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.sql_text import extend
 from shelfcast.models import boosting, validation
 from shelfcast.plans import boosted, inputs
-from shelfcast.schemas import TARGET, WEEKLY
+from shelfcast.schemas import COMPETITOR_PRICES, HOLIDAYS, TARGET, WEATHER, WEEKLY
 from tests.building import frame, series
 from tests.test_boosting_at_scale import sales
 from tests.test_boosting_costs import ONE_STUMP
@@ -108,3 +108,9 @@ def test_the_fit_for_intervals_reads_train_rows_by_column(read_for_targets):
 
 def test_walking_forward_reads_its_folds_by_column(read_for_targets):
     assert read_for_targets(boosted.boosted_walk_forward) == {TARGET, "fold"}
+
+
+def test_the_fits_with_external_inputs_read_train_rows_by_column(spark, data_dir, read_for_targets):
+    for spec in (HOLIDAYS, WEATHER, COMPETITOR_PRICES):
+        frame(spark, spec.schema, []).write.parquet(inputs.table_path(data_dir, spec))
+    assert read_for_targets(boosted.boosted_external_features) == {TARGET, "split"}
