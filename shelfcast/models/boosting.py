@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfcast.functions.sql_text import array, double, extend, named, struct
 from shelfcast.models.blocks import HIDDEN, TRAIN, VALID, as_tuples, corrected, pack
@@ -111,10 +111,14 @@ class DemandModel:
     def inputs(self) -> list[str]:
         return [*self.numeric_inputs, "sku_id"]
 
+    @property
+    def forecast(self) -> Column:
+        """Next week's units, for rows that have their ``sku_category``."""
+        return self.mean + self.trees.output(input_columns(self.numeric_inputs))
+
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """Add the forecast of next week's units. Rows need no target, and their SKU may be new."""
-        forecast = self.mean + self.trees.output(input_columns(self.numeric_inputs))
-        return with_sku_category(rows, self.sku_categories).select(*rows.columns, forecast.alias(column))
+        return with_sku_category(rows, self.sku_categories).select(*rows.columns, self.forecast.alias(column))
 
 
 @dataclass

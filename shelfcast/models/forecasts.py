@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.metrics import residual
 from shelfcast.functions.sql_text import double, extend
 from shelfcast.models.boosting import BoostingSettings, DemandModel, fit
+from shelfcast.models.encoding import with_sku_category
 from shelfcast.operators.features import LATER_ROWS, WHOLE_SERIES
 from shelfcast.operators.splits import DEFAULT_RULES
 from shelfcast.schemas import HISTORY_FEATURES
@@ -17,8 +18,11 @@ SCENARIO_DISCOUNT_PCT = 35.0
 
 def promotion_scenarios(model: DemandModel, rows: DataFrame, discount: float = SCENARIO_DISCOUNT_PCT) -> DataFrame:
     """Forecast each row as if no promotion ran and as if one did, with all other inputs unchanged."""
-    regular = model.predict(extend(rows, promo_flag_week="0", avg_discount_pct=double(0)), "regular_prediction")
-    both = model.predict(extend(regular, promo_flag_week="1", avg_discount_pct=double(discount)), "promo_prediction")
+    known = with_sku_category(rows, model.sku_categories)
+    without = extend(known, promo_flag_week="0", avg_discount_pct=double(0))
+    regular = without.withColumn("regular_prediction", model.forecast)
+    promoted = extend(regular, promo_flag_week="1", avg_discount_pct=double(discount))
+    both = promoted.withColumn("promo_prediction", model.forecast)
     extra = "promo_prediction - regular_prediction AS extra_units"
     return both.selectExpr("sku_id", "week_start", "regular_prediction", "promo_prediction", extra)
 

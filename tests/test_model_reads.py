@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.sql_text import extend
-from shelfcast.models import boosting, validation
+from shelfcast.models import boosting, forecasts, validation
 from shelfcast.plans import boosted, inputs
 from shelfcast.schemas import COMPETITOR_PRICES, HOLIDAYS, TARGET, WEATHER, WEEKLY
-from tests.building import frame, series
+from tests.building import frame, series, tuples
 from tests.test_boosting_at_scale import sales
 from tests.test_boosting_costs import ONE_STUMP
 from tests.test_query_shapes import count_nodes, scanned_columns
@@ -114,3 +114,14 @@ def test_the_fits_with_external_inputs_read_train_rows_by_column(spark, data_dir
     for spec in (HOLIDAYS, WEATHER, COMPETITOR_PRICES):
         frame(spark, spec.schema, []).write.parquet(inputs.table_path(data_dir, spec))
     assert read_for_targets(boosted.boosted_external_features) == {TARGET, "split"}
+
+
+def test_both_promotion_scenarios_share_one_join(spark, capsys):
+    rows = extend(sales(spark), **{TARGET: "10 * least(promo_flag_week, 1) + id % 9"})
+    model = boosting.fit_rounds(rows, 1, replace(ONE_STUMP, max_leaves=4, feature_fraction=1))
+    both = forecasts.promotion_scenarios(model, rows)
+    both.explain("formatted")
+    assert count_nodes(capsys.readouterr().out, r"\w+Join") == 1
+    for name, flag, discount in (("regular_prediction", "0", "0D"), ("promo_prediction", "1", "35D")):
+        alone = model.predict(extend(rows, promo_flag_week=flag, avg_discount_pct=discount), name)
+        assert tuples(both, "week_start", name) == tuples(alone, "week_start", name)
