@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.sql_text import extend
+from shelfcast.jobs.training import train_model
 from shelfcast.models import boosting, forecasts, validation
+from shelfcast.models.store import ModelStore
+from shelfcast.models.trees import Ensemble
 from shelfcast.plans import boosted, inputs
+from shelfcast.plans.datasets import saved_datasets
 from shelfcast.schemas import COMPETITOR_PRICES, HOLIDAYS, TARGET, WEATHER, WEEKLY
 from tests.building import frame, series, tuples
 from tests.test_boosting_at_scale import sales
@@ -125,3 +129,10 @@ def test_both_promotion_scenarios_share_one_join(spark, capsys):
     for name, flag, discount in (("regular_prediction", "0", "0D"), ("promo_prediction", "1", "35D")):
         alone = model.predict(extend(rows, promo_flag_week=flag, avg_discount_pct=discount), name)
         assert tuples(both, "week_start", name) == tuples(alone, "week_start", name)
+
+
+def test_training_forecasts_each_test_row_once(spark, data_dir, tmp_path, counted_forecast, monkeypatch):
+    forecast, calls = counted_forecast
+    monkeypatch.setattr(Ensemble, "output", lambda *_: forecast)
+    run = train_model(saved_datasets(spark, data_dir), ModelStore(spark, tmp_path), ONE_STUMP)
+    assert (len(run.scored_test_rows.collect()), calls.value) == (48, 48)
